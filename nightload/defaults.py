@@ -1,7 +1,20 @@
-"""Default dates of the loads and reports. Every function that uses one also takes it as an argument."""
+"""The dates that loads, reports and models use unless they are given others."""
 
 from datetime import datetime
 
 BUSINESS_START = datetime(2022, 1, 1)
+
+# The last two runs of the warehouse.
 PREVIOUS_RUN_TIME = datetime(2024, 7, 1)
 RUN_TIME = datetime(2025, 1, 1)
+
+# The last closed year-end report: the time that it describes, and the time at which it was drawn up.
+REPORT_BUSINESS_TIME = datetime(2023, 12, 31)
+REPORT_SYSTEM_TIME = datetime(2024, 1, 5)
+
+# The models learn from what happened before these times and are judged on what came after.
+CHURN_TRAINING_END = datetime(2023, 1, 1)
+DELIVERY_TRAINING_END = datetime(2024, 7, 1)
+
+# Plans activated from this time on have not been watched for a whole year yet.
+CHURN_LABELS_END = datetime(2024, 1, 1)

@@ -1,16 +1,23 @@
-"""Wall-clock times and months. No result depends on the session's time zone."""
+"""Wall-clock times, days and months. No result depends on the session's time zone."""
 
 from datetime import datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_MICROSECONDS_PER_DAY = 86_400_000_000
+
 
 def moment(value: datetime | None) -> Column:
     """A ``timestamp_ntz`` literal, or a null of that type."""
-    return F.lit(value and value.isoformat()).cast("timestamp_ntz")
+    return F.expr(f"TIMESTAMP_NTZ '{value.isoformat()}'" if value else "CAST(NULL AS timestamp_ntz)")
 
 
 def month_start(column: str) -> Column:
     """The first day of a timestamp's month."""
-    return F.trunc(F.col(column).cast("date"), "month")
+    return F.expr(f"trunc(CAST({column} AS date), 'month')")
+
+
+def days_between(start: Column | str, end: Column | str) -> Column:
+    """The time from one timestamp to another, in fractional days."""
+    return F.timestamp_diff("MICROSECOND", start, end) / _MICROSECONDS_PER_DAY

@@ -1,17 +1,27 @@
 """Flags and code translations."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def flag(condition: Column) -> Column:
-    """1 where the condition holds, 0 where it is false or unknown."""
-    return F.when(condition, 1).otherwise(0)
+def flag(condition: str) -> Column:
+    """1 where the SQL condition holds, 0 where it is false or unknown."""
+    return F.expr(f"if({condition}, 1, 0)")
 
 
-def decode(column: str, mapping: Mapping) -> Column:
+def range_flag(column: str, first: int, last: int) -> Column:
+    """1 where the column lies between the two codes, both included, else 0."""
+    return flag(f"{column} BETWEEN {first} AND {last}")
+
+
+def one_of(column: str, codes: Iterable[int]) -> Column:
+    """Whether the column holds one of the codes; null where it is null."""
+    return F.col(column).isin(*codes)
+
+
+def decode(column: str, mapping: Mapping[int, int | str]) -> Column:
     """Translate the codes in a column; a code outside the mapping gives null."""
     code = F.col(column)
     return F.coalesce(*(F.when(code == known, value) for known, value in mapping.items()))

@@ -2,7 +2,7 @@
 
 ``effective_from_date`` and ``effective_to_date`` say when a version was true, by the source's own
 timestamps. ``sys_effective_from_date`` and ``sys_effective_to_date`` say when a load opened and
-closed it.
+closed it. Rows compare column by column: null equals null, and text is exact.
 """
 
 from collections.abc import Sequence
@@ -38,8 +38,9 @@ class Versioned(NamedTuple):
 
 def changed_keys(rows: DataFrame, current: DataFrame, key: str) -> DataFrame:
     """The keys whose rows differ, as a multiset, from their current versions. Load stamps are ignored."""
-    differing = tally(rows.drop(LOAD_STAMP), current).where("left_rows <> right_rows")
-    return differing.select(key).distinct()
+    state = f"struct({', '.join(column for column in rows.columns if column not in (key, LOAD_STAMP))}) AS state"
+    counted = tally(rows.selectExpr(key, state), current.selectExpr(key, state))
+    return counted.where("left_rows <> right_rows").select(key).distinct()
 
 
 def open_versions(changed: DataFrame, entity: Versioned, run_time: datetime) -> DataFrame:
@@ -85,20 +86,19 @@ def versions_from_states(states: DataFrame, entity: Versioned, tracked: Sequence
     A state opens a version if it is its key's first or differs from the one before in a tracked
     column. States with the same key and load stamp must be copies.
     """
-    state = f"struct({', '.join(tracked)})"
     versions = (
-        Sequences.of(states, entity.key, LOAD_STAMP, drop_copies=True)
-        .add(_before=previous(state))
-        .where(f"NOT (_before <=> {state})")
-        .add(_next=following(f"struct({entity.updated} AS updated, {LOAD_STAMP} AS loaded)"))
+        Sequences.of(states, entity.key, LOAD_STAMP, ignore_copies=True)
+        .add(_before=previous(*tracked))
+        .where(f"NOT (_before <=> struct({', '.join(tracked)}))")
+        .add(_next=following(entity.updated, LOAD_STAMP))
     )
     return versions.rows().selectExpr(
         *states.columns,
         f"coalesce({entity.updated}, {entity.created}) AS effective_from_date",
-        "_next.updated AS effective_to_date",
+        f"_next.{entity.updated} AS effective_to_date",
         "if(_next IS NULL, 1, 0) AS is_current_record",
         f"{LOAD_STAMP} AS sys_effective_from_date",
-        "_next.loaded AS sys_effective_to_date",
+        f"_next.{LOAD_STAMP} AS sys_effective_to_date",
     )
 
 

@@ -1,18 +1,21 @@
-"""Point-in-time joins and other work on periods, without ever pairing all rows of a key.
+"""Joins on a key and a time, without ever pairing all rows of a key.
 
 A period includes its start and excludes its end. A null end is endless.
 """
 
 from collections.abc import Sequence
+from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nightload.operators.counts import count_per_key
 from nightload.operators.joins import lookup
-from nightload.operators.sequences import Sequences, following, max_before, sum_before
+from nightload.operators.periods import lasting
+from nightload.operators.sequences import Sequences, sum_before
 from nightload.sources.scratch import materialize
 
-_FEW_PERIODS = 128
+FEW_PERIODS = 128
 
 
 def with_covering_period(
@@ -21,96 +24,88 @@ def with_covering_period(
     """Give each event the ``best`` columns of the period of its key that covers its time ``at``.
 
     Of several periods the one that is greatest in those columns, in turn, wins; null is least.
-    Without one they are null. No event is dropped or multiplied.
+    Without one they are null. No event is dropped or multiplied. The periods are read more than once.
 
-    A key with few periods has them searched as a short array. A key with more, which may have very
-    many events as well, gets the same answer from ``_best_at_moments``.
+    A key with at most ``FEW_PERIODS`` has them searched as a short array. A key with more, which may
+    have very many events as well, gets the same answer from ``_best_per_slot``.
     """
-    usable = periods.where(f"{key} IS NOT NULL AND {start} IS NOT NULL AND ({end} IS NULL OR {end} > {start})")
+    usable = lasting(periods, start, end).where(f"{key} IS NOT NULL")
     usable = usable.selectExpr(key, f"{start} AS since", f"{end} AS until", f"struct({', '.join(best)}) AS value")
-    crowded = usable.groupBy(key).count().where(f"count > {_FEW_PERIODS}")
-    most = crowded.agg(F.max("count")).first()[0]
-    if most is None:
-        matched = _search_arrays(events, usable, key, at)
-    else:
-        crowded = materialize(crowded.select(key))
-        matched = _search_arrays(events, lookup(usable, crowded, key, "anti"), key, at)
-        moments = lookup(events.selectExpr(key, f"{at} AS moment"), crowded, key, "semi")
-        answers = _best_at_moments(moments, lookup(usable, crowded, key, "semi"), key, most)
-        matched = lookup(matched, answers.selectExpr(key, f"moment AS {at}", "value AS _answer"), [key, at])
-        matched = matched.withColumn("_best", F.coalesce("_best", "_answer"))
-    return matched.select(*events.columns, "_best.*")
+    crowded = count_per_key(periods, key, "periods").where(f"{key} IS NOT NULL AND periods > {FEW_PERIODS}")
+    most_periods = crowded.agg(F.max("periods")).first()[0]
+    if most_periods is None:
+        return _search_arrays(events, usable, key, at).selectExpr(*events.columns, "_best.*")
+
+    crowded = materialize(crowded.select(key))
+    many = lookup(usable, crowded, key, "semi")
+    slots = _number_slots(lookup(events.selectExpr(key, f"{at} AS moment"), crowded, key, "semi"), many, key)
+    winners = _best_per_slot(slots.where("is_border"), many, key, slot_count=2 * most_periods)
+    answers = lookup(slots, winners, [key, "slot"], "inner").selectExpr(key, f"moment AS {at}", "value AS _answer")
+    searched = _search_arrays(lookup(events, answers, [key, at]), lookup(usable, crowded, key, "anti"), key, at)
+    return searched.withColumn("_best", F.coalesce("_best", "_answer")).selectExpr(*events.columns, "_best.*")
 
 
 def _search_arrays(events: DataFrame, periods: DataFrame, key: str, at: str) -> DataFrame:
-    """Add ``_best``, for keys known to have at most ``_FEW_PERIODS`` periods."""
+    """Add ``_best``, from periods of keys that are known to have at most ``FEW_PERIODS``."""
     arrays = periods.groupBy(key).agg(F.expr("collect_list(struct(value, since, until)) AS _periods"))
     covering = f"filter(_periods, p -> p.since <= {at} AND (p.until IS NULL OR {at} < p.until))"
     return lookup(events, arrays, key).withColumn("_best", F.expr(f"array_max({covering}).value"))
 
 
-def _best_at_moments(moments: DataFrame, periods: DataFrame, key: str, most_periods: int) -> DataFrame:
-    """The greatest covering value at each moment, in work proportional to n log n.
+def _number_slots(moments: DataFrame, periods: DataFrame, key: str) -> DataFrame:
+    """Cut each key's timeline at the borders of its periods, and give borders and moments their ``slot``.
+
+    Slots count from 1; a moment before the first border has slot 0.
+    """
+    borders = periods.selectExpr(key, "explode(array(since, until)) AS moment", "true AS is_border")
+    timeline = borders.unionByName(moments.selectExpr("*", "false AS is_border")).where("moment IS NOT NULL")
+    timeline = materialize(timeline.groupBy(key, "moment").agg(F.expr("bool_or(is_border) AS is_border")))
+    numbered = Sequences.of(timeline, key, "moment").add(passed=sum_before("int(is_border)")).rows()
+    return materialize(numbered.selectExpr(key, "moment", "is_border", "passed + int(is_border) AS slot"))
+
+
+def _best_per_slot(borders: DataFrame, periods: DataFrame, key: str, slot_count: int) -> DataFrame:
+    """The greatest value among the periods that cover each slot, in work proportional to n log n.
 
-    The starts and ends of a key's periods cut its timeline into numbered slots, and the answer is the
-    same throughout a slot. A period's run of slots is made up of at most two aligned blocks of each
-    size 1, 2, 4, ... Every block keeps its best period, and a slot asks the one block of each size
-    that it lies in.
+    A period's run of slots is made up of at most two aligned blocks of each size 1, 2, 4, ... Every
+    block keeps its best period, and a slot asks the one block of each size that it lies in.
     """
-    periods = periods.groupBy(key, "since", "until").agg(F.max("value").alias("value"))
-    borders = periods.selectExpr(key, "explode(array(since, until)) AS moment", "1 AS is_border")
-    timeline = borders.union(moments.selectExpr("*", "0")).where("moment IS NOT NULL")
-    timeline = materialize(timeline.groupBy(key, "moment").agg(F.max("is_border").alias("is_border")))
-    numbered = Sequences.of(timeline, key, "moment").add(passed=sum_before("is_border")).rows()
-    slots = materialize(numbered.selectExpr(key, "moment", "is_border", "passed + is_border AS slot"))
-    border_slots = slots.where("is_border = 1")
-
-    beyond_last = 2 * most_periods + 1
-    levels = f"explode(sequence(0, {beyond_last.bit_length() - 1})) AS level"
-    runs = lookup(periods, border_slots.selectExpr(key, "moment AS since", "slot AS first"), [key, "since"])
-    runs = lookup(runs, border_slots.selectExpr(key, "moment AS until", "slot AS stop"), [key, "until"])
+    runs = lookup(periods, borders.selectExpr(key, "moment AS since", "slot AS first_slot"), [key, "since"])
+    runs = lookup(runs, borders.selectExpr(key, "moment AS until", "slot AS end_slot"), [key, "until"])
+    every_level = f"explode(sequence(0, {slot_count.bit_length() - 1})) AS level"
     blocks = (
-        runs.selectExpr("*", levels)
-        .selectExpr("*", "shiftright(first - 1, level) + 1 AS low", f"shiftright(nvl(stop, {beyond_last}), level) high")
+        runs.fillna({"end_slot": slot_count + 1})
+        .selectExpr("*", every_level)
+        .selectExpr("*", "shiftright(first_slot - 1, level) + 1 AS low", "shiftright(end_slot, level) AS high")
         .where("low < high")
-        .selectExpr("*", "explode(array(if(low % 2 = 1, low, NULL), if(high % 2 = 1, high - 1, NULL))) AS block")
+        .selectExpr("*", "explode(array(if(low & 1 = 1, low, NULL), if(high & 1 = 1, high - 1, NULL))) AS block")
         .where("block IS NOT NULL")
         .groupBy(key, "level", "block")
-        .agg(F.max("value").alias("value"))
+        .agg(F.expr("max(value) AS value"))
     )
-    questions = border_slots.selectExpr(key, "slot", levels).selectExpr("*", "shiftright(slot, level) AS block")
+    questions = borders.selectExpr(key, "slot", every_level).selectExpr("*", "shiftright(slot, level) AS block")
     replies = lookup(questions, blocks, [key, "level", "block"], "inner")
-    winners = replies.groupBy(key, "slot").agg(F.max("value").alias("value"))
-    return lookup(slots, winners, [key, "slot"], "inner").select(key, "moment", "value")
-
-
-def _by_start(periods: DataFrame, keys: Sequence[str], start: str, end: str, *measures: Column) -> Sequences:
-    """One row per key and start, knowing how far its own periods and all earlier ones reach."""
-    starts = periods.groupBy(*keys, start).agg(
-        F.max(end).alias(end), F.expr(f"bool_or({end} IS NULL) AS _endless"), F.expr("count(*) AS _rows"), *measures
-    )
-    return Sequences.of(starts, keys, start).add(
-        _reached=max_before(end), _reached_forever=max_before("_endless"), _next_start=following(start)
-    )
+    return replies.groupBy(key, "slot").agg(F.expr("max(value) AS value"))
 
 
-def merge_periods(periods: DataFrame, keys: Sequence[str], start: str, end: str, earliest: str) -> DataFrame:
-    """Merge the periods of a key that overlap or touch. No end may lie before its start.
+def join_within(
+    left: DataFrame, right: DataFrame, key: str, *, left_time: str, right_time: str, tolerance: timedelta
+) -> DataFrame:
+    """Inner join of the rows of a key whose times are at most ``tolerance`` apart.
 
-    A merged period has the least value of column ``earliest`` and its number of ``merged_rows``.
+    Time is cut into buckets of twice the tolerance, so a right row meets only the left rows of two buckets.
     """
-    least = F.min(earliest).alias(earliest)
-    opening = f"if(_reached_forever OR _reached >= {start}, NULL, {start})"
-    placed = _by_start(periods, keys, start, end, least).add(_opened=max_before(opening)).rows()
-    return placed.groupBy(*keys, F.expr(f"coalesce({opening}, _opened) AS {start}")).agg(
-        F.expr(f"if(bool_or(_endless), NULL, max({end})) AS {end}"), least, F.expr("sum(_rows) AS merged_rows")
+    reach = tolerance // timedelta(microseconds=1)
+    width = max(2 * reach, 1)
+
+    def elapsed(time: str) -> str:
+        return f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', {time})"
+
+    near = f"sequence(({elapsed(right_time)} - {reach}) div {width}, ({elapsed(right_time)} + {reach}) div {width})"
+    joined = lookup(
+        left.selectExpr("*", f"{elapsed(left_time)} div {width} AS _bucket"),
+        right.selectExpr("*", f"explode({near}) AS _bucket"),
+        [key, "_bucket"],
+        "inner",
     )
-
-
-def count_overlaps(periods: DataFrame, key: str, start: str, end: str) -> DataFrame:
-    """Per key with overlaps, the number of ``overlapping_rows`` that share an instant with another."""
-    real = periods.where(f"{start} IS NOT NULL AND ({end} IS NULL OR {end} > {start})")
-    meets_earlier = f"_reached_forever OR _reached > {start}"
-    meets_later = f"_next_start IS NOT NULL AND (_endless OR {end} > _next_start)"
-    overlapping = _by_start(real, [key], start, end).where(f"_rows > 1 OR {meets_earlier} OR {meets_later}")
-    return overlapping.rows().groupBy(key).agg(F.sum("_rows").alias("overlapping_rows"))
+    return joined.where(f"abs({elapsed(left_time)} - {elapsed(right_time)}) <= {reach}").drop("_bucket")

@@ -1,66 +1,85 @@
-"""Joins that stay parallel when one key holds a large share of either side."""
+"""Joins that stay parallel when one key holds a large share of either side.
+
+Where both sides are unique in the key, a plain ``DataFrame.join`` is better: it reuses their partitioning.
+"""
+
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nightload.operators.skew import Keys, find_hot_groups, key_list
-from nightload.session import allow_skew_splits, shuffle_partitions
+from nightload.operators.sets import union_all, union_distinct
+from nightload.operators.skew import Keys, find_hot_keys, key_list
 
 
 def lookup(facts: DataFrame, details: DataFrame, on: Keys, how: str = "left", *, null_safe: bool = False) -> DataFrame:
-    """Join facts, whose key may be hot, to details that have few rows per key.
+    """Join facts, whose key may be hot, to details. The facts' columns come first and keep their order.
 
-    ``how`` is left, inner, semi or anti. The facts' columns come first and keep their order.
+    ``how`` is left, inner, semi or anti. Only for an inner join may the details have a hot key too.
 
-    Adaptive execution splits an oversized join partition only if both sides come straight from a
-    shuffle. Details that were just grouped or ranked by the key would bring that partitioning along
-    and so rule the split out. They are therefore joined on ``greatest(key, key)``, which is the key
-    under a form that Spark shuffles afresh.
+    Adaptive execution splits an oversized join partition only if the join shares its partitioning
+    with no step before or after it, such as a grouping by the same key. Joining on
+    ``greatest(key, key)``, which equals the key, gives the join a partitioning of its own.
     """
-    allow_skew_splits(facts.sparkSession)
-    aliases = {key: f"_detail_{key}" for key in key_list(on)}
+    keys = key_list(on)
+    left = facts.selectExpr("*", *(f"greatest({key}, {key}) AS _fact_{key}" for key in keys))
+    right = details.withColumnsRenamed({key: f"_detail_{key}" for key in keys})
     equals = "<=>" if null_safe else "="
-    condition = " AND ".join(f"{key} {equals} greatest({alias}, {alias})" for key, alias in aliases.items())
-    return facts.join(details.withColumnsRenamed(aliases), F.expr(condition), how).drop(*aliases.values())
+    condition = " AND ".join(f"_fact_{key} {equals} greatest(_detail_{key}, _detail_{key})" for key in keys)
+    helpers = (f"_{side}_{key}" for side in ("fact", "detail") for key in keys)
+    return left.join(right, F.expr(condition), how).drop(*helpers)
 
 
-def lookup_all(facts: DataFrame, details: DataFrame, on: Keys) -> DataFrame:
-    """Left join to details that may have any number of rows per key; each gives a result row.
+def lookup_all(facts: DataFrame, *details: DataFrame, on: Keys) -> DataFrame:
+    """Left join to tables that may have any number of rows per key; each combination gives a result row.
 
     Adaptive execution cannot split the right side of a left join. So the details of a hot key are
     salted by their content, and only that key's facts are repeated for every salt. Details that may
     be equal should bring their record id along, so that they spread too.
     """
     keys = key_list(on)
-    details = details.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
-    hot = find_hot_groups(details, keys)
+    tables = [table.dropna(subset=keys) for table in details]
+    hot = find_hot_keys(keys, *tables)
     if hot is None:
-        return lookup(facts, details, keys)
-
-    salt_counts = hot.keys.withColumn("_salts", F.lit(4 * shuffle_partitions(facts.sparkSession)))
-    salted = lookup(details, salt_counts, keys).selectExpr(
-        *details.columns,
-        f"coalesce(pmod(hash({', '.join(details.columns)}), _salts), 0) AS _salt",
-        "true AS _matched",
-    )
-    repeated = lookup(facts, salt_counts, keys).selectExpr("*", "explode(sequence(0, nvl(_salts, 1) - 1)) AS _salt")
-    joined = lookup(repeated, salted, [*keys, "_salt"])
-    return joined.where("_matched OR _salts IS NULL").drop("_salts", "_salt", "_matched")
+        return lookup(facts, _full_join(tables, keys), keys)
+    return _salted_lookups(facts, tables, keys, hot)
 
 
-def full_merge(left: DataFrame, right: DataFrame, on: str) -> DataFrame:
-    """Full join under one key column, without the rows whose key is null.
+def full_merge(*details: DataFrame, on: Keys) -> DataFrame:
+    """Full join under one set of key columns, without the rows whose key is null.
 
-    A full join cannot be split, so with a hot key it becomes two left joins to the set of all keys.
+    A full join cannot be split, so with a hot key it becomes salted left joins to the set of all keys.
     """
-    left, right = left.where(f"{on} IS NOT NULL"), right.where(f"{on} IS NOT NULL")
-    if not (find_hot_groups(left, on) or find_hot_groups(right, on)):
-        return left.join(right, on, "full")
-    keys = left.select(on).union(right.select(on)).distinct()
-    return lookup_all(lookup_all(keys, left, on), right, on)
+    keys = key_list(on)
+    tables = [table.dropna(subset=keys) for table in details]
+    hot = find_hot_keys(keys, *tables)
+    if hot is None:
+        return _full_join(tables, keys)
+    return _salted_lookups(union_distinct(table.select(*keys) for table in tables), tables, keys, hot)
+
+
+def with_exists_flags(facts: DataFrame, on: str, **members: DataFrame) -> DataFrame:
+    """Add one column per named table: 1 where it has the row's key, else 0. No row is multiplied."""
+    tagged = union_all(
+        table.selectExpr(on, *(f"{int(name == own)} AS {name}" for name in members)) for own, table in members.items()
+    )
+    flags = tagged.groupBy(on).agg(*(F.expr(f"max({name}) AS {name}") for name in members))
+    return lookup(facts, flags, on).fillna(0, list(members))
+
+
+def _full_join(tables: Sequence[DataFrame], keys: list[str]) -> DataFrame:
+    return reduce(lambda left, right: left.join(right, keys, "full"), tables)
 
 
-def with_exists_flag(facts: DataFrame, members: DataFrame, on: str, name: str) -> DataFrame:
-    """Add a column that is 1 where ``members`` has the row's key, else 0. No row is multiplied."""
-    found = members.select(on).distinct().selectExpr(on, f"1 AS {name}")
-    return lookup(facts, found, on).withColumn(name, F.expr(f"coalesce({name}, 0)"))
+def _salted_lookups(facts: DataFrame, tables: Sequence[DataFrame], keys: list[str], hot: DataFrame) -> DataFrame:
+    for details in tables:
+        hot_here = F.broadcast(details.select(*keys).join(hot, keys).distinct())
+        salt = f"coalesce(pmod(xxhash64({', '.join(details.columns)}), _pieces), 0) AS _salt"
+        every_salt = "explode(sequence(0L, coalesce(_pieces, 1) - 1)) AS _salt"
+        salted = lookup(details, hot_here, keys).selectExpr(*details.columns, salt, "true AS _matched")
+        repeated = lookup(facts, hot_here, keys).selectExpr("*", every_salt)
+        # A broadcast would bring all salts of a key back to the task that holds its fact.
+        joined = lookup(repeated, salted.hint("merge"), [*keys, "_salt"])
+        facts = joined.where("_matched OR _pieces IS NULL").drop("_pieces", "_salt", "_matched")
+    return facts

@@ -1,9 +1,13 @@
-"""Merging a batch into a table that holds the current state of each key."""
+"""Merging a batch into a table that holds the current state of each key.
+
+The result has the staged columns, which the target must have too, under the same names and types.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nightload.operators.joins import lookup, with_exists_flag
+from nightload.operators.counts import count_per_key
+from nightload.operators.joins import lookup, with_exists_flags
 from nightload.sources.schemas import require_columns
 
 
@@ -13,27 +17,29 @@ class InvalidKey(ValueError):
 
 def require_unique_key(rows: DataFrame, key: str) -> None:
     """Fail, naming one offender, unless every row has a key of its own."""
-    offender = rows.groupBy(key).count().where(f"{key} IS NULL OR count > 1").first()
+    offender = count_per_key(rows, key, "rows").where(f"{key} IS NULL OR rows > 1").first()
     if offender:
-        raise InvalidKey(f"{key} must be filled and unique, but {offender['count']} row(s) have {offender[key]}")
+        raise InvalidKey(f"{key} must be filled and unique, but {offender['rows']} row(s) have {offender[key]}")
 
 
-def _untouched(target: DataFrame, staged: DataFrame, key: str) -> DataFrame:
-    require_columns(target, staged.schema, "merge target")
-    return lookup(target.selectExpr(*staged.columns), staged.select(key).distinct(), key, "anti")
+def upsert(target: DataFrame, staged: DataFrame, key: str) -> DataFrame:
+    """Replace all target rows of each staged key by its staged rows, add new keys and keep the rest."""
+    return staged.union(_untouched(target, staged, key))
 
 
-def upsert(target: DataFrame, staged: DataFrame, key: str) -> DataFrame:
-    """Replace all target rows of each staged key by its staged rows, add new keys and keep the rest.
+def update_only(target: DataFrame, staged: DataFrame, key: str) -> DataFrame:
+    """Like ``upsert``, but keys that the target doesn't have are left out."""
+    return upsert(target, lookup(staged, target.select(key).distinct(), key, "semi"), key)
 
-    The result has the staged columns, which the target must have too, under the same names and types.
-    """
-    return staged.union(_untouched(target, staged, key))
+
+def insert_only(target: DataFrame, staged: DataFrame, key: str) -> DataFrame:
+    """Like ``upsert``, but keys that the target already has keep their rows."""
+    return upsert(staged, _aligned(target, staged), key)
 
 
 def upsert_with_actions(target: DataFrame, staged: DataFrame, key: str) -> DataFrame:
     """Like ``upsert``, with a ``merge_action`` of 'updated', 'inserted' or 'kept' on each row."""
-    marked = with_exists_flag(staged, target, key, "_known")
+    marked = with_exists_flags(staged, key, _known=target)
     written = marked.selectExpr(*staged.columns, "if(_known = 1, 'updated', 'inserted') AS merge_action")
     return written.union(_untouched(target, staged, key).selectExpr("*", "'kept'"))
 
@@ -47,4 +53,13 @@ def keep_newest(rows: DataFrame, key: str, order: str, **totals: Column) -> Data
     copied = [column for column in rows.columns if column != key and column not in totals]
     newest = F.expr(f"max_by(struct({', '.join(copied)}), {order}) AS _newest")
     merged = rows.groupBy(key).agg(newest, *(value.alias(name) for name, value in totals.items()))
-    return merged.select(key, "_newest.*", *totals)
+    return merged.selectExpr(key, "_newest.*", *totals)
+
+
+def _aligned(target: DataFrame, staged: DataFrame) -> DataFrame:
+    require_columns(target, staged.schema, "merge target")
+    return target.selectExpr(*staged.columns)
+
+
+def _untouched(target: DataFrame, staged: DataFrame, key: str) -> DataFrame:
+    return lookup(_aligned(target, staged), staged.select(key).distinct(), key, "anti")

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -14,3 +14,12 @@ def per_kind(aggregate: str, kind: str, columns: Mapping[str, int | str]) -> lis
         names.groupBy("offer").agg(*per_kind("max(name)", "lang", {"english": "en", "french": "fr"}))
     """
     return [F.expr(f"{aggregate} FILTER (WHERE {kind} = {code!r}) AS {name}") for name, code in columns.items()]
+
+
+def with_defaults(rows: DataFrame, defaults: DataFrame) -> DataFrame:
+    """Fill nulls from the columns of the same name in a table of at most one row.
+
+    That row is read by a scalar subquery, so the result stays lazy and needs no join.
+    """
+    filled = {name: F.expr(f"coalesce({name}, _defaults.{name})") for name in defaults.columns}
+    return rows.withColumn("_defaults", defaults.selectExpr("struct(*)").scalar()).withColumns(filled).drop("_defaults")

@@ -2,57 +2,70 @@
 
 A plain window sorts a whole group in one task. Here a hot group is cut into ranges of its order
 column. The window runs inside each range, and what it needs from the other ranges comes from a
-second window over one summary row per range.
+second window over one summary row per range. Without a hot group the plan is the plain window.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from nightload.operators.joins import lookup
 from nightload.operators.ranking import first_per_key
-from nightload.operators.skew import HotGroups, Keys, find_hot_groups, key_list
+from nightload.operators.skew import Keys, find_hot_keys, key_list
 from nightload.session import shuffle_partitions
+from nightload.sources.scratch import materialize
 
-_RANGES_PER_PARTITION = 8
-_BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+_RANGES_PER_PARTITION = 4
 
 
 class Scan(NamedTuple):
-    """A window function that can be computed range by range. All parts are SQL."""
+    """A window function that can be computed range by range.
 
-    value: str
-    window: str
-    summary: str
-    merge: str
-    result: str = "{}"
+    ``window`` applies it to a value. ``summary`` reduces the values of a range, given their order, to
+    what the other ranges need. ``merge`` combines the result within a range with that from the others.
+    """
 
+    value: Column
+    window: Callable[[Column, WindowSpec], Column]
+    summary: Callable[[Column, str], Column]
+    merge: Callable[[Column, Column], Column]
 
-def previous(value: str) -> Scan:
-    """The value in the row before; null in the first row."""
-    return Scan(f"struct({value} AS v)", "lag({}) OVER ({})", "max_by({}, struct({}))", "coalesce({}, {})", "({}).v")
 
+def previous(*columns: str) -> Scan:
+    """A struct of the columns in the row before; null in the first row."""
+    return Scan(F.struct(*columns), lambda value, rows: F.lag(value).over(rows), F.max_by, F.coalesce)
 
-def following(value: str) -> Scan:
-    """The value in the row after; null in the last row."""
-    return Scan(f"struct({value} AS v)", "lead({}) OVER ({})", "min_by({}, struct({}))", "coalesce({}, {})", "({}).v")
 
+def following(*columns: str) -> Scan:
+    """A struct of the columns in the row after; null in the last row."""
+    return Scan(F.struct(*columns), lambda value, rows: F.lead(value).over(rows), F.min_by, F.coalesce)
 
-def max_before(value: str) -> Scan:
-    """The greatest value in all earlier rows; null if there is none."""
-    return Scan(value, f"max({{}}) OVER ({{}} {_BEFORE})", "max({})", "greatest({}, {})")
 
+def max_before(expression: str) -> Scan:
+    """The greatest value of an SQL expression in all earlier rows; null if there is none."""
+    return Scan(
+        F.expr(expression),
+        window=lambda value, rows: F.max(value).over(_earlier(rows)),
+        summary=lambda value, order: F.max(value),
+        merge=F.greatest,
+    )
 
-def max_after(value: str) -> Scan:
-    """The greatest value in all later rows; null if there is none."""
-    return Scan(value, f"max({{}}) OVER ({{}} DESC {_BEFORE})", "max({})", "greatest({}, {})")
 
+def sum_before(expression: str) -> Scan:
+    """The sum of an SQL expression over all earlier rows; 0 if there is none."""
+    return Scan(
+        F.expr(expression),
+        window=lambda value, rows: F.zeroifnull(F.sum(value).over(_earlier(rows))),
+        summary=lambda value, order: F.sum(value),
+        merge=lambda within, carried: within + F.zeroifnull(carried),
+    )
 
-def sum_before(value: str) -> Scan:
-    """The sum of the value over all earlier rows; 0 if there is none."""
-    return Scan(value, f"coalesce(sum({{}}) OVER ({{}} {_BEFORE}), 0)", "sum({})", "{} + coalesce({}, 0)")
+
+def _earlier(rows: WindowSpec) -> WindowSpec:
+    return rows.rowsBetween(Window.unboundedPreceding, -1)
 
 
 @dataclass(frozen=True)
@@ -62,71 +75,53 @@ class Sequences:
     frame: DataFrame
     keys: list[str]
     order: str
-    is_split: bool
+    is_split: bool = False
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Keys, order: str, *, drop_copies: bool = False) -> "Sequences":
-        """Order each group, null keys included, by a column that is unique within it.
+    def of(cls, rows: DataFrame, keys: Keys, order: str, *, ignore_copies: bool = False) -> "Sequences":
+        """Order each group, null keys included, by a column that is filled and unique within it.
 
-        With ``drop_copies`` the column may repeat, and one row is kept for each of its values.
+        With ``ignore_copies``, rows may repeat as long as the caller doesn't mind how often. Those of
+        a hot group are then reduced to one before they are moved.
         """
         keys = key_list(keys)
-        hot = find_hot_groups(rows, keys)
-        if hot:
-            distinct = first_per_key(rows, [*keys, order], order) if drop_copies else rows
-            return cls(_with_range(distinct, _cuts(rows, keys, order, hot), keys, order), keys, order, True)
-        plain = cls(rows, keys, order, False)
-        if not drop_copies:
-            return plain
-        marked = plain.add(_last=previous(f"struct({order})")).where(f"NOT (_last <=> struct({order}))")
-        return replace(marked, frame=marked.frame.drop("_last"))
+        hot = find_hot_keys(keys, rows)
+        if hot is None:
+            return cls(rows, keys, order)
+        hot_rows = lookup(rows, hot, keys, "semi", null_safe=True)
+        if ignore_copies:
+            hot_rows = first_per_key(hot_rows, [*keys, order], order)
+        ranges = hot_rows.repartitionByRange(_RANGES_PER_PARTITION * shuffle_partitions(rows.sparkSession), *keys, order)
+        # Spark draws the range borders anew each time it runs this step, so its result is stored.
+        numbered = materialize(ranges.withColumn("_range", F.spark_partition_id()))
+        others = lookup(rows, hot, keys, "anti", null_safe=True)
+        return cls(numbered.unionByName(others, allowMissingColumns=True), keys, order, is_split=True)
 
     def add(self, **scans: Scan) -> "Sequences":
         """Add one column per scan."""
-        group = ", ".join(self.keys)
-        within = f"PARTITION BY {group}{', _range' if self.is_split else ''} ORDER BY {self.order}"
-        values = {name: scan.window.format(scan.value, within) for name, scan in scans.items()}
-        frame = self.frame.withColumns({name: F.expr(value) for name, value in values.items()})
-        results = {name: name for name in scans}
+        pieces = [*self.keys, "_range"] if self.is_split else self.keys
+        within = Window.partitionBy(*pieces).orderBy(self.order)
+        frame = self.frame.withColumns({name: scan.window(scan.value, within) for name, scan in scans.items()})
         if self.is_split:
-            frame = lookup(frame, self._carried(scans), [*self.keys, "_range"], null_safe=True)
-            results = {name: scan.merge.format(name, f"_carried_{name}") for name, scan in scans.items()}
-        frame = frame.withColumns({name: F.expr(scan.result.format(results[name])) for name, scan in scans.items()})
-        return replace(self, frame=frame.drop(*(f"_carried_{name}" for name in scans)))
+            merged = {name: scan.merge(F.col(name), F.col(f"_carried.{name}")) for name, scan in scans.items()}
+            frame = lookup(frame, self._carried(scans), pieces, null_safe=True).withColumns(merged).drop("_carried")
+        return replace(self, frame=frame)
 
     def where(self, condition: str) -> "Sequences":
         """Keep some rows; later scans see only these."""
         return replace(self, frame=self.frame.where(condition))
 
     def rows(self) -> DataFrame:
+        """The rows with the columns added so far."""
         return self.frame.drop("_range")
 
     def _carried(self, scans: dict[str, Scan]) -> DataFrame:
-        """For each range of a hot group, what the scans find in the group's other ranges."""
-        across = f"PARTITION BY {', '.join(self.keys)} ORDER BY _range"
-        summaries = [F.expr(scan.summary.format(scan.value, self.order)).alias(name) for name, scan in scans.items()]
-        carried = [f"{scan.window.format(name, across)} AS _carried_{name}" for name, scan in scans.items()]
-        ranges = self.frame.where("_range IS NOT NULL").groupBy(*self.keys, "_range").agg(*summaries)
-        return ranges.selectExpr(*self.keys, "_range", *carried).hint("broadcast")
-
-
-def _range_count(rows: DataFrame) -> int:
-    """How many ranges all hot groups are cut into. It depends on the session, not on the data."""
-    return _RANGES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-
+        """For each range of a hot group, what the scans find in the group's other ranges.
 
-def _cuts(rows: DataFrame, keys: list[str], order: str, hot: HotGroups) -> DataFrame:
-    """The sorted order values at which each hot group is cut, chosen by hash so that retries agree."""
-    rows_per_range = hot.row_count // _range_count(rows) + 1
-    chosen = rows.where(F.xxhash64(*keys, order) % rows_per_range == 0)
-    in_hot_group = lookup(chosen, hot.keys, keys, "semi", null_safe=True)
-    return in_hot_group.groupBy(*keys).agg(F.sort_array(F.collect_set(order)).alias("_cuts")).hint("broadcast")
-
-
-def _with_range(rows: DataFrame, cuts: DataFrame, keys: list[str], order: str) -> DataFrame:
-    """Add ``_range``: how many cuts lie at or before the row, by binary search; null in an uncut group."""
-    placed = lookup(rows, cuts, keys, null_safe=True).withColumn("_range", F.expr("if(_cuts IS NULL, NULL, 0)"))
-    for bit in reversed(range((2 * _range_count(rows)).bit_length())):
-        further = f"_range + {1 << bit}"
-        placed = placed.withColumn("_range", F.expr(f"if(get(_cuts, {further} - 1) <= {order}, {further}, _range)"))
-    return placed.drop("_cuts")
+        The numbers of hot groups and of ranges are both set by the shuffle partitions, not by the data.
+        """
+        summaries = (scan.summary(scan.value, self.order).alias(name) for name, scan in scans.items())
+        ranges = self.frame.where("_range IS NOT NULL").groupBy(*self.keys, "_range").agg(*summaries)
+        across = Window.partitionBy(*self.keys).orderBy("_range")
+        carried = F.struct(*(scan.window(F.col(name), across).alias(name) for name, scan in scans.items()))
+        return F.broadcast(ranges.select(*self.keys, "_range", carried.alias("_carried")))

@@ -1,8 +1,11 @@
-"""Differences between tables. Columns match by name and null equals null.
+"""Unions and differences of tables. Columns match by name and null equals null.
 
-All of them count equal rows before the shuffle, so a row with very many copies costs nothing extra.
+The differences count equal rows before the shuffle, so a row with very many copies costs nothing extra.
 """
 
+from collections.abc import Iterable
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +14,16 @@ from nightload.session import shuffle_partitions
 _COPIES_PER_CHUNK = 10_000
 
 
+def union_all(tables: Iterable[DataFrame]) -> DataFrame:
+    """All rows of tables that have the same columns."""
+    return reduce(lambda rows, more: rows.unionByName(more), tables)
+
+
+def union_distinct(tables: Iterable[DataFrame]) -> DataFrame:
+    """Each row that any of the tables has, once."""
+    return union_all(tables).distinct()
+
+
 def tally(left: DataFrame, right: DataFrame) -> DataFrame:
     """Each distinct row, in the columns of ``left``, with its ``left_rows`` and ``right_rows``."""
     columns = left.columns
@@ -21,20 +34,20 @@ def tally(left: DataFrame, right: DataFrame) -> DataFrame:
 
 
 def set_difference(left: DataFrame, right: DataFrame) -> DataFrame:
-    """The distinct rows of ``left`` that ``right`` doesn't have."""
+    """The distinct rows of ``left`` that ``right`` doesn't have, like SQL's EXCEPT."""
     return tally(left, right).where("right_rows = 0").drop("left_rows", "right_rows")
 
 
 def bag_difference(left: DataFrame, right: DataFrame) -> DataFrame:
-    """The surplus copies of both sides; ``in_left`` tells which side has them."""
+    """The surplus copies of both sides. Those marked ``in_left`` are SQL's EXCEPT ALL."""
     surplus = tally(left, right).where("left_rows <> right_rows")
     counted = surplus.selectExpr(
         *left.columns, "left_rows > right_rows AS in_left", "abs(left_rows - right_rows) AS _copies"
     )
-    return repeat_rows(counted, "_copies")
+    return _repeat(counted, "_copies")
 
 
-def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
+def _repeat(rows: DataFrame, times: str) -> DataFrame:
     """Repeat each row as often as its positive ``times`` column says, spreading large counts over tasks."""
     chunks = rows.selectExpr("*", f"explode(sequence(0L, {times} - 1, {_COPIES_PER_CHUNK}L)) AS _offset")
     spread = chunks.repartition(shuffle_partitions(rows.sparkSession), *chunks.columns)

@@ -1,48 +1,69 @@
-"""Finding the groups that are too large for one task."""
+"""Finding the keys that are too large for one task."""
 
 from collections.abc import Sequence
-from typing import NamedTuple
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from nightload.operators.sets import union_all
 from nightload.session import shuffle_partitions
-from nightload.sources.scratch import materialize_measured
+from nightload.sources.files import Location
 
-HOT_GROUP_ROWS = "spark.nightload.hotGroupRows"
-_DEFAULT_HOT_GROUP_ROWS = 20_000
+# Session settings. A key with fewer rows is never split, and an input with fewer bytes is not searched.
+HOT_KEY_ROWS = "spark.nightload.hotKeyRows"
+SMALL_INPUT_BYTES = "spark.nightload.smallInputBytes"
+_DEFAULTS = {HOT_KEY_ROWS: 20_000, SMALL_INPUT_BYTES: 4 * 1024 * 1024}
+
+_SMALL_INPUT_FILES = 64
+_PIECES_PER_PARTITION = 4
 
 Keys = str | Sequence[str]
 
 
 def key_list(keys: Keys) -> list[str]:
+    """One or several column names, as a list."""
     return [keys] if isinstance(keys, str) else list(keys)
 
 
-class HotGroups(NamedTuple):
-    """The keys of the largest groups, at most one per shuffle partition, and their rows in all."""
+def find_hot_keys(keys: Keys, *tables: DataFrame) -> DataFrame | None:
+    """The keys with more than one task's fair share of the rows, or None if there are none.
 
-    keys: DataFrame
-    row_count: int
+    With several tables, a key's size is the number of combinations of its rows in them. Each hot key
+    comes with the number of ``_pieces`` to cut it into. Only the key columns are read.
 
+    With P shuffle partitions, fewer than P keys can exceed a share of 1/P. So the result is small
+    whatever the data, and is marked for broadcast.
+    """
+    keys = key_list(keys)
+    tagged = union_all(table.selectExpr(*keys, f"{number} AS _table") for number, table in enumerate(tables))
+    if _reads_little(tagged):
+        return None
+    spark = tagged.sparkSession
+    partitions = shuffle_partitions(spark)
+    combinations = " * ".join(f"greatest(count_if(_table = {number}), 1D)" for number in range(len(tables)))
+    all_keys = Observation()
+    sizes = tagged.groupBy(*keys).agg(F.expr(f"{combinations} AS _size")).observe(all_keys, F.expr("sum(_size) AS size"))
+    largest = sizes.where(f"_size >= {_setting(tagged, HOT_KEY_ROWS)}").orderBy(F.desc("_size")).limit(partitions)
+    candidates = largest.toArrow()
+    if not candidates:
+        return None
+    fair_share = all_keys.get["size"] / partitions
+    hot = candidates.filter(candidates["_size"].to_numpy() > fair_share)
+    if not hot:
+        return None
+    pieces = F.ceil(_PIECES_PER_PARTITION * F.col("_size") / fair_share).cast("int")
+    return F.broadcast(spark.createDataFrame(hot, largest.schema).select(*keys, pieces.alias("_pieces")))
 
-def _is_small(rows: DataFrame) -> bool:
-    """Whether Spark would send these rows whole to every task, so that no group can overload one."""
-    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
+def _reads_little(rows: DataFrame) -> bool:
+    """Whether the rows come from files so small that one task could work through them all."""
+    files = rows.inputFiles()
+    if not 0 < len(files) <= _SMALL_INPUT_FILES:
+        return False
+    size = sum(Location(rows.sparkSession, unquote(file)).size() for file in files)
+    return size < _setting(rows, SMALL_INPUT_BYTES)
 
-def find_hot_groups(rows: DataFrame, keys: Keys) -> HotGroups | None:
-    """Count the groups, reading only their keys, and return those worth splitting, if any.
 
-    With P shuffle partitions, a group outside the P largest holds at most 1/P of all rows, which is
-    one task's fair share. So the list never needs more than P entries and can always be broadcast.
-    """
-    if _is_small(rows):
-        return None
-    spark = rows.sparkSession
-    least = int(spark.conf.get(HOT_GROUP_ROWS, str(_DEFAULT_HOT_GROUP_ROWS)))
-    sizes = rows.groupBy(*key_list(keys)).agg(F.expr("count(*) AS _rows"))
-    largest = sizes.where(f"_rows >= {least}").orderBy(F.desc("_rows")).limit(shuffle_partitions(spark))
-    stored, found = materialize_measured(largest, rows=F.sum("_rows"))
-    return HotGroups(stored.drop("_rows").hint("broadcast"), found["rows"]) if found["rows"] else None
+def _setting(rows: DataFrame, name: str) -> int:
+    return int(rows.sparkSession.conf.get(name, str(_DEFAULTS[name])))

@@ -9,19 +9,9 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
-_FORCE_SKEW_SPLIT = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 _CONCURRENT_ACTIONS = 8
 
 
-def allow_skew_splits(spark: SparkSession) -> None:
-    """Let Spark split a hot join partition even if the next step must then shuffle again.
-
-    A value that the user has set is left alone.
-    """
-    if spark.conf.get(_FORCE_SKEW_SPLIT, None) is None:
-        spark.conf.set(_FORCE_SKEW_SPLIT, "true")
-
-
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that a shuffle starts with."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)

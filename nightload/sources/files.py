@@ -1,4 +1,4 @@
-"""Small control files, on any file system that Spark can write to."""
+"""Folder listings and small control files, on any file system that Spark can write to."""
 
 import json
 from uuid import uuid4
@@ -6,59 +6,60 @@ from uuid import uuid4
 from pyspark.sql import SparkSession
 
 
-class Folder:
-    """A folder reached through the session's Hadoop configuration."""
+class Location:
+    """A file or folder, reached through the session's Hadoop configuration."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
         self.path = str(path).rstrip("/")
-        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._location = self._hadoop_path(self.path)
-        self._system = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def __truediv__(self, name: str) -> "Location":
+        return Location(self.spark, f"{self.path}/{name}")
+
+    def exists(self) -> bool:
+        """Whether there is a file or folder here."""
+        return self._system.exists(self._path)
+
+    def size(self) -> int:
+        """The bytes in the file, or in all files below the folder."""
+        return self._system.getContentSummary(self._path).getLength()
 
     def names(self) -> list[str]:
-        """The entries of the folder, without hidden ones; none if it doesn't exist."""
-        if not self._system.exists(self._location):
+        """The sorted entries of the folder, without hidden ones; none if it doesn't exist."""
+        if not self.exists():
             return []
-        names = (entry.getPath().getName() for entry in self._system.listStatus(self._location))
+        names = (entry.getPath().getName() for entry in self._system.listStatus(self._path))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
-    def has(self, name: str) -> bool:
-        return self._system.exists(self._child(name))
-
-    def size(self, name: str) -> int:
-        """The bytes in a file, or in all files below a subfolder."""
-        return self._system.getContentSummary(self._child(name)).getLength()
-
-    def read_json(self, name: str) -> dict:
-        stream = self._system.open(self._child(name))
+    def read_json(self) -> dict:
+        """The content of a control file."""
+        stream = self._system.open(self._path)
         try:
             return json.loads(stream.readAllBytes())
         finally:
             stream.close()
 
-    def create_json(self, name: str, content: dict) -> None:
-        """Add a file that appears whole or not at all."""
-        draft = f".{uuid4().hex}.draft"
-        stream = self._system.create(self._child(draft), False)
+    def create_json(self, content: dict) -> None:
+        """Add a control file that appears whole or not at all. Its name must still be free."""
+        draft = Location(self.spark, f"{self.path.rpartition('/')[0]}/.{uuid4().hex}.draft")
+        stream = self._system.create(draft._path, False)
         try:
             stream.write(json.dumps(content).encode())
         finally:
             stream.close()
-        self.rename(draft, name)
+        draft.move_to(self)
 
-    def rename(self, old: str, new: str) -> None:
-        """Give an entry a name that must still be free."""
-        target = self._child(new)
-        self._system.mkdirs(target.getParent())
-        if self._system.exists(target) or not self._system.rename(self._child(old), target):
-            raise FileExistsError(f"{self.path}/{new}")
+    def move_to(self, target: "Location") -> None:
+        """Give the file or folder a name that must still be free."""
+        self._system.mkdirs(target._path.getParent())
+        if target.exists() or not self._system.rename(self._path, target._path):
+            raise FileExistsError(target.path)
 
-    def create_temporary(self) -> None:
+    def create_temporary_folder(self) -> None:
         """Make the folder, which must be new, and have it removed when the application ends."""
-        if self._system.exists(self._location):
+        if self.exists():
             raise FileExistsError(self.path)
-        self._system.mkdirs(self._location)
-        self._system.deleteOnExit(self._location)
-
-    def _child(self, name: str):
-        return self._hadoop_path(self._location, name)
+        self._system.mkdirs(self._path)
+        self._system.deleteOnExit(self._path)

@@ -46,6 +46,9 @@ _EXTRACT_COLUMNS = {
         is_current_record sys_effective_from_date sys_effective_to_date""",
 }
 
+# The extracts that come from the source system, which is all but the old warehouse history.
+SOURCE_EXTRACTS = [extract for extract in _EXTRACT_COLUMNS if extract != "dwd_hstr_customer"]
+
 _CODE_COLUMNS = ["name", "shrt_code"]
 _ATTRIBUTE_COLUMNS = ["char_id", "val", "is_actv", "cdate", "udate"]
 
@@ -90,9 +93,9 @@ STACKED_SOURCES = {
         "ord_item_st": _CODE_COLUMNS,
         "ord_st": _CODE_COLUMNS,
         "prc_chrg_tp": _CODE_COLUMNS,
-        "prod_ofr": ["name", "prod_spec_id", "prod_ofr_tp_id", "is_bndl", "st_id", "is_quote_tmplt"],
+        "prod_ofr": ["prod_spec_id", "prod_ofr_tp_id", "is_bndl", "st_id", "is_quote_tmplt"],
         "prod_ofr_lang": ["prod_ofr_id", "lang", "name"],
-        "prod_spec": ["name", "is_bill", "is_chrg", "is_inst_rqrd", "is_shpmt_rqrd", "st_id"],
+        "prod_spec": ["is_bill", "is_chrg", "is_inst_rqrd", "is_shpmt_rqrd", "st_id"],
         "prod_spec_srvc_spec": ["prod_spec_id", "srvc_spec_id", "is_actv"],
         "srvc_spec": _CODE_COLUMNS,
         "syst_cmmnc_pref": ["ntf_topic_id", "is_slct", "is_actv"],

@@ -4,9 +4,10 @@ import re
 import tempfile
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
-from nightload.sources.files import Folder
+from nightload.sources.files import Location
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -22,21 +23,25 @@ def _shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty, shared folder that lasts as long as the Spark application."""
-    folder = Folder(spark, f"{_shared_folder(spark).rstrip('/')}/nightload-{uuid4().hex}")
-    folder.create_temporary()
+    folder = Location(spark, f"{_shared_folder(spark).rstrip('/')}/nightload-{uuid4().hex}")
+    folder.create_temporary_folder()
     return folder.path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and return them without their lineage."""
+    """Compute the rows once and return them without their lineage.
+
+    Unlike a checkpoint, a written table gives Spark its true size to plan the next joins with.
+    """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark)}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
-    """Like ``materialize``, also taking aggregates of the rows while they are written."""
+def materialize_and_count(rows: DataFrame, **conditions: str) -> tuple[DataFrame, dict[str, int]]:
+    """Like ``materialize``, also counting the rows that meet each SQL condition while they are written."""
     observation = Observation()
-    stored = materialize(rows.observe(observation, *(value.alias(name) for name, value in measures.items())))
+    counts = (F.expr(f"count_if({condition}) AS {name}") for name, condition in conditions.items())
+    stored = materialize(rows.observe(observation, *counts))
     return stored, observation.get

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightload.functions.dates import moment
+from nightload.operators.joins import lookup
 from nightload.operators.ranking import first_per_key
 from nightload.session import run_together
-from nightload.sources.files import Folder
+from nightload.sources.files import Location
 from nightload.sources.schemas import EXTRACT_OF_SOURCE, RESENT_KEYS, SCHEMAS, STACKED_SOURCES, require_columns
 
 _BROADCAST_CATALOG_BYTES = 8 * 1024 * 1024
@@ -27,19 +28,25 @@ class Staging:
         self.folder = str(folder)
         self.until = until
         self._extracts: dict[str, DataFrame] = {}
+        self._verified: set[str] = set()
+
+    def path(self, extract: str) -> str:
+        """Where an extract lies."""
+        return f"{self.folder}/{extract}.parquet"
 
     def verify(self, *extracts: str) -> None:
         """Fail if a declared column is missing or mistyped. Loads call this before they write."""
 
         def check(name: str) -> None:
-            require_columns(self.spark.read.parquet(self._path(name)), SCHEMAS[name], name)
+            require_columns(self.spark.read.parquet(self.path(name)), SCHEMAS[name], name)
 
-        run_together(self.spark, (partial(check, name) for name in extracts))
+        run_together(self.spark, (partial(check, name) for name in extracts if name not in self._verified))
+        self._verified.update(extracts)
 
     def extract(self, name: str) -> DataFrame:
         """An extract as it was delivered, read with its declared schema."""
         if name not in self._extracts:
-            rows = self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
+            rows = self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
             if self.until and "etl_date" in SCHEMAS[name].names:
                 rows = rows.where(F.col("etl_date") <= moment(self.until))
             self._extracts[name] = rows
@@ -49,23 +56,29 @@ class Staging:
         """The newest row of each key, of an extract that resends its keys."""
         return first_per_key(self.extract(name), RESENT_KEYS[name], "etl_date DESC")
 
-    def source(self, name: str, *further: str) -> DataFrame:
-        """One source of a stacked extract: its key as ``<name>_id``, its own and any further columns."""
+    def source(self, name: str) -> DataFrame:
+        """One source of a stacked extract: its record id as ``<name>_id``, and its own columns."""
         extract = EXTRACT_OF_SOURCE[name]
         rows = self.extract(extract).where(f"src_table = '{name}'")
-        return rows.selectExpr(f"rec_id AS {name}_id", *STACKED_SOURCES[extract][name], *further)
+        return rows.selectExpr(f"rec_id AS {name}_id", *STACKED_SOURCES[extract][name])
+
+    def join_catalog(self, rows: DataFrame, entries: DataFrame, on: str, how: str = "left") -> DataFrame:
+        """Join to entries taken from the catalogue. They are broadcast if the whole catalogue is small."""
+        if self._catalog_is_small:
+            return rows.join(F.broadcast(entries), on, how)
+        return lookup(rows, entries, on, how)
 
-    def catalog(self, name: str, *columns: str) -> DataFrame:
-        """A code or catalogue table to join to, broadcast if the whole catalogue is small enough.
+    def look_up(self, rows: DataFrame, table: str, on: str | None = None, how: str = "left", **taken: str) -> DataFrame:
+        """Add columns of the catalogue table that the rows point at through ``on``, by default ``<table>_id``.
 
-        ``columns`` are SQL expressions; without any, all columns are returned.
+        ``taken`` maps new column names to the table's, so one table can serve in several roles::
+
+            logins.transform(staging.look_up, "lang", on="pref_lang_id", pref_lang="name")
         """
-        rows = self.source(name).selectExpr(*columns) if columns else self.source(name)
-        return rows.hint("broadcast") if self._catalog_is_small else rows
+        on = on or f"{table}_id"
+        columns = (f"{column} AS {name}" for name, column in taken.items())
+        return self.join_catalog(rows, self.source(table).selectExpr(f"{table}_id AS {on}", *columns), on, how)
 
     @cached_property
     def _catalog_is_small(self) -> bool:
-        return Folder(self.spark, self.folder).size("ref_data.parquet") <= _BROADCAST_CATALOG_BYTES
-
-    def _path(self, name: str) -> str:
-        return f"{self.folder}/{name}.parquet"
+        return Location(self.spark, self.path("ref_data")).size() <= _BROADCAST_CATALOG_BYTES

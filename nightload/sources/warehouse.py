@@ -13,117 +13,122 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from nightload.sources.files import Folder
+from nightload.sources.files import Location
 from nightload.sources.schemas import require_columns
 from nightload.sources.scratch import scratch_folder
 
-_SLICE = "table_slice"
+_PARTITION = "table_partition"
 
 
 class NotPublished(LookupError):
     """A table, or the load asked for, has not been published."""
 
 
-class _Part(NamedTuple):
+class _Folder(NamedTuple):
     path: str
-    slice: str | None
+    partition: int | None
     load: str
 
 
 class _Version(NamedTuple):
     loads: list[str]
-    parts: list[_Part]
+    folders: list[_Folder]
     schema: dict | None
 
 
 class Table:
-    """A published table. It may be cut into named slices that are read and replaced one by one."""
+    """A published table. It may be cut into numbered partitions that are read and replaced one by one.
+
+    Every write names its load, and does nothing if that load has been published before.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self._published = Folder(spark, f"{path}/_published")
+        self._lists = Location(spark, f"{path}/_published")
 
     def loads(self) -> list[str]:
         """The names of the loads published so far, oldest first."""
         return self._newest().loads
 
-    def read(self, slices: Collection[str] | None = None, *, or_empty: DataFrame | None = None) -> DataFrame:
-        """The table's rows, or those of some slices.
+    def read(self, partitions: Collection[int] | None = None, *, or_empty: DataFrame | None = None) -> DataFrame:
+        """The table's rows, or those of some partitions.
 
         Before the first load the result is empty, with the columns of ``or_empty``.
         """
         version = self._newest()
         if version.loads:
-            return self._scan(version, lambda part: slices is None or part.slice in slices)
+            return self._scan(version, lambda folder: partitions is None or folder.partition in partitions)
         if or_empty is None:
             raise NotPublished(self.path)
-        return or_empty.limit(0)
+        return self.spark.read.schema(or_empty.schema).parquet().where("false")
 
-    def read_after(self, load: str) -> DataFrame:
-        """The table as it stood when a load had been published."""
-        return self._scan(self._after(load), lambda part: True)
+    def read_as_of(self, load: str) -> DataFrame:
+        """The table as a load left it."""
+        return self._scan(self._after(load), lambda folder: True)
 
-    def read_written_by(self, load: str) -> DataFrame:
+    def read_batch(self, load: str) -> DataFrame:
         """Only the rows that a load wrote."""
-        return self._scan(self._after(load), lambda part: part.load == load)
+        return self._scan(self._after(load), lambda folder: folder.load == load)
+
+    def append(self, rows: DataFrame, load: str, partition_by: Column | None = None) -> None:
+        """Add rows. They must have all the table's columns, and may bring new ones."""
+        self._publish(rows, load, partition_by, keep=lambda folder: True)
 
-    def append(self, rows: DataFrame, load: str, slice_by: Column | None = None) -> None:
-        """Add rows, unless this load has been published before."""
-        self._publish(rows, load, slice_by, keep=lambda part: True)
+    def replace(self, rows: DataFrame, load: str | None = None) -> None:
+        """Replace all rows. A load without a name always counts as new."""
+        self._publish(rows, load or uuid4().hex, None, keep=lambda folder: False)
 
-    def replace(self, rows: DataFrame, load: str | None = None, slice_by: Column | None = None) -> None:
-        """Replace all rows, unless this load has been published before. A nameless load is always new."""
-        self._publish(rows, load or uuid4().hex, slice_by, keep=lambda part: False)
+    def replace_partitions(self, partitions: Collection[int], rows: DataFrame, load: str, partition_by: Column) -> None:
+        """Empty some partitions and add the rows, which may belong to other partitions too."""
+        self._publish(rows, load, partition_by, keep=lambda folder: folder.partition not in partitions)
 
-    def replace_slices(self, slices: Collection[str], rows: DataFrame, load: str, slice_by: Column) -> None:
-        """Empty some slices and add the rows, which may belong to other slices too, in one step."""
-        self._publish(rows, load, slice_by, keep=lambda part: part.slice not in slices)
+    def unused_folders(self) -> list[str]:
+        """The folders of replaced or unfinished loads, which housekeeping may remove while nothing writes."""
+        used = {folder.path.partition("/")[0] for folder in self._newest().folders}
+        return [f"{self.path}/{name}" for name in Location(self.spark, self.path).names() if name not in used]
 
-    def _publish(self, rows: DataFrame, load: str, slice_by: Column | None, keep: Callable[[_Part], bool]) -> None:
+    def _publish(self, rows: DataFrame, load: str, partition_by: Column | None, keep: Callable[[_Folder], bool]):
         previous = self._newest()
         if load in previous.loads:
             return
-        kept = [part for part in previous.parts if keep(part)]
+        kept = [folder for folder in previous.folders if keep(folder)]
         if kept:
             require_columns(rows, StructType.fromJson(previous.schema), f"rows for {self.path}")
-        version = _Version([*previous.loads, load], kept + self._write(rows, load, slice_by), rows.schema.jsonValue())
-        self._published.create_json(self._file_name(len(version.loads)), version._asdict())
+        written = self._write(rows, load, partition_by)
+        version = _Version([*previous.loads, load], kept + written, rows.schema.jsonValue())
+        self._list(len(version.loads)).create_json(version._asdict())
 
-    def _write(self, rows: DataFrame, load: str, slice_by: Column | None) -> list[_Part]:
+    def _write(self, rows: DataFrame, load: str, partition_by: Column | None) -> list[_Folder]:
         name = uuid4().hex
         path = f"{self.path}/{name}"
-        if slice_by is None:
+        if partition_by is None:
             rows.write.parquet(path)
-            return [_Part(name, None, load)]
-        rows.withColumn(_SLICE, slice_by).write.parquet(path, partitionBy=_SLICE)
-        written = Folder(self.spark, path).names()
-        return [_Part(f"{name}/{folder}", folder.removeprefix(f"{_SLICE}="), load) for folder in written]
-
-    def _scan(self, version: _Version, wanted: Callable[[_Part], bool]) -> DataFrame:
-        schema = StructType.fromJson(version.schema)
-        paths = [f"{self.path}/{part.path}" for part in version.parts if wanted(part)]
-        if not paths:
-            return self.spark.createDataFrame([], schema).limit(0)
-        return self.spark.read.schema(schema).parquet(*paths)
+            return [_Folder(name, None, load)]
+        rows.withColumn(_PARTITION, partition_by).write.parquet(path, partitionBy=_PARTITION)
+        written = Location(self.spark, path).names()
+        return [_Folder(f"{name}/{each}", int(each.removeprefix(f"{_PARTITION}=")), load) for each in written]
+
+    def _scan(self, version: _Version, wanted: Callable[[_Folder], bool]) -> DataFrame:
+        paths = [f"{self.path}/{folder.path}" for folder in version.folders if wanted(folder)]
+        return self.spark.read.schema(StructType.fromJson(version.schema)).parquet(*paths)
 
     def _newest(self) -> _Version:
-        names = self._published.names()
-        return self._version(names[-1]) if names else _Version([], [], None)
+        count = len(self._lists.names())
+        return self._version(count) if count else _Version([], [], None)
 
     def _after(self, load: str) -> _Version:
         loads = self.loads()
         if load not in loads:
             raise NotPublished(f"{self.path} has no load {load}")
-        return self._version(self._file_name(loads.index(load) + 1))
+        return self._version(loads.index(load) + 1)
 
-    def _version(self, name: str) -> _Version:
-        content = self._published.read_json(name)
-        return _Version(content["loads"], [_Part(*part) for part in content["parts"]], content["schema"])
+    def _version(self, number: int) -> _Version:
+        content = self._list(number).read_json()
+        return _Version(content["loads"], [_Folder(*folder) for folder in content["folders"]], content["schema"])
 
-    @staticmethod
-    def _file_name(number: int) -> str:
-        return f"{number:010d}.json"
+    def _list(self, number: int) -> Location:
+        return self._lists / f"{number:010d}.json"
 
 
 class Warehouse:
@@ -134,6 +139,7 @@ class Warehouse:
         self.path = str(path or scratch_folder(spark))
 
     def table(self, name: str) -> Table:
+        """The table of that name, published or not."""
         return Table(self.spark, f"{self.path}/{name}")
 
     def store(self, name: str, rows: DataFrame) -> DataFrame:
