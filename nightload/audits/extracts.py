@@ -63,7 +63,9 @@ def join_fanout_audit(spark: SparkSession, source: str) -> DataFrame:
         "mobile_provider": (item_attributes(staging, codes.CARRIER_ATTRIBUTES["mobile_provider"]), "cust_ord_item_id"),
         "service_link": (staging.source("prod_spec_srvc_spec").where("is_actv = 1"), "prod_spec_id"),
     }
-    keys = union_all(rows.selectExpr(f"'{name}' AS check_name", f"{key} AS key_id") for name, (rows, key) in checks.items())
+    keys = union_all(
+        rows.selectExpr(f"'{name}' AS check_name", f"{key} AS key_id") for name, (rows, key) in checks.items()
+    )
     return repeated_keys(keys.where("key_id IS NOT NULL"), ["check_name", "key_id"], "row_count")
 
 

@@ -54,8 +54,9 @@ def party_column_changes(spark: SparkSession, source: str) -> DataFrame:
         )
     )
     every_column = spark.tvf.explode(F.lit(columns)).toDF("column_name")
+    totals = (F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in _CHANGES)
     return (
         per_party.unionByName(every_column, allowMissingColumns=True)
         .groupBy("column_name")
-        .agg(*(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in _CHANGES), F.expr("count(party_id) AS party_count"))
+        .agg(*totals, F.expr("count(party_id) AS party_count"))
     )

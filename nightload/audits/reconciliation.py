@@ -19,9 +19,9 @@ def order_item_reconciliation(spark: SparkSession, source: str) -> DataFrame:
     """The orders whose declared number of items is not the number that arrived, and in what way."""
     staging = Staging(spark, source)
     declared = staging.source("cust_ord").selectExpr("cust_ord_id", "item_cnt", "true AS has_head")
-    found = count_per_key(staging.latest("cust_ord_item").where("cust_ord_id IS NOT NULL"), "cust_ord_id", "found_count")
+    items = staging.latest("cust_ord_item").where("cust_ord_id IS NOT NULL")
     return (
-        declared.join(found, "cust_ord_id", "full")
+        declared.join(count_per_key(items, "cust_ord_id", "found_count"), "cust_ord_id", "full")
         .selectExpr("cust_ord_id", "item_cnt", "coalesce(found_count, 0) AS found_count", f"{_FINDING} AS finding")
         .where("finding IS NOT NULL")
     )

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_MICROSECONDS_PER_DAY = 86_400_000_000
+_SECONDS_PER_DAY = 86_400
 
 
 def moment(value: datetime | None) -> Column:
@@ -18,6 +18,11 @@ def month_start(column: str) -> Column:
     return F.expr(f"trunc(CAST({column} AS date), 'month')")
 
 
-def days_between(start: Column | str, end: Column | str) -> Column:
+def seconds_between(start: Column, end: Column) -> Column:
+    """The exact seconds from one time to another. ``timestamp_diff`` would read both in the session's zone."""
+    return (end - start).cast("interval second").cast("decimal(18,6)")
+
+
+def days_between(start: Column, end: Column) -> Column:
     """The time from one timestamp to another, in fractional days."""
-    return F.timestamp_diff("MICROSECOND", start, end) / _MICROSECONDS_PER_DAY
+    return seconds_between(start, end).cast("double") / _SECONDS_PER_DAY

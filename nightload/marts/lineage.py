@@ -7,7 +7,7 @@ from nightload.operators.joins import lookup
 from nightload.plans.product.kinds import with_plan_flag
 from nightload.sources.staging import Staging
 
-_OUTCOME = "CASE WHEN target IS NULL THEN 'loop' WHEN origin_is_whole THEN 'complete' ELSE 'broken' END"
+_OUTCOME = "CASE WHEN target IS NULL THEN 'loop' WHEN is_original THEN 'complete' ELSE 'broken' END"
 
 
 def plan_transfer_lineage(spark: SparkSession, source: str) -> DataFrame:
@@ -18,7 +18,9 @@ def plan_transfer_lineage(spark: SparkSession, source: str) -> DataFrame:
     """
     products = Staging(spark, source).extract("prod")
     transfers = products.where("trans_prod_id IS NOT NULL").selectExpr("prod_id AS node", "trans_prod_id AS target")
-    origins = products.selectExpr("prod_id AS target", "prod_ofr_id", "frst_actv_date", "trans_prod_id IS NULL AS origin_is_whole")
+    origins = products.selectExpr(
+        "prod_id AS target", "prod_ofr_id", "frst_actv_date", "trans_prod_id IS NULL AS is_original"
+    )
     walks = follow_to_end(lookup(transfers, origins, "target", "semi"))
     stranded = lookup(transfers, origins, "target", "anti").selectExpr("node", "node AS target", "0L AS hops")
     return lookup(walks.union(stranded), origins, "target").selectExpr(

@@ -82,7 +82,8 @@ def referral_code_orders(spark: SparkSession, source: str) -> DataFrame:
     newest = first_per_key(referrals, "cust_ord_id", "cust_ord_char_val_id DESC")
     orders = newest.where("val <> ''").selectExpr("cust_ord_id", "val AS refer_code")
     items = lookup(staging.latest("cust_ord_item"), orders, "cust_ord_id", "inner")
-    bought = count_per_key(items, "refer_code", "item_count", F.expr(_CUSTOMER_COUNT), total("bs_prc_prd").alias("amount"))
+    measures = F.expr(_CUSTOMER_COUNT), total("bs_prc_prd").alias("amount")
+    bought = count_per_key(items, "refer_code", "item_count", *measures)
     per_code = count_per_key(orders, "refer_code", "order_count").join(bought, "refer_code", "left")
     return lookup(staging.latest("party"), per_code, "refer_code", "inner").selectExpr(
         "party_id",

@@ -32,52 +32,49 @@ def active_plans_by_month(
 ) -> DataFrame:
     """Active plans, their accounts and the newly activated per offer, as each month from first to last begins.
 
-    Plans are reduced to runs of months before any shuffle, and only spread over those months after it.
+    Plans travel through the shuffle as runs of months, and are spread over those months only after it.
     """
-    start = f"DATE '{first:%Y-%m}-01'"
-    snapshots = 12 * (last.year - first.year) + last.month - first.month + 1
-
-    def next_snapshot(time: str) -> str:
-        """The number of the first snapshot at or after a time, counting from 0."""
-        month = f"12 * (year({time}) - {first.year}) + month({time}) - {first.month}"
-        return f"{month} + int({time} > CAST(trunc(CAST({time} AS date), 'month') AS timestamp_ntz))"
-
-    runs = (
-        plans(Staging(spark, source))
-        .selectExpr(
-            "prod_ofr_id",
-            "bill_acct_id",
-            f"greatest({next_snapshot('prod_actv_date')}, -1) AS begins",
-            f"least({next_snapshot('edate')}, {snapshots}) AS ends",
-            "prod_actv_date",
-        )
-        .where("prod_actv_date IS NOT NULL AND greatest(begins, 0) < ends")
+    runs = _snapshot_runs(plans(Staging(spark, source)), first, last)
+    cell = ["month", "prod_ofr_id"]
+    plan_counts = (
+        count_per_key(runs, ["prod_ofr_id", "begins", "ends", "is_new"], "plans")
+        .selectExpr("*", "explode(sequence(begins, ends - 1)) AS month")
+        .groupBy(*cell)
+        .agg(F.expr("sum(plans) AS plan_count"), F.expr("sum(if(is_new AND month = begins, plans, 0)) AS new_count"))
     )
-    months = "sequence(greatest(begins, 0), ends - 1)"
-    plan_months = count_per_key(runs, ["prod_ofr_id", "begins", "ends"], "plans").selectExpr("*", f"explode({months}) AS month")
     # However many plans an account has, the number of different runs is bounded by the number of snapshots.
+    months_of_runs = "array_distinct(flatten(transform(runs, run -> sequence(run.begins, run.ends - 1))))"
     account_months = (
         runs.where("bill_acct_id IS NOT NULL")
-        .groupBy("prod_ofr_id", "bill_acct_id")
-        .agg(F.expr("collect_set(struct(greatest(begins, 0) AS begins, ends)) AS runs"))
-        .selectExpr(
-            "prod_ofr_id",
-            "explode(array_distinct(flatten(transform(runs, run -> sequence(run.begins, run.ends - 1))))) AS month",
-        )
+        .groupBy("bill_acct_id", "prod_ofr_id")
+        .agg(F.expr("collect_set(struct(begins, ends)) AS runs"))
+        .selectExpr("prod_ofr_id", f"explode({months_of_runs}) AS month")
     )
-    cell = ["month", "prod_ofr_id"]
-    return (
-        plan_months.groupBy(*cell)
-        .agg(F.expr("sum(plans) AS plan_count"), F.expr("sum(if(month = begins, plans, 0)) AS new_count"))
-        .join(count_per_key(account_months, cell, "account_count"), cell, "left")
-        .selectExpr(
-            f"add_months({start}, month) AS snapshot_day",
-            "prod_ofr_id",
-            "plan_count",
-            "coalesce(account_count, 0) AS account_count",
-            "new_count",
-        )
+    return plan_counts.join(count_per_key(account_months, cell, "account_count"), cell, "left").selectExpr(
+        f"add_months(DATE '{first:%Y-%m}-01', month) AS snapshot_day",
+        "prod_ofr_id",
+        "plan_count",
+        "coalesce(account_count, 0) AS account_count",
+        "new_count",
+    )
+
+
+def _snapshot_runs(subscriptions: DataFrame, first: datetime, last: datetime) -> DataFrame:
+    """The snapshots, numbered from 0, from which each plan is active (``begins``) and no longer is (``ends``)."""
+
+    def next_snapshot(time: str) -> str:
+        just_before = f"{time} - INTERVAL 1 MICROSECOND"
+        return f"12 * (year({just_before}) - {first.year}) + month({just_before}) - {first.month} + 1"
+
+    snapshots = 12 * (last.year - first.year) + last.month - first.month + 1
+    runs = subscriptions.where("prod_actv_date IS NOT NULL").selectExpr(
+        "prod_ofr_id",
+        "bill_acct_id",
+        f"greatest({next_snapshot('prod_actv_date')}, 0) AS begins",
+        f"least({next_snapshot('edate')}, {snapshots}) AS ends",
+        f"{next_snapshot('prod_actv_date')} >= 0 AS is_new",
     )
+    return runs.where("begins < ends")
 
 
 def offer_attach_rules(spark: SparkSession, source: str) -> DataFrame:
@@ -85,7 +82,8 @@ def offer_attach_rules(spark: SparkSession, source: str) -> DataFrame:
     staging = Staging(spark, source)
     parents = plans(staging).selectExpr("prod_id AS prnt_prod_id", "prod_ofr_id AS plan_ofr_id")
     children = live_products(staging).where("prnt_prod_id <> prod_id AND prod_ofr_id IS NOT NULL")
-    held = lookup(children.selectExpr("prnt_prod_id", "prod_ofr_id AS addon_ofr_id").distinct(), parents, "prnt_prod_id", "inner")
+    attached = children.selectExpr("prnt_prod_id", "prod_ofr_id AS addon_ofr_id").distinct()
+    held = lookup(attached, parents, "prnt_prod_id", "inner")
     offers = count_per_key(parents, "plan_ofr_id", "offer_plans")
     rules = lookup(count_per_key(held, ["plan_ofr_id", "addon_ofr_id"], "attach_count"), offers, "plan_ofr_id", "inner")
 

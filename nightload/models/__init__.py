@@ -1 +1 @@
-"""Models learned from the extracts with Spark ML. Each is saved in the warehouse, with its quality, for later scoring."""
+"""Models learned from the extracts with Spark ML, and saved in the warehouse for later scoring."""

@@ -13,7 +13,7 @@ from nightload.defaults import CHURN_LABELS_END, CHURN_TRAINING_END
 from nightload.functions.dates import moment
 from nightload.functions.flags import flag
 from nightload.models.additive import fit_effects
-from nightload.models.store import save_model
+from nightload.models.store import Quality, save_model
 from nightload.operators.counts import count_per_key
 from nightload.operators.joins import lookup, with_exists_flags
 from nightload.plans.product.kinds import plan_offers
@@ -32,7 +32,7 @@ def churn_examples(staging: Staging, labels_end: datetime) -> DataFrame:
     products = staging.extract("prod")
     successors = products.where("trans_prod_id IS NOT NULL").selectExpr("trans_prod_id AS prod_id")
     accounts = staging.extract("cust_acct").withColumnRenamed("cust_acct_id", "bill_acct_id").drop("etl_date")
-    has_left = flag("timestampdiff(DAY, prod_actv_date, edate) < 365 AND has_successor = 0")
+    has_left = flag("edate - prod_actv_date < INTERVAL 365 DAYS AND has_successor = 0")
     churned = F.when(F.col("prod_actv_date") < moment(labels_end), has_left)
     return (
         staging.join_catalog(products, plan_offers(staging).select("prod_ofr_id"), "prod_ofr_id", "inner")
@@ -56,7 +56,7 @@ def plan_churn_model(
     training_end: datetime = CHURN_TRAINING_END,
     labels_end: datetime = CHURN_LABELS_END,
 ) -> DataFrame:
-    """Learn from the older plans and score the others. The model is saved with its held-out area under the ROC curve."""
+    """Learn from the older plans and score the others. The model is saved with its held-out ROC area."""
     plans = churn_examples(Staging(spark, source), labels_end)
     plans, counts = materialize_and_count(
         plans.withColumn("is_older", F.col("prod_actv_date") < moment(min(training_end, labels_end))),
@@ -68,10 +68,14 @@ def plan_churn_model(
     # One featureless example of each outcome keeps the model defined when the history has only one, or none.
     prior = spark.range(2, numPartitions=1).selectExpr("int(id) AS label", "1L AS weight")
     cells = cells.unionByName(prior, allowMissingColumns=True)
-    model = fit_effects(LogisticRegression(), cells, FEATURES, counts["training"])
+    fitted = fit_effects(LogisticRegression(), cells, FEATURES, counts["training"])
+    newer = plans.where("NOT is_older")
 
-    scored = with_churn_probability(plans.where("NOT is_older"), model).select("prod_id", "churned", "churn_probability")
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol="churn_probability", labelCol="churned")
-    area = evaluator.evaluate(scored.where("churned IS NOT NULL")) if counts["stayed"] and counts["churned"] else None
-    save_model(Warehouse(spark, warehouse), MODEL, model, area_under_roc=area, **counts)
-    return scored
+    def measure(model: PipelineModel) -> Quality:
+        held_out = with_churn_probability(newer.where("churned IS NOT NULL"), model)
+        evaluator = BinaryClassificationEvaluator(rawPredictionCol="churn_probability", labelCol="churned")
+        has_both_outcomes = counts["stayed"] and counts["churned"]
+        return {"area_under_roc": evaluator.evaluate(held_out) if has_both_outcomes else None, **counts}
+
+    model = save_model(Warehouse(spark, warehouse), MODEL, fitted, measure)
+    return with_churn_probability(newer, model).select("prod_id", "churned", "churn_probability")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from nightload.defaults import DELIVERY_TRAINING_END
 from nightload.functions.dates import days_between, moment
 from nightload.models.additive import fit_effects
-from nightload.models.store import save_model
+from nightload.models.store import Quality, save_model
 from nightload.operators.counts import count_per_key
 from nightload.operators.joins import lookup
 from nightload.plans.sales.lines import ITEM_KEY
@@ -30,7 +30,8 @@ _SLOWEST_QUANTILE = 0.99
 def shipments(staging: Staging) -> DataFrame:
     """Items that need shipping, with their features. ``actual_days`` is null unless delivery followed the order."""
     items = staging.latest("cust_ord_item").where("is_need_shpmt = 1 AND cdate IS NOT NULL")
-    days = F.when(F.col("actl_dlv_date") >= F.col("cdate"), days_between("cdate", "actl_dlv_date"))
+    ordered, delivered = F.col("cdate"), F.col("actl_dlv_date")
+    days = F.when(delivered >= ordered, days_between(ordered, delivered))
     return (
         lookup(items, staging.source("cust_ord"), "cust_ord_id")
         .withColumns({"weekday": F.dayofweek("cdate"), "actual_days": days})
@@ -46,7 +47,7 @@ def with_predicted_days(items: DataFrame, model: PipelineModel) -> DataFrame:
 def delivery_days_model(
     spark: SparkSession, source: str, warehouse: str | None = None, training_end: datetime = DELIVERY_TRAINING_END
 ) -> DataFrame:
-    """Learn from the older shipments and predict the others. The model is saved with its held-out mean absolute error."""
+    """Learn from the older shipments and predict the others. The model is saved with its held-out error."""
     items, counts = materialize_and_count(
         shipments(Staging(spark, source)).withColumn("is_older", F.col("cdate") < moment(training_end)),
         training="is_older AND actual_days IS NOT NULL",
@@ -55,13 +56,17 @@ def delivery_days_model(
     training = items.where("is_older AND actual_days IS NOT NULL")
     slowest = training.agg(F.percentile_approx("actual_days", _SLOWEST_QUANTILE)).scalar()
     # The median is the guess with the least absolute error.
-    cells = count_per_key(training, FEATURES, "weight", F.expr("percentile_approx(actual_days, array(0.499, 0.501)) AS middle"))
-    cells = cells.withColumn("label", F.least(F.expr("(middle[0] + middle[1]) / 2"), slowest))
+    middle = F.percentile_approx("actual_days", [0.499, 0.501])
+    cells = count_per_key(training, FEATURES, "weight", ((middle[0] + middle[1]) / 2).alias("median"))
+    cells = cells.withColumn("label", F.least("median", slowest))
     if not counts["training"]:
         cells = cells.unionByName(spark.range(1).selectExpr("0D AS label", "1L AS weight"), allowMissingColumns=True)
-    model = fit_effects(LinearRegression(), cells, FEATURES, counts["training"])
+    fitted = fit_effects(LinearRegression(), cells, FEATURES, counts["training"])
+    newer = items.where("NOT is_older")
 
-    scored = with_predicted_days(items.where("NOT is_older"), model).select(ITEM_KEY, "actual_days", "predicted_days")
-    error = scored.selectExpr("avg(abs(predicted_days - actual_days))").first()[0]
-    save_model(Warehouse(spark, warehouse), MODEL, model, mean_absolute_error=error, **counts)
-    return scored
+    def measure(model: PipelineModel) -> Quality:
+        (error,) = with_predicted_days(newer, model).selectExpr("avg(abs(predicted_days - actual_days))").first()
+        return {"mean_absolute_error": error, **counts}
+
+    model = save_model(Warehouse(spark, warehouse), MODEL, fitted, measure)
+    return with_predicted_days(newer, model).select(ITEM_KEY, "actual_days", "predicted_days")

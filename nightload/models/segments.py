@@ -50,8 +50,8 @@ def customer_spend_segments(
     if not counts["customers"]:
         return customers.withColumn("segment", F.lit(0))
     scaling = StandardScaler(inputCol="magnitudes", outputCol="features", withMean=True)
-    clustering = KMeans(k=segments, predictionCol="segment", maxIter=50, tol=0.02, seed=1)
-    model = Pipeline(stages=[scaling, clustering]).fit(_with_magnitudes(customers))
-    squared_distances = model.stages[-1].summary.trainingCost
-    save_model(Warehouse(spark, warehouse), MODEL, model, squared_distances=squared_distances, **counts)
-    return with_segment(customers, model)
+    # The row solver also copes with fewer different customers than segments.
+    clustering = KMeans(k=segments, predictionCol="segment", solver="row", maxIter=50, tol=0.02, seed=1)
+    fitted = Pipeline(stages=[scaling, clustering]).fit(_with_magnitudes(customers))
+    quality = {"squared_distances": fitted.stages[-1].summary.trainingCost, **counts}
+    return with_segment(customers, save_model(Warehouse(spark, warehouse), MODEL, fitted, lambda model: quality))

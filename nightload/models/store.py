@@ -1,6 +1,7 @@
 """Fitted models, kept in the warehouse under ``models/<name>``."""
 
 import logging
+from collections.abc import Callable
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -11,21 +12,32 @@ from nightload.sources.warehouse import NotPublished, Warehouse
 
 logger = logging.getLogger(__name__)
 
+Quality = dict[str, float | None]
+
 
 class SavedModel(NamedTuple):
     """A model with the figures that were measured when it was saved."""
 
     model: PipelineModel
-    quality: dict[str, float | None]
+    quality: Quality
+
 
+def save_model(
+    warehouse: Warehouse, name: str, fitted: PipelineModel, measure: Callable[[PipelineModel], Quality]
+) -> PipelineModel:
+    """Save a model, report its quality, and only then make it the newest of its name.
 
-def save_model(warehouse: Warehouse, name: str, model: PipelineModel, **quality: float | None) -> None:
-    """Save and report a model. It becomes the newest of its name only once it is complete."""
+    What is measured and returned is the model as read back. That is what later scoring gets, and it is
+    rid of its training summary, which holds the session and so cannot always be sent to executors.
+    """
     folder = uuid4().hex
-    model.save(f"{warehouse.path}/models/{name}/{folder}")
+    fitted.save(f"{warehouse.path}/models/{name}/{folder}")
+    model = _read(warehouse, name, folder)
+    quality = measure(model)
+    logger.info("model %s: %s", name, quality)
     records = _records(warehouse, name)
     (records / f"{len(records.names()) + 1:010d}.json").create_json({"folder": folder, "quality": quality})
-    logger.info("model %s: %s", name, quality)
+    return model
 
 
 def load_model(warehouse: Warehouse, name: str) -> SavedModel:
@@ -35,7 +47,11 @@ def load_model(warehouse: Warehouse, name: str) -> SavedModel:
     if not names:
         raise NotPublished(records.path)
     record = (records / names[-1]).read_json()
-    return SavedModel(PipelineModel.load(f"{warehouse.path}/models/{name}/{record['folder']}"), record["quality"])
+    return SavedModel(_read(warehouse, name, record["folder"]), record["quality"])
+
+
+def _read(warehouse: Warehouse, name: str, folder: str) -> PipelineModel:
+    return PipelineModel.load(f"{warehouse.path}/models/{name}/{folder}")
 
 
 def _records(warehouse: Warehouse, name: str) -> Location:

@@ -38,8 +38,9 @@ def follow_to_end(links: DataFrame) -> DataFrame:
         walks, counts = materialize_and_count(walks.where("has_ended").union(moving), unfinished="NOT has_ended")
         # The shortest unfinished walk always ends in the next pass, unless only loops are left.
         if counts["unfinished"] in (0, unfinished):
-            return walks.selectExpr("node", "if(has_ended, target, NULL) AS target", "if(has_ended, hops, NULL) AS hops")
+            break
         unfinished = counts["unfinished"]
+    return walks.selectExpr("node", "if(has_ended, target, NULL) AS target", "if(has_ended, hops, NULL) AS hops")
 
 
 def connected_components(links: DataFrame) -> DataFrame:

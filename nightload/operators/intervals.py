@@ -4,11 +4,13 @@ A period includes its start and excludes its end. A null end is endless.
 """
 
 from collections.abc import Sequence
-from datetime import timedelta
+from datetime import datetime, timedelta
+from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from nightload.functions.dates import moment, seconds_between
 from nightload.operators.counts import count_per_key
 from nightload.operators.joins import lookup
 from nightload.operators.periods import lasting
@@ -89,23 +91,22 @@ def _best_per_slot(borders: DataFrame, periods: DataFrame, key: str, slot_count:
 
 
 def join_within(
-    left: DataFrame, right: DataFrame, key: str, *, left_time: str, right_time: str, tolerance: timedelta
+    left: DataFrame, right: DataFrame, key: str, left_time: str, right_time: str, tolerance: timedelta
 ) -> DataFrame:
     """Inner join of the rows of a key whose times are at most ``tolerance`` apart.
 
     Time is cut into buckets of twice the tolerance, so a right row meets only the left rows of two buckets.
     """
-    reach = tolerance // timedelta(microseconds=1)
-    width = max(2 * reach, 1)
+    seconds_per_bucket = max(ceil(2 * tolerance.total_seconds()), 1)
 
-    def elapsed(time: str) -> str:
-        return f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', {time})"
+    def bucket(time: Column) -> Column:
+        return F.floor(seconds_between(moment(datetime.min), time).cast("bigint") / seconds_per_bucket)
 
-    near = f"sequence(({elapsed(right_time)} - {reach}) div {width}, ({elapsed(right_time)} + {reach}) div {width})"
+    earliest, latest = F.col(right_time) - tolerance, F.col(right_time) + tolerance
     joined = lookup(
-        left.selectExpr("*", f"{elapsed(left_time)} div {width} AS _bucket"),
-        right.selectExpr("*", f"explode({near}) AS _bucket"),
+        left.withColumn("_bucket", bucket(F.col(left_time))),
+        right.withColumn("_bucket", F.explode(F.sequence(bucket(earliest), bucket(latest)))),
         [key, "_bucket"],
         "inner",
     )
-    return joined.where(f"abs({elapsed(left_time)} - {elapsed(right_time)}) <= {reach}").drop("_bucket")
+    return joined.where(F.col(left_time).between(earliest, latest)).drop("_bucket")

@@ -64,6 +64,20 @@ def sum_before(expression: str) -> Scan:
     )
 
 
+def sum_of_all(expression: str) -> Scan:
+    """The sum of an SQL expression over the whole group."""
+    return Scan(
+        F.expr(expression),
+        window=lambda value, rows: F.sum(value).over(_all(rows)),
+        summary=lambda value, order: F.sum(value),
+        merge=lambda within, carried: F.coalesce(carried, within),
+    )
+
+
+def _all(rows: WindowSpec) -> WindowSpec:
+    return rows.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
 def _earlier(rows: WindowSpec) -> WindowSpec:
     return rows.rowsBetween(Window.unboundedPreceding, -1)
 
@@ -91,7 +105,8 @@ class Sequences:
         hot_rows = lookup(rows, hot, keys, "semi", null_safe=True)
         if ignore_copies:
             hot_rows = first_per_key(hot_rows, [*keys, order], order)
-        ranges = hot_rows.repartitionByRange(_RANGES_PER_PARTITION * shuffle_partitions(rows.sparkSession), *keys, order)
+        range_count = _RANGES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+        ranges = hot_rows.repartitionByRange(range_count, *keys, order)
         # Spark draws the range borders anew each time it runs this step, so its result is stored.
         numbered = materialize(ranges.withColumn("_range", F.spark_partition_id()))
         others = lookup(rows, hot, keys, "anti", null_safe=True)

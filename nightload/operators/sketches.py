@@ -20,10 +20,8 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float) -> Da
     """
     tracked = ceil(_TRACKED_PER_SHARE / share)
     lane = F.spark_partition_id() % shuffle_partitions(rows.sparkSession)
-    lanes = rows.withColumn("_lane", lane).groupBy("_lane")
-    partial = lanes.agg(
-        F.expr("count(*) AS _rows"), *(F.expr(f"approx_top_k_accumulate({name}, {tracked}) AS {name}") for name in columns)
-    )
+    summaries = (F.expr(f"approx_top_k_accumulate({name}, {tracked}) AS {name}") for name in columns)
+    partial = rows.withColumn("_lane", lane).groupBy("_lane").agg(F.expr("count(*) AS _rows"), *summaries)
     merged = (
         partial.unpivot("_rows", list(columns), "column_name", "summary")
         .groupBy("column_name")

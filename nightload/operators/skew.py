@@ -43,7 +43,8 @@ def find_hot_keys(keys: Keys, *tables: DataFrame) -> DataFrame | None:
     partitions = shuffle_partitions(spark)
     combinations = " * ".join(f"greatest(count_if(_table = {number}), 1D)" for number in range(len(tables)))
     all_keys = Observation()
-    sizes = tagged.groupBy(*keys).agg(F.expr(f"{combinations} AS _size")).observe(all_keys, F.expr("sum(_size) AS size"))
+    sizes = tagged.groupBy(*keys).agg(F.expr(f"{combinations} AS _size"))
+    sizes = sizes.observe(all_keys, F.expr("sum(_size) AS size"))
     largest = sizes.where(f"_size >= {_setting(tagged, HOT_KEY_ROWS)}").orderBy(F.desc("_size")).limit(partitions)
     candidates = largest.toArrow()
     if not candidates:

@@ -26,7 +26,7 @@ def staging_extract_ingest(spark: SparkSession, source: str, warehouse: str | No
 
     def publish(extract: str, name: str | None) -> DataFrame:
         stored = target.store(f"stg_{name or f'{extract}_undocumented'}", _rows_of(staging, extract, name))
-        return stored.selectExpr(f"'{extract}' AS extract_name", f"{repr(name) if name else 'src_table'} AS source_name")
+        return stored.select(F.lit(extract), F.lit(name) if name else "src_table").toDF(*_SOURCE)
 
     tables = [(extract, name) for extract in SOURCE_EXTRACTS for name in _sources_of(extract)]
     written = union_all(run_together(spark, (partial(publish, *table) for table in tables)))

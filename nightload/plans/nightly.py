@@ -1,6 +1,8 @@
 """The nightly run: all three warehouse jobs under one run time."""
 
+from collections.abc import Collection
 from contextlib import suppress
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,13 +24,13 @@ JOBS = (PRODUCT_JOB, SALES_JOB, CUSTOMER_JOB)
 _LANES = ((PRODUCT_JOB, SALES_JOB), (CUSTOMER_JOB,))
 
 
-def run_jobs(run: Run, jobs: tuple[Job, ...] = JOBS) -> list[Timing]:
+def run_jobs(run: Run, jobs: Collection[Job] = JOBS) -> list[Timing]:
     """Execute the jobs in dependency order. Calling this again after a stop resumes the run."""
 
-    def lane(ordered: tuple[Job, ...]):
-        return lambda: [run.execute(job) for job in ordered if job in jobs]
+    def execute(lane: tuple[Job, ...]) -> list[Timing]:
+        return [run.execute(job) for job in lane if job in jobs]
 
-    timings = run_together(run.staging.spark, map(lane, _LANES))
+    timings = run_together(run.staging.spark, (partial(execute, lane) for lane in _LANES))
     return [timing for of_lane in timings for timing in of_lane]
 
 

@@ -14,9 +14,8 @@ from nightload.defaults import RUN_TIME
 from nightload.functions.dates import moment
 from nightload.functions.flags import decode, flag
 from nightload.operators.counts import repeated_keys, single_keys
-from nightload.operators.joins import lookup
 from nightload.operators.ranking import first_per_key
-from nightload.operators.sequences import Sequences, following
+from nightload.operators.sequences import Sequences, following, sum_of_all
 from nightload.plans.product.kinds import plans
 from nightload.sources.staging import Staging
 
@@ -40,18 +39,18 @@ def plan_spans(staging: Staging, run_time: datetime, *, by_activation: bool = Fa
     Accounts with several original plans are ambiguous and get no spans. Plans follow each other in the
     order of their ids, so spans may overlap or be reversed, unless ``by_activation`` orders them by date.
     """
-    candidates = _plans_with_account(staging)
-    ambiguous = repeated_keys(candidates.where(_IS_ORIGINAL), "bill_acct_id", "originals")
-    started = lookup(candidates, ambiguous, "bill_acct_id", "anti").selectExpr(
+    started = _plans_with_account(staging).selectExpr(
         "prod_id",
         "bill_acct_id",
         "prod_actv_date",
+        f"{_IS_ORIGINAL} AS is_original",
         f"if({_IS_ORIGINAL}, frst_actv_date, prod_actv_date) AS start_date_plan",
         "struct(prod_actv_date, prod_id) AS turn" if by_activation else "prod_id AS turn",
     )
-    followed = Sequences.of(started, "bill_acct_id", "turn").add(next_plan=following("prod_actv_date")).rows()
-    finish = F.coalesce("next_plan.prod_actv_date", moment(run_time))
-    return followed.select("prod_id", "bill_acct_id", "start_date_plan", finish.alias("finish_date_plan"))
+    in_turn = Sequences.of(started, "bill_acct_id", "turn")
+    followed = in_turn.add(originals=sum_of_all("int(is_original)"), next_plan=following("prod_actv_date")).rows()
+    finish = F.coalesce("next_plan.prod_actv_date", moment(run_time)).alias("finish_date_plan")
+    return followed.where("originals <= 1").select("prod_id", "bill_acct_id", "start_date_plan", finish)
 
 
 def multi_plan_accounts(spark: SparkSession, source: str) -> DataFrame:

@@ -22,7 +22,8 @@ def _parentless_add_ons(staging: Staging) -> DataFrame:
 def with_inherited_plan(products: DataFrame, staging: Staging) -> DataFrame:
     """One row per product and related ``parent_prod_id``, with that add-on's own parent as ``inherited_plan``."""
     relations = staging.source("prod_rel").selectExpr("prod_id2 AS prod_id", "prod_id1 AS parent_prod_id").distinct()
-    parents = add_ons(staging).where(_HAS_PARENT).selectExpr("prod_id AS parent_prod_id", "prnt_prod_id AS inherited_plan")
+    attached = add_ons(staging).where(_HAS_PARENT)
+    parents = attached.selectExpr("prod_id AS parent_prod_id", "prnt_prod_id AS inherited_plan")
     return lookup(lookup_all(products, relations, on="prod_id"), parents, "parent_prod_id")
 
 

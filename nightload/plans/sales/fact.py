@@ -15,8 +15,7 @@ from nightload.plans.product.summary import PRODUCT_JOB, products_with_plans
 from nightload.plans.runs import History, Job, Run, replay
 from nightload.plans.sales import attributes, catalog, installation, lines, prices
 from nightload.plans.sales.lines import ITEM_KEY
-from nightload.session import run_together
-from nightload.sources.scratch import materialize
+from nightload.sources.scratch import materialize, materialize_together
 from nightload.sources.staging import Staging
 
 SALE = Versioned(ITEM_KEY, updated="coi_udate", created="coi_cdate")
@@ -27,13 +26,19 @@ FACT_COLUMNS = [
     *catalog.BUYER_COLUMNS,
     *attributes.REFERRAL_COLUMNS,
     *attributes.PORTING_COLUMNS,
-    *"product_category prnt_prod_id msisdn_number provider is_mnp condo_unit_id prc_chrg_tp_name activation_prc".split(),
+    "product_category",
+    "prnt_prod_id",
+    "msisdn_number",
+    "provider",
+    "is_mnp",
+    "condo_unit_id",
+    "prc_chrg_tp_name",
+    "activation_prc",
 ]
 
-# The item's columns through which it reaches other tables.
-_LINKS = """
-    cust_ord_id bsn_inter_id ord_item_actn_tp_id ord_item_st_id prod_id cust_id cust_bill_acct_id
-""".split()
+# The item's columns that lead to further tables, and those that only decide whether it is a sale.
+_LINKS = ["cust_ord_id", "prod_id", "cust_id", "cust_bill_acct_id"]
+_SALE_TESTS = ["bsn_inter_id", "ord_item_actn_tp_id", "ord_item_st_id"]
 
 # Operational details that the tables store but the results below leave out.
 _UNREPORTED = """
@@ -52,22 +57,12 @@ def fact_rows(staging: Staging, summary: DataFrame) -> DataFrame:
     its other columns join at the end.
     """
     items = lines.fact_items(staging)
+    sales = lines.with_code_names(lines.sold(items.select(ITEM_KEY, *_LINKS, *_SALE_TESTS), staging), staging)
     plans = summary.selectExpr("prod_id", "plan_prod_id AS prnt_prod_id", "product_category").distinct()
-    sales, priced = run_together(
-        staging.spark,
-        [
-            lambda: materialize(lines.with_code_names(lines.sold(items.select(ITEM_KEY, *_LINKS), staging), staging)),
-            lambda: materialize(_prices_with_product(staging, plans)),
-        ],
-    )
+    sales, plans = materialize_together(sales, plans)
+    order_lines = items.drop(*_LINKS, *_SALE_TESTS).join(sales, ITEM_KEY)
     return (
-        lookup(sales, prices.with_bundle_totals(priced, sales), "prod_id", "inner")
-        .transform(catalog.with_buyer, staging)
-        .transform(installation.with_phone_number, staging)
-        .transform(attributes.with_order_values, staging)
-        .transform(attributes.with_carriers, staging, *codes.CARRIER_ATTRIBUTES)
-        .transform(attributes.with_portability)
-        .transform(lookup, items.drop(*_LINKS), ITEM_KEY, "inner")
+        lookup(_sale_details(sales, plans, staging), order_lines, ITEM_KEY, "inner")
         .transform(catalog.with_catalog, staging)
         .transform(attributes.with_referral_code_name, staging)
         .select("*", prices.activation_price())
@@ -75,10 +70,20 @@ def fact_rows(staging: Staging, summary: DataFrame) -> DataFrame:
     )
 
 
-def _prices_with_product(staging: Staging, plans: DataFrame) -> DataFrame:
-    """All that a sale takes from its product: one row per price, plan and flat."""
+def _sale_details(sales: DataFrame, plans: DataFrame, staging: Staging) -> DataFrame:
+    """All that the sold items reach through their links, with one row per combination."""
     flats = lookup(installation.latest_condo_units(staging), staging.extract("prod"), "prod_id", "semi")
-    return lookup_all(prices.named_prices(staging), plans, flats.drop("udate"), on="prod_id")
+    terms = lookup_all(prices.named_prices(staging), plans, flats.drop("udate"), on="prod_id")
+    return (
+        sales.select(ITEM_KEY, *_LINKS)
+        .transform(catalog.with_buyer, staging)
+        .transform(lookup, prices.with_bundle_totals(materialize(terms), sales), "prod_id", "inner")
+        .transform(installation.with_phone_number, staging)
+        .transform(attributes.with_order_values, staging)
+        .transform(attributes.with_carriers, staging, *codes.CARRIER_ATTRIBUTES)
+        .transform(attributes.with_portability)
+        .drop(*_LINKS)
+    )
 
 
 SALES_JOB = Job(

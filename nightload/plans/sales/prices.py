@@ -28,7 +28,8 @@ def with_bundle_totals(prices: DataFrame, items: DataFrame) -> DataFrame:
 
     A child counts once for each item that orders it. Items are counted first, so none is joined here.
     """
-    ordered = lookup(prices.where("prnt_prod_id IS NOT NULL"), count_per_key(items, "prod_id", "items"), "prod_id", "inner")
+    children = prices.where("prnt_prod_id IS NOT NULL")
+    ordered = lookup(children, count_per_key(items, "prod_id", "items"), "prod_id", "inner")
     totals = ordered.groupBy("prnt_prod_id").agg(total("own_prc * items").alias("bundle_prc"))
     return lookup(prices, totals.withColumnRenamed("prnt_prod_id", "prod_id"), "prod_id")
 

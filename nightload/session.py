@@ -1,6 +1,6 @@
 """What the library needs from a Spark session."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
@@ -11,6 +11,22 @@ T = TypeVar("T")
 
 _CONCURRENT_ACTIONS = 8
 
+_SETTINGS = {
+    # One run generates several hundred classes, and later steps reuse many of them.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    # Recording the Python call site of every column operation is slow on tables this wide.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+
+def create_session(name: str, master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A session for the loads. Without a master, that of ``spark-submit`` or a local one is used.
+
+    The library works in any session; these settings only make it plan faster.
+    """
+    builder = SparkSession.builder.appName(name).config(map={**_SETTINGS, **(settings or {})})
+    return (builder.master(master) if master else builder).getOrCreate()
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that a shuffle starts with."""

@@ -2,11 +2,13 @@
 
 import re
 import tempfile
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from nightload.session import run_together
 from nightload.sources.files import Location
 
 
@@ -39,7 +41,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_and_count(rows: DataFrame, **conditions: str) -> tuple[DataFrame, dict[str, int]]:
+def materialize_together(*tables: DataFrame) -> list[DataFrame]:
+    """Materialize tables that don't depend on each other side by side."""
+    return run_together(tables[0].sparkSession, (partial(materialize, rows) for rows in tables))
+
+
+def materialize_and_count(rows: DataFrame, /, **conditions: str) -> tuple[DataFrame, dict[str, int]]:
     """Like ``materialize``, also counting the rows that meet each SQL condition while they are written."""
     observation = Observation()
     counts = (F.expr(f"count_if({condition}) AS {name}") for name, condition in conditions.items())

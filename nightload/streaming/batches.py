@@ -74,7 +74,9 @@ class Batch:
         return rows.repartitionByRange(self._block, F.xxhash64(*rows.columns))
 
 
-def start(stream: DataFrame, key: str, table: Table, apply: Callable[[Batch], None], every: str | None) -> StreamingQuery:
+def start(
+    stream: DataFrame, key: str, table: Table, apply: Callable[[Batch], None], every: str | None
+) -> StreamingQuery:
     """Apply each micro-batch, resuming where the last start for the table left off.
 
     ``every`` is an interval such as '5 minutes'. Without one, the query takes what has arrived and ends.

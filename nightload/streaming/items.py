@@ -1,7 +1,6 @@
 """Streaming jobs over order items. None depends on batching, arrival order or restarts."""
 
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -76,8 +75,7 @@ def count_daily_changes(items: DataFrame, warehouse: Warehouse, every: str | Non
             "date(changed) AS change_day", "ord_item_st_id", "1L AS change_count", "changed AS last_change_date"
         )
         days = table.read(or_empty=added).union(added).groupBy("change_day", "ord_item_st_id")
-        totals = days.agg(F.expr("sum(change_count) AS change_count"), F.expr("max(last_change_date) AS last_change_date"))
-        table.replace(totals, batch.load)
+        table.replace(days.agg(F.sum("change_count"), F.max("last_change_date")).toDF(*added.columns), batch.load)
 
     changes = items.selectExpr(ITEM_KEY, "coalesce(udate, cdate) AS changed", "ord_item_st_id")
     return start(changes.where("changed IS NOT NULL"), ITEM_KEY, table, count, every)
@@ -95,9 +93,6 @@ def match_item_carriers(
         .where(one_of("char_id", codes.CARRIER_ATTRIBUTES.values()))
         .selectExpr("rec_id", ITEM_KEY, "char_id", "val", f"{LOAD_STAMP} AS attribute_etl_date")
     )
-    pairs = partial(
-        join_within, key=ITEM_KEY, left_time="item_etl_date", right_time="attribute_etl_date", tolerance=ATTRIBUTE_TOLERANCE
-    )
 
     def match(batch: Batch) -> None:
         arrived_states = batch.rows.where("rec_id IS NULL").select(*states.columns)
@@ -105,7 +100,11 @@ def match_item_carriers(
         new_states = batch.remember(seen_states, arrived_states, [ITEM_KEY, "item_etl_date"])
         new_carriers = batch.remember(seen_carriers, arrived_carriers, ["rec_id"])
         old_carriers = lookup(batch.stored(seen_carriers), new_carriers, "rec_id", "anti")
-        found = pairs(batch.stored(seen_states), new_carriers).union(pairs(new_states, old_carriers))
+        found = _pairs(batch.stored(seen_states), new_carriers).union(_pairs(new_states, old_carriers))
         batch.append(table, found.select("rec_id", *states.columns, "char_id", "val", "attribute_etl_date"))
 
     return start(states.unionByName(carriers, allowMissingColumns=True), ITEM_KEY, table, match, every)
+
+
+def _pairs(states: DataFrame, carriers: DataFrame) -> DataFrame:
+    return join_within(states, carriers, ITEM_KEY, "item_etl_date", "attribute_etl_date", ATTRIBUTE_TOLERANCE)

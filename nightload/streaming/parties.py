@@ -24,7 +24,8 @@ def keep_party_history(parties: DataFrame, warehouse: Warehouse, every: str | No
     def repair(batch: Batch) -> None:
         touched = batch.remember(seen, batch.rows, [PARTY.key, LOAD_STAMP]).select(PARTY.key).distinct()
         states = lookup(batch.stored(seen), touched, PARTY.key, "semi")
-        rebuilt = versions_from_states(states, PARTY, TRACKED_COLUMNS).select(PARTY.key, *TRACKED_COLUMNS, *VERSION_COLUMNS)
+        versions = versions_from_states(states, PARTY, TRACKED_COLUMNS)
+        rebuilt = versions.select(PARTY.key, *TRACKED_COLUMNS, *VERSION_COLUMNS)
         batch.replace(table, rebuilt.union(lookup(batch.stored(table, like=rebuilt), touched, PARTY.key, "anti")))
 
     states = parties.select(PARTY.key, *TRACKED_COLUMNS, PARTY.updated, PARTY.created, LOAD_STAMP)
