@@ -15,7 +15,7 @@ from nightload.plans.product.summary import PRODUCT_JOB, products_with_plans
 from nightload.plans.runs import History, Job, Run, replay
 from nightload.plans.sales import attributes, catalog, installation, lines, prices
 from nightload.plans.sales.lines import ITEM_KEY
-from nightload.sources.scratch import materialize, materialize_together
+from nightload.sources.scratch import materialize_together
 from nightload.sources.staging import Staging
 
 SALE = Versioned(ITEM_KEY, updated="coi_udate", created="coi_cdate")
@@ -74,10 +74,11 @@ def _sale_details(sales: DataFrame, plans: DataFrame, staging: Staging) -> DataF
     """All that the sold items reach through their links, with one row per combination."""
     flats = lookup(installation.latest_condo_units(staging), staging.extract("prod"), "prod_id", "semi")
     terms = lookup_all(prices.named_prices(staging), plans, flats.drop("udate"), on="prod_id")
+    terms = lookup(terms, prices.bundle_totals(sales, plans, staging), "prod_id")
     return (
         sales.select(ITEM_KEY, *_LINKS)
         .transform(catalog.with_buyer, staging)
-        .transform(lookup, prices.with_bundle_totals(materialize(terms), sales), "prod_id", "inner")
+        .transform(lookup, terms, "prod_id", "inner")
         .transform(installation.with_phone_number, staging)
         .transform(attributes.with_order_values, staging)
         .transform(attributes.with_carriers, staging, *codes.CARRIER_ATTRIBUTES)

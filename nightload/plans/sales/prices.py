@@ -23,15 +23,15 @@ def named_prices(staging: Staging) -> DataFrame:
     return staging.look_up(activation_prices(staging), "prc_chrg_tp", how="inner", prc_chrg_tp_name="name")
 
 
-def with_bundle_totals(prices: DataFrame, items: DataFrame) -> DataFrame:
-    """To prices that know their ``prnt_prod_id``, add ``bundle_prc``: the prices of the product's children.
+def bundle_totals(items: DataFrame, parents: DataFrame, staging: Staging) -> DataFrame:
+    """Per product, ``bundle_prc``: the prices of its children, each once for every item that orders it.
 
-    A child counts once for each item that orders it. Items are counted first, so none is joined here.
+    ``parents`` gives a ``prod_id`` its ``prnt_prod_id``. Items and prices are totalled before they meet.
     """
-    children = prices.where("prnt_prod_id IS NOT NULL")
-    ordered = lookup(children, count_per_key(items, "prod_id", "items"), "prod_id", "inner")
-    totals = ordered.groupBy("prnt_prod_id").agg(total("own_prc * items").alias("bundle_prc"))
-    return lookup(prices, totals.withColumnRenamed("prnt_prod_id", "prod_id"), "prod_id")
+    prices = named_prices(staging).groupBy("prod_id").agg(total("own_prc").alias("price"))
+    ordered = count_per_key(items, "prod_id", "items").join(prices, "prod_id")
+    children = lookup(parents.where("prnt_prod_id IS NOT NULL"), ordered, "prod_id", "inner")
+    return children.groupBy("prnt_prod_id").agg(total("price * items")).toDF("prod_id", "bundle_prc")
 
 
 def activation_price() -> Column:
@@ -43,9 +43,11 @@ def item_activation_price(spark: SparkSession, source: str) -> DataFrame:
     """One row per item and activation price of its product; items without one drop out."""
     staging = Staging(spark, source)
     items = staging.latest("cust_ord_item").select(ITEM_KEY, "prod_id", "prod_ofr_id")
-    prices = lookup(named_prices(staging), staging.extract("prod").select("prod_id", "prnt_prod_id"), "prod_id")
+    parents = staging.extract("prod").select("prod_id", "prnt_prod_id")
+    # A bundle may be priced and have children although it is missing from the products.
+    products = parents.join(bundle_totals(items, parents, staging), "prod_id", "full")
     return (
-        lookup(items, with_bundle_totals(prices, items), "prod_id", "inner")
+        lookup(items, lookup(named_prices(staging), products, "prod_id"), "prod_id", "inner")
         .transform(staging.look_up, "prod_ofr", is_bndl="is_bndl")
         .select(ITEM_KEY, "price_rec_id", "prod_id", "prnt_prod_id", "prc_chrg_tp_name", activation_price())
     )

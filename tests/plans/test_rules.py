@@ -12,6 +12,7 @@ from nightload.plans.product.accounts import account_plan_resolution
 from nightload.plans.product.assignment import product_plan_assignment, product_plan_in_force
 from nightload.plans.sales.attributes import with_portability
 from nightload.plans.sales.fact import sales_fact_rows
+from nightload.plans.sales.lines import REQUIRED_CODES
 from nightload.plans.sales.prices import item_activation_price
 from nightload.plans.sales.quarantine import sales_rejected_items
 from nightload.plans.sales.sql import SALES_BATCH
@@ -118,6 +119,31 @@ def test_an_unpriced_bundle_costs_what_its_ordered_children_do(spark, tmp_path):
     assert bag(priced, "prod_id", "activation_prc") == bag([(1, 3), (2, 1.5), (2, 1.5), (3, None)])
 
 
+def test_a_bundle_total_ignores_what_else_multiplies_its_children(spark, tmp_path):
+    codes = {f"{table}_id": 2 for table in REQUIRED_CODES}
+    flat = {"row_id": 2, "addr_tp_id": 1, "data_tp_id": 20}
+    source = write_staging(
+        tmp_path,
+        **{table: [{"rec_id": 2}] for table in [*REQUIRED_CODES, "prc_chrg_tp"]},
+        prod_ofr=OFFERS,
+        cust_ord=[{"rec_id": 7, **codes}],
+        bsn_inter=[{"rec_id": 8, **codes}],
+        prod=[_product(1, PLAN), _product(2, ADD_ON, prnt_prod_id=1)],
+        prod_prc=[
+            {"prod_id": 1, "prc_chrg_tp_id": 2},
+            {"prod_id": 2, "prc_chrg_tp_id": 2, "calc_prod_ofr_prc_val": Decimal(10)},
+        ],
+        addr=[{"addr_id": unit, "condo_unit_id": unit, **flat} for unit in (31, 32)],
+        cust_ord_item_char_val=[{"cust_ord_item_id": 2, "char_id": 527, "is_actv": 1}] * 2,
+        cust_ord_item=[
+            {"cust_ord_item_id": key, "prod_id": key, "prod_ofr_id": offer, "cust_ord_id": 7, "bsn_inter_id": 8} | codes
+            for key, offer in [(1, PLAN), (2, ADD_ON)]
+        ],
+    )
+    sales = bag(sales_fact_rows(spark, source), "prod_id", "condo_unit_id", "activation_prc")
+    assert sales == {(1, None, 10): 1, (2, 31, 10): 2, (2, 32, 10): 2}
+
+
 def test_only_broadband_falls_back_on_the_broadband_provider(spark):
     decisions = {
         ("BROADBAND", None, "Cable", "0"): ("Cable", 1),

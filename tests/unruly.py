@@ -7,12 +7,13 @@ one value fills a third of each link.
 from datetime import datetime, timedelta
 from decimal import Decimal
 from random import Random
+from statistics import mode
 
 from nightload import codes
 from nightload.sources.schemas import RESENT_KEYS, SCHEMAS, STACKED_SOURCES
 
-_ROWS = {"party": 60, "cust": 60, "cust_acct": 60, "addr": 200, "prod": 300, "cust_ord_item": 240}
-_ROWS_PER_SOURCE = {"cust_detail": 60, "prod_detail": 150, "ord_head": 60, "char_val": 200}
+_ROWS = {"party": 60, "cust": 60, "cust_acct": 30, "addr": 400, "prod": 300, "cust_ord_item": 300}
+_ROWS_PER_SOURCE = {"cust_detail": 60, "prod_detail": 250, "ord_head": 60, "char_val": 500}
 _HISTORY_ROWS = 500
 
 _TIMES = [
@@ -33,14 +34,14 @@ _PRICES = [Decimal(text) for text in ("0", "0.0001", "-5.5", "19.99", "999999999
 _TEXTS = ["", " ", '""', ' "" ', "Acme", "acme ", "\tacme", "É", "é", "é", "￮", "😀", "1", " -2 ", "+03"]
 _TEXTS += ["1.0", "1\n", "2147483648", "٣", "it's\\"]
 _FLAGS = [1, 1, 1, 1, 0, 0, 2]
-_SMALL_CODES = [1, 2, 3] * 8 + [4]
+_SMALL_CODES = [1, 2, 3] * 16 + [4]
 
 _CODES = {
     "prod_ofr_id": [*range(1, 13), 1381, 77],
     "acct_tp_id": [codes.BILLING_ACCOUNT] * 4 + [223],
     "addr_tp_id": [1, 1, 1, 2],
     "data_tp_id": [20, 20, 20, 10],
-    "bsn_inter_spec_id": [*codes.SALE_INTERACTIONS] * 3 + [7],
+    "bsn_inter_spec_id": [2, 5150] * 9 + [5230, 7],
     "ntf_topic_id": [*codes.NOTIFICATION_TOPICS.values(), 5],
     "lang": ["en", "fr", "EN"],
     "prod.st_id": [*range(10600, 10609), 10602, 10603, 10606, 10606, 10607] + [10606] * 6,
@@ -85,7 +86,7 @@ _KEYS = _keys()
 
 
 def _value(random: Random, seed: int, source: str, column: str, kind: str, variant: object):
-    if random.random() < (0.45 if column in _OFTEN_NULL else 0.06):
+    if random.random() < (0.45 if column in _OFTEN_NULL else 0.03 if kind == "bigint" else 0.12):
         return None
     if options := _CODES.get(f"{source}.{column}") or _CODES.get(column):
         return random.choice(options)
@@ -136,34 +137,53 @@ def unruly_extracts(seed: int) -> dict[str, list[dict]]:
     history = SCHEMAS["dwd_hstr_customer"].names
     tables["dwd_hstr_customer"] = [row("dwd_hstr_customer", "history", history) for _ in range(_HISTORY_ROWS)]
     tables["cust_detail"] = [{"rec_id": -5, "src_table": "../Cust_Acq ", "cust_id": 1}, {"rec_id": -6, "src_table": ""}]
-    _make_rules_apply(tables, random)
+    for arrange in (_arrange_catalog, _arrange_products, _arrange_sales, _arrange_history):
+        arrange(tables, random)
     for rows in tables.values():
         random.shuffle(rows)
     return tables
 
 
-def _make_rules_apply(tables: dict[str, list[dict]], random: Random) -> None:
-    """Arrange the coincidences that chance would hardly bring about."""
+def _busiest(rows: list[dict], column: str) -> int:
+    return mode(row[column] for row in rows if row[column] is not None)
+
+
+def _arrange_catalog(tables: dict[str, list[dict]], random: Random) -> None:
+    """Chance alone would hardly bring about what the rules look for, here and in the next three steps."""
     for kind, category in zip(tables["gnl_tp"], [codes.BROADBAND, "MOBILE"]):
         kind.update(ent_code_name=codes.ACCOUNT_SUBTYPES, shrt_code=category)
+    for offer in tables["prod_ofr"]:
+        offer["is_quote_tmplt"] = [0, 1, None, 1, 0, 0, 1, 2][offer["rec_id"] % 8]
+    for link in random.sample(tables["prod_spec_srvc_spec"], 2):
+        link.update(prod_spec_id=1, is_actv=1)
+
 
+def _arrange_products(tables: dict[str, list[dict]], random: Random) -> None:
     products = tables["prod"]
-    accounts = [product["bill_acct_id"] for product in products]
-    busiest = max(accounts, key=accounts.count)
+    account = _busiest(products, "bill_acct_id")
     for product in products:
-        if product["bill_acct_id"] == busiest and product["trans_prod_id"] is None:
+        if product["bill_acct_id"] == account and product["trans_prod_id"] is None:
             product["trans_prod_id"] = random.choice(_KEYS["prod"])
     for link in ("prnt_prod_id", "trans_prod_id"):
         for length in (1, 2, 5):
             loop = random.sample(products, length)
             for product, following in zip(loop, loop[1:] + loop[:1]):
                 product[link] = following["prod_id"]
+    products[_busiest(tables["prod_rel"], "prod_id2")].update(prod_ofr_id=4, st_id=10606, prnt_prod_id=None)
 
-    parents = {product["prod_id"]: product["prnt_prod_id"] for product in products}
-    for number, item in zip(tables["msisdn_change_hstr"][::2], random.sample(tables["cust_ord_item"], 30) * 2):
+
+def _arrange_sales(tables: dict[str, list[dict]], random: Random) -> None:
+    items = list({item["cust_ord_item_id"]: item for item in tables["cust_ord_item"]}.values())
+    for head in ("cust_ord", "bsn_inter"):
+        (busiest,) = (row for row in tables[head] if row["rec_id"] == _busiest(items, f"{head}_id"))
+        busiest.update(dict.fromkeys(STACKED_SOURCES["ord_head"][head], 2))
+    parents = {product["prod_id"]: product["prnt_prod_id"] for product in tables["prod"]}
+    for number, item in zip(tables["msisdn_change_hstr"], random.sample(items, 70) * 2 + items[:1] * 50):
         line = random.choice([item["prod_id"], parents.get(item["prod_id"])])
         number.update(bill_acct_id=item["cust_bill_acct_id"], prod_id=line)
 
+
+def _arrange_history(tables: dict[str, list[dict]], random: Random) -> None:
     parties = {party["party_id"]: party for party in tables["party"]}
     history = tables["dwd_hstr_customer"]
     for version in history:
