@@ -12,82 +12,100 @@ from pyspark.sql import functions as F
 
 from nightload.functions.dates import moment, seconds_between
 from nightload.operators.counts import count_per_key
-from nightload.operators.joins import lookup
+from nightload.operators.joins import lookup, lookup_all
 from nightload.operators.periods import lasting
 from nightload.operators.sequences import Sequences, sum_before
 from nightload.sources.scratch import materialize
 
+# A key with at most this many periods has them searched as an array.
 FEW_PERIODS = 128
 
 
-def with_covering_period(
-    events: DataFrame, periods: DataFrame, key: str, *, at: str, start: str, end: str, best: Sequence[str]
+def join_periods(
+    events: DataFrame,
+    periods: DataFrame,
+    key: str,
+    *,
+    at: str,
+    start: str,
+    end: str,
+    take: Sequence[str],
+    every: bool = False,
 ) -> DataFrame:
-    """Give each event the ``best`` columns of the period of its key that covers its time ``at``.
+    """Give each event the ``take`` columns of the period of its key that covers its time ``at``, or nulls.
 
-    Of several periods the one that is greatest in those columns, in turn, wins; null is least.
-    Without one they are null. No event is dropped or multiplied. The periods are read more than once.
+    Of several periods the one that is greatest in those columns, in turn, wins; null is least. With
+    ``every``, the event gets one row for each of them instead. The periods are read more than once.
 
-    A key with at most ``FEW_PERIODS`` has them searched as a short array. A key with more, which may
-    have very many events as well, gets the same answer from ``_best_per_slot``.
+    A key with more than ``FEW_PERIODS``, which may have very many events as well, is answered from a
+    numbered timeline in work proportional to n log n.
     """
     usable = lasting(periods, start, end).where(f"{key} IS NOT NULL")
-    usable = usable.selectExpr(key, f"{start} AS since", f"{end} AS until", f"struct({', '.join(best)}) AS value")
+    usable = usable.selectExpr(key, f"{start} AS since", f"{end} AS until", f"struct({', '.join(take)}) AS value")
     crowded = count_per_key(periods, key, "periods").where(f"{key} IS NOT NULL AND periods > {FEW_PERIODS}")
-    most_periods = crowded.agg(F.max("periods")).first()[0]
+    (most_periods,) = crowded.agg(F.max("periods")).first()
     if most_periods is None:
-        return _search_arrays(events, usable, key, at).selectExpr(*events.columns, "_best.*")
+        return _search_arrays(events, usable, key, at, every).selectExpr(*events.columns, "_found.*")
 
     crowded = materialize(crowded.select(key))
-    many = lookup(usable, crowded, key, "semi")
+    few, many = lookup(usable, crowded, key, "anti"), lookup(usable, crowded, key, "semi")
     slots = _number_slots(lookup(events.selectExpr(key, f"{at} AS moment"), crowded, key, "semi"), many, key)
-    winners = _best_per_slot(slots.where("is_border"), many, key, slot_count=2 * most_periods)
-    answers = lookup(slots, winners, [key, "slot"], "inner").selectExpr(key, f"moment AS {at}", "value AS _answer")
-    searched = _search_arrays(lookup(events, answers, [key, at]), lookup(usable, crowded, key, "anti"), key, at)
-    return searched.withColumn("_best", F.coalesce("_best", "_answer")).selectExpr(*events.columns, "_best.*")
+    covering = _values_per_slot(slots, many, key, slot_count=2 * most_periods, every=every)
+    answers = lookup(slots.where("has_event"), covering, [key, "slot"], "inner")
+    answers = answers.selectExpr(key, f"moment AS {at}", "value AS _answer")
+    answered = (lookup_all if every else lookup)(_search_arrays(events, few, key, at, every), answers, on=[key, at])
+    return answered.withColumn("_found", F.coalesce("_found", "_answer")).selectExpr(*events.columns, "_found.*")
 
 
-def _search_arrays(events: DataFrame, periods: DataFrame, key: str, at: str) -> DataFrame:
-    """Add ``_best``, from periods of keys that are known to have at most ``FEW_PERIODS``."""
+def _search_arrays(events: DataFrame, periods: DataFrame, key: str, at: str, every: bool) -> DataFrame:
+    """Add ``_found``, from periods of keys that are known to have at most ``FEW_PERIODS``."""
     arrays = periods.groupBy(key).agg(F.expr("collect_list(struct(value, since, until)) AS _periods"))
-    covering = f"filter(_periods, p -> p.since <= {at} AND (p.until IS NULL OR {at} < p.until))"
-    return lookup(events, arrays, key).withColumn("_best", F.expr(f"array_max({covering}).value"))
+    covering = F.expr(f"filter(_periods, p -> p.since <= {at} AND (p.until IS NULL OR {at} < p.until)).value")
+    return lookup(events, arrays, key).withColumn("_found", (F.explode_outer if every else F.array_max)(covering))
 
 
 def _number_slots(moments: DataFrame, periods: DataFrame, key: str) -> DataFrame:
-    """Cut each key's timeline at the borders of its periods, and give borders and moments their ``slot``.
+    """Cut each key's timeline at the borders of its periods, and give borders and events their ``slot``.
 
     Slots count from 1; a moment before the first border has slot 0.
     """
     borders = periods.selectExpr(key, "explode(array(since, until)) AS moment", "true AS is_border")
-    timeline = borders.unionByName(moments.selectExpr("*", "false AS is_border")).where("moment IS NOT NULL")
-    timeline = materialize(timeline.groupBy(key, "moment").agg(F.expr("bool_or(is_border) AS is_border")))
+    timeline = materialize(
+        borders.unionByName(moments.selectExpr("*", "false AS is_border"))
+        .where("moment IS NOT NULL")
+        .groupBy(key, "moment")
+        .agg(F.expr("bool_or(is_border) AS is_border"), F.expr("bool_or(NOT is_border) AS has_event"))
+    )
     numbered = Sequences.of(timeline, key, "moment").add(passed=sum_before("int(is_border)")).rows()
-    return materialize(numbered.selectExpr(key, "moment", "is_border", "passed + int(is_border) AS slot"))
+    return materialize(numbered.selectExpr(*timeline.columns, "passed + int(is_border) AS slot"))
 
 
-def _best_per_slot(borders: DataFrame, periods: DataFrame, key: str, slot_count: int) -> DataFrame:
-    """The greatest value among the periods that cover each slot, in work proportional to n log n.
+def _values_per_slot(slots: DataFrame, periods: DataFrame, key: str, slot_count: int, every: bool) -> DataFrame:
+    """The greatest value, or every value, among the periods that cover each slot with an event.
 
-    A period's run of slots is made up of at most two aligned blocks of each size 1, 2, 4, ... Every
-    block keeps its best period, and a slot asks the one block of each size that it lies in.
+    A period's run of slots is made up of at most two aligned blocks of each size 1, 2, 4, ... Its value
+    is filed under those blocks, and a slot asks the one block of each size that it lies in.
     """
+
+    def reduced(values: DataFrame, *place: str) -> DataFrame:
+        return values if every else values.groupBy(key, *place).agg(F.expr("max(value) AS value"))
+
+    borders = slots.where("is_border")
     runs = lookup(periods, borders.selectExpr(key, "moment AS since", "slot AS first_slot"), [key, "since"])
     runs = lookup(runs, borders.selectExpr(key, "moment AS until", "slot AS end_slot"), [key, "until"])
-    every_level = f"explode(sequence(0, {slot_count.bit_length() - 1})) AS level"
-    blocks = (
+    each_level = f"explode(sequence(0, {slot_count.bit_length() - 1})) AS level"
+    filed = (
         runs.fillna({"end_slot": slot_count + 1})
-        .selectExpr("*", every_level)
+        .selectExpr("*", each_level)
         .selectExpr("*", "shiftright(first_slot - 1, level) + 1 AS low", "shiftright(end_slot, level) AS high")
         .where("low < high")
         .selectExpr("*", "explode(array(if(low & 1 = 1, low, NULL), if(high & 1 = 1, high - 1, NULL))) AS block")
         .where("block IS NOT NULL")
-        .groupBy(key, "level", "block")
-        .agg(F.expr("max(value) AS value"))
+        .select(key, "level", "block", "value")
     )
-    questions = borders.selectExpr(key, "slot", every_level).selectExpr("*", "shiftright(slot, level) AS block")
-    replies = lookup(questions, blocks, [key, "level", "block"], "inner")
-    return replies.groupBy(key, "slot").agg(F.expr("max(value) AS value"))
+    asking = slots.where("has_event").select(key, "slot").distinct()
+    questions = asking.selectExpr("*", each_level).selectExpr("*", "shiftright(slot, level) AS block")
+    return reduced(lookup(questions, reduced(filed, "level", "block"), [key, "level", "block"], "inner"), "slot")
 
 
 def join_within(

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from nightload.defaults import RUN_TIME
-from nightload.operators.intervals import with_covering_period
+from nightload.operators.intervals import join_periods
 from nightload.operators.joins import lookup, lookup_all
 from nightload.operators.sets import union_distinct
 from nightload.plans.product.accounts import plan_spans, resolved_plans
@@ -27,17 +27,20 @@ def with_inherited_plan(products: DataFrame, staging: Staging) -> DataFrame:
     return lookup(lookup_all(products, relations, on="prod_id"), parents, "parent_prod_id")
 
 
-def with_plan_in_force(products: DataFrame, staging: Staging, run_time: datetime) -> DataFrame:
-    """Add the ``plan_in_force`` on the account when the product was created; of several, the latest to start."""
-    spans = plan_spans(staging, run_time).withColumnRenamed("prod_id", "plan_in_force")
-    return with_covering_period(
+def with_plan_in_force(products: DataFrame, spans: DataFrame, *, every: bool = False) -> DataFrame:
+    """Add the ``plan_in_force`` on the account when the product was created.
+
+    Where spans overlap that is the plan which started last, or with ``every`` each of them in a row of its own.
+    """
+    return join_periods(
         products,
-        spans,
+        spans.withColumnRenamed("prod_id", "plan_in_force"),
         "bill_acct_id",
         at="cdate",
         start="start_date_plan",
         end="finish_date_plan",
-        best=["start_date_plan", "plan_in_force"],
+        take=["start_date_plan", "plan_in_force"],
+        every=every,
     ).drop("start_date_plan")
 
 
@@ -46,13 +49,14 @@ def assigned_plans(staging: Staging, run_time: datetime) -> DataFrame:
 
     A product with several related products may get several plans.
     """
-    orphans = with_inherited_plan(with_plan_in_force(_parentless_add_ons(staging), staging, run_time), staging)
+    dated = with_plan_in_force(_parentless_add_ons(staging), plan_spans(staging, run_time))
+    parentless = with_inherited_plan(dated, staging)
     attached = sim_cards(staging).unionByName(add_ons(staging).where(_HAS_PARENT))
     pairs = union_distinct(
         [
             resolved_plans(staging).selectExpr("prod_id", "CAST(NULL AS bigint) AS plan_prod_id"),
             attached.selectExpr("prod_id", "prnt_prod_id AS plan_prod_id"),
-            orphans.selectExpr("prod_id", "coalesce(inherited_plan, plan_in_force) AS plan_prod_id"),
+            parentless.selectExpr("prod_id", "coalesce(inherited_plan, plan_in_force) AS plan_prod_id"),
         ]
     )
     offers = plans(staging).selectExpr("prod_id AS plan_prod_id", "prod_ofr_id AS plan_prod_ofr_id")
@@ -69,7 +73,14 @@ def product_plan_inheritance(spark: SparkSession, source: str) -> DataFrame:
 def product_plan_in_force(spark: SparkSession, source: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """The plan that was in force when each add-on without a parent was created."""
     staging = Staging(spark, source)
-    found = with_plan_in_force(_parentless_add_ons(staging), staging, run_time)
+    found = with_plan_in_force(_parentless_add_ons(staging), plan_spans(staging, run_time))
+    return found.withColumnRenamed("plan_in_force", "plan_prod_id")
+
+
+def product_candidate_plans(spark: SparkSession, source: str, run_time: datetime = RUN_TIME) -> DataFrame:
+    """Every plan whose span covers the creation of an add-on without a parent, to see where the choice was open."""
+    staging = Staging(spark, source)
+    found = with_plan_in_force(_parentless_add_ons(staging), plan_spans(staging, run_time), every=True)
     return found.withColumnRenamed("plan_in_force", "plan_prod_id")
 
 

@@ -49,12 +49,14 @@ LEFT JOIN {source("prod_rel")} r ON r.prod_id2 = a.prod_id
 LEFT JOIN {_ADD_ONS} parent ON parent.prod_id = r.prod_id1
 WHERE a.prnt_prod_id IS NULL"""
 
-PRODUCT_PLAN_IN_FORCE = f"""
+PRODUCT_CANDIDATE_PLANS = f"""
 SELECT a.prod_id, a.bill_acct_id, a.cdate, s.prod_id AS plan_prod_id
 FROM {_ADD_ONS} a
 LEFT JOIN ({PLAN_VALIDITY_SPANS}) s
     ON s.bill_acct_id = a.bill_acct_id AND s.start_date_plan <= a.cdate AND a.cdate < s.finish_date_plan
-WHERE a.prnt_prod_id IS NULL
+WHERE a.prnt_prod_id IS NULL"""
+
+PRODUCT_PLAN_IN_FORCE = f"""{PRODUCT_CANDIDATE_PLANS}
 QUALIFY row_number() OVER (PARTITION BY a.prod_id ORDER BY s.start_date_plan DESC, s.prod_id DESC) = 1"""
 
 PRODUCT_PLAN_ASSIGNMENT = f"""

@@ -91,11 +91,15 @@ class Run:
             self._step(job.history.table, partial(self._keep_history, job.history.entity, rows))
 
     def _step(self, name: str, write: Callable[[Table], None]) -> None:
-        table = self.warehouse.table(name)
+        self.journal.step(name, partial(self._write_once, self.warehouse.table(name), write))
+
+    def _write_once(self, table: Table, write: Callable[[Table], None]) -> None:
         loads = table.loads()
-        if self.load not in loads and any(load > self.load for load in loads):
-            raise OutOfOrder(f"{name} already holds run {max(loads)}, which is later than {self.load}")
-        self.journal.step(name, (lambda: None) if self.load in loads else partial(write, table))
+        if self.load in loads:
+            return
+        if loads and loads[-1] > self.load:
+            raise OutOfOrder(f"{table.path} already holds run {loads[-1]}, which is later than {self.load}")
+        write(table)
 
     def _append_batch(self, job: Job, table: Table) -> None:
         self.staging.verify(*job.extracts)

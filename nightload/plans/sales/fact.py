@@ -50,9 +50,11 @@ _UNREPORTED = """
 """.split()
 
 
-def fact_rows(staging: Staging, summary: DataFrame) -> DataFrame:
+def fact_rows(staging: Staging, summary: DataFrame, *, all_addresses: bool = False) -> DataFrame:
     """The sales batch, taking each product's plans and category from a product summary.
 
+    With ``all_addresses`` a sale is repeated for every flat of its product, not only for the latest.
+
     The joins go through six different keys. Only the item's links travel through their shuffles, and
     its other columns join at the end.
     """
@@ -61,8 +63,9 @@ def fact_rows(staging: Staging, summary: DataFrame) -> DataFrame:
     plans = summary.selectExpr("prod_id", "plan_prod_id AS prnt_prod_id", "product_category").distinct()
     sales, plans = materialize_together(sales, plans)
     order_lines = items.drop(*_LINKS, *_SALE_TESTS).join(sales, ITEM_KEY)
+    flats = installation.condo_units(staging, all_addresses=all_addresses)
     return (
-        lookup(_sale_details(sales, plans, staging), order_lines, ITEM_KEY, "inner")
+        lookup(_sale_details(sales, plans, flats, staging), order_lines, ITEM_KEY, "inner")
         .transform(catalog.with_catalog, staging)
         .transform(attributes.with_referral_code_name, staging)
         .select("*", prices.activation_price())
@@ -70,10 +73,10 @@ def fact_rows(staging: Staging, summary: DataFrame) -> DataFrame:
     )
 
 
-def _sale_details(sales: DataFrame, plans: DataFrame, staging: Staging) -> DataFrame:
+def _sale_details(sales: DataFrame, plans: DataFrame, flats: DataFrame, staging: Staging) -> DataFrame:
     """All that the sold items reach through their links, with one row per combination."""
-    flats = lookup(installation.latest_condo_units(staging), staging.extract("prod"), "prod_id", "semi")
-    terms = lookup_all(prices.named_prices(staging), plans, flats.drop("udate"), on="prod_id")
+    known_flats = lookup(flats, staging.extract("prod"), "prod_id", "semi")
+    terms = lookup_all(prices.named_prices(staging), plans, known_flats, on="prod_id")
     terms = lookup(terms, prices.bundle_totals(sales, plans, staging), "prod_id")
     return (
         sales.select(ITEM_KEY, *_LINKS)

@@ -1,15 +1,16 @@
 """Loads of plain order items, sold or not, from the whole run of past extracts."""
 
 from contextlib import suppress
-from datetime import MAXYEAR, datetime
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightload.functions.dates import moment
+from nightload.functions.flags import flag
 from nightload.operators.history import LOAD_STAMP, VERSION_COLUMNS, Versioned, versions_from_states
-from nightload.operators.intervals import with_covering_period
+from nightload.operators.intervals import join_periods
 from nightload.operators.merge import keep_newest
 from nightload.plans.journal import Journal, Stopped
 from nightload.plans.sales.lines import ITEM_KEY
@@ -28,28 +29,31 @@ def extract_years(staging: Staging) -> list[int]:
     return sorted(year for (year,) in years.collect())
 
 
-def catch_up_items(staging: Staging, warehouse: Warehouse, years: list[int], stop_after: int | None = None) -> None:
+def catch_up_items(staging: Staging, warehouse: Warehouse, years: list[int], stop_after: str | None = None) -> None:
     """Merge the extracts into the item table, one year per batch. Batches that were applied before are skipped."""
-    journal = Journal(warehouse, ITEM_TABLE, stop_after and str(stop_after))
+    journal = Journal(warehouse, ITEM_TABLE, stop_after)
     for year in years:
         journal.step(str(year), partial(_merge_year, staging, warehouse.table(ITEM_TABLE), year))
 
 
-def _year_batch(staging: Staging, year: int) -> DataFrame:
-    in_year = F.col(LOAD_STAMP).between(moment(datetime.min.replace(year)), moment(datetime.max.replace(year)))
-    items = staging.extract("cust_ord_item").where(in_year)
-    return items.selectExpr(*_STORED, f"{year} AS first_batch", f"{year} AS last_batch", "0L AS load_count")
+def _unloaded(staging: Staging) -> DataFrame:
+    """All extracted rows in the layout of the item table, as rows that no batch has written yet."""
+    batch = f"year({LOAD_STAMP})"
+    return staging.extract("cust_ord_item").selectExpr(
+        *_STORED, f"{batch} AS first_batch", f"{batch} AS last_batch", "0L AS load_count"
+    )
 
 
 def _merge_year(staging: Staging, table: Table, year: int) -> None:
-    batch = _year_batch(staging, year)
+    in_year = F.col(LOAD_STAMP).between(moment(datetime.min.replace(year)), moment(datetime.max.replace(year)))
+    batch = _unloaded(staging).where(in_year)
     merged = keep_newest(
         table.read(or_empty=batch).unionByName(batch),
         ITEM_KEY,
         LOAD_STAMP,
         first_batch=F.min("first_batch"),
         last_batch=F.max("last_batch"),
-        load_count=F.expr(f"max(load_count) + int(max(last_batch) = {year})"),
+        load_count=F.max("load_count") + F.max(flag("load_count = 0")),
     )
     table.replace(merged, str(year))
 
@@ -63,9 +67,9 @@ def item_fact_restartable_load(spark: SparkSession, source: str, warehouse: str
     staging.verify("cust_ord_item")
     years = extract_years(staging)
     with suppress(Stopped):
-        catch_up_items(staging, target, years, stop_after=years[1] if len(years) > 1 else None)
+        catch_up_items(staging, target, years, stop_after=str(years[1]) if len(years) > 1 else None)
     catch_up_items(staging, target, years)
-    return target.table(ITEM_TABLE).read(or_empty=_year_batch(staging, MAXYEAR))
+    return target.table(ITEM_TABLE).read(or_empty=_unloaded(staging))
 
 
 def item_history_backfill(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
@@ -81,14 +85,14 @@ def item_history_backfill(spark: SparkSession, source: str, warehouse: str | Non
 def item_customer_point_in_time(spark: SparkSession, source: str) -> DataFrame:
     """Each item with the customer version that was valid when it was created; of several, the last loaded."""
     staging = Staging(spark, source)
-    matched = with_covering_period(
+    matched = join_periods(
         staging.latest("cust_ord_item").select(ITEM_KEY, "cust_id", "cdate"),
         staging.extract("dwd_hstr_customer"),
         "cust_id",
         at="cdate",
         start="effective_from_date",
         end="effective_to_date",
-        best=["sys_effective_from_date", "effective_from_date", "st_id_cust", "cust_tp_id"],
+        take=["sys_effective_from_date", "effective_from_date", "st_id_cust", "cust_tp_id"],
     )
     return matched.select(
         ITEM_KEY, "cust_id", "cdate", "st_id_cust", "cust_tp_id", "effective_from_date", "sys_effective_from_date"

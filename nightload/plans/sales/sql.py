@@ -126,10 +126,12 @@ ITEM_ACTIVATION_PRICE = f"""
 SELECT cust_ord_item_id, price_rec_id, prod_id, prnt_prod_id, prc_chrg_tp_name, activation_prc
 FROM {_with_price(_ITEMS_WITH_PARENT)}"""
 
-PRODUCT_LATEST_CONDO_UNIT = """
+PRODUCT_CONDO_UNITS = """
 SELECT DISTINCT p.prod_id, a.condo_unit_id, a.udate
 FROM prod p
-LEFT JOIN addr a ON a.row_id = p.prod_id AND addr_tp_id = 1 AND data_tp_id = 20 AND condo_unit_id IS NOT NULL
+LEFT JOIN addr a ON a.row_id = p.prod_id AND addr_tp_id = 1 AND data_tp_id = 20 AND condo_unit_id IS NOT NULL"""
+
+PRODUCT_LATEST_CONDO_UNIT = f"""{PRODUCT_CONDO_UNITS}
 QUALIFY rank() OVER (PARTITION BY p.prod_id ORDER BY a.udate DESC NULLS LAST) = 1"""
 
 

@@ -6,6 +6,7 @@ can be rebuilt from itself, and a load that was published once is recognised whe
 Nothing is overwritten or deleted. A table has one writer at a time.
 """
 
+from collections import Counter
 from collections.abc import Callable, Collection
 from typing import NamedTuple
 from uuid import uuid4
@@ -51,17 +52,27 @@ class Table:
         """The names of the loads published so far, oldest first."""
         return self._newest().loads
 
-    def read(self, partitions: Collection[int] | None = None, *, or_empty: DataFrame | None = None) -> DataFrame:
-        """The table's rows, or those of some partitions.
+    def read(
+        self,
+        partitions: Collection[int] | None = None,
+        *,
+        without_load: str | None = None,
+        or_empty: DataFrame | None = None,
+    ) -> DataFrame:
+        """The table's rows, or those of some partitions, or those that one load didn't write.
 
         Before the first load the result is empty, with the columns of ``or_empty``.
         """
         version = self._newest()
-        if version.loads:
-            return self._scan(version, lambda folder: partitions is None or folder.partition in partitions)
-        if or_empty is None:
-            raise NotPublished(self.path)
-        return self.spark.read.schema(or_empty.schema).parquet().where("false")
+        if not version.loads:
+            if or_empty is None:
+                raise NotPublished(self.path)
+            return self.spark.read.schema(or_empty.schema).parquet().where("false")
+
+        def is_wanted(folder: _Folder) -> bool:
+            return folder.load != without_load and (partitions is None or folder.partition in partitions)
+
+        return self._scan(version, is_wanted)
 
     def read_as_of(self, load: str) -> DataFrame:
         """The table as a load left it."""
@@ -83,12 +94,19 @@ class Table:
         """Empty some partitions and add the rows, which may belong to other partitions too."""
         self._publish(rows, load, partition_by, keep=lambda folder: folder.partition not in partitions)
 
+    def fragmented(self, most_folders: int) -> list[int]:
+        """The partitions to which more loads than this have appended since they were last replaced."""
+        folders = Counter(folder.partition for folder in self._newest().folders)
+        return [partition for partition, count in folders.items() if count > most_folders]
+
     def unused_folders(self) -> list[str]:
         """The folders of replaced or unfinished loads, which housekeeping may remove while nothing writes."""
         used = {folder.path.partition("/")[0] for folder in self._newest().folders}
         return [f"{self.path}/{name}" for name in Location(self.spark, self.path).names() if name not in used]
 
-    def _publish(self, rows: DataFrame, load: str, partition_by: Column | None, keep: Callable[[_Folder], bool]):
+    def _publish(
+        self, rows: DataFrame, load: str, partition_by: Column | None, keep: Callable[[_Folder], bool]
+    ) -> None:
         previous = self._newest()
         if load in previous.loads:
             return

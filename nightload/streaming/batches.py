@@ -1,9 +1,8 @@
 """Reading extracts as streams, and applying each micro-batch to warehouse tables exactly once."""
 
 from collections.abc import Callable, Sequence
-from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -15,6 +14,9 @@ from nightload.sources.warehouse import Table
 KEYS_PER_BLOCK = 2**26
 _BLOCKS = 1024
 
+# A block is rewritten once more batches than this have appended to it.
+MOST_APPENDS = 50
+
 # Up to this many blocks, every task may as well write a file for each.
 _FEW_BLOCKS = 4
 
@@ -37,18 +39,22 @@ class Batch:
     def __init__(self, rows: DataFrame, number: int, key: str):
         self.rows = rows
         self.load = f"batch-{number}"
-        self.key = key
+        self._block = F.expr(f"pmod({key} div {KEYS_PER_BLOCK}, {_BLOCKS})")
+        self._blocks = {block for (block,) in rows.select(self._block).distinct().collect()}
 
     def stored(self, table: Table, like: DataFrame | None = None) -> DataFrame:
-        """The table's rows in the batch's blocks; before its first load none, with the columns of ``like``."""
-        return table.read(self._blocks, or_empty=like)
+        """What earlier batches left in this one's blocks; at first nothing, with the columns of ``like``."""
+        return table.read(self._blocks, without_load=self.load, or_empty=like)
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make the rows the new content of the batch's blocks."""
         table.replace_partitions(self._blocks, self._clustered(rows), self.load, self._block)
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows to their blocks."""
+        """Add rows to their blocks, after rewriting any block that has piled up too many small files."""
+        fragmented = table.fragmented(MOST_APPENDS)
+        if fragmented and self.load not in table.loads():
+            table.replace_partitions(fragmented, table.read(fragmented), f"{self.load}-tidying", self._block)
         table.append(self._clustered(rows), self.load, self._block)
 
     def unseen(self, table: Table, rows: DataFrame, identity: Sequence[str]) -> DataFrame:
@@ -60,14 +66,6 @@ class Batch:
         self.append(table, self.unseen(table, rows, identity))
         return table.read_batch(self.load)
 
-    @cached_property
-    def _block(self) -> Column:
-        return F.expr(f"pmod({self.key} div {KEYS_PER_BLOCK}, {_BLOCKS})")
-
-    @cached_property
-    def _blocks(self) -> set[int]:
-        return {block for (block,) in self.rows.select(self._block).distinct().collect()}
-
     def _clustered(self, rows: DataFrame) -> DataFrame:
         if len(self._blocks) <= _FEW_BLOCKS:
             return rows

@@ -1,6 +1,7 @@
 """Streaming jobs over order items. None depends on batching, arrival order or restarts."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,9 +11,9 @@ from nightload import codes
 from nightload.functions.flags import one_of
 from nightload.operators.history import LOAD_STAMP
 from nightload.operators.intervals import join_within
-from nightload.operators.joins import lookup
 from nightload.operators.merge import keep_newest
 from nightload.plans.sales.lines import ITEM_KEY, delivery_status, sold
+from nightload.session import run_together
 from nightload.sources.staging import Staging
 from nightload.sources.warehouse import Warehouse
 from nightload.streaming.batches import Batch, start
@@ -97,10 +98,15 @@ def match_item_carriers(
     def match(batch: Batch) -> None:
         arrived_states = batch.rows.where("rec_id IS NULL").select(*states.columns)
         arrived_carriers = batch.rows.where("rec_id IS NOT NULL").select(*carriers.columns)
-        new_states = batch.remember(seen_states, arrived_states, [ITEM_KEY, "item_etl_date"])
-        new_carriers = batch.remember(seen_carriers, arrived_carriers, ["rec_id"])
-        old_carriers = lookup(batch.stored(seen_carriers), new_carriers, "rec_id", "anti")
-        found = _pairs(batch.stored(seen_states), new_carriers).union(_pairs(new_states, old_carriers))
+        new_states, new_carriers = run_together(
+            warehouse.spark,
+            [
+                partial(batch.remember, seen_states, arrived_states, [ITEM_KEY, "item_etl_date"]),
+                partial(batch.remember, seen_carriers, arrived_carriers, ["rec_id"]),
+            ],
+        )
+        all_states, old_carriers = batch.stored(seen_states).union(new_states), batch.stored(seen_carriers)
+        found = _pairs(all_states, new_carriers).union(_pairs(new_states, old_carriers))
         batch.append(table, found.select("rec_id", *states.columns, "char_id", "val", "attribute_etl_date"))
 
     return start(states.unionByName(carriers, allowMissingColumns=True), ITEM_KEY, table, match, every)

@@ -22,8 +22,9 @@ def keep_party_history(parties: DataFrame, warehouse: Warehouse, every: str | No
     table, seen = warehouse.table(PARTY_HISTORY), warehouse.table(f"{PARTY_HISTORY}_states")
 
     def repair(batch: Batch) -> None:
-        touched = batch.remember(seen, batch.rows, [PARTY.key, LOAD_STAMP]).select(PARTY.key).distinct()
-        states = lookup(batch.stored(seen), touched, PARTY.key, "semi")
+        new_states = batch.remember(seen, batch.rows, [PARTY.key, LOAD_STAMP])
+        touched = new_states.select(PARTY.key).distinct()
+        states = new_states.union(lookup(batch.stored(seen), touched, PARTY.key, "semi"))
         versions = versions_from_states(states, PARTY, TRACKED_COLUMNS)
         rebuilt = versions.select(PARTY.key, *TRACKED_COLUMNS, *VERSION_COLUMNS)
         batch.replace(table, rebuilt.union(lookup(batch.stored(table, like=rebuilt), touched, PARTY.key, "anti")))

@@ -6,7 +6,7 @@ from random import Random
 
 import pytest
 
-from nightload.operators.intervals import FEW_PERIODS, join_within, with_covering_period
+from nightload.operators.intervals import FEW_PERIODS, join_periods, join_within
 from nightload.operators.periods import count_overlaps, merge_periods
 from nightload.operators.sequences import Sequences, following, max_before, previous, sum_before, sum_of_all
 from tests.support import bag, day, frame
@@ -54,26 +54,29 @@ def _periods(random: Random, count: int, lengths: list[int | None]) -> list[tupl
 
 
 @pytest.mark.parametrize("count", [40, 3 * FEW_PERIODS], ids=["few periods", "many periods"])
-def test_the_greatest_covering_period_wins(spark, splitting, count):
+@pytest.mark.parametrize("every", [False, True], ids=["greatest", "every"])
+def test_events_get_their_covering_periods(spark, splitting, count, every):
     random = Random(count)
     periods = _periods(random, count, [-1, 0, 1, 1, 2, 3, 5, 8, 17])
-    periods += [(1, day(290), None, 500), (1, None, day(9), 999)]
+    periods += [(1, day(290), None, 500), (1, None, day(9), 999), *periods[:9]]
     events = [(key, day(half / 2)) for key in (1, 2, 9, None) for half in range(-2, 640, 3)] + [(1, None)] * 2
-    matched = with_covering_period(
+    matched = join_periods(
         frame(spark, "key bigint, at timestamp_ntz", events),
         frame(spark, PERIOD, periods),
         "key",
         at="at",
         start="since",
         end="until",
-        best=["mark"],
+        take=["mark"],
+        every=every,
     )
 
-    def best(key, at):
+    def marks(key, at):
         own = [period for period in periods if key and at and period[0] == key and period[1]]
-        return max((mark for _, since, until, mark in own if since <= at < (until or FOREVER)), default=None)
+        covering = sorted(mark for _, since, until, mark in own if since <= at < (until or FOREVER)) or [None]
+        return covering if every else covering[-1:]
 
-    assert bag(matched) == bag((key, at, best(key, at)) for key, at in events)
+    assert bag(matched) == bag((key, at, mark) for key, at in events for mark in marks(key, at))
 
 
 def test_periods_merge_where_they_overlap_or_touch(spark, both_paths):

@@ -7,7 +7,7 @@ from pyspark.errors import StreamingQueryException
 
 from nightload.operators.history import VERSION_COLUMNS
 from nightload.sources.warehouse import Table, Warehouse
-from nightload.streaming import items, parties
+from nightload.streaming import batches, items, parties
 from nightload.streaming.batches import KEYS_PER_BLOCK, read_extract_stream
 from tests.support import bag, day, write_extract, write_staging
 
@@ -121,15 +121,25 @@ def test_a_resent_change_counts_once(feed, failing_after):
     assert bag(feed.read(items.DAILY_CHANGES)) == bag([(date(2024, 1, 1), None, 2, day(0.5))])
 
 
-def test_items_and_carriers_meet_whichever_arrives_first(feed):
-    def carrier(key, extracted):
-        attribute = {"src_table": "cust_ord_item_char_val", "char_id": 527, "is_actv": 1}
-        return {"rec_id": key, "cust_ord_item_id": 1, "etl_date": day(extracted), **attribute}
+def _carrier(key: int, extracted: float) -> dict:
+    return _item(1, extracted, rec_id=key, src_table="cust_ord_item_char_val", char_id=527, is_actv=1)
+
 
+def test_items_and_carriers_meet_whichever_arrives_first(feed):
     job = items.match_item_carriers
-    feed.deliver(job, cust_ord_item=[_item(1, 60)], char_val=[carrier(10, 130)])
-    late_items, late_carriers = [_item(1, 60), _item(1, 100)], [carrier(11, 90), carrier(12, 29.99), carrier(10, 130)]
-    feed.deliver(job, cust_ord_item=late_items, char_val=late_carriers, failing_after="_states")
+    feed.deliver(job, cust_ord_item=[_item(1, 60)], char_val=[_carrier(10, 130)])
+    late_carriers = [_carrier(11, 90), _carrier(12, 29.99), _carrier(10, 130)]
+    feed.deliver(job, cust_ord_item=[_item(1, 60), _item(1, 100)], char_val=late_carriers, failing_after="_states")
     assert bag(feed.read(items.ITEM_CARRIERS), "rec_id", "item_etl_date") == bag(
         [(10, day(100)), (11, day(60)), (11, day(100))]
     )
+
+
+def test_tidying_small_files_changes_no_result_even_when_batches_are_replayed(feed, monkeypatch):
+    monkeypatch.setattr(batches, "MOST_APPENDS", 1)
+    for number in range(3):
+        rows = {"cust_ord_item": [_item(1, number)], "char_val": [_carrier(number, 0)]}
+        feed.deliver(items.match_item_carriers, **rows, failing_after="_states")
+    pairs = feed.warehouse.table(items.ITEM_CARRIERS)
+    assert bag(pairs.read(), "rec_id", "item_etl_date") == bag((key, day(at)) for key in range(3) for at in range(3))
+    assert not pairs.fragmented(2)
