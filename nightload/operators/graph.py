@@ -23,24 +23,29 @@ def follow_to_end(links: DataFrame) -> DataFrame:
 
     A walk ends at the first node without a link. Both columns are null if it runs into a loop.
     """
-    walks = links.selectExpr("node", "target", "1L AS hops", "false AS has_ended")
-    unfinished = None
+    moving = links.selectExpr("node", "target", "1L AS hops", "false AS has_ended")
+    ended, unfinished = [], None
     while True:
-        onward = walks.selectExpr("node AS target", "struct(target, hops, has_ended) AS onward")
+        walks, counts = materialize_and_count(_jump(moving, union_all([moving, *ended])), unfinished="NOT has_ended")
         moving = walks.where("NOT has_ended")
-        for _ in range(_JUMPS_PER_PASS):
-            moving = lookup(moving, onward, "target").selectExpr(
-                "node",
-                "coalesce(onward.target, target) AS target",
-                "hops + coalesce(onward.hops, 0) AS hops",
-                "coalesce(onward.has_ended, true) AS has_ended",
-            )
-        walks, counts = materialize_and_count(walks.where("has_ended").union(moving), unfinished="NOT has_ended")
+        ended.append(walks.where("has_ended"))
         # The shortest unfinished walk always ends in the next pass, unless only loops are left.
         if counts["unfinished"] in (0, unfinished):
-            break
+            return union_all(ended).drop("has_ended").unionByName(moving.select("node"), allowMissingColumns=True)
         unfinished = counts["unfinished"]
-    return walks.selectExpr("node", "if(has_ended, target, NULL) AS target", "if(has_ended, hops, NULL) AS hops")
+
+
+def _jump(moving: DataFrame, walks: DataFrame) -> DataFrame:
+    """Extend each moving walk, several times over, by the walk that starts where it has got to."""
+    onward = walks.selectExpr("node AS target", "struct(target, hops, has_ended) AS onward")
+    for _ in range(_JUMPS_PER_PASS):
+        moving = lookup(moving, onward, "target").selectExpr(
+            "node",
+            "coalesce(onward.target, target) AS target",
+            "hops + coalesce(onward.hops, 0) AS hops",
+            "coalesce(onward.has_ended, true) AS has_ended",
+        )
+    return moving
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -77,16 +82,20 @@ def nearest_goal(links: DataFrame) -> DataFrame:
     """For each ``node`` that can reach one, the nearest goal as ``target`` and the ``hops`` to it.
 
     A node may have many links, and ``is_goal`` tells whether a link's target is a goal. Of equally near
-    goals the least wins. Links skip ahead over nodes with a single way on; where paths keep branching,
-    a pass gains one such node.
+    goals the least wins. Links skip ahead over nodes with one or two ways on. Skipping wider junctions
+    would multiply them, so a pass gets past only one of those.
     """
-    routes = links.selectExpr("node", "target", "1L AS hops", "is_goal", "true AS is_new")
+    routes = materialize(_shortest(links.selectExpr("node", "target", "1L AS hops", "is_goal", "true AS is_new")))
+    # Most nodes link straight to goals and lie on nobody's way, so they take no part in the passes.
+    involved = routes.where("NOT is_goal").selectExpr("explode(array(node, target)) AS node").distinct()
+    settled, routes = lookup(routes, involved, "node", "anti"), lookup(routes, involved, "node", "semi")
     while True:
-        routes, counts = materialize_and_count(_shortest(routes), improved="is_goal AND is_new", open="NOT is_goal")
-        found = routes.where("is_goal")
+        known = routes.where("is_goal").withColumn("is_new", F.lit(False))
+        routes, counts = materialize_and_count(
+            _shortest(known.unionByName(_extended(routes))), improved="is_goal AND is_new", open="NOT is_goal"
+        )
         if not (counts["improved"] and counts["open"]):
-            return found.select("node", "target", "hops")
-        routes = union_all([found.withColumn("is_new", F.lit(False)), _extended(routes)])
+            return settled.unionByName(routes.where("is_goal")).select("node", "target", "hops")
 
 
 def _shortest(routes: DataFrame) -> DataFrame:
@@ -97,16 +106,21 @@ def _shortest(routes: DataFrame) -> DataFrame:
 
 
 def _extended(routes: DataFrame) -> DataFrame:
-    """Continue each open route to its target's goal, and past its target if that has just one open route."""
+    """Continue each open route to its target's goal, and past its target unless that is a wide junction."""
+
+    def route(end: str, kind: str) -> str:
+        return f"struct({end}(target) FILTER (WHERE {kind}) target, {end}_by(hops, target) FILTER (WHERE {kind}) hops)"
+
     onward = routes.groupBy(F.col("node").alias("target")).agg(
-        F.expr("min(target) FILTER (WHERE is_goal) AS goal"),
-        F.expr("min(hops) FILTER (WHERE is_goal) AS goal_hops"),
-        F.expr("count_if(NOT is_goal) AS exits"),
-        F.expr("min(target) FILTER (WHERE NOT is_goal) AS way_on"),
-        F.expr("min(hops) FILTER (WHERE NOT is_goal) AS way_on_hops"),
+        F.expr(f"{route('min', 'is_goal')} AS goal"),
+        F.expr(f"{route('min', 'NOT is_goal')} AS one_way"),
+        F.expr(f"{route('max', 'NOT is_goal')} AS other_way"),
+        F.expr("count_if(NOT is_goal) AS ways"),
     )
-    continued = """stack(2,
-        goal, hops + goal_hops, true,
-        if(exits > 1, target, way_on), hops + if(exits > 1, 0, way_on_hops), false) AS (target, hops, is_goal)"""
+    continued = """stack(4,
+        goal.target, hops + goal.hops, true,
+        if(ways <= 2, one_way.target, NULL), hops + one_way.hops, false,
+        if(ways = 2, other_way.target, NULL), hops + other_way.hops, false,
+        if(ways > 2, target, NULL), hops, false) AS (target, hops, is_goal)"""
     reached = lookup(routes.where("NOT is_goal"), onward, "target", "inner")
     return reached.selectExpr("node", continued, "true AS is_new").where("target IS NOT NULL")

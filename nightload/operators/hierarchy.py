@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from nightload.operators.joins import lookup
 from nightload.operators.sequences import Sequences, max_before
+from nightload.operators.sets import union_all
 from nightload.sources.scratch import materialize_and_count
 
 
@@ -23,17 +24,19 @@ def descendant_totals(nodes: DataFrame) -> DataFrame:
     state, counts = materialize_and_count(
         state.selectExpr("*", "node AS least_node", "0L AS least_hops"), climbing="ancestor IS NOT NULL"
     )
-    reach, receivers = 1, None
+    settled, reach, receivers = [], 1, None
     while counts["climbing"]:
-        state, counts = materialize_and_count(
+        stored, counts = materialize_and_count(
             _doubled(state, reach), climbing="ancestor IS NOT NULL", receivers="received", lowered="lowered"
         )
+        settled.append(stored.where("ancestor IS NULL AND NOT received"))
+        state = stored.where("ancestor IS NOT NULL OR received")
         # Once the same nodes receive twice in a row, they are exactly those that lie on loops.
         if counts["receivers"] == receivers and not counts["lowered"]:
-            off_loops = state.where("NOT received").select(*below.columns)
+            off_loops = union_all([state.where("NOT received"), *settled]).select(*below.columns)
             return off_loops.unionByName(_loop_totals(state.where("received"), children, off_loops))
         reach, receivers = 2 * reach, counts["receivers"]
-    return state.select(*below.columns)
+    return union_all([state, *settled]).select(*below.columns)
 
 
 def _add_up(parts: DataFrame, *further: str) -> DataFrame:
@@ -70,7 +73,8 @@ def _loop_totals(on_loops: DataFrame, children: DataFrame, off_loops: DataFrame)
     hangs at an earlier place reaches a node only by going once around the loop.
     """
     places = on_loops.selectExpr("node", "least_node AS loop", "least_hops AS place")
-    branches = children.join(places, "node", "anti").join(off_loops, "node", "left")
+    under_loops = lookup(children, places.selectExpr("node AS parent"), "parent", "semi")
+    branches = under_loops.join(places, "node", "anti").join(off_loops, "node", "left")
     hanging = _add_up(
         branches.selectExpr(
             "parent AS node",

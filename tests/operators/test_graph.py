@@ -45,12 +45,24 @@ def test_walks_end_at_the_first_node_without_a_link(spark, loops):
     assert bag(follow_to_end(frame(spark, LINK, parents.items()))) == bag((node, *end(node)) for node in parents)
 
 
-def test_a_long_chain_takes_few_passes(spark, monkeypatch):
+@pytest.fixture
+def passes(monkeypatch) -> Mock:
     store = Mock(wraps=graph.materialize_and_count)
     monkeypatch.setattr(graph, "materialize_and_count", store)
+    return store
+
+
+def test_a_chain_linked_both_ways_leads_to_its_goal_in_few_passes(spark, passes):
+    links = spark.range(1, 500).selectExpr("id AS node", "explode(array(id - 1, id + 1)) AS target")
+    found = nearest_goal(links.selectExpr("*", "target = 0 AS is_goal"))
+    assert bag(found) == bag((node, 0, node) for node in range(1, 500))
+    assert passes.call_count <= 10
+
+
+def test_a_long_chain_takes_few_passes(spark, passes):
     walks = follow_to_end(spark.range(1, 4000).selectExpr("id AS node", "id - 1 AS target"))
     assert bag(walks) == bag((node, 0, node) for node in range(1, 4000))
-    assert store.call_count <= 7
+    assert passes.call_count <= 7
 
 
 @pytest.mark.parametrize("loops", [[], [1, 2, 3, 8, 21], [130]], ids=["without loops", "short loops", "long loop"])
