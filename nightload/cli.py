@@ -37,7 +37,13 @@ _STREAMS = {
 def run(spark: SparkSession, options: Namespace) -> None:
     """Load the warehouse for one run time, or resume a stopped run."""
     nightly = Run(
-        spark, options.source, options.warehouse, options.run_time, until=options.until, stop_after=options.stop_after
+        spark,
+        options.source,
+        options.warehouse,
+        options.run_time,
+        until=options.until,
+        stop_after=options.stop_after,
+        predecessor=options.continue_from and _database(spark, options.continue_from),
     )
     try:
         run_jobs(nightly, [job for job in JOBS if job.name in options.jobs])
@@ -71,17 +77,17 @@ def stream(spark: SparkSession, options: Namespace) -> None:
 
 def pull(spark: SparkSession, options: Namespace) -> None:
     """Fill a new staging folder from a database."""
-    transfer.pull_extracts(_database(spark, options), options.source, options.extracts, options.run_time)
+    transfer.pull_extracts(_database(spark, options.database), options.source, options.extracts, options.run_time)
 
 
 def push(spark: SparkSession, options: Namespace) -> None:
     """Overwrite database tables with warehouse tables."""
-    transfer.push_tables(Warehouse(spark, options.warehouse), _database(spark, options), options.tables)
+    transfer.push_tables(Warehouse(spark, options.warehouse), _database(spark, options.database), options.tables)
 
 
-def _database(spark: SparkSession, options: Namespace) -> Database:
+def _database(spark: SparkSession, settings: Path) -> Database:
     """The settings come from a file, which keeps the password off the command line."""
-    return Database(spark, **json.loads(options.database.read_text()))
+    return Database(spark, **json.loads(settings.read_text()))
 
 
 def _parser() -> ArgumentParser:
@@ -101,11 +107,12 @@ def _parser() -> ArgumentParser:
             arguments.add_argument(f"--{name}", required=name in required, **shared[name])
         return arguments
 
-    job_names = [job.name for job in JOBS]
+    job_names, tables = [job.name for job in JOBS], [table for job in JOBS for table in job.tables]
     arguments = command(run, ["source", "warehouse", "run-time"])
     arguments.add_argument("--jobs", nargs="+", choices=job_names, default=job_names)
     arguments.add_argument("--until", type=datetime.fromisoformat, help="ignore rows extracted after this time")
-    arguments.add_argument("--stop-after", metavar="TABLE", help="stop once this table is published")
+    arguments.add_argument("--stop-after", choices=tables, metavar="TABLE", help="stop once this table is published")
+    arguments.add_argument("--continue-from", type=Path, metavar="DATABASE", help="where the tables were kept so far")
 
     arguments = command(report, ["source"], ["warehouse", "run-time"])
     arguments.add_argument("function", help="its module and name, as in marts.sales.campaign_revenue")

@@ -7,20 +7,25 @@ from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from nightload.defaults import PREVIOUS_RUN_TIME, RUN_TIME
 from nightload.functions.dates import moment
-from nightload.operators.history import LOAD_STAMP, Versioned, apply_changes, changed_keys, open_versions
+from nightload.functions.flags import flag
+from nightload.operators.history import IS_CURRENT, LOAD_STAMP, Versioned, apply_changes, changed_keys, open_versions
 from nightload.operators.joins import lookup
 from nightload.operators.merge import require_unique_key, upsert
 from nightload.plans.journal import Journal, Timing, timed
+from nightload.sources.database import Database
+from nightload.sources.schemas import conform
 from nightload.sources.scratch import materialize
 from nightload.sources.staging import Staging
 from nightload.sources.warehouse import Table, Warehouse
 
 _CURRENT_PARTITION = [1]
 
+# The load that brings a predecessor's rows. Its name sorts before that of every run.
+_INHERITED_LOAD = "0-inherited"
+
 
 class OutOfOrder(ValueError):
     """A run would write to a table that a later run has already written to."""
@@ -46,12 +51,19 @@ class Job:
     history: History | None = None
     key_is_unique: bool = False
 
+    @property
+    def tables(self) -> list[str]:
+        """The job's tables, in the order in which a run publishes them."""
+        return [self.landing_table, self.current_table, *([self.history.table] if self.history else [])]
+
 
 class Run:
     """One run of the jobs. Its run time stamps all that it writes, and names it in every table.
 
     Starting a run again with the same run time finishes what is missing and changes nothing else.
     ``until`` hides later extracts, and ``stop_after`` names a table after which to raise ``Stopped``.
+    ``predecessor`` is a database that has held the warehouse so far: a current or history table that
+    this warehouse doesn't have yet continues from the one there.
     """
 
     def __init__(
@@ -63,12 +75,14 @@ class Run:
         *,
         until: datetime | None = None,
         stop_after: str | None = None,
+        predecessor: Database | None = None,
     ):
         self.staging = Staging(spark, source, until)
         self.warehouse = Warehouse(spark, warehouse)
         self.run_time = run_time
         self.load = f"{run_time:%Y%m%dT%H%M%S}"
         self.journal = Journal(self.warehouse, self.load, stop_after)
+        self._predecessor = predecessor
 
     def execute(self, job: Job) -> Timing:
         """Bring all tables of a job up to this run."""
@@ -84,11 +98,10 @@ class Run:
         return self.warehouse.table(table).read_as_of(self.load)
 
     def _execute(self, job: Job) -> None:
-        batch = self.land(job)
-        self._step(job.current_table, partial(self._merge_batch, job, batch))
+        self._step(job.landing_table, partial(self._append_batch, job))
+        self._step(job.current_table, partial(self._merge_batch, job))
         if job.history:
-            rows = self.published(job.current_table)
-            self._step(job.history.table, partial(self._keep_history, job.history.entity, rows))
+            self._step(job.history.table, partial(self._keep_history, job))
 
     def _step(self, name: str, write: Callable[[Table], None]) -> None:
         self.journal.step(name, partial(self._write_once, self.warehouse.table(name), write))
@@ -105,20 +118,28 @@ class Run:
         self.staging.verify(*job.extracts)
         table.append(job.batch(self).withColumn(LOAD_STAMP, moment(self.run_time)), self.load)
 
-    def _merge_batch(self, job: Job, batch: DataFrame, table: Table) -> None:
+    def _merge_batch(self, job: Job, table: Table) -> None:
+        batch = self.warehouse.table(job.landing_table).read_batch(self.load)
         if job.key_is_unique:
             require_unique_key(batch, job.key)
+        if self._predecessor and not table.loads():
+            table.append(self._inherited(job.current_table, job.key, like=batch), _INHERITED_LOAD)
         table.replace(upsert(table.read(), batch, job.key) if table.loads() else batch, self.load)
 
-    def _keep_history(self, entity: Versioned, rows: DataFrame, table: Table) -> None:
+    def _keep_history(self, job: Job, table: Table) -> None:
         """Closed versions never change again, so only the partition of current ones is read and rewritten."""
+        entity, rows, partition = job.history.entity, self.published(job.current_table), flag(IS_CURRENT)
+        versions = open_versions(rows, entity, self.run_time)
+        if self._predecessor and not table.loads():
+            table.append(self._inherited(job.history.table, job.key, like=versions), _INHERITED_LOAD, partition)
         if table.loads():
             current = table.read(_CURRENT_PARTITION)
-            changed = lookup(rows, materialize(changed_keys(rows, current, entity.key)), entity.key, "semi")
+            changed = lookup(rows, materialize(changed_keys(rows, current, job.key)), job.key, "semi")
             versions = apply_changes(current, changed, entity, self.run_time).drop("row_action")
-        else:
-            versions = open_versions(rows, entity, self.run_time)
-        table.replace_partitions(_CURRENT_PARTITION, versions, self.load, F.col("is_current_record"))
+        table.replace_partitions(_CURRENT_PARTITION, versions, self.load, partition)
+
+    def _inherited(self, name: str, key: str, like: DataFrame) -> DataFrame:
+        return conform(self._predecessor.read(name, split_by=key), like.schema)
 
 
 def replay(spark: SparkSession, source: str, warehouse: str | None, *jobs: Job) -> Run:

@@ -152,3 +152,14 @@ def require_columns(rows: DataFrame, expected: T.StructType, name: str) -> None:
     ]
     if faults:
         raise SchemaMismatch(f"{name}: {'; '.join(faults)}")
+
+
+def conform(rows: DataFrame, layout: T.StructType) -> DataFrame:
+    """Rows from another system in a given layout: other columns go, missing ones are null and types are cast."""
+    present = set(rows.columns)
+    return rows.selectExpr(
+        *(
+            f"CAST({field.name if field.name in present else 'NULL'} AS {field.dataType.simpleString()}) {field.name}"
+            for field in layout
+        )
+    )

@@ -160,6 +160,12 @@ class Warehouse:
         """The table of that name, published or not."""
         return Table(self.spark, f"{self.path}/{name}")
 
+    def create_views(self) -> None:
+        """Make each published table, as it is now, a temporary view for ``spark.sql``."""
+        for name in Location(self.spark, self.path).names():
+            if self.table(name).loads():
+                self.table(name).read().createOrReplaceTempView(name)
+
     def store(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table with the rows and read it back."""
         table = self.table(name)

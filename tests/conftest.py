@@ -21,7 +21,7 @@ def spark(tmp_path_factory):
             "spark.sql.session.timeZone": "America/Toronto",
             "spark.sql.warehouse.dir": str(folder / "catalog"),
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={folder / 'derby.log'}",
+            "spark.driver.extraJavaOptions": f"-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Dderby.stream.error.file={folder / 'derby.log'}",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
         },

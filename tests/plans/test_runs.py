@@ -12,9 +12,10 @@ from nightload.operators.merge import InvalidKey
 from nightload.plans.journal import Stopped
 from nightload.plans.runs import History, Job, OutOfOrder, Run
 from nightload.plans.sales.fact import SALES_JOB
+from nightload.sources.database import Database
 from nightload.sources.schemas import SchemaMismatch
 from nightload.sources.warehouse import NotPublished, Warehouse
-from tests.support import bag, day, write_staging
+from tests.support import bag, day, frame, write_staging
 
 JOB = Job(
     name="names",
@@ -81,6 +82,27 @@ def test_a_stopped_run_resumes(run_of, table):
     _assert_both_runs_are_loaded_once(resumed.warehouse)
 
 
+def test_the_first_run_continues_the_tables_of_a_predecessor(spark, run_of):
+    database = Database(spark, "jdbc:derby:memory:predecessor;create=true")
+    columns = "party_id int, lst_name string, obsolete int"
+    database.overwrite("names", frame(spark, columns, [(1, "same", 0), (2, "long ago", 0), (9, "closed down", 0)]))
+    versions = [(1, "at first", 0, 0), (1, "same", 0, 1), (2, "long ago", 0, 1), (9, "closed down", 0, 1)]
+    database.overwrite("history", frame(spark, f"{columns}, is_current_record int", versions))
+    run = run_of(1, predecessor=database)
+    run.execute(JOB)
+    assert bag(run.published("names"), "lst_name") == bag(zip(["same", "before", "leaving", "closed down"]))
+    assert bag(run.published("history"), "lst_name", "is_current_record", "sys_effective_from_date") == bag(
+        [
+            ("at first", 0, None),
+            ("same", 1, None),
+            ("long ago", 0, None),
+            ("before", 1, day(1)),
+            ("leaving", 1, day(1)),
+            ("closed down", 1, None),
+        ]
+    )
+
+
 def test_times_are_reported_and_recorded(run_of, tmp_path):
     timing = run_of(1).execute(JOB)
     step = json.loads((tmp_path / "warehouse" / "_journal" / run_of(1).load / "landing.json").read_text())

@@ -70,6 +70,14 @@ def test_appended_rows_may_add_columns_but_not_lose_any(spark, table):
         table.append(spark.range(1), "wednesday")
 
 
+def test_published_tables_can_be_queried_in_sql(spark, tmp_path):
+    warehouse = Warehouse(spark, tmp_path)
+    warehouse.store("numbers", spark.range(4))
+    (tmp_path / "models").mkdir()
+    warehouse.create_views()
+    assert spark.sql("SELECT sum(id) FROM numbers").first()[0] == 6
+
+
 def test_a_control_file_is_never_overwritten(spark, tmp_path):
     file = Location(spark, tmp_path) / "state.json"
     file.create_json({"writer": "first"})
