@@ -3,9 +3,8 @@ from pathlib import Path
 
 import pytest
 
-from nightload.operators.skew import HOT_KEY_ROWS, SMALL_INPUT_BYTES
 from nightload.session import create_session
-from tests.support import settings, write_staging
+from tests.support import SPLITTING, settings, write_staging
 from tests.unruly import unruly_extracts
 
 
@@ -21,7 +20,7 @@ def spark(tmp_path_factory):
             "spark.sql.session.timeZone": "America/Toronto",
             "spark.sql.warehouse.dir": str(folder / "catalog"),
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": f"-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Dderby.stream.error.file={folder / 'derby.log'}",
+            "spark.driver.extraJavaOptions": f"-XX:ReservedCodeCacheSize=512m -Dderby.stream.error.file={folder / 'derby.log'}",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
         },
@@ -45,7 +44,7 @@ def unruly(tmp_path_factory) -> str:
 @pytest.fixture
 def splitting(spark):
     """Treat even a few rows as a hot key, so that small tables take the paths meant for very large ones."""
-    with settings(spark, {HOT_KEY_ROWS: 3, SMALL_INPUT_BYTES: 0}):
+    with settings(spark, SPLITTING):
         yield
 
 

@@ -13,8 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from nightload.operators.skew import HOT_KEY_ROWS, SMALL_INPUT_BYTES
 from nightload.sources.schemas import EXTRACT_OF_SOURCE, SCHEMAS
 
+# Session settings under which even a few rows make a hot key.
+SPLITTING = {HOT_KEY_ROWS: 3, SMALL_INPUT_BYTES: 0}
+
 
 def day(number: float) -> datetime:
     """A time counted in days from the start of 2024."""

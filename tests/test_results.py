@@ -3,13 +3,14 @@
 import inspect
 import pkgutil
 from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
 
 import pytest
 
 import nightload
-from tests.support import assert_matches_sql
+from tests.support import SPLITTING, assert_matches_sql
 
 
 def _runnable() -> Iterator[Callable]:
@@ -35,11 +36,28 @@ def test_only_estimates_and_models_have_no_statement():
     assert all(each.__name__.startswith("approx_") or ".models." in each.__module__ for each in unstated)
 
 
-@pytest.mark.parametrize("function", STATED)
-def test_on_sample_extracts(spark, sample, function):
-    assert_matches_sql(function(spark, sample), _statement(function), sample)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample, unruly) -> Iterator[dict[str, Future]]:
+    """The selected comparisons by test name. They run side by side, as each leaves most cores idle.
+
+    The unruly extracts are read in a session that treats even a few rows as a hot key.
+    """
+    splitting = spark.newSession()
+    for name, value in SPLITTING.items():
+        splitting.conf.set(name, value)
+    inputs = {"sample": (spark, sample), "unruly": (splitting, unruly)}
+
+    def compare(function: Callable, extracts: str) -> None:
+        session, source = inputs[extracts]
+        assert_matches_sql(function(session, source), _statement(function), source)
+
+    selected = [test for test in request.session.items if "comparisons" in test.fixturenames]
+    pool = ThreadPoolExecutor(5)
+    yield {test.name: pool.submit(compare, **test.callspec.params) for test in selected}
+    pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("extracts", ["sample", "unruly"])
 @pytest.mark.parametrize("function", STATED)
-def test_on_unruly_extracts_with_hot_keys_split(spark, unruly, splitting, function):
-    assert_matches_sql(function(spark, unruly), _statement(function), unruly)
+def test_result_matches_its_statement(request, comparisons, function, extracts):
+    comparisons[request.node.name].result()
