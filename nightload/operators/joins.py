@@ -73,13 +73,19 @@ def _full_join(tables: Sequence[DataFrame], keys: list[str]) -> DataFrame:
 
 
 def _salted_lookups(facts: DataFrame, tables: Sequence[DataFrame], keys: list[str], hot: DataFrame) -> DataFrame:
+    every_salt = "explode(sequence(0L, coalesce(_salts, 1) - 1)) AS _salt"
     for details in tables:
-        hot_here = F.broadcast(details.select(*keys).join(hot, keys).distinct())
-        salt = f"coalesce(pmod(xxhash64({', '.join(details.columns)}), _pieces), 0) AS _salt"
-        every_salt = "explode(sequence(0L, coalesce(_pieces, 1) - 1)) AS _salt"
-        salted = lookup(details, hot_here, keys).selectExpr(*details.columns, salt, "true AS _matched")
-        repeated = lookup(facts, hot_here, keys).selectExpr("*", every_salt)
+        salts = _salts_per_key(details, keys, hot)
+        own_salt = f"coalesce(pmod(xxhash64({', '.join(details.columns)}), _salts), 0) AS _salt"
+        salted = lookup(details, salts, keys).selectExpr(*details.columns, own_salt, "true AS _matched")
+        repeated = lookup(facts, salts, keys).selectExpr("*", every_salt)
         # A broadcast would bring all salts of a key back to the task that holds its fact.
         joined = lookup(repeated, salted.hint("merge"), [*keys, "_salt"])
-        facts = joined.where("_matched OR _pieces IS NULL").drop("_pieces", "_salt", "_matched")
+        facts = joined.where("_matched OR _salts IS NULL").drop("_salts", "_salt", "_matched")
     return facts
+
+
+def _salts_per_key(details: DataFrame, keys: list[str], hot: DataFrame) -> DataFrame:
+    """A hot key gets no more salts than it has details, so its repeated facts never outnumber the result."""
+    salts = F.expr("least(max(_pieces), count(*)) AS _salts")
+    return F.broadcast(details.join(hot, keys).groupBy(*keys).agg(salts))

@@ -1,12 +1,10 @@
-"""The best rows of each key."""
+"""The best rows of each key. Null keys form a group of their own."""
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightload.operators.joins import lookup
-from nightload.operators.skew import Keys, key_list
+from nightload.operators.skew import Keys, find_hot_keys, key_list
 
 
 def first_per_key(rows: DataFrame, keys: Keys, order: str) -> DataFrame:
@@ -15,16 +13,22 @@ def first_per_key(rows: DataFrame, keys: Keys, order: str) -> DataFrame:
     Spark applies the limit before the shuffle too (``WindowGroupLimit ... Partial`` in the plan), so
     even a hot key sends only one row per input partition.
     """
-    place = F.expr(f"row_number() OVER (PARTITION BY {', '.join(key_list(keys))} ORDER BY {order})")
-    return rows.withColumn("_place", place).where("_place = 1").drop("_place")
+    return _in_first_place(rows, "row_number", keys, order)
 
 
-def ties_per_key(rows: DataFrame, keys: Keys, column: str, best: Callable[[str], Column]) -> DataFrame:
-    """Every row whose ``column`` has its key's ``best`` value, which is ``F.min`` or ``F.max``.
+def ties_per_key(rows: DataFrame, keys: Keys, column: str, *, greatest: bool) -> DataFrame:
+    """Every row that has its key's greatest or least value in a column. Nulls tie only if there is nothing else.
 
-    Nulls rank last, and all tie if a key has nothing else. Null keys form a group. As any number of
-    rows may tie, the best value is aggregated and joined back instead of ranking in a window.
+    Any number of rows may tie, and a window would sort them all in one task. So if a key is hot, the best
+    values are aggregated and joined back instead.
     """
     keys = key_list(keys)
-    winning = rows.groupBy(*keys).agg(best(column).alias(column))
-    return lookup(rows, winning, [*keys, column], "semi", null_safe=True)
+    if find_hot_keys(keys, rows) is None:
+        return _in_first_place(rows, "rank", keys, f"{column} {'DESC' if greatest else 'ASC'} NULLS LAST")
+    best = F.max(column) if greatest else F.min(column)
+    return lookup(rows, rows.groupBy(*keys).agg(best.alias(column)), [*keys, column], "semi", null_safe=True)
+
+
+def _in_first_place(rows: DataFrame, ranking: str, keys: Keys, order: str) -> DataFrame:
+    place = F.expr(f"{ranking}() OVER (PARTITION BY {', '.join(key_list(keys))} ORDER BY {order})")
+    return rows.withColumn("_place", place).where("_place = 1").drop("_place")

@@ -48,7 +48,7 @@ def with_referral_code_name(rows: DataFrame, staging: Staging) -> DataFrame:
 def first_broadband_providers(staging: Staging) -> DataFrame:
     """Per order, the former broadband provider that was recorded first, with ties. A blank one wins as null."""
     recorded = order_attributes(staging, codes.BROADBAND_PROVIDER).withColumn("at", F.coalesce("udate", "cdate"))
-    earliest = ties_per_key(recorded, "cust_ord_id", "at", F.min)
+    earliest = ties_per_key(recorded, "cust_ord_id", "at", greatest=False)
     return earliest.select("cust_ord_char_val_id", "cust_ord_id", blank_to_null(F.col("val")).alias("bb_provider"))
 
 

@@ -29,7 +29,7 @@ def condo_units(staging: Staging, *, all_addresses: bool = False) -> DataFrame:
         f"addr_tp_id = {codes.INSTALLATION_ADDRESS} AND data_tp_id = {codes.PRODUCT_ADDRESS}"
     )
     flats = installations.where("condo_unit_id IS NOT NULL").selectExpr("row_id AS prod_id", "condo_unit_id", "udate")
-    return (flats if all_addresses else ties_per_key(flats, "prod_id", "udate", F.max)).distinct()
+    return (flats if all_addresses else ties_per_key(flats, "prod_id", "udate", greatest=True)).distinct()
 
 
 def item_current_msisdn(spark: SparkSession, source: str) -> DataFrame:

@@ -12,8 +12,9 @@ T = TypeVar("T")
 _CONCURRENT_ACTIONS = 8
 
 _SETTINGS = {
-    # One run generates several hundred classes, and later steps reuse many of them.
+    # One run generates several hundred classes, and later steps can reuse many of them.
     "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.codegen.useIdInClassName": "false",
     # Recording the Python call site of every column operation is slow on tables this wide.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

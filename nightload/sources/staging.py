@@ -71,7 +71,7 @@ class Staging:
     def look_up(self, rows: DataFrame, table: str, on: str | None = None, how: str = "left", **taken: str) -> DataFrame:
         """Add columns of the catalogue table that the rows point at through ``on``, by default ``<table>_id``.
 
-        ``taken`` maps new column names to the table's, so one table can serve in several roles::
+        ``taken`` maps new names to the table's columns or to SQL over them, so a table can play several roles::
 
             logins.transform(staging.look_up, "lang", on="pref_lang_id", pref_lang="name")
         """

@@ -1,7 +1,5 @@
 """Counts, rankings, pivots and set operations."""
 
-from pyspark.sql import functions as F
-
 from nightload.operators.counts import count_via_bridge, repeated_keys, single_keys
 from nightload.operators.pivot import per_kind, with_defaults
 from nightload.operators.ranking import first_per_key, ties_per_key
@@ -25,9 +23,9 @@ def test_first_per_key_thins_out_a_key_before_the_shuffle(spark, capsys):
     assert "WindowGroupLimit" in before_shuffle
 
 
-def test_ties_per_key_ranks_nulls_last_in_both_directions(spark):
-    assert bag(ties_per_key(_scores(spark), "key", "score", F.max), "name") == bag("abefg")
-    assert bag(ties_per_key(_scores(spark), "key", "score", F.min), "name") == bag("cefg")
+def test_ties_per_key_ranks_nulls_last_in_both_directions(spark, both_paths):
+    assert bag(ties_per_key(_scores(spark), "key", "score", greatest=True), "name") == bag("abefg")
+    assert bag(ties_per_key(_scores(spark), "key", "score", greatest=False), "name") == bag("cefg")
 
 
 def test_repeated_and_single_keys_divide_the_keys(spark):

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from nightload.operators.counts import count_per_key
-from nightload.operators.joins import full_merge, lookup, lookup_all, with_exists_flags
+from nightload.operators.joins import _salts_per_key, full_merge, lookup, lookup_all, with_exists_flags
 from nightload.operators.skew import find_hot_keys
 from tests.support import bag, frame, settings
 
@@ -75,6 +75,13 @@ def test_lookup_all_spreads_the_details_of_a_hot_key(spark, splitting):
     assert max(per_task.values()) < 500
 
 
+def test_a_hot_key_has_few_salts_in_a_table_where_it_has_few_rows(spark, splitting):
+    crowded, sparse = spark.range(900).selectExpr("0L AS key"), spark.range(3).toDF("key")
+    hot = find_hot_keys("key", crowded, sparse)
+    assert _salts_per_key(crowded, ["key"], hot).first()["_salts"] > 8
+    assert bag(_salts_per_key(sparse, ["key"], hot)) == bag([(0, 1)])
+
+
 def test_full_merge_keeps_keys_of_either_side_but_no_null_key(spark, both_paths):
     random = Random(2)
     left, right = [*_skewed(random, 30), (50, 1)], [*_skewed(random, 20), (60, 2)]
