@@ -87,3 +87,8 @@ PARTY_COLUMN_CHANGES = " UNION ALL ".join(
     for column in SCHEMAS["party"].names
     if column not in ("party_id", "etl_date")
 )
+
+ITEM_KEY_SHARES = """
+SELECT column_name, key_id, count(*) AS row_count, row_count / (SELECT count(*) FROM cust_ord_item) AS share
+FROM cust_ord_item UNPIVOT (key_id FOR column_name IN (cust_id, cust_bill_acct_id, cust_ord_id, prod_id, prod_ofr_id))
+GROUP BY column_name, key_id"""

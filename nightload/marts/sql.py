@@ -1,4 +1,4 @@
-"""The exact reports, stated in DuckDB SQL."""
+"""The reports, and the exact values behind those that estimate, stated in DuckDB SQL."""
 
 from nightload.plans.customer.sql import CUSTOMER_LATEST_DETAILS
 from nightload.plans.product.sql import LIVE, PLANS
@@ -130,3 +130,13 @@ SELECT c.cust_id,
     count(i.cust_id) AS item_count, {amount("bs_prc_prd")} AS recurring_amount, max(cdate) AS last_order_date
 FROM cust c LEFT JOIN {ITEMS} i ON i.cust_id = c.cust_id
 GROUP BY c.cust_id"""
+
+BUYERS_PER_MONTH = """
+SELECT date_trunc('month', cdate)::DATE AS order_month, list(DISTINCT cust_id) AS buyers
+FROM cust_ord_item WHERE cust_id IS NOT NULL AND cdate IS NOT NULL
+GROUP BY order_month ORDER BY order_month"""
+
+PRICES_PER_OFFER_AND_CHARGE = f"""
+SELECT prod_ofr_id, prc_chrg_tp_id, list(calc_prod_ofr_prc_val) AS prices
+FROM {source("prod_prc")} JOIN prod USING (prod_id) WHERE calc_prod_ofr_prc_val IS NOT NULL
+GROUP BY ALL"""

@@ -16,7 +16,9 @@ from nightload.operators.pivot import per_kind, with_defaults
 from nightload.operators.ranking import first_per_key
 from nightload.sources.staging import Staging
 
+ADDRESS_COLUMNS = ["city_id", "city_name", "cntry_id", "cntry_name"]
 ACQUISITION_COLUMNS = ["web_acq_source", "web_acq_medium", "web_acq_campaign"]
+LANGUAGE_COLUMNS = ["pref_lang_id", "ntf_pref_lang_id", "pref_lang", "ntf_pref_lang"]
 
 
 def with_account_counts(customers: DataFrame, staging: Staging) -> DataFrame:
@@ -30,7 +32,7 @@ def with_account_counts(customers: DataFrame, staging: Staging) -> DataFrame:
 def with_address(customers: DataFrame, staging: Staging) -> DataFrame:
     """Add the city and country of the newest address, which is the one with the greatest id."""
     newest = first_per_key(staging.extract("addr"), "row_id", "addr_id DESC")
-    places = newest.selectExpr("row_id AS cust_id", "city_id", "city_name", "cntry_id", "cntry_name")
+    places = newest.selectExpr("row_id AS cust_id", *ADDRESS_COLUMNS)
     return customers.join(places, "cust_id", "left")
 
 
@@ -72,13 +74,15 @@ def with_login(customers: DataFrame, staging: Staging) -> DataFrame:
         first_per_key(staging.source("apl_user"), "party_id", "apl_user_id DESC")
         .transform(staging.look_up, "lang", on="pref_lang_id", pref_lang="name")
         .transform(staging.look_up, "lang", on="ntf_pref_lang_id", ntf_pref_lang="name")
-        .select("party_id", "pref_lang_id", "ntf_pref_lang_id", "pref_lang", "ntf_pref_lang", "st_id")
+        .select("party_id", *LANGUAGE_COLUMNS, "st_id")
     )
     invalid_email = range_flag("st_id", *codes.BAD_EMAIL_STATUSES)
     return lookup(customers, logins, "party_id").withColumn("invalid_email", invalid_email).drop("st_id")
 
 
-def _for_every_customer(spark: SparkSession, source: str, *steps: Callable[[DataFrame, Staging], DataFrame]):
+def _for_every_customer(
+    spark: SparkSession, source: str, *steps: Callable[[DataFrame, Staging], DataFrame]
+) -> DataFrame:
     staging = Staging(spark, source)
     customers = staging.extract("cust").select("cust_id", "party_id")
     for step in steps:

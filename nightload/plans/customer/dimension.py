@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from nightload import codes
 from nightload.defaults import RUN_TIME
 from nightload.operators.history import LOAD_STAMP, Versioned
 from nightload.plans.customer import details
@@ -11,6 +12,20 @@ from nightload.sources.staging import Staging
 
 CUSTOMER = Versioned("cust_id", updated="udate_party", created="cdate_party")
 
+# What follows the profile in a row of the dimension.
+DETAIL_COLUMNS = [
+    "cust_acct_count",
+    "credit_card_count",
+    *details.ADDRESS_COLUMNS,
+    *details.ACQUISITION_COLUMNS,
+    "is_prg_memb",
+    "is_gift",
+    "is_referral",
+    *codes.NOTIFICATION_TOPICS,
+    *details.LANGUAGE_COLUMNS,
+    "invalid_email",
+]
+
 # Personal details that the tables store but the results below leave out.
 _UNREPORTED = """
     mname nick_name edu_id brth_plc gendr_id mrtl_st_id mthr_name fthr_name scl_secr_num occp_id
@@ -19,16 +34,21 @@ _UNREPORTED = """
 
 
 def dimension_rows(staging: Staging) -> DataFrame:
-    """Each customer's profile with its counts, address, acquisition, flags, preferences and languages."""
-    return (
-        customer_profiles(staging)
+    """Each customer's profile with its languages, flags, counts, address, acquisition and preferences.
+
+    The details are gathered on bare ids, so that the wide profile is shuffled only for the last join.
+    """
+    gathered = (
+        staging.extract("cust")
+        .select("cust_id", "party_id")
+        .transform(details.with_login, staging)
+        .transform(details.with_activity_flags, staging)
         .transform(details.with_account_counts, staging)
         .transform(details.with_address, staging)
         .transform(details.with_acquisition, staging)
-        .transform(details.with_activity_flags, staging)
         .transform(details.with_preferences, staging)
-        .transform(details.with_login, staging)
     )
+    return customer_profiles(staging).join(gathered.selectExpr("cust_id", *DETAIL_COLUMNS), "cust_id")
 
 
 CUSTOMER_JOB = Job(

@@ -13,16 +13,19 @@ from nightload.plans.runs import Job, Run, replay
 from nightload.sources.staging import Staging
 
 
+def _with_product(rows: DataFrame, staging: Staging) -> DataFrame:
+    return lookup(rows, with_category(staging.extract("prod"), staging), "prod_id", "inner")
+
+
 def products_with_plans(staging: Staging, run_time: datetime) -> DataFrame:
     """One row per live product and plan, with the product's own columns and its category."""
-    products = with_category(staging.extract("prod"), staging)
-    return lookup(assigned_plans(staging, run_time), products, "prod_id", "inner")
+    return _with_product(assigned_plans(staging, run_time), staging)
 
 
 def summary_rows(staging: Staging, run_time: datetime) -> DataFrame:
     """One row per live product, plan, service and resource."""
-    rows = lookup_all(products_with_plans(staging, run_time), *specification_links(staging), on="prod_id")
-    return with_catalog_labels(rows, staging).selectExpr(
+    rows = lookup_all(assigned_plans(staging, run_time), *specification_links(staging), on="prod_id")
+    return with_catalog_labels(_with_product(rows, staging), staging).selectExpr(
         "prod_id",
         "bill_acct_id",
         "prod_ofr_id",

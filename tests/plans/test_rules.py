@@ -172,7 +172,7 @@ def test_every_item_is_stored_whole_as_a_sale_or_in_quarantine(spark, unruly, tm
     warehouse = Warehouse(spark, tmp_path)
     landed = warehouse.table("dwf_pre_sales").read().drop(LOAD_STAMP)
     assert len(landed.columns) == 84
-    assert_matches_sql(landed, SALES_BATCH, unruly)
+    assert_matches_sql(landed, f"SELECT {', '.join(landed.columns)} FROM ({SALES_BATCH})", unruly)
     assert warehouse.table("dwf_rejected_sales").read().columns == [*SCHEMAS["cust_ord_item"].names, "reason"]
 
 

@@ -68,10 +68,10 @@ def database(source: str) -> duckdb.DuckDBPyConnection:
 
 
 def assert_matches_sql(rows: DataFrame, statement: str, source: str) -> None:
-    """The same columns and the same rows, each as often. Floats count to twelve digits."""
+    """The same columns in order, and the same rows, each as often. Floats count to twelve digits."""
     expected, found = database(source).sql(statement).to_arrow_table(), rows.toArrow()
     assert expected.num_rows, "the input gives this comparison nothing to compare"
-    assert sorted(found.column_names) == sorted(expected.column_names)
+    assert found.column_names == expected.column_names
 
     def comparable(table: pa.Table) -> Counter:
         records = zip(*(table[name].to_pylist() for name in found.column_names))

@@ -1,15 +1,16 @@
 """The estimates against exact counts."""
 
 from bisect import bisect_left, bisect_right
-from collections import Counter
 from decimal import Decimal
 from random import Random
 
 import pytest
 
-from nightload.audits.extracts import ITEM_JOIN_KEYS, approx_dominant_keys
+from nightload.audits.extracts import approx_dominant_keys
+from nightload.audits.sql import ITEM_KEY_SHARES
 from nightload.marts.pricing import approx_price_quantiles
 from nightload.marts.sales import approx_monthly_buyers
+from nightload.marts.sql import BUYERS_PER_MONTH, PRICES_PER_OFFER_AND_CHARGE
 from tests.support import database, day, write_staging
 
 
@@ -21,14 +22,12 @@ def crowded(tmp_path_factory) -> str:
         {
             "cust_ord_item_id": key,
             "cust_id": key if key >= 600 else 0,
-            "prod_id": int(random.paretovariate(0.3)) if key < 40_000 else None,
+            "prod_id": min(int(random.paretovariate(0.3)), 2**62) if key < 40_000 else None,
             "cust_ord_id": key // 290,
             "cdate": day(random.randrange(60)),
         }
         for key in range(60_000)
     ]
-    for item in items:
-        item["prod_id"] = item["prod_id"] and min(item["prod_id"], 2**62)
     prices = [{"prod_id": 1, "calc_prod_ofr_prc_val": Decimal(10**17 + number) / 10**4} for number in range(30_000)]
     folder = tmp_path_factory.mktemp("crowded")
     return write_staging(folder, cust_ord_item=items, prod=[{"prod_id": 1}], prod_prc=prices)
@@ -40,20 +39,17 @@ def source(request) -> str:
 
 
 def test_dominant_keys_include_all_above_the_share_and_none_below_half_of_it(spark, source):
-    rows = database(source).sql(f"SELECT {', '.join(ITEM_JOIN_KEYS)} FROM cust_ord_item").fetchall()
-    exact = Counter(pair for row in rows for pair in zip(ITEM_JOIN_KEYS, row) if pair[1] is not None)
+    exact = {row[:2]: row[2:] for row in database(source).sql(ITEM_KEY_SHARES).fetchall()}
     found = {(column, key): estimate for column, key, estimate in approx_dominant_keys(spark, source).collect()}
-    assert set(found) >= {pair for pair, count in exact.items() if count >= 0.01 * len(rows)}
+    assert set(found) >= {pair for pair, (_, share) in exact.items() if share >= 0.01}
     for pair, estimate in found.items():
-        assert exact[pair] >= 0.005 * len(rows)
-        assert abs(estimate - exact[pair]) <= 0.002 * len(rows)
+        count, share = exact[pair]
+        assert share >= 0.005
+        assert estimate / count * share == pytest.approx(share, abs=0.002)
 
 
 def test_buyer_estimates_are_within_five_percent(spark, source):
-    months = database(source).sql(
-        """SELECT date_trunc('month', cdate)::DATE, list(DISTINCT cust_id) FROM cust_ord_item
-        WHERE cust_id IS NOT NULL AND cdate IS NOT NULL GROUP BY 1 ORDER BY 1"""
-    )
+    months = database(source).sql(BUYERS_PER_MONTH)
     estimates, so_far = sorted(approx_monthly_buyers(spark, source).collect()), set()
     for (month, buyers), row in zip(months.fetchall(), estimates, strict=True):
         so_far.update(buyers)
@@ -63,10 +59,7 @@ def test_buyer_estimates_are_within_five_percent(spark, source):
 
 
 def test_price_quantiles_occur_and_are_within_half_a_percent_of_their_rank(spark, source):
-    groups = database(source).sql(
-        """SELECT prod_ofr_id, prc_chrg_tp_id, list(calc_prod_ofr_prc_val) FROM prod_detail JOIN prod USING (prod_id)
-        WHERE src_table = 'prod_prc' AND calc_prod_ofr_prc_val IS NOT NULL GROUP BY ALL"""
-    )
+    groups = database(source).sql(PRICES_PER_OFFER_AND_CHARGE)
     exact = {(offer, charge): sorted(prices) for offer, charge, prices in groups.fetchall()}
     found = approx_price_quantiles(spark, source).collect()
     assert len(found) == len(exact)

@@ -9,28 +9,11 @@ import pytest
 
 from nightload.defaults import CHURN_TRAINING_END, DELIVERY_TRAINING_END
 from nightload.models import churn, delivery, segments
+from nightload.models.sql import CHURN_EXAMPLES, SHIPMENTS, SPENDING
 from nightload.models.store import load_model
-from nightload.sources.sql import ITEMS
 from nightload.sources.warehouse import NotPublished, Warehouse
 from tests.support import bag, database, day, frame, write_staging
 
-PLANS = """
-SELECT prod_id, p.prod_ofr_id, prod_actv_date,
-    CASE WHEN prod_actv_date < '2024-01-01' THEN
-        (coalesce(edate < prod_actv_date + INTERVAL 365 DAY, false)
-         AND NOT EXISTS (FROM prod s WHERE s.trans_prod_id = p.prod_id))::INT END
-FROM prod p JOIN ref_data ON src_table = 'prod_ofr' AND rec_id = p.prod_ofr_id AND is_quote_tmplt = 1
-WHERE prod_actv_date IS NOT NULL"""
-
-SHIPMENTS = f"""
-SELECT cust_ord_item_id, prod_ofr_id, cdate,
-    CASE WHEN actl_dlv_date >= cdate THEN (epoch_us(actl_dlv_date) - epoch_us(cdate)) / 86400e6 END
-FROM {ITEMS} WHERE is_need_shpmt = 1 AND cdate IS NOT NULL"""
-
-SPENDING = f"""
-SELECT cust_id, count(*), coalesce(sum(bs_prc_prd), 0), DATE '2025-01-01' - max(cdate)::DATE
-FROM {ITEMS} JOIN cust USING (cust_id) WHERE cdate IS NOT NULL GROUP BY cust_id"""
-
 
 def _held_out(source: str, examples: str, training_end: datetime) -> tuple[dict, dict]:
     """By key, the outcomes of the newer examples, and the mean outcome of their offer among the older ones."""
@@ -55,7 +38,7 @@ def _mean_error(actual: dict, predicted: dict) -> float:
 
 
 def test_churn_ranks_plans_better_than_their_offer_does(spark, sample, tmp_path):
-    labels, by_offer = _held_out(sample, PLANS, CHURN_TRAINING_END)
+    labels, by_offer = _held_out(sample, CHURN_EXAMPLES, CHURN_TRAINING_END)
     scored = churn.plan_churn_model(spark, sample, tmp_path).collect()
     assert bag(row[:2] for row in scored) == bag(labels.items())
     area = _area_under_roc(labels, {row.prod_id: row.churn_probability for row in scored})
@@ -95,7 +78,7 @@ def test_segments_are_tight_and_can_be_assigned_again(spark, sample, tmp_path):
 
 def test_unruly_rows_all_get_an_answer(spark, unruly):
     plans = churn.plan_churn_model(spark, unruly).collect()
-    assert bag(row[:2] for row in plans) == bag(_held_out(unruly, PLANS, CHURN_TRAINING_END)[0].items())
+    assert bag(row[:2] for row in plans) == bag(_held_out(unruly, CHURN_EXAMPLES, CHURN_TRAINING_END)[0].items())
     assert all(0 <= row.churn_probability <= 1 for row in plans)
 
     items = delivery.delivery_days_model(spark, unruly).collect()
