@@ -15,11 +15,8 @@ from pyspark.sql import functions as F
 from nightload.operators.joins import lookup
 from nightload.operators.ranking import first_per_key
 from nightload.operators.skew import Keys, find_hot_keys, key_list
-from nightload.session import shuffle_partitions
 from nightload.sources.scratch import materialize
 
-_RANGES_PER_PARTITION = 4
-
 
 class Scan(NamedTuple):
     """A window function that can be computed range by range.
@@ -105,7 +102,7 @@ class Sequences:
         hot_rows = lookup(rows, hot, keys, "semi", null_safe=True)
         if ignore_copies:
             hot_rows = first_per_key(hot_rows, [*keys, order], order)
-        range_count = _RANGES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+        range_count = sum(key["_pieces"] for key in hot.collect())
         ranges = hot_rows.repartitionByRange(range_count, *keys, order)
         # Spark draws the range borders anew each time it runs this step, so its result is stored.
         numbered = materialize(ranges.withColumn("_range", F.spark_partition_id()))

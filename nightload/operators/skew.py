@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from nightload.operators.sets import union_all
@@ -16,7 +16,9 @@ SMALL_INPUT_BYTES = "spark.nightload.smallInputBytes"
 _DEFAULTS = {HOT_KEY_ROWS: 20_000, SMALL_INPUT_BYTES: 4 * 1024 * 1024}
 
 _SMALL_INPUT_FILES = 64
-_PIECES_PER_PARTITION = 4
+
+# Pieces are dealt to tasks by hash, which evens out only if each is well below a task's share.
+_PIECES_PER_SHARE = 4
 
 Keys = str | Sequence[str]
 
@@ -40,12 +42,17 @@ def find_hot_keys(keys: Keys, *tables: DataFrame) -> DataFrame | None:
     if _reads_little(tagged):
         return None
     spark = tagged.sparkSession
-    partitions = shuffle_partitions(spark)
+    partitions, fewest_rows = shuffle_partitions(spark), _setting(spark, HOT_KEY_ROWS)
     combinations = " * ".join(f"greatest(count_if(_table = {number}), 1D)" for number in range(len(tables)))
     all_keys = Observation()
-    sizes = tagged.groupBy(*keys).agg(F.expr(f"{combinations} AS _size"))
-    sizes = sizes.observe(all_keys, F.expr("sum(_size) AS size"))
-    largest = sizes.where(f"_size >= {_setting(tagged, HOT_KEY_ROWS)}").orderBy(F.desc("_size")).limit(partitions)
+    largest = (
+        tagged.groupBy(*keys)
+        .agg(F.expr(f"{combinations} AS _size"))
+        .observe(all_keys, F.expr("sum(_size) AS size"))
+        .where(f"_size >= {fewest_rows}")
+        .orderBy(F.desc("_size"))
+        .limit(partitions)
+    )
     candidates = largest.toArrow()
     if not candidates:
         return None
@@ -53,8 +60,9 @@ def find_hot_keys(keys: Keys, *tables: DataFrame) -> DataFrame | None:
     hot = candidates.filter(candidates["_size"].to_numpy() > fair_share)
     if not hot:
         return None
-    pieces = F.ceil(_PIECES_PER_PARTITION * F.col("_size") / fair_share).cast("int")
-    return F.broadcast(spark.createDataFrame(hot, largest.schema).select(*keys, pieces.alias("_pieces")))
+    piece_size = max(fair_share, fewest_rows) / _PIECES_PER_SHARE
+    pieces = F.ceil(F.col("_size") / piece_size).alias("_pieces")
+    return F.broadcast(spark.createDataFrame(hot, largest.schema).select(*keys, pieces))
 
 
 def _reads_little(rows: DataFrame) -> bool:
@@ -63,8 +71,8 @@ def _reads_little(rows: DataFrame) -> bool:
     if not 0 < len(files) <= _SMALL_INPUT_FILES:
         return False
     size = sum(Location(rows.sparkSession, unquote(file)).size() for file in files)
-    return size < _setting(rows, SMALL_INPUT_BYTES)
+    return size < _setting(rows.sparkSession, SMALL_INPUT_BYTES)
 
 
-def _setting(rows: DataFrame, name: str) -> int:
-    return int(rows.sparkSession.conf.get(name, str(_DEFAULTS[name])))
+def _setting(spark: SparkSession, name: str) -> int:
+    return int(spark.conf.get(name, str(_DEFAULTS[name])))

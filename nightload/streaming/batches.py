@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -10,16 +10,21 @@ from nightload.operators.joins import lookup
 from nightload.sources.schemas import SCHEMAS
 from nightload.sources.warehouse import Table
 
-# Tables are partitioned into blocks of neighbouring keys. The numbering wraps around, which bounds the blocks.
-KEYS_PER_BLOCK = 2**26
-_BLOCKS = 1024
-
-# A block is rewritten once more batches than this have appended to it.
-MOST_APPENDS = 50
+# Tables are partitioned into blocks of neighbouring keys. The numbering wraps around, which bounds the
+# blocks. Neither number may change once a table exists.
+KEYS_PER_BLOCK = 2**27
+_BLOCKS = 256
 
 # Up to this many blocks, every task may as well write a file for each.
 _FEW_BLOCKS = 4
 
+# Fewer rows than this are not worth a file in many blocks. They go to a mixed one that every batch reads.
+ROWS_WORTH_BLOCKS = 10_000_000
+_MIXED_BLOCK = -1
+
+# A block is rewritten once more batches than this have appended to it.
+MOST_APPENDS = 50
+
 
 def read_extract_stream(spark: SparkSession, inbox: str, extract: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that arrive in a folder or below it, with the extract's declared schema."""
@@ -32,7 +37,7 @@ def read_extract_stream(spark: SparkSession, inbox: str, extract: str, files_per
 class Batch:
     """A micro-batch, which reads and writes only those blocks of a table that its keys fall in.
 
-    Keys are issued in sequence and changes cluster on recent ones, so these are few. Every write
+    These are few where keys are issued in sequence and changes cluster on recent ones. Every write
     carries the batch's number, and a table ignores it if Spark replays the batch after a stop.
     """
 
@@ -40,22 +45,26 @@ class Batch:
         self.rows = rows
         self.load = f"batch-{number}"
         self._block = F.expr(f"pmod({key} div {KEYS_PER_BLOCK}, {_BLOCKS})")
-        self._blocks = {block for (block,) in rows.select(self._block).distinct().collect()}
+        sizes = dict(rows.groupBy(self._block).count().collect())
+        self._blocks, self._row_count = {*sizes, _MIXED_BLOCK}, sum(sizes.values())
 
     def stored(self, table: Table, like: DataFrame | None = None) -> DataFrame:
         """What earlier batches left in this one's blocks; at first nothing, with the columns of ``like``."""
         return table.read(self._blocks, without_load=self.load, or_empty=like)
 
     def replace(self, table: Table, rows: DataFrame) -> None:
-        """Make the rows the new content of the batch's blocks."""
-        table.replace_partitions(self._blocks, self._clustered(rows), self.load, self._block)
+        """Put the rows in the place of those that ``stored`` returns."""
+        rows, block = self._laid_out(rows, merged_with=self.stored(table, like=rows))
+        table.replace_partitions(self._blocks, rows, self.load, block)
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows to their blocks, after rewriting any block that has piled up too many small files."""
+        """Add rows, after rewriting any block that has piled up too many small files."""
         fragmented = table.fragmented(MOST_APPENDS)
         if fragmented and self.load not in table.loads():
-            table.replace_partitions(fragmented, table.read(fragmented), f"{self.load}-tidying", self._block)
-        table.append(self._clustered(rows), self.load, self._block)
+            tidied = self._clustered(table.read(fragmented))
+            table.replace_partitions(fragmented, tidied, f"{self.load}-tidying", self._block)
+        rows, block = self._laid_out(rows)
+        table.append(rows, self.load, block)
 
     def unseen(self, table: Table, rows: DataFrame, identity: Sequence[str]) -> DataFrame:
         """The rows that the table doesn't have yet, once each. Rows equal in ``identity`` must be copies."""
@@ -66,9 +75,15 @@ class Batch:
         self.append(table, self.unseen(table, rows, identity))
         return table.read_batch(self.load)
 
-    def _clustered(self, rows: DataFrame) -> DataFrame:
+    def _laid_out(self, rows: DataFrame, merged_with: DataFrame | None = None) -> tuple[DataFrame, Column]:
+        """The rows, arranged to make few files, and the block that each goes to."""
         if len(self._blocks) <= _FEW_BLOCKS:
-            return rows
+            return rows, self._block
+        if self._row_count + (merged_with.count() if merged_with else 0) < ROWS_WORTH_BLOCKS:
+            return rows, F.lit(_MIXED_BLOCK)
+        return self._clustered(rows), self._block
+
+    def _clustered(self, rows: DataFrame) -> DataFrame:
         return rows.repartitionByRange(self._block, F.xxhash64(*rows.columns))
 
 

@@ -66,13 +66,19 @@ def test_a_late_item_row_never_overwrites_a_newer_one(feed):
     )
 
 
-def test_a_batch_rewrites_only_the_blocks_of_its_keys(feed):
-    keys = [block * KEYS_PER_BLOCK for block in range(-3, 4)]
-    feed.deliver(items.keep_items_current, cust_ord_item=[_item(key, 1) for key in keys])
-    before = set(feed.read(items.CURRENT_ITEMS).inputFiles())
-    feed.deliver(items.keep_items_current, cust_ord_item=[_item(keys[0], 2)])
-    assert len(before - set(feed.read(items.CURRENT_ITEMS).inputFiles())) == 1
-    assert bag(feed.read(items.CURRENT_ITEMS), "etl_date") == {(day(1),): 6, (day(2),): 1}
+def test_a_table_is_cut_into_blocks_as_it_grows_and_a_batch_rewrites_only_its_own(feed, monkeypatch):
+    monkeypatch.setattr(batches, "ROWS_WORTH_BLOCKS", 10)
+    keys = [block * KEYS_PER_BLOCK for block in range(-5, 5)]
+
+    def files_after(sent: list[int], extracted: int) -> set[str]:
+        feed.deliver(items.keep_items_current, cust_ord_item=[_item(key, extracted) for key in sent])
+        return set(feed.read(items.CURRENT_ITEMS).inputFiles())
+
+    assert len(files_after(keys[:6], extracted=1)) == 1
+    in_blocks = files_after(keys[4:], extracted=2)
+    assert len(in_blocks) == len(keys)
+    assert len(in_blocks - files_after(keys[:1], extracted=3)) == 1
+    assert bag(feed.read(items.CURRENT_ITEMS), "etl_date") == {(day(1),): 3, (day(2),): 6, (day(3),): 1}
 
 
 def test_a_late_party_row_splits_the_version_that_it_falls_into(feed):
