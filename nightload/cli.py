@@ -54,9 +54,10 @@ def run(spark: SparkSession, options: Namespace) -> None:
 def report(spark: SparkSession, options: Namespace) -> None:
     """Compute an audit, mart, model or single load step, and show or write its result."""
     compute = resolve_name(f"nightload.{options.function}")
-    given = {"warehouse": options.warehouse, "run_time": options.run_time}
-    accepted = {name: value for name, value in given.items() if value and name in signature(compute).parameters}
-    rows = compute(spark, options.source, **accepted)
+    given = {name: value for name in ("warehouse", "run_time") if (value := getattr(options, name))}
+    if refused := given.keys() - signature(compute).parameters.keys():
+        raise SystemExit(f"{options.function} takes no {' or '.join(sorted(refused))}")
+    rows = compute(spark, options.source, **given)
     if options.output:
         rows.write.parquet(options.output)
     else:

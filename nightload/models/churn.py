@@ -37,7 +37,7 @@ def churn_examples(staging: Staging, labels_end: datetime) -> DataFrame:
     return (
         staging.join_catalog(products, plan_offers(staging).select("prod_ofr_id"), "prod_ofr_id", "inner")
         .where("prod_actv_date IS NOT NULL")
-        .transform(with_exists_flags, "prod_id", has_successor=successors)
+        .transform(with_exists_flags, "prod_id", even=True, has_successor=successors)
         .transform(lookup, accounts, "bill_acct_id")
         .transform(lookup, staging.extract("cust").select("cust_id", "cust_tp_id"), "cust_id")
         .select("prod_id", "prod_actv_date", *FEATURES, churned.alias("churned"))

@@ -1,10 +1,11 @@
 """Joins that stay parallel when one key holds a large share of either side.
 
-Where both sides are unique in the key, a plain ``DataFrame.join`` is better: it reuses their partitioning.
+Guarding against a hot key among the facts can cost a shuffle. ``even=True`` says that they have none,
+for example because the key is their own, and lets the join reuse the partitioning of its inputs.
 """
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +14,9 @@ from nightload.operators.sets import union_all, union_distinct
 from nightload.operators.skew import Keys, find_hot_keys, key_list
 
 
-def lookup(facts: DataFrame, details: DataFrame, on: Keys, how: str = "left", *, null_safe: bool = False) -> DataFrame:
+def lookup(
+    facts: DataFrame, details: DataFrame, on: Keys, how: str = "left", *, null_safe: bool = False, even: bool = False
+) -> DataFrame:
     """Join facts, whose key may be hot, to details. The facts' columns come first and keep their order.
 
     ``how`` is left, inner, semi or anti. Only for an inner join may the details have a hot key too.
@@ -22,16 +25,18 @@ def lookup(facts: DataFrame, details: DataFrame, on: Keys, how: str = "left", *,
     with no step before or after it, such as a grouping by the same key. Joining on
     ``greatest(key, key)``, which equals the key, gives the join a partitioning of its own.
     """
-    keys = key_list(on)
-    left = facts.selectExpr("*", *(f"greatest({key}, {key}) AS _fact_{key}" for key in keys))
-    right = details.withColumnsRenamed({key: f"_detail_{key}" for key in keys})
-    equals = "<=>" if null_safe else "="
-    condition = " AND ".join(f"_fact_{key} {equals} greatest(_detail_{key}, _detail_{key})" for key in keys)
+    keys, equals = key_list(on), "<=>" if null_safe else "="
+    details = details.withColumnsRenamed({key: f"_detail_{key}" for key in keys})
+    if even:
+        matches = [f"{key} {equals} _detail_{key}" for key in keys]
+    else:
+        facts = facts.selectExpr("*", *(f"greatest({key}, {key}) AS _fact_{key}" for key in keys))
+        matches = [f"_fact_{key} {equals} greatest(_detail_{key}, _detail_{key})" for key in keys]
     helpers = (f"_{side}_{key}" for side in ("fact", "detail") for key in keys)
-    return left.join(right, F.expr(condition), how).drop(*helpers)
+    return facts.join(details, F.expr(" AND ".join(matches)), how).drop(*helpers)
 
 
-def lookup_all(facts: DataFrame, *details: DataFrame, on: Keys) -> DataFrame:
+def lookup_all(facts: DataFrame, *details: DataFrame, on: Keys, even: bool = False) -> DataFrame:
     """Left join to tables that may have any number of rows per key; each combination gives a result row.
 
     Adaptive execution cannot split the right side of a left join. So the details of a hot key are
@@ -40,10 +45,11 @@ def lookup_all(facts: DataFrame, *details: DataFrame, on: Keys) -> DataFrame:
     """
     keys = key_list(on)
     tables = [table.dropna(subset=keys) for table in details]
-    hot = find_hot_keys(keys, *tables)
-    if hot is None:
-        return lookup(facts, _full_join(tables, keys), keys)
-    return _salted_lookups(facts, tables, keys, hot)
+    if hot := find_hot_keys(keys, *tables):
+        return _salted_lookups(facts, tables, keys, hot)
+    if even:
+        return reduce(partial(lookup, on=keys, even=True), tables, facts)
+    return lookup(facts, _full_join(tables, keys), keys)
 
 
 def full_merge(*details: DataFrame, on: Keys) -> DataFrame:
@@ -53,19 +59,18 @@ def full_merge(*details: DataFrame, on: Keys) -> DataFrame:
     """
     keys = key_list(on)
     tables = [table.dropna(subset=keys) for table in details]
-    hot = find_hot_keys(keys, *tables)
-    if hot is None:
-        return _full_join(tables, keys)
-    return _salted_lookups(union_distinct(table.select(*keys) for table in tables), tables, keys, hot)
+    if hot := find_hot_keys(keys, *tables):
+        return _salted_lookups(union_distinct(table.select(*keys) for table in tables), tables, keys, hot)
+    return _full_join(tables, keys)
 
 
-def with_exists_flags(facts: DataFrame, on: str, **members: DataFrame) -> DataFrame:
+def with_exists_flags(facts: DataFrame, on: str, *, even: bool = False, **members: DataFrame) -> DataFrame:
     """Add one column per named table: 1 where it has the row's key, else 0. No row is multiplied."""
     tagged = union_all(
         table.selectExpr(on, *(f"{int(name == own)} AS {name}" for name in members)) for own, table in members.items()
     )
     flags = tagged.groupBy(on).agg(*(F.expr(f"max({name}) AS {name}") for name in members))
-    return lookup(facts, flags, on).fillna(0, list(members))
+    return lookup(facts, flags, on, even=even).fillna(0, list(members))
 
 
 def _full_join(tables: Sequence[DataFrame], keys: list[str]) -> DataFrame:

@@ -46,7 +46,7 @@ def changed_contacts(staging: Staging) -> DataFrame:
 def customer_changed_rows(spark: SparkSession, source: str) -> DataFrame:
     """What the next load would version: customers that are 'new' to the history or have 'changed'."""
     staging = Staging(spark, source)
-    marked = with_exists_flags(changed_contacts(staging), CUSTOMER.key, is_known=current_contacts(staging))
+    marked = with_exists_flags(changed_contacts(staging), CUSTOMER.key, even=True, is_known=current_contacts(staging))
     return marked.selectExpr(*CONTACT_COLUMNS, "if(is_known = 1, 'changed', 'new') AS change_kind")
 
 

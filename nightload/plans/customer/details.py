@@ -50,6 +50,7 @@ def with_activity_flags(customers: DataFrame, staging: Staging) -> DataFrame:
     return with_exists_flags(
         customers,
         "cust_id",
+        even=True,
         is_prg_memb=staging.source("lylty_prg_memb"),
         is_gift=gifts.selectExpr("src_cust_id AS cust_id"),
         is_referral=referrals.selectExpr("src_cust_id AS cust_id"),

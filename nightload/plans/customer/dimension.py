@@ -1,5 +1,7 @@
 """The customer job: one wide row per customer, merged into the dimension and kept as a type-2 history."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from nightload import codes
@@ -63,9 +65,11 @@ CUSTOMER_JOB = Job(
 )
 
 
-def customer_dimension_rows(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
-    """Land the latest run's customer batch and return it."""
-    return Run(spark, source, warehouse, RUN_TIME).land(CUSTOMER_JOB).drop(LOAD_STAMP, *_UNREPORTED)
+def customer_dimension_rows(
+    spark: SparkSession, source: str, warehouse: str | None = None, run_time: datetime = RUN_TIME
+) -> DataFrame:
+    """Land one run's customer batch and return it."""
+    return Run(spark, source, warehouse, run_time).land(CUSTOMER_JOB).drop(LOAD_STAMP, *_UNREPORTED)
 
 
 def customer_dimension_job(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from nightload.operators.joins import lookup
+from nightload.operators.skew import find_hot_keys
 from nightload.sources.staging import Staging
 
 # Columns that a party shares in name or meaning with other entities, and that get the suffix _party.
@@ -15,7 +16,7 @@ def customers_with_party(staging: Staging) -> DataFrame:
         "cust_id", "party_id", "st_id AS st_id_cust", "cust_tp_id", "new_cust_id", "cust_since"
     )
     parties = staging.latest("party").drop("etl_date").withColumnsRenamed({name: f"{name}_party" for name in _SUFFIXED})
-    return lookup(customers, parties, "party_id", "inner")
+    return lookup(customers, parties, "party_id", "inner", even=find_hot_keys("party_id", customers) is None)
 
 
 def customer_profiles(staging: Staging) -> DataFrame:

@@ -1,5 +1,6 @@
 """Publishing the staging extracts as one clean table per source."""
 
+from collections.abc import Iterator
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,13 +25,12 @@ def staging_extract_ingest(spark: SparkSession, source: str, warehouse: str | No
     staging, target = Staging(spark, source), Warehouse(spark, warehouse)
     staging.verify(*SOURCE_EXTRACTS)
 
-    def publish(extract: str, name: str | None) -> DataFrame:
-        stored = target.store(f"stg_{name or f'{extract}_undocumented'}", _rows_of(staging, extract, name))
-        return stored.select(F.lit(extract), F.lit(name) if name else "src_table").toDF(*_SOURCE)
+    def publish(extract: str, name: str, rows: DataFrame) -> DataFrame:
+        return _labelled(target.store(f"stg_{name}", rows), extract, name)
 
-    tables = [(extract, name) for extract in SOURCE_EXTRACTS for name in _sources_of(extract)]
+    tables = [(extract, *table) for extract in SOURCE_EXTRACTS for table in _tables_in(extract, staging)]
     written = union_all(run_together(spark, (partial(publish, *table) for table in tables)))
-    delivered = union_all(_labelled(staging, extract) for extract in SOURCE_EXTRACTS)
+    delivered = union_all(_labelled(staging.extract(extract), extract, extract) for extract in SOURCE_EXTRACTS)
     return (
         count_per_key(delivered, _SOURCE, "read_rows", F.expr("max(etl_date) AS last_etl_date"))
         .join(count_per_key(written, _SOURCE, "written_rows"), _SOURCE, "left")
@@ -38,25 +38,21 @@ def staging_extract_ingest(spark: SparkSession, source: str, warehouse: str | No
     )
 
 
-def _sources_of(extract: str) -> list[str | None]:
-    """The sources in an extract, with None standing for all undocumented ones."""
-    return [*STACKED_SOURCES[extract], None] if extract in STACKED_SOURCES else [extract]
-
-
-def _rows_of(staging: Staging, extract: str, name: str | None) -> DataFrame:
-    rows = staging.extract(extract)
+def _tables_in(extract: str, staging: Staging) -> Iterator[tuple[str, DataFrame]]:
+    rows = staging.latest(extract) if extract in RESENT_KEYS else staging.extract(extract)
     if extract not in STACKED_SOURCES:
-        return staging.latest(extract) if extract in RESENT_KEYS else rows
-    if name is None:
-        return rows.where(~F.col("src_table").isin(*STACKED_SOURCES[extract]))
-    kept = {"rec_id", *STACKED_SOURCES[extract][name], "etl_date"}
-    return rows.where(f"src_table = '{name}'").selectExpr(*(column for column in rows.columns if column in kept))
+        yield extract, rows
+        return
+    for name, own in STACKED_SOURCES[extract].items():
+        columns = [column for column in rows.columns if column in ("rec_id", *own, "etl_date")]
+        yield name, rows.where(f"src_table = '{name}'").selectExpr(*columns)
+    yield f"{extract}_undocumented", rows.where(~F.col("src_table").isin(*STACKED_SOURCES[extract]))
 
 
-def _labelled(staging: Staging, extract: str) -> DataFrame:
-    rows = staging.extract(extract)
+def _labelled(rows: DataFrame, extract: str, name: str) -> DataFrame:
+    """Each row's extract, source and extract date. Rows that don't tell their source belong to ``name``."""
     return rows.selectExpr(
         f"'{extract}' AS extract_name",
-        "src_table AS source_name" if extract in STACKED_SOURCES else f"'{extract}' AS source_name",
+        "src_table AS source_name" if "src_table" in rows.columns else f"'{name}' AS source_name",
         "etl_date" if "etl_date" in rows.columns else "CAST(NULL AS timestamp_ntz) AS etl_date",
     )

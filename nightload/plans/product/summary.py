@@ -54,9 +54,11 @@ PRODUCT_JOB = Job(
 )
 
 
-def product_summary_rows(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
-    """Land the latest run's product batch and return it."""
-    return Run(spark, source, warehouse, RUN_TIME).land(PRODUCT_JOB).drop(LOAD_STAMP)
+def product_summary_rows(
+    spark: SparkSession, source: str, warehouse: str | None = None, run_time: datetime = RUN_TIME
+) -> DataFrame:
+    """Land one run's product batch and return it."""
+    return Run(spark, source, warehouse, run_time).land(PRODUCT_JOB).drop(LOAD_STAMP)
 
 
 def product_summary_job(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:

@@ -52,7 +52,7 @@ def first_broadband_providers(staging: Staging) -> DataFrame:
     return earliest.select("cust_ord_char_val_id", "cust_ord_id", blank_to_null(F.col("val")).alias("bb_provider"))
 
 
-def with_carriers(items: DataFrame, staging: Staging, *columns: str) -> DataFrame:
+def with_carriers(items: DataFrame, staging: Staging, *columns: str, even: bool = False) -> DataFrame:
     """Add the named carrier attributes, with one row per combination of an item's active values."""
     values = (
         item_attributes(staging, codes.CARRIER_ATTRIBUTES[column]).selectExpr(
@@ -60,7 +60,7 @@ def with_carriers(items: DataFrame, staging: Staging, *columns: str) -> DataFram
         )
         for column in columns
     )
-    return lookup_all(items, *values, on=ITEM_KEY).drop(*(f"{column}_rec_id" for column in columns))
+    return lookup_all(items, *values, on=ITEM_KEY, even=even).drop(*(f"{column}_rec_id" for column in columns))
 
 
 def with_order_values(items: DataFrame, staging: Staging) -> DataFrame:
@@ -95,7 +95,8 @@ def order_first_broadband_provider(spark: SparkSession, source: str) -> DataFram
 def item_porting_attributes(spark: SparkSession, source: str) -> DataFrame:
     """Every item with each pair of carriers that it is ported from and to."""
     staging = Staging(spark, source)
-    return with_carriers(staging.extract("cust_ord_item").select(ITEM_KEY).distinct(), staging, *PORTING_COLUMNS)
+    items = staging.extract("cust_ord_item").select(ITEM_KEY).distinct()
+    return with_carriers(items, staging, *PORTING_COLUMNS, even=True)
 
 
 def item_attribute_pivot(spark: SparkSession, source: str) -> DataFrame:
@@ -112,9 +113,9 @@ def item_provider_portability(spark: SparkSession, source: str) -> DataFrame:
     return (
         staging.latest("cust_ord_item")
         .select(ITEM_KEY, "cust_ord_id", "prod_id")
+        .transform(with_carriers, staging, "mobile_provider", even=True)
         .transform(lookup, categories, "prod_id")
         .transform(with_order_values, staging)
-        .transform(with_carriers, staging, "mobile_provider")
         .transform(with_portability)
         .select(ITEM_KEY, "product_category", "provider", "is_mnp")
     )

@@ -4,6 +4,7 @@ An item has one row for each combination of its plans, prices, services, carrier
 """
 
 from dataclasses import replace
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -101,12 +102,14 @@ SALES_JOB = Job(
 )
 
 
-def sales_fact_rows(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
-    """Land the latest run's sales batch and return it. Plans come from the extracts, not from a stored summary."""
+def sales_fact_rows(
+    spark: SparkSession, source: str, warehouse: str | None = None, run_time: datetime = RUN_TIME
+) -> DataFrame:
+    """Land one run's sales batch and return it. Plans come from the extracts, not from a stored summary."""
     standalone = replace(
         SALES_JOB, batch=lambda run: fact_rows(run.staging, products_with_plans(run.staging, run.run_time))
     )
-    return Run(spark, source, warehouse, RUN_TIME).land(standalone).drop(LOAD_STAMP, *_UNREPORTED)
+    return Run(spark, source, warehouse, run_time).land(standalone).drop(LOAD_STAMP, *_UNREPORTED)
 
 
 def sales_fact_job(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:

@@ -43,7 +43,7 @@ def item_current_msisdn(spark: SparkSession, source: str) -> DataFrame:
 def product_latest_condo_unit(spark: SparkSession, source: str) -> DataFrame:
     """Every product with the flat in which it was last installed."""
     staging = Staging(spark, source)
-    return lookup_all(staging.extract("prod").select("prod_id"), condo_units(staging), on="prod_id")
+    return lookup_all(staging.extract("prod").select("prod_id"), condo_units(staging), on="prod_id", even=True)
 
 
 def product_condo_units(spark: SparkSession, source: str) -> DataFrame:

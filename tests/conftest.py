@@ -10,13 +10,14 @@ from tests.unruly import unruly_extracts
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session whose time zone has daylight saving, so that any result which depends on the zone shows."""
+    """A session that refuses joins without a key, in a time zone whose daylight saving exposes any reliance on it."""
     folder = tmp_path_factory.mktemp("spark")
     session = create_session(
         "nightload-tests",
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.crossJoin.enabled": "false",
             "spark.sql.session.timeZone": "America/Toronto",
             "spark.sql.warehouse.dir": str(folder / "catalog"),
             "spark.driver.memory": "4g",

@@ -24,9 +24,10 @@ DETAILS = [(1, "one"), (3, "three"), (None, "none")]
         ("anti", True, [(2, "c")]),
     ],
 )
-def test_lookup(spark, how, null_safe, expected):
+@pytest.mark.parametrize("even", [False, True])
+def test_lookup(spark, how, null_safe, expected, even):
     facts, details = frame(spark, "key bigint, fact string", FACTS), frame(spark, "key bigint, name string", DETAILS)
-    assert bag(lookup(facts, details, "key", how, null_safe=null_safe)) == bag(expected)
+    assert bag(lookup(facts, details, "key", how, null_safe=null_safe, even=even)) == bag(expected)
 
 
 def test_spark_splits_the_hot_key_of_a_lookup_between_groupings_by_that_key(spark):
@@ -51,7 +52,8 @@ def _values(rows: list[tuple], key: int | None) -> list:
     return [value for own, value in rows if own == key and key is not None] or [None]
 
 
-def test_lookup_all_gives_every_combination_and_keeps_unmatched_facts(spark, both_paths):
+@pytest.mark.parametrize("even", [False, True])
+def test_lookup_all_gives_every_combination_and_keeps_unmatched_facts(spark, both_paths, even):
     random = Random(1)
     facts, many = [*_skewed(random, 12), (99, 1)], _skewed(random, 40)
     without_hot_key = [row for row in _skewed(random, 10) if row[0] != 7]
@@ -60,6 +62,7 @@ def test_lookup_all_gives_every_combination_and_keeps_unmatched_facts(spark, bot
         frame(spark, "key bigint, many int", many),
         frame(spark, "key bigint, few int", without_hot_key),
         on="key",
+        even=even,
     )
     assert bag(joined) == bag(
         (key, fact, *pair) for key, fact in facts for pair in product(_values(many, key), _values(without_hot_key, key))
@@ -76,7 +79,7 @@ def test_lookup_all_spreads_the_details_of_a_hot_key(spark, splitting):
 
 
 def test_a_hot_key_has_few_salts_in_a_table_where_it_has_few_rows(spark, splitting):
-    crowded, sparse = spark.range(900).selectExpr("0L AS key"), spark.range(3).toDF("key")
+    crowded, sparse = spark.range(900).selectExpr("id div 900 AS key"), spark.range(3).toDF("key")
     hot = find_hot_keys("key", crowded, sparse)
     assert _salts_per_key(crowded, ["key"], hot).first()["_salts"] > 8
     assert bag(_salts_per_key(sparse, ["key"], hot)) == bag([(0, 1)])

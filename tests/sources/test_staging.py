@@ -27,6 +27,13 @@ def test_the_newest_row_is_that_of_the_last_extract_seen(spark, tmp_path):
     assert bag(Staging(spark, source, until=day(2)).latest("party"), "lst_name") == bag([("second",)])
 
 
+def test_filters_and_the_choice_of_columns_reach_the_scan(spark, sample, capsys):
+    Staging(spark, sample, until=day(0)).source("cust_acq").select("cust_id").explain("formatted")
+    plan = capsys.readouterr().out
+    assert "EqualTo(src_table,cust_acq)" in plan
+    assert "ReadSchema: struct<src_table:string,cust_id:bigint,etl_date:timestamp_ntz>" in plan
+
+
 @pytest.mark.parametrize(("limit", "is_broadcast"), [(10**6, True), (0, False)])
 def test_the_catalogue_is_broadcast_only_while_it_is_small(spark, tmp_path, monkeypatch, capsys, limit, is_broadcast):
     monkeypatch.setattr(staging_module, "_BROADCAST_CATALOG_BYTES", limit)

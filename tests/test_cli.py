@@ -26,6 +26,11 @@ def test_a_report_is_written_whole(spark, unruly, tmp_path):
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/revenue"), CAMPAIGN_REVENUE, unruly)
 
 
+def test_a_report_refuses_an_option_that_it_would_ignore(spark, unruly):
+    with pytest.raises(SystemExit, match="takes no run_time"):
+        main(f"report marts.sales.campaign_revenue --source {unruly} --run-time 2024-01-01".split())
+
+
 def test_a_stream_takes_what_has_arrived(spark, tmp_path):
     for key in (1, 2):
         write_extract(tmp_path / "cust_ord_item" / f"{key}.parquet", "cust_ord_item", [{"cust_ord_item_id": key}])
