@@ -42,11 +42,15 @@ class Location:
             stream.close()
 
     def create_json(self, content: dict) -> None:
-        """Add a control file that appears whole or not at all. Its name must still be free."""
+        """Add a control file."""
+        self.create(json.dumps(content).encode())
+
+    def create(self, content: bytes) -> None:
+        """Add a small file that appears whole or not at all. Its name must still be free."""
         draft = Location(self.spark, f"{self.path.rpartition('/')[0]}/.{uuid4().hex}.draft")
         stream = self._system.create(draft._path, False)
         try:
-            stream.write(json.dumps(content).encode())
+            stream.write(content)
         finally:
             stream.close()
         draft.move_to(self)
@@ -57,9 +61,16 @@ class Location:
         if target.exists() or not self._system.rename(self._path, target._path):
             raise FileExistsError(target.path)
 
-    def create_temporary_folder(self) -> None:
-        """Make the folder, which must be new, and have it removed when the application ends."""
-        if self.exists():
-            raise FileExistsError(self.path)
+
+class TemporaryFolder(Location):
+    """A new folder under a random name. It is removed on request, or else when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent.rstrip('/')}/nightload-{uuid4().hex}")
         self._system.mkdirs(self._path)
         self._system.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        """Remove the folder and all that was written to it."""
+        self._system.delete(self._path, True)
+        self._system.cancelDeleteOnExit(self._path)

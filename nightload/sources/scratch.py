@@ -3,13 +3,12 @@
 import re
 import tempfile
 from functools import partial
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from nightload.session import run_together
-from nightload.sources.files import Location
+from nightload.sources.files import TemporaryFolder
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -19,26 +18,54 @@ def _shared_folder(spark: SparkSession) -> str:
         return configured
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="nightload-"))
-    return context.getCheckpointDir()
+    return tempfile.gettempdir()
 
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty, shared folder that lasts as long as the Spark application."""
-    folder = Location(spark, f"{_shared_folder(spark).rstrip('/')}/nightload-{uuid4().hex}")
-    folder.create_temporary_folder()
-    return folder.path
+    return TemporaryFolder(spark, _shared_folder(spark)).path
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and return them without their lineage.
+class Scratch:
+    """The intermediate tables of one piece of work. Leaving its ``with`` block removes those that are left."""
+
+    def __init__(self):
+        self._folders: dict[DataFrame, TemporaryFolder] = {}
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *error) -> None:
+        self.release(*self._folders)
+
+    def materialize(self, rows: DataFrame) -> DataFrame:
+        """Compute the rows once and return them without their lineage.
 
-    Unlike a checkpoint, a written table gives Spark its true size to plan the next joins with.
-    """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+        Unlike a checkpoint, a written table gives Spark its true size to plan the next joins with.
+        """
+        spark = rows.sparkSession
+        folder = TemporaryFolder(spark, _shared_folder(spark))
+        rows.write.parquet(f"{folder.path}/rows")
+        stored = spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
+        self._folders[stored] = folder
+        return stored
+
+    def materialize_and_count(self, rows: DataFrame, /, **conditions: str) -> tuple[DataFrame, dict[str, int]]:
+        """Like ``materialize``, also counting the rows that meet each SQL condition while they are written."""
+        observation = Observation()
+        counts = (F.expr(f"count_if({condition}) AS {name}") for name, condition in conditions.items())
+        stored = self.materialize(rows.observe(observation, *counts))
+        return stored, observation.get
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove tables that were made here, once nothing will read them again."""
+        for table in tables:
+            self._folders.pop(table).remove()
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """An intermediate table that lasts as long as the Spark application, for results that are read lazily."""
+    return Scratch().materialize(rows)
 
 
 def materialize_together(*tables: DataFrame) -> list[DataFrame]:
@@ -48,7 +75,4 @@ def materialize_together(*tables: DataFrame) -> list[DataFrame]:
 
 def materialize_and_count(rows: DataFrame, /, **conditions: str) -> tuple[DataFrame, dict[str, int]]:
     """Like ``materialize``, also counting the rows that meet each SQL condition while they are written."""
-    observation = Observation()
-    counts = (F.expr(f"count_if({condition}) AS {name}") for name, condition in conditions.items())
-    stored = materialize(rows.observe(observation, *counts))
-    return stored, observation.get
+    return Scratch().materialize_and_count(rows, **conditions)
