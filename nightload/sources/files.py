@@ -18,6 +18,10 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.path}/{name}")
 
+    def uri(self) -> str:
+        """The full address, with the scheme of the default file system if the path has none."""
+        return self._system.makeQualified(self._path).toUri().toString()
+
     def exists(self) -> bool:
         """Whether there is a file or folder here."""
         return self._system.exists(self._path)
