@@ -6,6 +6,8 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from nightload.session import shuffle_partitions
+
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -19,6 +21,16 @@ def text_or_empty() -> Column:
     return F.coalesce("text", F.lit(""))
 
 
+def spaces_only(text: Column) -> Column:
+    """The text with a space for every tab, line break and other character of ASCII white space."""
+    return F.regexp_replace(text, r"[\t-\r]", " ")
+
+
+def words_of(text: Column) -> Column:
+    """The runs of characters between ASCII white space."""
+    return F.array_remove(F.split(spaces_only(text), " "), "")
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Use a value several times but compute it once.
 
@@ -56,10 +68,14 @@ def attach(documents: DataFrame, findings: DataFrame) -> tuple[DataFrame, str]:
     return documents.join(packed, F.col("doc_id") == F.col(name)["doc_id"], "left"), name
 
 
+def text_size(documents: DataFrame) -> int:
+    """The bytes in all texts."""
+    return documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+
+
 def shard_count(documents: DataFrame, bytes_per_shard: int) -> int:
-    """How many shards keep the text behind each below a size. There is at least one for every core."""
-    size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    return max(documents.sparkSession.sparkContext.defaultParallelism, -(-size // bytes_per_shard))
+    """How many shards keep the text behind each below a size. There is at least one per shuffle partition."""
+    return max(shuffle_partitions(documents.sparkSession), -(-text_size(documents) // bytes_per_shard))
 
 
 @contextmanager

@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nightload.llm.documents import let, text_or_empty
+from nightload.llm.documents import let, spaces_only, text_or_empty, words_of
 
 _PHRASE_WORDS = 3
 
@@ -50,8 +50,7 @@ def measures(text: Column) -> dict[str, Column]:
     ``word_chars`` are the code points in words, ``n_lines`` the lines with a word, and ``n_dup_lines`` those of
     them that equal an earlier line. ``n_repeat_words`` lie in a three-word phrase that the text has twice or more.
     """
-    spaced = F.regexp_replace(text, r"[\t-\r]", " ")
-    words = F.array_remove(F.split(spaced, " "), "")
+    words = words_of(text)
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S"))
 
     def characters(kind: str) -> Column:
@@ -59,7 +58,7 @@ def measures(text: Column) -> dict[str, Column]:
 
     counts = {
         "n_words": F.size(words),
-        "word_chars": F.length(F.replace(spaced, F.lit(" "))),
+        "word_chars": F.length(F.replace(spaces_only(text), F.lit(" "))),
         "n_symbols": characters("[#*$%&|<>]"),
         "n_capitals": characters(r"\p{Lu}"),
         "n_non_letters": characters(r"[^\p{L}\s\p{M}]"),
