@@ -1,16 +1,93 @@
-"""Each operator over a whole corpus folder, as a report with one row per document."""
+"""Each operator over a whole corpus folder, as a report with one row per document.
 
-from pyspark.sql import DataFrame, SparkSession
+Long results appear as digests, so that two runs can be compared row by row.
+"""
+
+import hashlib
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nightload.llm import lines, quality
-from nightload.llm.documents import read_table
+from nightload.llm import bpe, credentials, quality
+from nightload.llm.batches import Columns, with_computed
+from nightload.llm.decontamination import find_contamination
+from nightload.llm.documents import one_row_per_id, read_table, text_or_empty, words_of
+from nightload.llm.jaccard import jaccard_join
+from nightload.llm.language_model import train_language_model
+from nightload.llm.lines import deduplicate_lines
+from nightload.llm.pieces import vocabulary_path
+from nightload.llm.substrings import deduplicate_substrings
+from nightload.llm.token_files import read_token_files, write_token_files
+from nightload.llm.toxicity import train_toxicity_model
+from nightload.sources.scratch import scratch_folder
+
+TOKENIZER_FILE = "byte_bpe_50k.json"
+RANK_FILE = "byte_bpe_multi_50k.tiktoken"
+END_ID = 2
+
+
+def substring_dedup(spark: SparkSession, source: str) -> DataFrame:
+    """How many words each text loses to runs of 20 that start earlier, and a digest of those that stay."""
+    shortened = deduplicate_substrings(read_table(spark, source, "documents"), min_words=20)
+    digest = F.sha2(F.array_join(words_of(text_or_empty()), " "), 256)
+    return shortened.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
+
+
+def secret_scan(spark: SparkSession, source: str) -> DataFrame:
+    """Each text's secrets in the fixed formats, counted and digested, and the ``spans`` of all its secrets."""
+    scanned = credentials.scan_secrets(read_table(spark, source, "documents"))
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
+
+    def listed(secrets: Column) -> Column:
+        spans = F.transform(secrets, lambda secret: F.concat_ws(":", secret["kind"], secret["start"], secret["end"]))
+        return F.array_join(spans, ",")
+
+    return scanned.select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in credentials.FORMATS),
+        F.sha2(listed(of_kinds(*credentials.FORMATS)), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+    )
+
+
+def ngram_jaccard_join(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's component and number of links, where links join sets of three-word shingles 90% alike."""
+    return jaccard_join(read_table(spark, source, "documents"), shingle_words=3, threshold=0.9)
+
+
+def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Each text's toxicity, by a model that hasn't seen the labels of the ``held_out`` fifth."""
+    documents, held_out = read_table(spark, source, "documents"), _fold(5) == 0
+    model = train_toxicity_model(documents, read_table(spark, source, "labels").where(~held_out))
+    predicted = (F.col("toxicity") >= 0.5).cast("int")
+    return model.score(documents).select(
+        "doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"), predicted.alias("predicted")
+    )
 
 
 def line_dedup(spark: SparkSession, source: str) -> DataFrame:
-    """Each text without the runs of three or more lines that occur earlier, and the lines that went."""
-    shortened = lines.deduplicate_lines(read_table(spark, source, "documents"))
-    return shortened.select("doc_id", F.size("removed_lines").cast("long").alias("n_removed"), "removed_lines", "text")
+    """Each text without the runs of three or more lines that occur earlier, and how many lines went."""
+    shortened = deduplicate_lines(read_table(spark, source, "documents"))
+    return shortened.select("doc_id", F.size("removed_lines").cast("long").alias("n_removed"), "text")
+
+
+def language_model_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Each text's probability under a trigram model of all texts but the ``held_out`` seventh."""
+    documents, held_out = read_table(spark, source, "documents"), _fold(7) == 2
+    model = train_language_model(documents.where(~held_out))
+    return model.score(documents).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.n_tokens).cast("long").alias("train_tokens"),
+        F.col("unigram_log_probability").alias("base_score"),
+        F.col("log_probability").alias("score"),
+        "perplexity",
+    )
 
 
 def quality_rules(spark: SparkSession, source: str) -> DataFrame:
@@ -20,3 +97,46 @@ def quality_rules(spark: SparkSession, source: str) -> DataFrame:
     known = {name: F.col(name) for name in counts}
     base_failed = quality.TOO_SHORT.rejects(known) | quality.REPETITIVE.rejects(known)
     return judged.select("doc_id", *counts, base_failed.alias("base_failed"), "kept")
+
+
+def token_plane_files(
+    spark: SparkSession, source: str, folder: str | None = None, tokenizers: str | None = None
+) -> DataFrame:
+    """Write the corpus as token files, and give each document's place, length and checksum as read from them."""
+    folder = folder or scratch_folder(spark)
+    documents = read_table(spark, source, "documents")
+    write_token_files(documents, folder, vocabulary_path(TOKENIZER_FILE, tokenizers), END_ID)
+    return read_token_files(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def bpe_round_trip(spark: SparkSession, source: str, tokenizers: str | None = None) -> DataFrame:
+    """Each text's number of tokens, and digests of its ids and of what they decode to."""
+    vocabulary = bpe.Vocabulary.from_rank_file(vocabulary_path(RANK_FILE, tokenizers))
+    decoded = bpe.decode(bpe.encode(read_table(spark, source, "documents"), vocabulary), vocabulary)
+    return with_computed(decoded, F.col("ids"), _digest_ids, "ids_sha256 string").select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        "ids_sha256",
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def benchmark_contamination(spark: SparkSession, source: str) -> DataFrame:
+    """Whether each document is ``contaminated``, by how many items, and the ``item_id`` that it overlaps most."""
+    documents = one_row_per_id(read_table(spark, source, "documents"))
+    matches = find_contamination(documents, read_table(spark, source, "benchmark"))
+    per_document = matches.groupBy("doc_id").agg(
+        F.expr("count(*) AS n_items"),
+        F.expr("min_by(item_id, struct(-overlap, item_id)) AS item_id"),
+        F.expr("max(overlap) AS overlap"),
+    )
+    joined = documents.select("doc_id").join(per_document, "doc_id", "left").fillna(0, ["n_items", "overlap"])
+    return joined.selectExpr("doc_id", "n_items > 0 AS contaminated", "n_items", "item_id", "overlap")
+
+
+def _fold(count: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % count
+
+
+def _digest_ids(lists: pa.ListArray) -> Columns:
+    return {"ids_sha256": [hashlib.sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in lists]}
