@@ -1,69 +1,100 @@
-"""Toxicity from two class-conditional Kneser-Ney bigram models.
+"""Toxicity from two class-conditional Kneser-Ney models of how words are spelled.
 
-Each class backs off from its word pairs to its own continuation counts, and from those to counts that both
-classes share. A discount is the same share of either class's size, so the larger class gains nothing from having
-seen more. An expression too rare to outlast the discounts is therefore as likely in one class as in the other,
-and needs no entry. The difference of the two log-likelihoods per token is turned into a probability by a logistic
-curve, fitted on labelled texts that the counts haven't seen.
+Byte n-grams within words carry an insult over to its inflections and compounds, in any language. Each class keeps
+its own discounted counts of the n-grams that tell the classes apart across many texts. All other counts, among
+them those of every rare expression, go to a Kneser-Ney backoff model that both classes share. So neither chance
+nor the size or language mix of a class moves a score. The difference of the two log-likelihoods per byte becomes
+a probability through a logistic curve, which is fitted on texts that the counts haven't seen.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightload.llm.batches import Columns, map_slices, with_computed
-from nightload.llm.documents import one_row_per_id, prompt_shuffle_cleanup, text_or_empty
-from nightload.llm.language_model import END, START
-from nightload.llm.shards import add_up
-from nightload.llm.words import Words, combine, split_terms
+from nightload.llm.calibration import Curve
+from nightload.llm.documents import let, one_row_per_id, prompt_shuffle_cleanup, text_or_empty, words_of
+from nightload.llm.words import spell_terms
 from nightload.sources.scratch import Scratch
 
-_CLASSES = ["ordinary", "toxic"]
+_ORDER = 8
+_DISCOUNT = 0.75
 _FOLDS = 4
-_NEWTON_STEPS = 50
+
+# How often an n-gram occurs in each class, and in how many of its texts.
+_COUNTS, _TEXTS = ["ordinary", "toxic"], ["ordinary_texts", "toxic_texts"]
+
+
+class _Level(NamedTuple):
+    """One step of the interpolation. Each table has a column per class, or one for both, and a last row for misses."""
+
+    length: int
+    ngrams: pd.Index
+    probabilities: np.ndarray
+    contexts: pd.Index
+    backoff_weights: np.ndarray
+
+    @classmethod
+    def of(cls, length: int, ngrams: np.ndarray, counts: np.ndarray, kept: np.ndarray) -> "_Level":
+        """From each n-gram's counts, and the part of them that the discount leaves."""
+        contexts, numbers = np.unique(ngrams >> 8, return_inverse=True)
+        totals, weights = np.zeros((len(contexts), counts.shape[1])), np.ones((len(contexts) + 1, counts.shape[1]))
+        np.add.at(totals, numbers, counts)
+        probabilities = np.divide(kept, totals[numbers], out=np.zeros(kept.shape), where=kept > 0)
+        np.subtract.at(weights, numbers, probabilities)
+        used, weighted = probabilities.any(axis=1), np.append((weights[:-1] < 1).any(axis=1), True)
+        probabilities = np.pad(probabilities[used], ((0, 1), (0, 0)))
+        return cls(length, pd.Index(ngrams[used]), probabilities, pd.Index(contexts[weighted[:-1]]), weights[weighted])
+
+    def interpolate(self, spelled: np.ndarray, lower: np.ndarray) -> np.ndarray:
+        """This level's probabilities, given those of the level below."""
+        ngrams = spelled.view(np.uint64) & (1 << 8 * self.length) - 1
+        own = self.probabilities[self.ngrams.get_indexer(ngrams)]
+        return own + self.backoff_weights[self.contexts.get_indexer(ngrams >> 8)] * lower
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The two models. Each table has a column per class, and a last row for what has no entry."""
+    """The shared levels from the shortest n-grams up, then the level of the classes; and the logistic curve."""
 
-    words: pd.Index
-    word_probabilities: np.ndarray
-    backoff_weights: np.ndarray
-    pairs: pd.Index
-    pair_probabilities: np.ndarray
-    slope: float = 1.0
-    intercept: float = 0.0
+    levels: list[_Level]
+    curve: Curve = Curve()
 
     def score(self, documents: DataFrame) -> DataFrame:
-        """Add each ``text``'s ``log_likelihood_ratio`` per token, and its ``toxicity`` from 0 to 1.
+        """Add each ``text``'s ``log_likelihood_ratio`` per byte, and its ``toxicity`` from 0 to 1.
 
-        Nothing but the text is read. A null or empty text is the end token alone, and is scored as such.
+        Nothing but the text is read. A null text, or one without words, has a ratio of 0.
         """
         shared = documents.sparkSession.sparkContext.broadcast(self)
 
         def compute(texts: pa.Array) -> Columns:
-            model = shared.value
-            ordinary, toxic = model.log_likelihoods(texts).T
-            ratios = toxic - ordinary
-            return {"log_likelihood_ratio": ratios, "toxicity": _logistic(model.slope * ratios + model.intercept)}
+            ordinary, toxic = shared.value.log_likelihoods(texts)
+            return {"log_likelihood_ratio": toxic - ordinary, "toxicity": shared.value.curve(toxic - ordinary)}
 
         return with_computed(documents, F.col("text"), compute, "log_likelihood_ratio double, toxicity double")
 
     def log_likelihoods(self, texts: pa.Array) -> np.ndarray:
-        """For each text, the mean natural logarithm of its tokens' probabilities in each class."""
-        tokens = _tokens(texts)
-        contexts = tokens.preceding(START).hashes
-        words = Words(self.words.get_indexer(tokens.hashes), tokens.bounds)
-        weights = self.backoff_weights[words.preceding(self.words.get_indexer([START])[0]).hashes]
-        own = self.pair_probabilities[self.pairs.get_indexer(combine([contexts, tokens.hashes]))]
-        logarithms = np.log(own + weights * self.word_probabilities[words.hashes])
-        return np.add.reduceat(logarithms, tokens.bounds[:-1]) / tokens.counts()[:, None]
+        """For each class and text, the mean natural logarithm of the probabilities of its bytes."""
+        spelled = spell_terms(texts, _ORDER)
+        numbers, distinct = pd.factorize(spelled.hashes, size_hint=1024)
+        filled, means = np.flatnonzero(spelled.counts()), np.zeros((len(_COUNTS), len(texts)))
+        for own, logarithms in zip(means, np.log(self.probabilities(distinct)).T):
+            own[filled] = np.add.reduceat(logarithms[numbers], spelled.bounds[filled]) / spelled.counts()[filled]
+        return means
+
+    def probabilities(self, spelled: np.ndarray) -> np.ndarray:
+        """For each n-gram and class, the probability of its last byte after the others."""
+        probabilities = np.full((len(spelled), 1), 1 / 256)
+        for level in self.levels:
+            probabilities = level.interpolate(spelled, probabilities)
+        return probabilities
 
 
 def train_toxicity_model(
@@ -71,109 +102,93 @@ def train_toxicity_model(
     labels: DataFrame,
     *,
     rows_per_class: int = 10_000,
-    least_discount: float = 3.0,
-    entries_per_class: int = 50_000,
+    max_ngrams: int = 250_000,
+    min_evidence: float = 20.0,
 ) -> ToxicityModel:
     """Learn from the documents for which ``labels`` has a ``doc_id`` and a ``toxic`` of 0 or 1.
 
     At most ``rows_per_class`` labelled rows of each class are used, chosen by a hash of their ids. Other labels
-    are ignored; a document or text with both labels is toxic, and a repeated text counts once. A pair counts once
-    per text. The smaller class is discounted by ``least_discount`` or by its size over ``entries_per_class``,
-    whichever is more. So fewer than that many words, and pairs, of a class have an entry, which bounds what is
-    collected and broadcast. Without texts of both classes, every text gets the smoothed share of toxic ones.
+    are ignored, a document with both labels is toxic, and copies of a text, even near ones, count once. The model
+    holds the ``max_ngrams`` most frequent n-grams, which bounds what is collected and broadcast. An n-gram tells
+    the classes apart if a G-test of the texts that have it gives ``min_evidence``, which chance does once in
+    100,000. Without texts of both classes, every text gets the smoothed share of toxic ones.
     """
+    columns = ", ".join(f"{name} long" for name in ["ngram", "fold", *_COUNTS, *_TEXTS])
     with Scratch() as scratch, prompt_shuffle_cleanup(documents.sparkSession):
         examples = scratch.materialize(_examples(documents, labels, rows_per_class))
-        counts = map_slices(examples.where("fold > 0"), _count_pairs, "context long, word long, ordinary long, toxic long")
-        pairs = scratch.materialize(counts.groupBy("context", "word").agg(*(F.sum(n).alias(n) for n in _CLASSES)))
-        model = _estimate(pairs, least_discount, entries_per_class)
-        unseen = model.score(examples.where("fold = 0")).select("log_likelihood_ratio", "label").toArrow()
-    slope, intercept = _fit_logistic(*(column.to_numpy() for column in unseen.columns))
-    return replace(model, slope=slope, intercept=intercept)
+        counts = scratch.materialize(map_slices(examples, _count_ngrams, columns))
+        estimate = partial(_estimate, max_ngrams=max_ngrams, min_evidence=min_evidence)
+        trial = estimate(examples.where("fold > 0"), counts.where("fold > 0")).score(examples.where("fold = 0"))
+        unseen = trial.select("log_likelihood_ratio", "label").toArrow().sort_by("log_likelihood_ratio")
+        return replace(estimate(examples, counts), curve=Curve.fit(*(column.to_numpy() for column in unseen.columns)))
 
 
 def _examples(documents: DataFrame, labels: DataFrame, rows_per_class: int) -> DataFrame:
+    """Texts with their ``label``; those of ``fold`` 0 are for fitting the curve."""
+
+    def least_phrase(words: Column) -> Column:
+        return F.array_min(F.transform(words, lambda word, place: F.xxhash64(F.slice(words, place + 1, 5))))
+
     valid = labels.select("doc_id", F.col("toxic").cast("int")).where("doc_id IS NOT NULL AND toxic IN (0, 1)")
-    shuffled = valid.groupBy("doc_id").agg(F.max("toxic").alias("label")).orderBy(F.xxhash64("doc_id"))
-    ordinary, toxic = (shuffled.where(F.col("label") == label).limit(rows_per_class) for label in (0, 1))
+    judged = valid.groupBy("doc_id").agg(F.max("toxic").alias("label"))
+    classes = (judged.where(F.col("label") == label) for label in (0, 1))
+    ordinary, toxic = (rows.orderBy(F.xxhash64("doc_id")).limit(rows_per_class) for rows in classes)
     texts = one_row_per_id(documents).select("doc_id", text_or_empty().alias("text"))
     labelled = texts.join(F.broadcast(ordinary.union(toxic)), "doc_id")
-    distinct = labelled.groupBy("text").agg(F.max("label").alias("label"))
-    return distinct.withColumn("fold", F.pmod(F.xxhash64("text"), _FOLDS))
-
-
-def _tokens(texts: pa.Array) -> Words:
-    return split_terms(texts).padded(1, END)
-
-
-def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    for batch in batches:
-        tokens = _tokens(batch["text"])
-        contexts, words, owners = add_up(np.stack([tokens.preceding(START).hashes, tokens.hashes, tokens.owners()]), 3)
-        labels = batch["label"].to_numpy()[owners]
-        yield dict(zip(["context", "word", *_CLASSES], add_up(np.stack([contexts, words, 1 - labels, labels]), 2)))
-
-
-def _estimate(pairs: DataFrame, least_discount: float, entries_per_class: int) -> ToxicityModel:
-    sizes = np.array(pairs.agg(*(F.zeroifnull(F.sum(name)) for name in _CLASSES)).first(), float)
-    if not sizes.all():
-        nothing = pd.Index([], np.int64)
-        return ToxicityModel(nothing, np.ones((1, 2)), np.ones((1, 2)), nothing, np.zeros((1, 2)))
-    discounts = sizes * max(least_discount / sizes.min(), 1 / entries_per_class)
-    per_class = dict(zip(_CLASSES, discounts.tolist()))
-    outlasts = " OR ".join(f"{name} > {discount}D" for name, discount in per_class.items())
-
-    # A continuation count is what the discounts took from the pairs that end in the word. With a discount of at
-    # most 1, that is the discount times the number of different words before it.
-    taken = [F.sum(F.least(name, F.lit(discount))).alias(f"{name}_taken") for name, discount in per_class.items()]
-    words = pairs.groupBy("word").agg(*(F.sum(name).alias(name) for name in _CLASSES), *taken)
-    words, kept = (rows.where(outlasts).toArrow().to_pandas() for rows in (words, pairs))
-    words, kept = words.set_index("word").sort_index(), kept.sort_values(["context", "word"])
-    all_taken, vocabulary_size = np.split(pairs.agg(*taken, F.count_distinct("word")).first(), [2])
-
-    own = np.maximum(words[[f"{name}_taken" for name in _CLASSES]].to_numpy() - discounts, 0)
-    passed_on = 1 - own.sum(axis=0) / all_taken
-    shared = (np.minimum(words[[f"{name}_taken" for name in _CLASSES]].to_numpy(), discounts) / all_taken).sum(axis=1)
-    shared /= passed_on.sum()
-    # One more word stands for all unknown ones, and the words without an entry share what is left evenly.
-    shared *= vocabulary_size / (vocabulary_size + 1)
-    rare = (1 - shared.sum()) / (vocabulary_size + 1 - len(words))
-
-    # A word is a context as often as it occurs, and the start of a text as often as the end.
-    index = words.index.append(pd.Index([START]))
-    as_context = words[_CLASSES].reindex([*words.index, END]).to_numpy()
-    as_context[-1] = pairs.where(F.col("context") == START).agg(*(F.sum(name) for name in _CLASSES)).first()
-    contexts = index.get_indexer(kept["context"])
-    pair_probabilities = np.maximum(kept[_CLASSES].to_numpy() - discounts, 0) / np.maximum(as_context[contexts], 1)
-    backoff_weights = np.ones((len(index) + 1, 2))
-    np.subtract.at(backoff_weights, contexts, pair_probabilities)
-    return ToxicityModel(
-        index,
-        np.vstack([own / all_taken + np.outer(shared, passed_on), np.zeros(2), rare * passed_on]),
-        backoff_weights,
-        pd.Index(combine([kept["context"].to_numpy(), kept["word"].to_numpy()])),
-        np.vstack([pair_probabilities, np.zeros(2)]),
+    families = labelled.groupBy(let(words_of(F.col("text")), least_phrase).alias("family"), "label")
+    return families.agg(F.max("text").alias("text")).selectExpr(
+        "text", "label", f"least(pmod(xxhash64(family), {_FOLDS}), 1) AS fold"
     )
 
 
-def _logistic(values: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(values / 2)
-
-
-def _fit_logistic(ratios: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
-    """Slope and intercept, with Platt's smoothed targets so that cleanly separated classes give finite ones."""
-    toxic, ordinary = labels.sum(), len(labels) - labels.sum()
-    weights = np.array([0.0, np.log((toxic + 1) / (ordinary + 1))])
-    if not (toxic and ordinary and ratios[labels == 1].mean() > ratios[labels == 0].mean()):
-        return 1.0, weights[1]
-    targets = np.where(labels == 1, (toxic + 1) / (toxic + 2), 1 / (ordinary + 2))
-    inputs = np.column_stack([ratios, np.ones(len(ratios))])
-
-    def loss(candidate: np.ndarray) -> float:
-        return np.sum(np.logaddexp(0, inputs @ candidate) - targets * (inputs @ candidate))
-
-    for _ in range(_NEWTON_STEPS):
-        fitted = _logistic(inputs @ weights)
-        step = np.linalg.lstsq((inputs.T * fitted * (1 - fitted)) @ inputs, inputs.T @ (targets - fitted))[0]
-        weights = min((weights + step / 2**halvings for halvings in range(8)), key=loss)
-    return weights[0], weights[1]
+def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    for batch in batches:
+        for fold in (0, 1):
+            own = batch.filter(batch["fold"].to_numpy() == fold)
+            spelled = spell_terms(own["text"], _ORDER)
+            numbers, distinct = pd.factorize(spelled.hashes, size_hint=1024)
+            counts, texts = np.zeros((2, len(_COUNTS), len(distinct)), np.int64)
+            for label, found in zip(own["label"].to_numpy(), np.split(numbers, spelled.bounds[1:-1])):
+                np.add.at(counts[label], found, 1)
+                texts[label, found] += 1
+            sums = dict(zip([*_COUNTS, *_TEXTS], [*counts, *texts]))
+            yield {"ngram": distinct, "fold": np.full_like(distinct, fold), **sums}
+
+
+def _estimate(examples: DataFrame, counts: DataFrame, max_ngrams: int, min_evidence: float) -> ToxicityModel:
+    class_sizes = np.array(examples.selectExpr("count_if(label = 0)", "count_if(label = 1)").first())
+    summed = counts.groupBy("ngram").agg(*(F.sum(name).alias(name) for name in [*_COUNTS, *_TEXTS]))
+    frequent = summed.orderBy(F.expr("-ordinary - toxic"), "ngram").limit(max_ngrams).toArrow().to_pandas()
+    return ToxicityModel(_levels(frequent, class_sizes, min_evidence))
+
+
+def _levels(table: pd.DataFrame, class_sizes: np.ndarray, min_evidence: float) -> list[_Level]:
+    ngrams, counts = table["ngram"].to_numpy().view(np.uint64), table[_COUNTS].to_numpy()
+    kept = _class_counts(ngrams, counts, _evidence(table[_TEXTS].to_numpy(), class_sizes) >= min_evidence)
+    shared, shares = (counts - kept).sum(axis=1), (counts - kept).sum(axis=0) / max((counts - kept).sum(), 1)
+    levels = [_Level.of(_ORDER, ngrams, kept + np.outer(shared, shares), np.maximum(kept - _DISCOUNT, 0))]
+    ngrams, shared = ngrams[shared > 0], shared[shared > 0]
+    for length in range(_ORDER, 0, -1):
+        levels.append(_Level.of(length, ngrams, shared[:, None], shared[:, None] - _DISCOUNT))
+        # A shorter n-gram counts once for each byte that precedes it.
+        ngrams, shared = np.unique(ngrams & (1 << 8 * (length - 1)) - 1, return_counts=True)
+    return levels[::-1]
+
+
+def _class_counts(ngrams: np.ndarray, counts: np.ndarray, tells: np.ndarray) -> np.ndarray:
+    """A class keeps its counts of the telling n-grams, and those of the word beginnings that lead to them."""
+    kept, beginnings = counts * tells[:, None], pd.Index(ngrams).get_indexer(ngrams >> 8)
+    continuing = np.flatnonzero(beginnings >= 0)
+    for _ in range(_ORDER - 1):
+        leading = np.zeros_like(kept)
+        np.add.at(leading, beginnings[continuing], kept[continuing])
+        kept = np.clip(leading, kept, counts)
+    return kept
+
+
+def _evidence(texts_with: np.ndarray, class_sizes: np.ndarray) -> np.ndarray:
+    """The G statistic of each n-gram's table of texts with and without it, by class."""
+    observed = np.stack([texts_with, class_sizes - texts_with])
+    expected = observed.sum(axis=2, keepdims=True) * class_sizes / max(class_sizes.sum(), 1)
+    ratios = np.divide(observed, expected, out=np.ones(observed.shape), where=observed > 0)
+    return 2 * (observed * np.log(ratios)).sum(axis=(0, 2))

@@ -71,12 +71,9 @@ class Words(NamedTuple):
 
 def split_words(texts: pa.Array, reading: bytes = EXACT) -> Words:
     """The words of each text; a null text has none."""
-    ended = pc.binary_join_element_wise(texts.cast(pa.string()).fill_null(""), "", " ")
-    raw, offsets = text_bytes(ended)
-    data = np.frombuffer(raw.tobytes().translate(reading), np.uint8)
-    edges = np.flatnonzero(np.diff(data != ord(" "), prepend=False))
-    starts, ends = edges[0::2], edges[1::2]
-    return Words(hash_spans(data, starts, ends - starts), np.searchsorted(starts, offsets))
+    data, offsets = _spaced(texts, reading)
+    starts, lengths = _word_spans(data)
+    return Words(hash_spans(data, starts, lengths), np.searchsorted(starts, offsets))
 
 
 def split_terms(texts: pa.Array) -> Words:
@@ -84,6 +81,32 @@ def split_terms(texts: pa.Array) -> Words:
     return split_words(pc.utf8_lower(texts), _WITHOUT_PUNCTUATION)
 
 
+def spell_terms(texts: pa.Array, length: int) -> Words:
+    """For each byte of each term, and for the space that ends it, the term's last ``length`` bytes up to there.
+
+    In place of a hash, the at most eight bytes themselves make up the number, with the latest one lowest.
+    """
+    data, offsets = _spaced(pc.utf8_lower(texts), _WITHOUT_PUNCTUATION)
+    starts, lengths = _word_spans(data)
+    bounds = bounds_of(lengths + 1)
+    depths = np.arange(bounds[-1], dtype=np.int32) - np.repeat(bounds[:-1].astype(np.int32), lengths + 1)
+    eight_bytes_up_to = np.ndarray(len(data), ">u8", np.concatenate([np.zeros(7, np.uint8), data]), strides=(1,))
+    spelled = eight_bytes_up_to[np.repeat(starts.astype(np.int32), lengths + 1) + depths].astype(np.uint64)
+    spelled &= _LOW_BYTES[np.minimum(depths + 1, length)]
+    return Words(spelled.view(np.int64), bounds[np.searchsorted(starts, offsets)])
+
+
+def _spaced(texts: pa.Array, reading: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Like ``text_bytes``, with a space for every separator and one after each text."""
+    data, offsets = text_bytes(pc.binary_join_element_wise(texts.cast(pa.string()).fill_null(""), "", " "))
+    return np.frombuffer(data.tobytes().translate(reading), np.uint8), offsets
+
+
+def _word_spans(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    edges = np.flatnonzero(np.diff(data != ord(" "), prepend=False))
+    return edges[0::2], edges[1::2] - edges[0::2]
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts in a row, and the offsets between which each lies. A null text is empty."""
     texts = texts.cast(pa.large_binary()).fill_null(b"")
