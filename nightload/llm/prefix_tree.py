@@ -34,7 +34,7 @@ class Sets:
 
     def overlaps(self, numbers: np.ndarray, elements: np.ndarray) -> np.ndarray:
         """How many of the ascending elements each of some sets has."""
-        words, masks = _as_bits(elements)
+        words, masks = _as_bits(elements[elements < self._universe])
         return np.bitwise_count(self._bits[numbers[:, None], words] & masks).sum(axis=1, dtype=np.int64)
 
     def remaining(self, numbers: np.ndarray, element: int) -> np.ndarray:
