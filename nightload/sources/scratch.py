@@ -2,6 +2,9 @@
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -63,9 +66,23 @@ class Scratch:
             self._folders.pop(table).remove()
 
 
+_enclosing: ContextVar[Scratch | None] = ContextVar("scratch", default=None)
+
+
+@contextmanager
+def releasing_scratch() -> Iterator[None]:
+    """Remove, when the block ends, all that ``materialize`` stored in it. For work that publishes its own results."""
+    with Scratch() as scratch:
+        token = _enclosing.set(scratch)
+        try:
+            yield
+        finally:
+            _enclosing.reset(token)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
-    """An intermediate table that lasts as long as the Spark application, for results that are read lazily."""
-    return Scratch().materialize(rows)
+    """An intermediate table that lasts as long as ``releasing_scratch`` around it, or else as the application."""
+    return (_enclosing.get() or Scratch()).materialize(rows)
 
 
 def materialize_together(*tables: DataFrame) -> list[DataFrame]:
@@ -75,4 +92,4 @@ def materialize_together(*tables: DataFrame) -> list[DataFrame]:
 
 def materialize_and_count(rows: DataFrame, /, **conditions: str) -> tuple[DataFrame, dict[str, int]]:
     """Like ``materialize``, also counting the rows that meet each SQL condition while they are written."""
-    return Scratch().materialize_and_count(rows, **conditions)
+    return (_enclosing.get() or Scratch()).materialize_and_count(rows, **conditions)

@@ -12,6 +12,7 @@ from tests.unruly import unruly_extracts
 def spark(tmp_path_factory):
     """A session that refuses joins without a key, in a time zone whose daylight saving exposes any reliance on it."""
     folder = tmp_path_factory.mktemp("spark")
+    java_options = f"-XX:ReservedCodeCacheSize=512m -Dderby.stream.error.file={folder / 'derby.log'}"
     session = create_session(
         "nightload-tests",
         "local[*]",
@@ -20,8 +21,9 @@ def spark(tmp_path_factory):
             "spark.sql.crossJoin.enabled": "false",
             "spark.sql.session.timeZone": "America/Toronto",
             "spark.sql.warehouse.dir": str(folder / "catalog"),
+            "spark.checkpoint.dir": str(folder / "shared"),
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": f"-XX:ReservedCodeCacheSize=512m -Dderby.stream.error.file={folder / 'derby.log'}",
+            "spark.driver.extraJavaOptions": java_options,
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
         },

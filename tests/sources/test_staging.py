@@ -3,8 +3,15 @@ import pyarrow.parquet as pq
 import pytest
 
 from nightload.sources import staging as staging_module
+from nightload.sources.files import Location
 from nightload.sources.schemas import SCHEMAS, SchemaMismatch
-from nightload.sources.scratch import materialize, materialize_and_count
+from nightload.sources.scratch import (
+    Scratch,
+    materialize,
+    materialize_and_count,
+    materialize_together,
+    releasing_scratch,
+)
 from nightload.sources.staging import Staging
 from tests.support import bag, day, frame, settings, write_staging
 
@@ -47,8 +54,20 @@ def test_the_catalogue_is_broadcast_only_while_it_is_small(spark, tmp_path, monk
 
 def test_intermediate_tables_lie_in_the_shared_checkpoint_folder(spark):
     (file,) = materialize(spark.range(1, numPartitions=1)).inputFiles()
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    assert shared.removeprefix("file:") in file
+    assert spark.conf.get("spark.checkpoint.dir") in file
+
+
+def test_intermediate_tables_go_when_they_are_released_or_their_work_ends(spark):
+    def exists(table):
+        return Location(spark, table.inputFiles()[0]).exists()
+
+    lasting = materialize(spark.range(1))
+    with Scratch() as scratch, releasing_scratch():
+        superseded, last = scratch.materialize(lasting), scratch.materialize(lasting)
+        side_by_side = materialize_together(lasting, lasting)
+        scratch.release(superseded)
+        assert not exists(superseded) and all(map(exists, [last, *side_by_side]))
+    assert exists(lasting) and not any(map(exists, [last, *side_by_side]))
 
 
 def test_an_empty_intermediate_table_counts_nothing(spark):
