@@ -16,6 +16,7 @@ from nightload.functions.dates import moment
 from nightload.operators.joins import lookup
 from nightload.operators.sequences import Sequences, following, previous
 from nightload.operators.sets import tally
+from nightload.operators.skew import find_hot_keys
 
 LOAD_STAMP = "etl_date"
 IS_CURRENT = "is_current_record = 1"
@@ -39,7 +40,8 @@ class Versioned(NamedTuple):
 def changed_keys(rows: DataFrame, current: DataFrame, key: str) -> DataFrame:
     """The keys whose rows differ, as a multiset, from their current versions. Load stamps are ignored."""
     state = f"struct({', '.join(column for column in rows.columns if column not in (key, LOAD_STAMP))}) AS state"
-    counted = tally(rows.selectExpr(key, state), current.selectExpr(key, state))
+    is_even = find_hot_keys(key, rows.select(key).union(current.select(key))) is None
+    counted = tally(rows.selectExpr(key, state), current.selectExpr(key, state), within=key if is_even else None)
     return counted.where("left_rows <> right_rows").select(key).distinct()
 
 

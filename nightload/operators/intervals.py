@@ -31,18 +31,20 @@ def join_periods(
     end: str,
     take: Sequence[str],
     every: bool = False,
+    sized_by: DataFrame | None = None,
 ) -> DataFrame:
     """Give each event the ``take`` columns of the period of its key that covers its time ``at``, or nulls.
 
     Of several periods the one that is greatest in those columns, in turn, wins; null is least. With
-    ``every``, the event gets one row for each of them instead. The periods are read more than once.
+    ``every``, the event gets one row for each of them instead. The periods are counted first, unless
+    ``sized_by`` is a cheaper table with at least as many rows per key.
 
     A key with more than ``FEW_PERIODS``, which may have very many events as well, is answered from a
     numbered timeline in work proportional to n log n.
     """
     usable = lasting(periods, start, end).where(f"{key} IS NOT NULL")
     usable = usable.selectExpr(key, f"{start} AS since", f"{end} AS until", f"struct({', '.join(take)}) AS value")
-    crowded = count_per_key(periods, key, "periods").where(f"{key} IS NOT NULL AND periods > {FEW_PERIODS}")
+    crowded = count_per_key(sized_by or periods, key, "periods").where(f"{key} IS NOT NULL AND periods > {FEW_PERIODS}")
     (most_periods,) = crowded.agg(F.max("periods")).first()
     if most_periods is None:
         return _search_arrays(events, usable, key, at, every).selectExpr(*events.columns, "_found.*")
@@ -105,7 +107,8 @@ def _values_per_slot(slots: DataFrame, periods: DataFrame, key: str, slot_count:
     )
     asking = slots.where("has_event").select(key, "slot").distinct()
     questions = asking.selectExpr("*", each_level).selectExpr("*", "shiftright(slot, level) AS block")
-    return reduced(lookup(questions, reduced(filed, "level", "block"), [key, "level", "block"], "inner"), "slot")
+    join = lookup_all if every else lookup
+    return reduced(join(questions, reduced(filed, "level", "block"), on=[key, "level", "block"], how="inner"), "slot")
 
 
 def join_within(
@@ -121,10 +124,10 @@ def join_within(
         return F.floor(seconds_between(moment(datetime.min), time).cast("bigint") / seconds_per_bucket)
 
     earliest, latest = F.col(right_time) - tolerance, F.col(right_time) + tolerance
-    joined = lookup(
+    joined = lookup_all(
         left.withColumn("_bucket", bucket(F.col(left_time))),
         right.withColumn("_bucket", F.explode(F.sequence(bucket(earliest), bucket(latest)))),
-        [key, "_bucket"],
-        "inner",
+        on=[key, "_bucket"],
+        how="inner",
     )
     return joined.where(F.col(left_time).between(earliest, latest)).drop("_bucket")

@@ -5,13 +5,20 @@ for example because the key is their own, and lets the join reuse the partitioni
 """
 
 from collections.abc import Sequence
-from functools import partial, reduce
+from functools import reduce
+from math import prod
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightload.operators.sets import union_all, union_distinct
-from nightload.operators.skew import Keys, find_hot_keys, key_list
+from nightload.operators.skew import Keys, fans_out, find_hot_keys, key_list
+from nightload.session import shuffle_partitions
+from nightload.sources.scratch import materialize
+
+# The cells of a grid differ more in size than pieces of one table do, so they are cut finer.
+_CELLS_PER_PIECE = 8
 
 
 def lookup(
@@ -36,31 +43,47 @@ def lookup(
     return facts.join(details, F.expr(" AND ".join(matches)), how).drop(*helpers)
 
 
-def lookup_all(facts: DataFrame, *details: DataFrame, on: Keys, even: bool = False) -> DataFrame:
-    """Left join to tables that may have any number of rows per key; each combination gives a result row.
+def lookup_all(
+    facts: DataFrame,
+    *details: DataFrame,
+    on: Keys,
+    how: str = "left",
+    even: bool = False,
+    sized_by: Sequence[DataFrame] = (),
+) -> DataFrame:
+    """Join to tables that may have any number of rows per key; each combination gives a result row.
+
+    ``how`` is left or inner, and applies to the first table; the others are joined left. ``sized_by`` gives
+    tables that are cheaper to count than the details and have at least as many rows per key.
 
-    Adaptive execution cannot split the right side of a left join. So the details of a hot key are
-    salted by their content, and only that key's facts are repeated for every salt. Details that may
-    be equal should bring their record id along, so that they spread too.
+    Adaptive execution judges a partition by its input and cannot see a fan-out. So if the details have one, keys
+    are sized as facts times details, and hot ones are spread by the content of their rows. Rows that may be equal
+    should bring their record id along, so that they spread too.
     """
     keys = key_list(on)
     tables = [table.dropna(subset=keys) for table in details]
-    if hot := find_hot_keys(keys, *tables):
-        return _salted_lookups(facts, tables, keys, hot)
+    if fans_out(keys, *(table.dropna(subset=keys) for table in sized_by or details)):
+        # Even facts are taken as one per key. Others are counted, and stored so as not to be computed twice.
+        facts = facts if even else materialize(facts)
+        if hot := find_hot_keys(keys, facts.where(F.lit(not even)), *tables):
+            return _spread_join([facts, *tables], keys, hot, how)
+        return _join_in_turn([facts, *(_pinned(table, keys) for table in tables)], keys, how)
     if even:
-        return reduce(partial(lookup, on=keys, even=True), tables, facts)
-    return lookup(facts, _full_join(tables, keys), keys)
+        return _join_in_turn([facts, *tables], keys, how)
+    return lookup(facts, _join_in_turn(tables, keys, "left") if how == "inner" else _full_join(tables, keys), keys, how)
 
 
-def full_merge(*details: DataFrame, on: Keys) -> DataFrame:
+def full_merge(*details: DataFrame, on: Keys, sized_by: Sequence[DataFrame] = ()) -> DataFrame:
     """Full join under one set of key columns, without the rows whose key is null.
 
-    A full join cannot be split, so with a hot key it becomes salted left joins to the set of all keys.
+    A full join cannot be split, so with a hot key it becomes spread left joins to the set of all keys.
+    ``sized_by`` gives, for each of the details, a table that is cheaper to count.
     """
     keys = key_list(on)
     tables = [table.dropna(subset=keys) for table in details]
-    if hot := find_hot_keys(keys, *tables):
-        return _salted_lookups(union_distinct(table.select(*keys) for table in tables), tables, keys, hot)
+    counted = [table.dropna(subset=keys) for table in sized_by or details]
+    if hot := find_hot_keys(keys, counted[0].where("false"), *counted):
+        return _spread_join([union_distinct(table.select(*keys) for table in tables), *tables], keys, hot, "left")
     return _full_join(tables, keys)
 
 
@@ -77,20 +100,56 @@ def _full_join(tables: Sequence[DataFrame], keys: list[str]) -> DataFrame:
     return reduce(lambda left, right: left.join(right, keys, "full"), tables)
 
 
-def _salted_lookups(facts: DataFrame, tables: Sequence[DataFrame], keys: list[str], hot: DataFrame) -> DataFrame:
-    every_salt = "explode(sequence(0L, coalesce(_salts, 1) - 1)) AS _salt"
-    for details in tables:
-        salts = _salts_per_key(details, keys, hot)
-        own_salt = f"coalesce(pmod(xxhash64({', '.join(details.columns)}), _salts), 0) AS _salt"
-        salted = lookup(details, salts, keys).selectExpr(*details.columns, own_salt, "true AS _matched")
-        repeated = lookup(facts, salts, keys).selectExpr("*", every_salt)
-        # A broadcast would bring all salts of a key back to the task that holds its fact.
-        joined = lookup(repeated, salted.hint("merge"), [*keys, "_salt"])
-        facts = joined.where("_matched OR _salts IS NULL").drop("_salts", "_salt", "_matched")
-    return facts
+def _join_in_turn(tables: Sequence[DataFrame], keys: list[str], how: str) -> DataFrame:
+    joined = tables[0]
+    for number, details in enumerate(tables[1:]):
+        joined = lookup(joined, details, keys, "left" if number else how, even=True)
+    return joined
 
 
-def _salts_per_key(details: DataFrame, keys: list[str], hot: DataFrame) -> DataFrame:
-    """A hot key gets no more salts than it has details, so its repeated facts never outnumber the result."""
-    salts = F.expr("least(max(_pieces), count(*)) AS _salts")
-    return F.broadcast(details.join(hot, keys).groupBy(*keys).agg(salts))
+def _spread_join(tables: Sequence[DataFrame], keys: list[str], hot: DataFrame, how: str) -> DataFrame:
+    """Cut the combinations of each hot key into a grid with one side per table, and join cell by cell.
+
+    A row has one place along its own table's side, and is copied along the other sides.
+    """
+    grids, dealt = _grids(hot), []
+    for number, table in enumerate(tables):
+        sides = [f"coalesce(_sides[{side}], 1)" for side in range(len(tables))]
+        below, above = (" * ".join(["1L", *others]) for others in (sides[:number], sides[number + 1 :]))
+        place = f"pmod(xxhash64({', '.join(table.columns)}), {sides[number]})"
+        cell = f"_copy % ({below}) + {below} * ({place} + {sides[number]} * (_copy DIV ({below})))"
+        # Every fact knows the sides, and every detail marks that it was there.
+        mark = f"true AS _has_{number}" if number else "_sides"
+        copies = lookup(table, grids, keys, null_safe=True).selectExpr(
+            "*", f"explode(sequence(0L, {below} * {above} - 1)) AS _copy"
+        )
+        cells = copies.selectExpr(*table.columns, mark, f"{cell} AS _cell")
+        dealt.append(_pinned(cells, [*keys, "_cell"]))
+    joined = _join_in_turn(dealt, [*keys, "_cell"], how)
+    for number in range(1, len(tables)):
+        # A side is cut only if its table has rows of the key, so an empty cell there is no missing match.
+        joined = joined.where(f"_has_{number} OR coalesce(_sides[{number}], 1) = 1").drop(f"_has_{number}")
+    return joined.drop("_sides", "_cell")
+
+
+def _pinned(table: DataFrame, keys: list[str]) -> DataFrame:
+    """Keep adaptive execution from merging a join's partitions, or broadcasting a side, for their small input."""
+    return table.repartition(shuffle_partitions(table.sparkSession), *keys).hint("merge")
+
+
+def _grids(hot: DataFrame) -> DataFrame:
+    """Each hot key's ``_sides``. Cutting the side with the most rows per place keeps the copies few."""
+
+    def sides(rows: list[int], pieces: int) -> list[int]:
+        places = [1] * len(rows)
+        while prod(places) < _CELLS_PER_PIECE * pieces:
+            fullest = max(range(len(rows)), key=lambda side: rows[side] / places[side])
+            if rows[fullest] <= places[fullest]:
+                break
+            places[fullest] = min(2 * places[fullest], rows[fullest])
+        return places
+
+    found, layout = hot.toArrow(), hot.drop("_pieces").withColumnRenamed("_rows", "_sides").schema
+    all_sides = pa.array(map(sides, found["_rows"].to_pylist(), found["_pieces"].to_pylist()))
+    grids = found.drop_columns(["_rows", "_pieces"]).append_column("_sides", all_sides)
+    return F.broadcast(hot.sparkSession.createDataFrame(grids, layout))

@@ -24,10 +24,14 @@ def union_distinct(tables: Iterable[DataFrame]) -> DataFrame:
     return union_all(tables).distinct()
 
 
-def tally(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Each distinct row, in the columns of ``left``, with its ``left_rows`` and ``right_rows``."""
+def tally(left: DataFrame, right: DataFrame, within: str | None = None) -> DataFrame:
+    """Each distinct row, in the columns of ``left``, with its ``left_rows`` and ``right_rows``.
+
+    ``within`` names a column without a hot value. The rows are then shuffled by it alone, and compared afterwards.
+    """
     columns = left.columns
     both = left.selectExpr("*", "true AS _left").union(right.selectExpr(*columns, "false"))
+    both = both.repartition(within) if within else both
     return both.groupBy(*columns).agg(
         F.expr("count_if(_left) AS left_rows"), F.expr("count_if(NOT _left) AS right_rows")
     )

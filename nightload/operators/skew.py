@@ -1,21 +1,19 @@
 """Finding the keys that are too large for one task."""
 
 from collections.abc import Sequence
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from nightload.operators.sets import union_all
 from nightload.session import shuffle_partitions
-from nightload.sources.files import Location
 
-# Session settings. A key with fewer rows is never split, and an input with fewer bytes is not searched.
+# A session setting. A key with fewer rows is never split.
 HOT_KEY_ROWS = "spark.nightload.hotKeyRows"
-SMALL_INPUT_BYTES = "spark.nightload.smallInputBytes"
-_DEFAULTS = {HOT_KEY_ROWS: 20_000, SMALL_INPUT_BYTES: 4 * 1024 * 1024}
+_DEFAULT_HOT_KEY_ROWS = 20_000
 
-_SMALL_INPUT_FILES = 64
+# Below this many matches per key, a join's input still tells adaptive execution how much work it is.
+_MANY_MATCHES = 32
 
 # Pieces are dealt to tasks by hash, which evens out only if each is well below a task's share.
 _PIECES_PER_SHARE = 4
@@ -31,23 +29,17 @@ def key_list(keys: Keys) -> list[str]:
 def find_hot_keys(keys: Keys, *tables: DataFrame) -> DataFrame | None:
     """The keys with more than one task's fair share of the rows, or None if there are none.
 
-    With several tables, a key's size is the number of combinations of its rows in them. Each hot key
-    comes with the number of ``_pieces`` to cut it into. Only the key columns are read.
+    With several tables, a key's size is the number of combinations of its rows in them. Each hot key comes
+    with its ``_rows`` in each table and the number of ``_pieces`` to cut it into. Only the key columns are read.
 
     With P shuffle partitions, fewer than P keys can exceed a share of 1/P. So the result is small
     whatever the data, and is marked for broadcast.
     """
-    keys = key_list(keys)
-    tagged = union_all(table.selectExpr(*keys, f"{number} AS _table") for number, table in enumerate(tables))
-    if _reads_little(tagged):
-        return None
-    spark = tagged.sparkSession
-    partitions, fewest_rows = shuffle_partitions(spark), _setting(spark, HOT_KEY_ROWS)
-    combinations = " * ".join(f"greatest(count_if(_table = {number}), 1D)" for number in range(len(tables)))
+    keys, spark = key_list(keys), tables[0].sparkSession
+    partitions, fewest_rows = shuffle_partitions(spark), _hot_key_rows(spark)
     all_keys = Observation()
     largest = (
-        tagged.groupBy(*keys)
-        .agg(F.expr(f"{combinations} AS _size"))
+        _sizes(keys, tables)
         .observe(all_keys, F.expr("sum(_size) AS size"))
         .where(f"_size >= {fewest_rows}")
         .orderBy(F.desc("_size"))
@@ -62,17 +54,21 @@ def find_hot_keys(keys: Keys, *tables: DataFrame) -> DataFrame | None:
         return None
     piece_size = max(fair_share, fewest_rows) / _PIECES_PER_SHARE
     pieces = F.ceil(F.col("_size") / piece_size).alias("_pieces")
-    return F.broadcast(spark.createDataFrame(hot, largest.schema).select(*keys, pieces))
+    return F.broadcast(spark.createDataFrame(hot, largest.schema).select(*keys, "_rows", pieces))
+
 
+def fans_out(keys: Keys, *tables: DataFrame) -> bool:
+    """Whether some key has so many combinations of rows that a join to the tables could multiply its input."""
+    many = min(_MANY_MATCHES, _hot_key_rows(tables[0].sparkSession))
+    return not _sizes(key_list(keys), tables).where(f"_size >= {many}").isEmpty()
 
-def _reads_little(rows: DataFrame) -> bool:
-    """Whether the rows come from files so small that one task could work through them all."""
-    files = rows.inputFiles()
-    if not 0 < len(files) <= _SMALL_INPUT_FILES:
-        return False
-    size = sum(Location(rows.sparkSession, unquote(file)).size() for file in files)
-    return size < _setting(rows.sparkSession, SMALL_INPUT_BYTES)
+
+def _sizes(keys: list[str], tables: Sequence[DataFrame]) -> DataFrame:
+    tagged = union_all(table.selectExpr(*keys, f"{number} AS _table") for number, table in enumerate(tables))
+    counts = [f"count_if(_table = {number})" for number in range(len(tables))]
+    combinations = " * ".join(f"greatest({count}, 1D)" for count in counts)
+    return tagged.groupBy(*keys).agg(F.expr(f"array({', '.join(counts)}) AS _rows"), F.expr(f"{combinations} AS _size"))
 
 
-def _setting(spark: SparkSession, name: str) -> int:
-    return int(spark.conf.get(name, str(_DEFAULTS[name])))
+def _hot_key_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))

@@ -20,26 +20,23 @@ from nightload.plans.product.kinds import plans
 from nightload.sources.staging import Staging
 
 _IS_ORIGINAL = "trans_prod_id IS NULL"
+_HAS_ACCOUNT = "bill_acct_id IS NOT NULL"
 
 
-def _plans_with_account(staging: Staging) -> DataFrame:
-    return plans(staging).where("bill_acct_id IS NOT NULL")
-
-
-def resolved_plans(staging: Staging) -> DataFrame:
+def resolved_plans(subscriptions: DataFrame) -> DataFrame:
     """Each account's transferred plans, and of its original ones that with the best status and then the least id."""
-    ranked = _plans_with_account(staging).withColumn("decoded_st_id", decode("st_id", codes.PLAN_STATUS_PRIORITY))
+    ranked = subscriptions.where(_HAS_ACCOUNT).withColumn("decoded_st_id", decode("st_id", codes.PLAN_STATUS_PRIORITY))
     best_original = first_per_key(ranked.where(_IS_ORIGINAL), "bill_acct_id", "decoded_st_id NULLS LAST, prod_id")
     return ranked.where(f"NOT {_IS_ORIGINAL}").union(best_original)
 
 
-def plan_spans(staging: Staging, run_time: datetime, *, by_activation: bool = False) -> DataFrame:
+def plan_spans(subscriptions: DataFrame, run_time: datetime, *, by_activation: bool = False) -> DataFrame:
     """When each plan was its account's plan: from its activation to that of the next plan, or to the run time.
 
     Accounts with several original plans are ambiguous and get no spans. Plans follow each other in the
     order of their ids, so spans may overlap or be reversed, unless ``by_activation`` orders them by date.
     """
-    started = _plans_with_account(staging).selectExpr(
+    started = subscriptions.where(_HAS_ACCOUNT).selectExpr(
         "prod_id",
         "bill_acct_id",
         "prod_actv_date",
@@ -63,21 +60,21 @@ def multi_plan_accounts(spark: SparkSession, source: str) -> DataFrame:
 def single_plan_accounts(spark: SparkSession, source: str) -> DataFrame:
     """Accounts with exactly one plan, which need no resolution, and that plan."""
     only_plan = F.expr("min(prod_id) AS prod_id"), F.expr("min(prod_ofr_id) AS prod_ofr_id")
-    return single_keys(_plans_with_account(Staging(spark, source)), "bill_acct_id", *only_plan)
+    return single_keys(plans(Staging(spark, source)).where(_HAS_ACCOUNT), "bill_acct_id", *only_plan)
 
 
 def account_plan_resolution(spark: SparkSession, source: str) -> DataFrame:
     """The plans that remain when each account's duplicates are removed."""
-    return resolved_plans(Staging(spark, source)).select(
+    return resolved_plans(plans(Staging(spark, source))).select(
         "prod_id", "bill_acct_id", "prod_ofr_id", "trans_prod_id", "st_id", "decoded_st_id"
     )
 
 
 def plan_validity_spans(spark: SparkSession, source: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """The spans that the product job uses, with plans in the order of their ids."""
-    return plan_spans(Staging(spark, source), run_time)
+    return plan_spans(plans(Staging(spark, source)), run_time)
 
 
 def plan_spans_by_activation(spark: SparkSession, source: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """The spans with plans in the order of their activation, undated ones first; for ids issued out of turn."""
-    return plan_spans(Staging(spark, source), run_time, by_activation=True)
+    return plan_spans(plans(Staging(spark, source)), run_time, by_activation=True)

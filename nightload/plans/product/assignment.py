@@ -3,87 +3,104 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from nightload.defaults import RUN_TIME
 from nightload.operators.intervals import join_periods
 from nightload.operators.joins import lookup, lookup_all
-from nightload.operators.sets import union_distinct
+from nightload.operators.sets import union_all
 from nightload.plans.product.accounts import plan_spans, resolved_plans
-from nightload.plans.product.kinds import add_ons, plans, sim_cards
+from nightload.plans.product.kinds import classified_products
+from nightload.sources.scratch import materialize
 from nightload.sources.staging import Staging
 
 _HAS_PARENT = "prnt_prod_id IS NOT NULL"
 
 
-def _parentless_add_ons(staging: Staging) -> DataFrame:
-    return add_ons(staging).where(f"NOT {_HAS_PARENT}").select("prod_id", "bill_acct_id", "cdate")
+def _parentless_add_ons(products: DataFrame) -> DataFrame:
+    return products.where(f"is_add_on AND NOT {_HAS_PARENT}").select("prod_id", "bill_acct_id", "cdate")
 
 
-def with_inherited_plan(products: DataFrame, staging: Staging) -> DataFrame:
-    """One row per product and related ``parent_prod_id``, with that add-on's own parent as ``inherited_plan``."""
-    relations = staging.source("prod_rel").selectExpr("prod_id2 AS prod_id", "prod_id1 AS parent_prod_id").distinct()
-    attached = add_ons(staging).where(_HAS_PARENT)
+def relations(staging: Staging) -> DataFrame:
+    """The links from a product to a related ``parent_prod_id``, repeated ones too."""
+    return staging.source("prod_rel").selectExpr("prod_id2 AS prod_id", "prod_id1 AS parent_prod_id")
+
+
+def _with_inherited_plan(add_ons: DataFrame, products: DataFrame, staging: Staging) -> DataFrame:
+    """One row per add-on and related ``parent_prod_id``, with that add-on's own parent as ``inherited_plan``."""
+    attached = products.where(f"is_add_on AND {_HAS_PARENT}")
     parents = attached.selectExpr("prod_id AS parent_prod_id", "prnt_prod_id AS inherited_plan")
-    return lookup(lookup_all(products, relations, on="prod_id"), parents, "parent_prod_id")
+    inherited = lookup(relations(staging), parents, "parent_prod_id")
+    return lookup_all(add_ons, inherited, on="prod_id", even=True, sized_by=[relations(staging)]).distinct()
 
 
-def with_plan_in_force(products: DataFrame, spans: DataFrame, *, every: bool = False) -> DataFrame:
-    """Add the ``plan_in_force`` on the account when the product was created.
+def _plans_in_force(products: DataFrame, run_time: datetime, *, every: bool = False) -> DataFrame:
+    """The add-ons without a parent, with the ``plan_prod_id`` in force on the account when they were created.
 
     Where spans overlap that is the plan which started last, or with ``every`` each of them in a row of its own.
     """
+    plans = products.where("is_plan")
     return join_periods(
-        products,
-        spans.withColumnRenamed("prod_id", "plan_in_force"),
+        _parentless_add_ons(products),
+        plan_spans(plans, run_time).withColumnRenamed("prod_id", "plan_prod_id"),
         "bill_acct_id",
         at="cdate",
         start="start_date_plan",
         end="finish_date_plan",
-        take=["start_date_plan", "plan_in_force"],
+        take=["start_date_plan", "plan_prod_id"],
         every=every,
+        sized_by=plans,
     ).drop("start_date_plan")
 
 
-def assigned_plans(staging: Staging, run_time: datetime) -> DataFrame:
-    """The distinct pairs of live product and plan, with the plan's offer. A plan itself has no plan.
+def stored_products(staging: Staging) -> DataFrame:
+    """The classified products, stored in the order of their kinds so that a scan for one kind skips the others."""
+    return materialize(classified_products(staging).sortWithinPartitions("is_plan", "is_add_on", F.expr(_HAS_PARENT)))
+
+
+def plan_pairs(products: DataFrame, staging: Staging, run_time: datetime) -> DataFrame:
+    """The distinct pairs of classified product and plan. A plan itself has no plan.
 
     A product with several related products may get several plans.
     """
-    dated = with_plan_in_force(_parentless_add_ons(staging), plan_spans(staging, run_time))
-    parentless = with_inherited_plan(dated, staging)
-    attached = sim_cards(staging).unionByName(add_ons(staging).where(_HAS_PARENT))
-    pairs = union_distinct(
+    parentless = _with_inherited_plan(_plans_in_force(products, run_time), products, staging)
+    attached = products.where(f"is_sim_card OR (is_add_on AND {_HAS_PARENT})")
+    # A SIM card that is a plan too and has no parent is among the attached products already.
+    plans = resolved_plans(products.where("is_plan")).where(f"NOT is_sim_card OR {_HAS_PARENT}")
+    return union_all(
         [
-            resolved_plans(staging).selectExpr("prod_id", "CAST(NULL AS bigint) AS plan_prod_id"),
+            plans.selectExpr("prod_id", "CAST(NULL AS bigint) AS plan_prod_id"),
             attached.selectExpr("prod_id", "prnt_prod_id AS plan_prod_id"),
-            parentless.selectExpr("prod_id", "coalesce(inherited_plan, plan_in_force) AS plan_prod_id"),
+            parentless.selectExpr("prod_id", "coalesce(inherited_plan, plan_prod_id) AS plan_prod_id").distinct(),
         ]
     )
-    offers = plans(staging).selectExpr("prod_id AS plan_prod_id", "prod_ofr_id AS plan_prod_ofr_id")
-    return lookup(pairs, offers, "plan_prod_id")
+
+
+def assigned_plans(products: DataFrame, staging: Staging, run_time: datetime) -> DataFrame:
+    """``plan_pairs`` with the offer of each plan."""
+    offers = products.where("is_plan").selectExpr("prod_id AS plan_prod_id", "prod_ofr_id AS plan_prod_ofr_id")
+    return lookup(plan_pairs(products, staging, run_time), offers, "plan_prod_id")
 
 
 def product_plan_inheritance(spark: SparkSession, source: str) -> DataFrame:
     """The plans that add-ons without a parent inherit from related products, one hop away."""
     staging = Staging(spark, source)
-    inherited = with_inherited_plan(_parentless_add_ons(staging), staging)
+    products = classified_products(staging)
+    inherited = _with_inherited_plan(_parentless_add_ons(products), products, staging)
     return inherited.selectExpr("prod_id", "parent_prod_id", "inherited_plan AS plan_prod_id")
 
 
 def product_plan_in_force(spark: SparkSession, source: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """The plan that was in force when each add-on without a parent was created."""
-    staging = Staging(spark, source)
-    found = with_plan_in_force(_parentless_add_ons(staging), plan_spans(staging, run_time))
-    return found.withColumnRenamed("plan_in_force", "plan_prod_id")
+    return _plans_in_force(classified_products(Staging(spark, source)), run_time)
 
 
 def product_candidate_plans(spark: SparkSession, source: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Every plan whose span covers the creation of an add-on without a parent, to see where the choice was open."""
-    staging = Staging(spark, source)
-    found = with_plan_in_force(_parentless_add_ons(staging), plan_spans(staging, run_time), every=True)
-    return found.withColumnRenamed("plan_in_force", "plan_prod_id")
+    return _plans_in_force(classified_products(Staging(spark, source)), run_time, every=True)
 
 
 def product_plan_assignment(spark: SparkSession, source: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """All live products with their plans."""
-    return assigned_plans(Staging(spark, source), run_time)
+    staging = Staging(spark, source)
+    return assigned_plans(stored_products(staging), staging, run_time)

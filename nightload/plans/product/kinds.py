@@ -24,7 +24,8 @@ def plan_offers(staging: Staging) -> DataFrame:
 
 def plans(staging: Staging) -> DataFrame:
     """Live subscriptions, to which other products attach."""
-    return _live_products_of(plan_offers(staging), staging)
+    offers = plan_offers(staging).select("prod_ofr_id")
+    return staging.join_catalog(live_products(staging), offers, "prod_ofr_id", "inner")
 
 
 def with_plan_flag(products: DataFrame, staging: Staging) -> DataFrame:
@@ -34,16 +35,13 @@ def with_plan_flag(products: DataFrame, staging: Staging) -> DataFrame:
     return marked.withColumn("is_plan", (F.col("is_plan") & _is_live()).eqNullSafe(True))
 
 
-def sim_cards(staging: Staging) -> DataFrame:
-    """Live SIM cards."""
-    return _live_products_of(staging.source("prod_ofr").where(one_of("prod_ofr_id", codes.SIM_OFFERS)), staging)
-
-
-def add_ons(staging: Staging) -> DataFrame:
-    """Live products of a known offer that are neither plans nor SIM cards."""
-    offers = staging.source("prod_ofr").where("coalesce(is_quote_tmplt, 0) = 0")
-    return _live_products_of(offers.where(~one_of("prod_ofr_id", codes.SIM_OFFERS)), staging)
-
-
-def _live_products_of(offers: DataFrame, staging: Staging) -> DataFrame:
-    return staging.join_catalog(live_products(staging), offers.select("prod_ofr_id"), "prod_ofr_id", "inner")
+def classified_products(staging: Staging) -> DataFrame:
+    """Live products of a known offer, marked ``is_plan``, ``is_sim_card`` or, if neither, ``is_add_on``."""
+    is_sim_card = one_of("prod_ofr_id", codes.SIM_OFFERS)
+    kinds = staging.source("prod_ofr").select(
+        "prod_ofr_id",
+        F.expr("is_quote_tmplt <=> 1 AS is_plan"),
+        is_sim_card.alias("is_sim_card"),
+        (F.expr("coalesce(is_quote_tmplt, 0) = 0") & ~is_sim_card).alias("is_add_on"),
+    )
+    return staging.join_catalog(live_products(staging), kinds, "prod_ofr_id", "inner")

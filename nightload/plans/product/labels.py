@@ -35,11 +35,17 @@ def with_catalog_labels(products: DataFrame, staging: Staging) -> DataFrame:
     )
 
 
+def raw_links(staging: Staging) -> list[DataFrame]:
+    """The links from products to services and to resources, known or not."""
+    return [staging.source("prod_srvc"), staging.source("prod_rsrc")]
+
+
 def specification_links(staging: Staging) -> list[DataFrame]:
     """The links from products to known services and to known resources, each with its specification."""
+    services, resources = raw_links(staging)
     return [
-        lookup(staging.source("prod_srvc"), staging.source("srvc"), "srvc_id", "inner"),
-        lookup(staging.source("prod_rsrc"), staging.source("rsrc"), "rsrc_id", "inner"),
+        lookup(services, staging.source("srvc"), "srvc_id", "inner"),
+        lookup(resources, staging.source("rsrc"), "rsrc_id", "inner"),
     ]
 
 
@@ -52,5 +58,6 @@ def product_labels(spark: SparkSession, source: str) -> DataFrame:
 
 def product_service_resource_specs(spark: SparkSession, source: str) -> DataFrame:
     """Each combination of a product's service and resource specifications; null for a kind that it lacks."""
-    merged = full_merge(*specification_links(Staging(spark, source)), on="prod_id")
+    staging = Staging(spark, source)
+    merged = full_merge(*specification_links(staging), on="prod_id", sized_by=raw_links(staging))
     return merged.select("prod_id", "srvc_spec_id", "rsrc_spec_id")

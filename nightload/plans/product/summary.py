@@ -7,25 +7,31 @@ from pyspark.sql import DataFrame, SparkSession
 from nightload.defaults import RUN_TIME
 from nightload.operators.history import LOAD_STAMP
 from nightload.operators.joins import lookup, lookup_all
-from nightload.plans.product.assignment import assigned_plans
-from nightload.plans.product.labels import LABEL_COLUMNS, specification_links, with_catalog_labels, with_category
+from nightload.plans.product import assignment, labels
 from nightload.plans.runs import Job, Run, replay
 from nightload.sources.staging import Staging
 
 
-def _with_product(rows: DataFrame, staging: Staging) -> DataFrame:
-    return lookup(rows, with_category(staging.extract("prod"), staging), "prod_id", "inner")
-
-
 def products_with_plans(staging: Staging, run_time: datetime) -> DataFrame:
     """One row per live product and plan, with the product's own columns and its category."""
-    return _with_product(assigned_plans(staging, run_time), staging)
+    products = assignment.stored_products(staging)
+    pairs = assignment.plan_pairs(products, staging, run_time)
+    return lookup(pairs, labels.with_category(products, staging), "prod_id", "inner")
 
 
 def summary_rows(staging: Staging, run_time: datetime) -> DataFrame:
-    """One row per live product, plan, service and resource."""
-    rows = lookup_all(assigned_plans(staging, run_time), *specification_links(staging), on="prod_id")
-    return with_catalog_labels(_with_product(rows, staging), staging).selectExpr(
+    """One row per live product, plan, service and resource. All four meet in one shuffle by product."""
+    products = assignment.stored_products(staging)
+    rows = lookup_all(
+        labels.with_catalog_labels(labels.with_category(products.drop("is_plan"), staging), staging),
+        assignment.assigned_plans(products, staging, run_time),
+        *labels.specification_links(staging),
+        on="prod_id",
+        how="inner",
+        even=True,
+        sized_by=[assignment.relations(staging), *labels.raw_links(staging)],
+    )
+    return rows.selectExpr(
         "prod_id",
         "bill_acct_id",
         "prod_ofr_id",
@@ -38,7 +44,7 @@ def summary_rows(staging: Staging, run_time: datetime) -> DataFrame:
         "edate",
         "plan_prod_id",
         "plan_prod_ofr_id",
-        *LABEL_COLUMNS,
+        *labels.LABEL_COLUMNS,
         "srvc_spec_id",
         "rsrc_spec_id",
     )

@@ -52,20 +52,20 @@ def first_broadband_providers(staging: Staging) -> DataFrame:
     return earliest.select("cust_ord_char_val_id", "cust_ord_id", blank_to_null(F.col("val")).alias("bb_provider"))
 
 
-def with_carriers(items: DataFrame, staging: Staging, *columns: str, even: bool = False) -> DataFrame:
-    """Add the named carrier attributes, with one row per combination of an item's active values."""
-    values = (
+def carrier_values(staging: Staging, *columns: str) -> list[DataFrame]:
+    """For each named carrier attribute, the active values of items, with their record ids."""
+    return [
         item_attributes(staging, codes.CARRIER_ATTRIBUTES[column]).selectExpr(
             ITEM_KEY, f"val AS {column}", f"cust_ord_item_char_val_id AS {column}_rec_id"
         )
         for column in columns
-    )
-    return lookup_all(items, *values, on=ITEM_KEY, even=even).drop(*(f"{column}_rec_id" for column in columns))
+    ]
 
 
 def with_order_values(items: DataFrame, staging: Staging) -> DataFrame:
     """Add the order's referral code and porting mark, with one row per first broadband provider."""
-    return lookup_all(items, newest_order_values(staging), first_broadband_providers(staging), on="cust_ord_id")
+    details = newest_order_values(staging), first_broadband_providers(staging)
+    return lookup_all(items, *details, on="cust_ord_id", sized_by=[order_attributes(staging, codes.BROADBAND_PROVIDER)])
 
 
 def with_portability(items: DataFrame) -> DataFrame:
@@ -96,7 +96,8 @@ def item_porting_attributes(spark: SparkSession, source: str) -> DataFrame:
     """Every item with each pair of carriers that it is ported from and to."""
     staging = Staging(spark, source)
     items = staging.extract("cust_ord_item").select(ITEM_KEY).distinct()
-    return with_carriers(items, staging, *PORTING_COLUMNS, even=True)
+    ported = lookup_all(items, *carrier_values(staging, *PORTING_COLUMNS), on=ITEM_KEY, even=True)
+    return ported.select(ITEM_KEY, *PORTING_COLUMNS)
 
 
 def item_attribute_pivot(spark: SparkSession, source: str) -> DataFrame:
@@ -113,7 +114,7 @@ def item_provider_portability(spark: SparkSession, source: str) -> DataFrame:
     return (
         staging.latest("cust_ord_item")
         .select(ITEM_KEY, "cust_ord_id", "prod_id")
-        .transform(with_carriers, staging, "mobile_provider", even=True)
+        .transform(lookup_all, *carrier_values(staging, "mobile_provider"), on=ITEM_KEY, even=True)
         .transform(lookup, categories, "prod_id")
         .transform(with_order_values, staging)
         .transform(with_portability)

@@ -16,7 +16,7 @@ from nightload.plans.product.summary import PRODUCT_JOB, products_with_plans
 from nightload.plans.runs import History, Job, Run, replay
 from nightload.plans.sales import attributes, catalog, installation, lines, prices
 from nightload.plans.sales.lines import ITEM_KEY
-from nightload.sources.scratch import materialize_together
+from nightload.sources.scratch import materialize, materialize_together
 from nightload.sources.staging import Staging
 
 SALE = Versioned(ITEM_KEY, updated="coi_udate", created="coi_cdate")
@@ -41,6 +41,12 @@ FACT_COLUMNS = [
 _LINKS = ["cust_ord_id", "prod_id", "cust_id", "cust_bill_acct_id"]
 _SALE_TESTS = ["bsn_inter_id", "ord_item_actn_tp_id", "ord_item_st_id"]
 
+# What an item gets from its product, its line and its order.
+_DETAILS = """
+    own_prc bundle_prc prc_chrg_tp_name prnt_prod_id product_category condo_unit_id msisdn_number
+    gnl_char_id refer_val mnp_val bb_provider
+""".split()
+
 # Operational details that the tables store but the results below leave out.
 _UNREPORTED = """
     ord_st_id bsn_flow_spec_id item_cnt ord_item_st_id new_cust_bill_acct_id cust_acct_id new_cust_acct_id
@@ -56,17 +62,19 @@ def fact_rows(staging: Staging, summary: DataFrame, *, all_addresses: bool = Fal
 
     With ``all_addresses`` a sale is repeated for every flat of its product, not only for the latest.
 
-    The joins go through six different keys. Only the item's links travel through their shuffles, and
-    its other columns join at the end.
+    The joins go through six different keys. Only the item's links travel through their shuffles. Its other
+    columns are shuffled once, at the end, where finding its newest row and joining its details share that shuffle.
     """
     items = lines.fact_items(staging)
     sales = lines.with_code_names(lines.sold(items.select(ITEM_KEY, *_LINKS, *_SALE_TESTS), staging), staging)
     plans = summary.selectExpr("prod_id", "plan_prod_id AS prnt_prod_id", "product_category").distinct()
     sales, plans = materialize_together(sales, plans)
+    details = materialize(_sale_details(sales, plans, staging, all_addresses))
     order_lines = items.drop(*_LINKS, *_SALE_TESTS).join(sales, ITEM_KEY)
-    flats = installation.condo_units(staging, all_addresses=all_addresses)
+    carriers = attributes.carrier_values(staging, *codes.CARRIER_ATTRIBUTES)
     return (
-        lookup(_sale_details(sales, plans, flats, staging), order_lines, ITEM_KEY, "inner")
+        lookup_all(order_lines, details, *carriers, on=ITEM_KEY, how="inner", even=True)
+        .transform(attributes.with_portability)
         .transform(catalog.with_catalog, staging)
         .transform(attributes.with_referral_code_name, staging)
         .select("*", prices.activation_price())
@@ -74,20 +82,24 @@ def fact_rows(staging: Staging, summary: DataFrame, *, all_addresses: bool = Fal
     )
 
 
-def _sale_details(sales: DataFrame, plans: DataFrame, flats: DataFrame, staging: Staging) -> DataFrame:
+def _sale_details(sales: DataFrame, plans: DataFrame, staging: Staging, all_addresses: bool) -> DataFrame:
     """All that the sold items reach through their links, with one row per combination."""
-    known_flats = lookup(flats, staging.extract("prod"), "prod_id", "semi")
-    terms = lookup_all(prices.named_prices(staging), plans, known_flats, on="prod_id")
-    terms = lookup(terms, prices.bundle_totals(sales, plans, staging), "prod_id")
+    addresses = installation.installations(staging)
+    known = lookup(addresses, staging.extract("prod"), "prod_id", "semi")
+    terms = (
+        prices.named_prices(staging),
+        plans,
+        installation.condo_units(known, all_addresses=all_addresses),
+        prices.bundle_totals(sales, plans, staging),
+    )
+    sizes = prices.activation_prices(staging), plans, addresses
     return (
         sales.select(ITEM_KEY, *_LINKS)
         .transform(catalog.with_buyer, staging)
-        .transform(lookup, terms, "prod_id", "inner")
+        .transform(lookup_all, *terms, on="prod_id", how="inner", sized_by=sizes)
         .transform(installation.with_phone_number, staging)
         .transform(attributes.with_order_values, staging)
-        .transform(attributes.with_carriers, staging, *codes.CARRIER_ATTRIBUTES)
-        .transform(attributes.with_portability)
-        .drop(*_LINKS)
+        .select(ITEM_KEY, *catalog.BUYER_COLUMNS, *_DETAILS)
     )
 
 
@@ -105,11 +117,15 @@ SALES_JOB = Job(
 def sales_fact_rows(
     spark: SparkSession, source: str, warehouse: str | None = None, run_time: datetime = RUN_TIME
 ) -> DataFrame:
-    """Land one run's sales batch and return it. Plans come from the extracts, not from a stored summary."""
+    """Land one run's sales batch and return it. Plans come from the extracts, not from a stored summary.
+
+    The batch has a load name of its own, so the sales job never takes it for the one that it must build.
+    """
     standalone = replace(
         SALES_JOB, batch=lambda run: fact_rows(run.staging, products_with_plans(run.staging, run.run_time))
     )
-    return Run(spark, source, warehouse, run_time).land(standalone).drop(LOAD_STAMP, *_UNREPORTED)
+    run = Run(spark, source, warehouse, run_time, series="standalone")
+    return run.land(standalone).drop(LOAD_STAMP, *_UNREPORTED)
 
 
 def sales_fact_job(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:

@@ -20,16 +20,26 @@ def with_phone_number(items: DataFrame, staging: Staging) -> DataFrame:
     return lookup_all(lines, numbers, on=["line_prod_id", "cust_bill_acct_id"]).drop("msisdn_change_hstr_id")
 
 
-def condo_units(staging: Staging, *, all_addresses: bool = False) -> DataFrame:
-    """Per product id, the flat of its most recently updated installation address; different flats may tie.
+def installations(staging: Staging) -> DataFrame:
+    """The installation addresses that name a flat: their ``prod_id``, ``condo_unit_id`` and ``udate``."""
+    addresses = staging.extract("addr").where(
+        f"addr_tp_id = {codes.INSTALLATION_ADDRESS} AND data_tp_id = {codes.PRODUCT_ADDRESS}"
+    )
+    return addresses.where("condo_unit_id IS NOT NULL").selectExpr("row_id AS prod_id", "condo_unit_id", "udate")
+
+
+def condo_units(addresses: DataFrame, *, all_addresses: bool = False) -> DataFrame:
+    """Per product, the flat of its most recently updated installation address; different flats may tie.
 
     With ``all_addresses``, the flats of its older addresses come too, once per update time.
     """
-    installations = staging.extract("addr").where(
-        f"addr_tp_id = {codes.INSTALLATION_ADDRESS} AND data_tp_id = {codes.PRODUCT_ADDRESS}"
-    )
-    flats = installations.where("condo_unit_id IS NOT NULL").selectExpr("row_id AS prod_id", "condo_unit_id", "udate")
-    return (flats if all_addresses else ties_per_key(flats, "prod_id", "udate", greatest=True)).distinct()
+    return (addresses if all_addresses else ties_per_key(addresses, "prod_id", "udate", greatest=True)).distinct()
+
+
+def _products_with_flats(staging: Staging, all_addresses: bool) -> DataFrame:
+    products, addresses = staging.extract("prod").select("prod_id"), installations(staging)
+    flats = condo_units(addresses, all_addresses=all_addresses)
+    return lookup_all(products, flats, on="prod_id", even=True, sized_by=[addresses])
 
 
 def item_current_msisdn(spark: SparkSession, source: str) -> DataFrame:
@@ -42,11 +52,9 @@ def item_current_msisdn(spark: SparkSession, source: str) -> DataFrame:
 
 def product_latest_condo_unit(spark: SparkSession, source: str) -> DataFrame:
     """Every product with the flat in which it was last installed."""
-    staging = Staging(spark, source)
-    return lookup_all(staging.extract("prod").select("prod_id"), condo_units(staging), on="prod_id", even=True)
+    return _products_with_flats(Staging(spark, source), all_addresses=False)
 
 
 def product_condo_units(spark: SparkSession, source: str) -> DataFrame:
     """Every product with each flat in which it has been installed, and when that address was updated."""
-    staging = Staging(spark, source)
-    return lookup_all(staging.extract("prod").select("prod_id"), condo_units(staging, all_addresses=True), on="prod_id")
+    return _products_with_flats(Staging(spark, source), all_addresses=True)

@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from nightload import codes
 from nightload.functions.flags import one_of
 from nightload.functions.money import total
-from nightload.operators.counts import count_per_key
-from nightload.operators.joins import lookup
+from nightload.operators.joins import lookup, lookup_all
 from nightload.plans.sales.lines import ITEM_KEY
 from nightload.sources.staging import Staging
 
@@ -28,8 +27,12 @@ def bundle_totals(items: DataFrame, parents: DataFrame, staging: Staging) -> Dat
 
     ``parents`` gives a ``prod_id`` its ``prnt_prod_id``. Items and prices are totalled before they meet.
     """
-    prices = named_prices(staging).groupBy("prod_id").agg(total("own_prc").alias("price"))
-    ordered = count_per_key(items, "prod_id", "items").join(prices, "prod_id")
+    both = named_prices(staging).selectExpr("prod_id", "own_prc", "false AS is_item")
+    both = both.union(items.selectExpr("prod_id", "NULL", "true"))
+    totals = both.groupBy("prod_id").agg(
+        total("own_prc").alias("price"), F.expr("count_if(is_item) AS items"), F.expr("bool_and(is_item) AS is_free")
+    )
+    ordered = totals.where("items > 0 AND NOT is_free")
     children = lookup(parents.where("prnt_prod_id IS NOT NULL"), ordered, "prod_id", "inner")
     return children.groupBy("prnt_prod_id").agg(total("price * items")).toDF("prod_id", "bundle_prc")
 
@@ -44,10 +47,9 @@ def item_activation_price(spark: SparkSession, source: str) -> DataFrame:
     staging = Staging(spark, source)
     items = staging.latest("cust_ord_item").select(ITEM_KEY, "prod_id", "prod_ofr_id")
     parents = staging.extract("prod").select("prod_id", "prnt_prod_id")
-    # A bundle may be priced and have children although it is missing from the products.
-    products = parents.join(bundle_totals(items, parents, staging), "prod_id", "full")
+    details = named_prices(staging), parents, bundle_totals(items, parents, staging)
     return (
-        lookup(items, lookup(named_prices(staging), products, "prod_id"), "prod_id", "inner")
+        lookup_all(items, *details, on="prod_id", how="inner", sized_by=[activation_prices(staging)])
         .transform(staging.look_up, "prod_ofr", is_bndl="is_bndl")
         .select(ITEM_KEY, "price_rec_id", "prod_id", "prnt_prod_id", "prc_chrg_tp_name", activation_price())
     )

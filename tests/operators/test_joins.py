@@ -1,13 +1,14 @@
 from itertools import product
+from math import prod
 from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
 from nightload.operators.counts import count_per_key
-from nightload.operators.joins import _salts_per_key, full_merge, lookup, lookup_all, with_exists_flags
+from nightload.operators.joins import _grids, full_merge, lookup, lookup_all, with_exists_flags
 from nightload.operators.skew import find_hot_keys
-from tests.support import bag, frame, settings
+from tests.support import bag, frame, largest_task_share, settings
 
 FACTS = [(1, "a"), (1, "b"), (2, "c"), (None, "d")]
 DETAILS = [(1, "one"), (3, "three"), (None, "none")]
@@ -69,20 +70,36 @@ def test_lookup_all_gives_every_combination_and_keeps_unmatched_facts(spark, bot
     )
 
 
-def test_lookup_all_spreads_the_details_of_a_hot_key(spark, splitting):
-    details = spark.range(3000).selectExpr("if(id < 1000, 0, id) AS key", "id AS value")
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
-        joined = lookup_all(spark.range(3000).toDF("key"), details, on="key").withColumn("task", F.spark_partition_id())
-        per_task = bag(joined.where("key = 0"), "task")
-    assert per_task.total() == 1000
-    assert max(per_task.values()) < 500
+def test_an_inner_lookup_all_needs_a_match_in_its_first_table_only(spark, both_paths):
+    random = Random(3)
+    facts, needed, others = [*_skewed(random, 20), (99, 1)], _skewed(random, 12), _skewed(random, 9)
+    tables = (frame(spark, f"key bigint, {name} int", rows) for name, rows in zip("abc", (facts, needed, others)))
+    assert bag(lookup_all(*tables, on="key", how="inner")) == bag(
+        (key, fact, value, other)
+        for (key, fact), (own, value) in product(facts, needed)
+        if key == own and key is not None
+        for other in _values(others, key)
+    )
+
+
+@pytest.mark.parametrize("sizes", [(1, 30_000), (30_000, 40), (500, 500), (60, 60, 60)])
+def test_the_fan_out_of_a_hot_key_is_spread_under_default_settings(spark, sizes):
+    tables = [
+        spark.range(size + 100).selectExpr(f"greatest(id - {size - 1}, 0) AS key", f"id AS value_{number}")
+        for number, size in enumerate(sizes)
+    ]
+    assert largest_task_share(lookup_all(*tables, on="key"), prod(sizes) + 100) < 0.3
+
+
+def test_many_keys_that_fan_out_a_little_are_not_merged_into_one_task(spark):
+    facts, details = (spark.range(10_000).selectExpr("id % 200 AS key", f"id AS {name}") for name in ("fact", "detail"))
+    assert largest_task_share(lookup_all(facts, details, on="key"), 200 * 50 * 50) < 0.3
 
 
-def test_a_hot_key_has_few_salts_in_a_table_where_it_has_few_rows(spark, splitting):
+def test_a_hot_key_is_not_cut_along_a_table_where_it_has_one_row(spark, splitting):
     crowded, sparse = spark.range(900).selectExpr("id div 900 AS key"), spark.range(3).toDF("key")
-    hot = find_hot_keys("key", crowded, sparse)
-    assert _salts_per_key(crowded, ["key"], hot).first()["_salts"] > 8
-    assert bag(_salts_per_key(sparse, ["key"], hot)) == bag([(0, 1)])
+    ((key, (along_crowded, along_sparse)),) = _grids(find_hot_keys("key", crowded, sparse)).collect()
+    assert (key, along_sparse) == (0, 1) and along_crowded > 8
 
 
 def test_full_merge_keeps_keys_of_either_side_but_no_null_key(spark, both_paths):

@@ -10,14 +10,15 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from nightload.operators.skew import HOT_KEY_ROWS, SMALL_INPUT_BYTES
+from nightload.operators.skew import HOT_KEY_ROWS
 from nightload.sources.schemas import EXTRACT_OF_SOURCE, SCHEMAS
 
 # Session settings under which even a few rows make a hot key.
-SPLITTING = {HOT_KEY_ROWS: 3, SMALL_INPUT_BYTES: 0}
+SPLITTING = {HOT_KEY_ROWS: 3}
 
 
 def day(number: float) -> datetime:
@@ -59,19 +60,20 @@ def write_staging(folder: Path, **tables: Iterable[Mapping]) -> str:
 
 
 def database(source: str) -> duckdb.DuckDBPyConnection:
-    """DuckDB with a view of each extract in a staging folder."""
+    """DuckDB with a view of each table in a folder."""
     connection = duckdb.connect()
-    for extract in SCHEMAS:
-        path = Path(source) / f"{extract}.parquet"
-        connection.execute(f"CREATE VIEW {extract} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+    for path in Path(source).glob("*.parquet"):
+        connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
     return connection
 
 
 def assert_matches_sql(rows: DataFrame, statement: str, source: str) -> None:
-    """The same columns in order, and the same rows, each as often. Floats count to twelve digits."""
+    """The same columns and kinds of type in order, and the same rows, each as often. Floats count to 12 digits."""
     expected, found = database(source).sql(statement).to_arrow_table(), rows.toArrow()
     assert expected.num_rows, "the input gives this comparison nothing to compare"
     assert found.column_names == expected.column_names
+    # DuckDB widens sums of whole numbers to decimals without a fraction, and chooses other widths.
+    assert list(map(_kind, found.schema.types)) == list(map(_kind, expected.schema.types))
 
     def comparable(table: pa.Table) -> Counter:
         records = zip(*(table[name].to_pylist() for name in found.column_names))
@@ -82,6 +84,18 @@ def assert_matches_sql(rows: DataFrame, statement: str, source: str) -> None:
     assert not surplus and not missing, f"surplus {surplus[:3]}, missing {missing[:3]}"
 
 
+def _kind(type_: pa.DataType) -> str:
+    is_exact = pa.types.is_integer(type_) or pa.types.is_decimal(type_)
+    return f"exact to {getattr(type_, 'scale', 0)} places" if is_exact else str(type_)
+
+
+def largest_task_share(rows: DataFrame, expected_rows: int) -> float:
+    """The greatest share of the rows that one task makes."""
+    per_task = [count for _, count in rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == expected_rows
+    return max(per_task) / expected_rows
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, object]):
     """Change session settings for a while."""
