@@ -25,7 +25,5 @@ def fit_effects(
     codes = FeatureHasher(
         numFeatures=_HASHED_FEATURES, inputCols=list(features), categoricalCols=list(features), outputCol="features"
     )
-    learner.setParams(
-        weightCol="weight", regParam=_SHRINKAGE / max(examples, 1), standardization=False, maxIter=30, tol=1e-4
-    )
+    learner.setParams(weightCol="weight", regParam=_SHRINKAGE / max(examples, 1), standardization=False)
     return Pipeline(stages=[codes, learner]).fit(cells)

@@ -23,9 +23,6 @@ MODEL = "delivery_days"
 # All of these are known when an item is ordered.
 FEATURES = ["prod_ofr_id", "sale_cnl_id", "weekday"]
 
-# In training, no shipment counts as slower than this quantile of all, so that a mistyped date cannot bend the fit.
-_SLOWEST_QUANTILE = 0.99
-
 
 def shipments(staging: Staging) -> DataFrame:
     """Items that need shipping, with their features. ``actual_days`` is null unless delivery followed the order."""
@@ -54,11 +51,9 @@ def delivery_days_model(
         held_out="NOT is_older AND actual_days IS NOT NULL",
     )
     training = items.where("is_older AND actual_days IS NOT NULL")
-    slowest = training.agg(F.percentile_approx("actual_days", _SLOWEST_QUANTILE)).scalar()
     # The median is the guess with the least absolute error.
     middle = F.percentile_approx("actual_days", [0.499, 0.501])
-    cells = count_per_key(training, FEATURES, "weight", ((middle[0] + middle[1]) / 2).alias("median"))
-    cells = cells.withColumn("label", F.least("median", slowest))
+    cells = count_per_key(training, FEATURES, "weight", ((middle[0] + middle[1]) / 2).alias("label"))
     if not counts["training"]:
         cells = cells.unionByName(spark.range(1).selectExpr("0D AS label", "1L AS weight"), allowMissingColumns=True)
     fitted = fit_effects(LinearRegression(), cells, FEATURES, counts["training"])

@@ -51,7 +51,7 @@ def customer_spend_segments(
         return customers.withColumn("segment", F.lit(0))
     scaling = StandardScaler(inputCol="magnitudes", outputCol="features", withMean=True)
     # The row solver also copes with fewer different customers than segments.
-    clustering = KMeans(k=segments, predictionCol="segment", solver="row", maxIter=50, tol=0.02, seed=1)
+    clustering = KMeans(k=segments, predictionCol="segment", solver="row", seed=1)
     fitted = Pipeline(stages=[scaling, clustering]).fit(_with_magnitudes(customers))
     quality = {"squared_distances": fitted.stages[-1].summary.trainingCost, **counts}
     return with_segment(customers, save_model(Warehouse(spark, warehouse), MODEL, fitted, lambda model: quality))

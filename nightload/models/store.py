@@ -36,7 +36,8 @@ def save_model(
     quality = measure(model)
     logger.info("model %s: %s", name, quality)
     records = _records(warehouse, name)
-    (records / f"{len(records.names()) + 1:010d}.json").create_json({"folder": folder, "quality": quality})
+    number = 1 + max((int(record.removesuffix(".json")) for record in records.names()), default=0)
+    (records / f"{number:010d}.json").create_json({"folder": folder, "quality": quality})
     return model
 
 
