@@ -10,13 +10,21 @@ from pyspark.sql import functions as F
 
 from nightload.operators.joins import lookup
 from nightload.operators.sets import union_all
-from nightload.sources.scratch import materialize, materialize_and_count
+from nightload.sources.scratch import Scratch, materialize, materialize_and_count
 
 _JUMPS_PER_PASS = 3
 
 # Skipping ahead inside a loop doubles a link's length for ever. No path without a loop is this long.
 _LONGEST_PATH = 2**60
 
+# A node skips ahead over another only if both have at most this many ways on, which bounds what it holds.
+_FEW_WAYS = 8
+
+# A way remembers this many of the last nodes that it passed.
+_TRAIL = 16
+
+_IS_SETTLED = "ways IS NOT NULL AND size(ways) = 0"
+
 
 def follow_to_end(links: DataFrame) -> DataFrame:
     """For links of which each node has one: the ``target`` at which its walk ends, and the ``hops`` to it.
@@ -54,17 +62,20 @@ def connected_components(links: DataFrame) -> DataFrame:
     That least node gets no row itself. Each pass merges nodes into their least neighbours and keeps
     only the links between what is left; two passes at least halve the nodes that still have links.
     """
-    merges = []
-    while True:
-        downward = links.selectExpr("greatest(node, target) AS node", "least(node, target) AS target")
-        links, counts = materialize_and_count(downward.where("node <> target").distinct(), links="true")
-        if not counts["links"]:
-            break
-        merged = follow_to_end(links.groupBy("node").agg(F.expr("min(target) AS target"))).drop("hops")
-        merges.append(merged)
-        links = _redirect(_redirect(links, "node", merged), "target", merged)
-
-    resolved = merges.pop() if merges else links
+    merges, superseded = [], []
+    with Scratch() as scratch:
+        while True:
+            downward = links.selectExpr("greatest(node, target) AS node", "least(node, target) AS target")
+            links, counts = scratch.materialize_and_count(downward.where("node <> target").distinct(), links="true")
+            scratch.release(*superseded)
+            superseded = [links]
+            if not counts["links"]:
+                resolved = merges.pop() if merges else materialize(links)
+                break
+            merged = follow_to_end(links.groupBy("node").agg(F.expr("min(target) AS target"))).drop("hops")
+            merges.append(merged)
+            links = _redirect(_redirect(links, "node", merged), "target", merged)
+
     while merges:
         resolved = _redirect(merges.pop(), "target", resolved).union(resolved)
         if len(merges) > 1:
@@ -81,46 +92,63 @@ def _redirect(links: DataFrame, end: str, merged: DataFrame) -> DataFrame:
 def nearest_goal(links: DataFrame) -> DataFrame:
     """For each ``node`` that can reach one, the nearest goal as ``target`` and the ``hops`` to it.
 
-    A node may have many links, and ``is_goal`` tells whether a link's target is a goal. Of equally near
-    goals the least wins. Links skip ahead over nodes with one or two ways on. Skipping wider junctions
-    would multiply them, so a pass gets past only one of those.
+    A node may have many links, and ``is_goal`` tells whether a link's target is a goal. Of equally near goals the
+    least wins. A node holds its best goal so far and the ways by which a better one may still come. Each pass
+    doubles the length of those ways and drops the detours among them, so that chains, ladders and other narrow
+    graphs take about log n passes. Where the shortest ways themselves are many, a pass still gains one of them.
     """
-    routes = materialize(_shortest(links.selectExpr("node", "target", "1L AS hops", "is_goal", "true AS is_new")))
-    # Most nodes link straight to goals and lie on nobody's way, so they take no part in the passes.
-    involved = routes.where("NOT is_goal").selectExpr("explode(array(node, target)) AS node").distinct()
-    settled, routes = lookup(routes, involved, "node", "anti"), lookup(routes, involved, "node", "semi")
-    while True:
-        known = routes.where("is_goal").withColumn("is_new", F.lit(False))
-        routes, counts = materialize_and_count(
-            _shortest(known.unionByName(_extended(routes))), improved="is_goal AND is_new", open="NOT is_goal"
+    with Scratch() as scratch:
+        links = scratch.materialize(links.where("node <> target").distinct())
+        state, crowded = _first_ways(links)
+        state, crowded, settled = scratch.materialize(state), scratch.materialize(crowded), []
+        while True:
+            settled.append(state.where(_IS_SETTLED))
+            unsettled = state.where(f"NOT ({_IS_SETTLED})")
+            advanced = _advance(unsettled, crowded, union_all([unsettled, *settled]))
+            state, counts = scratch.materialize_and_count(advanced, improved="is_new", open=f"NOT ({_IS_SETTLED})")
+            if not (counts["improved"] and counts["open"]):
+                found = union_all([state, *settled]).where("goal IS NOT NULL")
+                return materialize(found.select("node", "goal.target", "goal.hops"))
+
+
+def _first_ways(links: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each node's ``goal`` and ``ways``. One with many ways has null there, and a row for each in a second table."""
+    nodes = links.groupBy("node").agg(
+        F.expr("min(struct(1L AS hops, target)) FILTER (WHERE is_goal) AS goal"),
+        F.expr(f"count_if(NOT is_goal) > {_FEW_WAYS} AS is_crowded"),
+    )
+    ways = links.where("NOT is_goal").selectExpr("node", "struct(target, 1L AS hops, array(node) AS trail) AS way")
+    crowded, few = (lookup(ways, nodes.where("is_crowded"), "node", how) for how in ("semi", "anti"))
+    listed = nodes.join(few.groupBy("node").agg(F.expr("collect_list(way) AS ways")), "node", "left")
+    state = listed.selectExpr("node", "goal", "if(is_crowded, NULL, coalesce(ways, array())) AS ways", "true AS is_new")
+    return state, crowded
+
+
+def _advance(state: DataFrame, crowded: DataFrame, known: DataFrame) -> DataFrame:
+    """Let every way fetch the goal of its target, and give way to that target's ways if they are few."""
+    listed = state.where("ways IS NOT NULL").selectExpr("node", "size(ways) AS width", "explode(ways) AS way")
+    asking = listed.unionByName(crowded, allowMissingColumns=True).selectExpr("*", "way.target")
+    extended = f"""transform(ways, next -> struct(
+        next.target, way.hops + next.hops AS hops, slice(concat(next.trail, way.trail), 1, {_TRAIL}) AS trail))"""
+    skips = f"ways IS NOT NULL AND (size(ways) <= 1 OR greatest(width, size(ways)) <= {_FEW_WAYS})"
+    offers = lookup(asking, known.selectExpr("node AS target", "goal", "ways"), "target", "inner").selectExpr(
+        "node",
+        "if(goal IS NULL, NULL, struct(way.hops + goal.hops AS hops, goal.target)) AS goal",
+        f"CASE WHEN width IS NULL THEN NULL WHEN {skips} THEN {extended} ELSE array(way) END AS ways",
+    )
+    before = state.selectExpr("node", "goal", "goal AS old_goal", "ways IS NULL AS is_crowded")
+    gathered = (
+        offers.unionByName(before, allowMissingColumns=True)
+        .groupBy("node")
+        .agg(
+            F.expr("min(goal) AS goal"),
+            F.expr("NOT (min(goal) <=> min(old_goal)) AS is_new"),
+            F.expr("if(bool_or(is_crowded), NULL, sort_array(flatten(collect_list(ways)))) AS ways"),
         )
-        if not (counts["improved"] and counts["open"]):
-            return settled.unionByName(routes.where("is_goal")).select("node", "target", "hops")
-
-
-def _shortest(routes: DataFrame) -> DataFrame:
-    """Per node, its best route to a goal and its shortest route to each other node. Old routes win ties."""
-    useful = routes.where(f"node <> target AND hops < {_LONGEST_PATH}")
-    best = useful.groupBy("node", "is_goal", F.expr("if(is_goal, NULL, target) AS via"))
-    return best.agg(F.expr("min(struct(hops, target, is_new)) AS best")).select("node", "is_goal", "best.*")
-
-
-def _extended(routes: DataFrame) -> DataFrame:
-    """Continue each open route to its target's goal, and past its target unless that is a wide junction."""
-
-    def route(end: str, kind: str) -> str:
-        return f"struct({end}(target) FILTER (WHERE {kind}) target, {end}_by(hops, target) FILTER (WHERE {kind}) hops)"
-
-    onward = routes.groupBy(F.col("node").alias("target")).agg(
-        F.expr(f"{route('min', 'is_goal')} AS goal"),
-        F.expr(f"{route('min', 'NOT is_goal')} AS one_way"),
-        F.expr(f"{route('max', 'NOT is_goal')} AS other_way"),
-        F.expr("count_if(NOT is_goal) AS ways"),
     )
-    continued = """stack(4,
-        goal.target, hops + goal.hops, true,
-        if(ways <= 2, one_way.target, NULL), hops + one_way.hops, false,
-        if(ways = 2, other_way.target, NULL), hops + other_way.hops, false,
-        if(ways > 2, target, NULL), hops, false) AS (target, hops, is_goal)"""
-    reached = lookup(routes.where("NOT is_goal"), onward, "target", "inner")
-    return reached.selectExpr("node", continued, "true AS is_new").where("target IS NOT NULL")
+    useful = f"""filter(ways, (way, place) ->
+        way.hops < coalesce(goal.hops, {_LONGEST_PATH}) AND way.target <> node
+        AND NOT (get(ways, place - 1).target <=> way.target)
+        AND NOT exists(ways, other -> array_contains(other.trail, way.target)
+            AND other.hops - array_position(other.trail, way.target) < way.hops))"""
+    return gathered.selectExpr("node", "goal", f"{useful} AS ways", "is_new")

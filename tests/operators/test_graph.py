@@ -3,13 +3,13 @@
 from collections import defaultdict
 from decimal import Decimal
 from random import Random
-from unittest.mock import Mock
+from unittest.mock import Mock, create_autospec
 
 import pytest
 
-from nightload.operators import graph
 from nightload.operators.graph import connected_components, follow_to_end, nearest_goal
 from nightload.operators.hierarchy import descendant_totals
+from nightload.sources.scratch import Scratch
 from tests.support import bag, frame
 
 LINK = "node bigint, target bigint"
@@ -47,11 +47,22 @@ def test_walks_end_at_the_first_node_without_a_link(spark, loops):
 
 @pytest.fixture
 def passes(monkeypatch) -> Mock:
-    store = Mock(wraps=graph.materialize_and_count)
-    monkeypatch.setattr(graph, "materialize_and_count", store)
+    store = create_autospec(Scratch.materialize_and_count, side_effect=Scratch.materialize_and_count)
+    monkeypatch.setattr(Scratch, "materialize_and_count", store)
     return store
 
 
+@pytest.mark.parametrize("steps", [(1, 2), (1, 2, 3), (1, 5)])
+def test_a_ladder_leads_to_its_goal_in_few_passes(spark, passes, steps):
+    links = [(node, node - step, node == step) for node in range(256) for step in steps if node >= step]
+    hops = [0]
+    for node in range(1, 256):
+        hops.append(1 + min(hops[node - step] for step in steps if node >= step))
+    found = nearest_goal(frame(spark, f"{LINK}, is_goal boolean", links))
+    assert bag(found) == bag((node, 0, hops[node]) for node in range(1, 256))
+    assert passes.call_count <= 12
+
+
 def test_a_chain_linked_both_ways_leads_to_its_goal_in_few_passes(spark, passes):
     links = spark.range(1, 500).selectExpr("id AS node", "explode(array(id - 1, id + 1)) AS target")
     found = nearest_goal(links.selectExpr("*", "target = 0 AS is_goal"))
