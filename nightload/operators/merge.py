@@ -3,11 +3,14 @@
 The result has the staged columns, which the target must have too, under the same names and types.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightload.operators.counts import count_per_key
 from nightload.operators.joins import lookup, with_exists_flags
+from nightload.operators.sets import union_all
 from nightload.sources.schemas import require_columns
 
 
@@ -27,6 +30,15 @@ def upsert(target: DataFrame, staged: DataFrame, key: str) -> DataFrame:
     return staged.union(_untouched(target, staged, key))
 
 
+def upsert_in_turn(tables: Sequence[DataFrame], key: str) -> DataFrame:
+    """Upsert each table into those before it. Only the keys of the later ones, which tend to be small, are grouped."""
+    if len(tables) == 1:
+        return tables[0]
+    numbered = union_all(table.withColumn("_turn", F.lit(turn)) for turn, table in enumerate(tables))
+    last_turns = numbered.where("_turn > 0").groupBy(key).agg(F.expr("max(_turn) AS _last_turn"))
+    return lookup(numbered, last_turns, key).where("_turn = coalesce(_last_turn, 0)").drop("_turn", "_last_turn")
+
+
 def update_only(target: DataFrame, staged: DataFrame, key: str) -> DataFrame:
     """Like ``upsert``, but keys that the target doesn't have are left out."""
     return upsert(target, lookup(staged, target.select(key).distinct(), key, "semi"), key)

@@ -11,24 +11,28 @@ from pyspark.sql import DataFrame, SparkSession
 from nightload.defaults import PREVIOUS_RUN_TIME, RUN_TIME
 from nightload.functions.dates import moment
 from nightload.functions.flags import flag
-from nightload.operators.history import IS_CURRENT, LOAD_STAMP, Versioned, apply_changes, changed_keys, open_versions
+from nightload.operators.history import (
+    IS_CURRENT,
+    LOAD_STAMP,
+    VERSION_COLUMNS,
+    Versioned,
+    apply_changes,
+    changed_keys,
+    open_versions,
+)
 from nightload.operators.joins import lookup
 from nightload.operators.merge import require_unique_key, upsert
 from nightload.plans.journal import Journal, Timing, timed
 from nightload.sources.database import Database
-from nightload.sources.schemas import conform
-from nightload.sources.scratch import materialize
+from nightload.sources.schemas import SchemaMismatch, conform
+from nightload.sources.scratch import materialize, releasing_scratch
 from nightload.sources.staging import Staging
 from nightload.sources.warehouse import Table, Warehouse
 
 _CURRENT_PARTITION = [1]
 
-# The load that brings a predecessor's rows. Its name sorts before that of every run.
-_INHERITED_LOAD = "0-inherited"
-
-
-class OutOfOrder(ValueError):
-    """A run would write to a table that a later run has already written to."""
+# The load that brings a predecessor's rows, in a series of its own.
+_INHERITED_LOAD = "predecessor-rows"
 
 
 class History(NamedTuple):
@@ -63,7 +67,8 @@ class Run:
     Starting a run again with the same run time finishes what is missing and changes nothing else.
     ``until`` hides later extracts, and ``stop_after`` names a table after which to raise ``Stopped``.
     ``predecessor`` is a database that has held the warehouse so far: a current or history table that
-    this warehouse doesn't have yet continues from the one there.
+    this warehouse doesn't have yet continues from the one there. ``series`` sets the run's loads apart from those
+    of the nightly runs.
     """
 
     def __init__(
@@ -76,11 +81,12 @@ class Run:
         until: datetime | None = None,
         stop_after: str | None = None,
         predecessor: Database | None = None,
+        series: str | None = None,
     ):
         self.staging = Staging(spark, source, until)
         self.warehouse = Warehouse(spark, warehouse)
         self.run_time = run_time
-        self.load = f"{run_time:%Y%m%dT%H%M%S}"
+        self.load = "-".join(filter(None, [series, f"{run_time:%Y%m%dT%H%M%S}"]))
         self.journal = Journal(self.warehouse, self.load, stop_after)
         self._predecessor = predecessor
 
@@ -107,12 +113,9 @@ class Run:
         self.journal.step(name, partial(self._write_once, self.warehouse.table(name), write))
 
     def _write_once(self, table: Table, write: Callable[[Table], None]) -> None:
-        loads = table.loads()
-        if self.load in loads:
-            return
-        if loads and loads[-1] > self.load:
-            raise OutOfOrder(f"{table.path} already holds run {loads[-1]}, which is later than {self.load}")
-        write(table)
+        if table.is_due(self.load):
+            with releasing_scratch():
+                write(table)
 
     def _append_batch(self, job: Job, table: Table) -> None:
         self.staging.verify(*job.extracts)
@@ -122,23 +125,27 @@ class Run:
         batch = self.warehouse.table(job.landing_table).read_batch(self.load)
         if job.key_is_unique:
             require_unique_key(batch, job.key)
-        if self._predecessor and not table.loads():
+        if self._predecessor and not table.exists():
             table.append(self._inherited(job.current_table, job.key, like=batch), _INHERITED_LOAD)
-        table.replace(upsert(table.read(), batch, job.key) if table.loads() else batch, self.load)
+        table.replace(upsert(table.read(), batch, job.key) if table.exists() else batch, self.load)
 
     def _keep_history(self, job: Job, table: Table) -> None:
         """Closed versions never change again, so only the partition of current ones is read and rewritten."""
         entity, rows, partition = job.history.entity, self.published(job.current_table), flag(IS_CURRENT)
         versions = open_versions(rows, entity, self.run_time)
-        if self._predecessor and not table.loads():
+        if self._predecessor and not table.exists():
             table.append(self._inherited(job.history.table, job.key, like=versions), _INHERITED_LOAD, partition)
-        if table.loads():
+        if table.exists():
             current = table.read(_CURRENT_PARTITION)
             changed = lookup(rows, materialize(changed_keys(rows, current, job.key)), job.key, "semi")
             versions = apply_changes(current, changed, entity, self.run_time).drop("row_action")
         table.replace_partitions(_CURRENT_PARTITION, versions, self.load, partition)
 
     def _inherited(self, name: str, key: str, like: DataFrame) -> DataFrame:
+        """Columns that the predecessor never had start as null, but it must have the key and the version columns."""
+        found = self._predecessor.columns(name)
+        if missing := [column for column in like.columns if column in (key, *VERSION_COLUMNS) and column not in found]:
+            raise SchemaMismatch(f"the predecessor's {name} lacks {', '.join(missing)}")
         return conform(self._predecessor.read(name, split_by=key), like.schema)
 
 

@@ -6,41 +6,54 @@ can be rebuilt from itself, and a load that was published once is recognised whe
 Nothing is overwritten or deleted. A table has one writer at a time.
 """
 
-from collections import Counter
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterator
 from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from nightload.operators.merge import upsert_in_turn
 from nightload.sources.files import Location
 from nightload.sources.schemas import require_columns
 from nightload.sources.scratch import scratch_folder
 
 _PARTITION = "table_partition"
 
+Step = Callable[[DataFrame], DataFrame]
+
 
 class NotPublished(LookupError):
     """A table, or the load asked for, has not been published."""
 
 
+class OutOfOrder(ValueError):
+    """A load would write to a table that a later load of its series has already written to."""
+
+
 class _Folder(NamedTuple):
     path: str
     partition: int | None
-    load: str
+    load: str | None
+    size: int
 
 
 class _Version(NamedTuple):
-    loads: list[str]
-    folders: list[_Folder]
-    schema: dict | None
+    """One list. ``marks`` has the latest load of each series; with a ``key``, later folders override earlier ones."""
+
+    number: int = 0
+    load: str | None = None
+    marks: dict[str, str] = {}
+    folders: list[_Folder] = []
+    schema: dict | None = None
+    key: str | None = None
 
 
 class Table:
     """A published table. It may be cut into numbered partitions that are read and replaced one by one.
 
-    Every write names its load, and does nothing if that load has been published before.
+    A write that names its load does nothing if that load has been published before. What precedes the last hyphen
+    of a name is its series, and the names of a series must rise. So a list need only remember the latest of each.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -48,9 +61,20 @@ class Table:
         self.path = path
         self._lists = Location(spark, f"{path}/_published")
 
+    def exists(self) -> bool:
+        """Whether anything has been published."""
+        return bool(self._lists.names())
+
     def loads(self) -> list[str]:
-        """The names of the loads published so far, oldest first."""
-        return self._newest().loads
+        """The named loads whose lists are still there, oldest first."""
+        return [version.load for version in self._versions() if version.load][::-1]
+
+    def is_due(self, load: str) -> bool:
+        """Whether a load has yet to be published. Fails if a later one was published without it."""
+        mark = self._newest().marks.get(_series(load), "")
+        if load < mark and load not in self.loads():
+            raise OutOfOrder(f"{self.path} already holds load {mark}, which is later than {load}")
+        return load > mark
 
     def read(
         self,
@@ -58,95 +82,127 @@ class Table:
         *,
         without_load: str | None = None,
         or_empty: DataFrame | None = None,
+        narrow: Step | None = None,
     ) -> DataFrame:
         """The table's rows, or those of some partitions, or those that one load didn't write.
 
-        Before the first load the result is empty, with the columns of ``or_empty``.
+        Before the first load the result is empty, with the columns of ``or_empty``. ``narrow`` chooses some keys,
+        before their rows in different folders are compared.
         """
         version = self._newest()
-        if not version.loads:
+        if not version.number:
             if or_empty is None:
                 raise NotPublished(self.path)
             return self.spark.read.schema(or_empty.schema).parquet().where("false")
-
-        def is_wanted(folder: _Folder) -> bool:
-            return folder.load != without_load and (partitions is None or folder.partition in partitions)
-
-        return self._scan(version, is_wanted)
+        folders = [folder for folder in version.folders if partitions is None or folder.partition in partitions]
+        return self._scan(version, [each for each in folders if not without_load or each.load != without_load], narrow)
 
     def read_as_of(self, load: str) -> DataFrame:
         """The table as a load left it."""
-        return self._scan(self._after(load), lambda folder: True)
+        version = self._after(load)
+        return self._scan(version, version.folders)
 
     def read_batch(self, load: str) -> DataFrame:
         """Only the rows that a load wrote."""
-        return self._scan(self._after(load), lambda folder: folder.load == load)
+        version = self._after(load)
+        return self._scan(version, [folder for folder in version.folders if folder.load == load])
 
     def append(self, rows: DataFrame, load: str, partition_by: Column | None = None) -> None:
         """Add rows. They must have all the table's columns, and may bring new ones."""
-        self._publish(rows, load, partition_by, keep=lambda folder: True)
+        self._publish(rows, load, lambda folder: True, partition_by)
 
-    def replace(self, rows: DataFrame, load: str | None = None) -> None:
-        """Replace all rows. A load without a name always counts as new."""
-        self._publish(rows, load or uuid4().hex, None, keep=lambda folder: False)
+    def upsert(self, rows: DataFrame, load: str, key: str) -> None:
+        """Add rows that override all earlier ones of their keys. Only the new rows are written."""
+        self._publish(rows, load, lambda folder: True, key=key)
+
+    def replace(self, rows: DataFrame, load: str | None = None, inspect: Callable[[DataFrame], object] | None = None):
+        """Replace all rows. ``inspect`` gets them as written, before any reader does, and may raise to refuse them."""
+        self._publish(rows, load, lambda folder: False, inspect=inspect)
 
     def replace_partitions(self, partitions: Collection[int], rows: DataFrame, load: str, partition_by: Column) -> None:
         """Empty some partitions and add the rows, which may belong to other partitions too."""
-        self._publish(rows, load, partition_by, keep=lambda folder: folder.partition not in partitions)
+        self._publish(rows, load, lambda folder: folder.partition not in partitions, partition_by)
 
-    def fragmented(self, most_folders: int) -> list[int]:
-        """The partitions to which more loads than this have appended since they were last replaced."""
-        folders = Counter(folder.partition for folder in self._newest().folders)
-        return [partition for partition, count in folders.items() if count > most_folders]
+    def compact(self, least_folders: int, arrange: Step) -> None:
+        """Merge the newest folders of a table without partitions, once enough of them outweigh the oldest among them.
 
-    def unused_folders(self) -> list[str]:
-        """The folders of replaced or unfinished loads, which housekeeping may remove while nothing writes."""
-        used = {folder.path.partition("/")[0] for folder in self._newest().folders}
-        return [f"{self.path}/{name}" for name in Location(self.spark, self.path).names() if name not in used]
+        Each merge at least doubles that folder. So a row is rewritten about log n times, and as few folders remain.
+        """
+        version = self._newest()
+        newest = version.folders
+        while newest and newest[0].size > sum(folder.size for folder in newest[1:]):
+            newest = newest[1:]
+        if len(newest) >= least_folders:
+            self._publish(arrange(self._scan(version, newest)), None, lambda each: each not in newest, key=version.key)
+
+    def unused_paths(self, keep_lists: int = 1) -> list[str]:
+        """Older lists, and the folders of replaced or unfinished loads. They may be removed while nothing writes."""
+        names = self._lists.names()
+        older, kept = names[:-keep_lists], map(self._version, names[-keep_lists:])
+        used = {folder.path.partition("/")[0] for version in kept for folder in version.folders}
+        folders = [f"{self.path}/{name}" for name in Location(self.spark, self.path).names() if name not in used]
+        return [*((self._lists / name).path for name in older), *folders]
 
     def _publish(
-        self, rows: DataFrame, load: str, partition_by: Column | None, keep: Callable[[_Folder], bool]
+        self,
+        rows: DataFrame,
+        load: str | None,
+        keep: Callable[[_Folder], bool],
+        partition_by: Column | None = None,
+        *,
+        key: str | None = None,
+        inspect: Callable[[DataFrame], object] | None = None,
     ) -> None:
-        previous = self._newest()
-        if load in previous.loads:
+        if load and not self.is_due(load):
             return
+        previous = self._newest()
         kept = [folder for folder in previous.folders if keep(folder)]
         if kept:
             require_columns(rows, StructType.fromJson(previous.schema), f"rows for {self.path}")
-        written = self._write(rows, load, partition_by)
-        version = _Version([*previous.loads, load], kept + written, rows.schema.jsonValue())
-        self._list(len(version.loads)).create_json(version._asdict())
-
-    def _write(self, rows: DataFrame, load: str, partition_by: Column | None) -> list[_Folder]:
-        name = uuid4().hex
-        path = f"{self.path}/{name}"
+            key = key or previous.key
+        written, marks = self._write(rows, load, partition_by), previous.marks | ({_series(load): load} if load else {})
+        version = _Version(previous.number + 1, load, marks, kept + written, rows.schema.jsonValue(), key)
+        if inspect:
+            inspect(self._scan(version, written))
+        (self._lists / f"{version.number:010d}.json").create_json(version._asdict())
+
+    def _write(self, rows: DataFrame, load: str | None, partition_by: Column | None) -> list[_Folder]:
+        table, name = Location(self.spark, self.path), uuid4().hex
         if partition_by is None:
-            rows.write.parquet(path)
-            return [_Folder(name, None, load)]
-        rows.withColumn(_PARTITION, partition_by).write.parquet(path, partitionBy=_PARTITION)
-        written = Location(self.spark, path).names()
-        return [_Folder(f"{name}/{each}", int(each.removeprefix(f"{_PARTITION}=")), load) for each in written]
+            rows.write.parquet((table / name).path)
+            partitions = {name: None}
+        else:
+            rows.withColumn(_PARTITION, partition_by).write.parquet((table / name).path, partitionBy=_PARTITION)
+            partitions = {f"{name}/{each}": int(each.rpartition("=")[2]) for each in (table / name).names()}
+        return [_Folder(path, partition, load, (table / path).size()) for path, partition in partitions.items()]
+
+    def _scan(self, version: _Version, folders: list[_Folder], narrow: Step | None = None) -> DataFrame:
+        def scan(*some: _Folder) -> DataFrame:
+            reader = self.spark.read.schema(StructType.fromJson(version.schema))
+            rows = reader.parquet(*(f"{self.path}/{folder.path}" for folder in some))
+            return narrow(rows) if narrow else rows
 
-    def _scan(self, version: _Version, wanted: Callable[[_Folder], bool]) -> DataFrame:
-        paths = [f"{self.path}/{folder.path}" for folder in version.folders if wanted(folder)]
-        return self.spark.read.schema(StructType.fromJson(version.schema)).parquet(*paths)
+        return upsert_in_turn(list(map(scan, folders)), version.key) if version.key and folders else scan(*folders)
 
     def _newest(self) -> _Version:
-        count = len(self._lists.names())
-        return self._version(count) if count else _Version([], [], None)
+        return next(self._versions(), _Version())
 
     def _after(self, load: str) -> _Version:
-        loads = self.loads()
-        if load not in loads:
-            raise NotPublished(f"{self.path} has no load {load}")
-        return self._version(loads.index(load) + 1)
+        for version in self._versions():
+            if version.load == load:
+                return version
+        raise NotPublished(f"{self.path} has no load {load}")
+
+    def _versions(self) -> Iterator[_Version]:
+        return map(self._version, reversed(self._lists.names()))
 
-    def _version(self, number: int) -> _Version:
-        content = self._list(number).read_json()
-        return _Version(content["loads"], [_Folder(*folder) for folder in content["folders"]], content["schema"])
+    def _version(self, name: str) -> _Version:
+        version = _Version(**(self._lists / name).read_json())
+        return version._replace(folders=[_Folder(*folder) for folder in version.folders])
 
-    def _list(self, number: int) -> Location:
-        return self._lists / f"{number:010d}.json"
+
+def _series(load: str) -> str:
+    return load.rpartition("-")[0]
 
 
 class Warehouse:
@@ -160,11 +216,14 @@ class Warehouse:
         """The table of that name, published or not."""
         return Table(self.spark, f"{self.path}/{name}")
 
+    def tables(self) -> dict[str, Table]:
+        """The published tables by name."""
+        return {name: table for name in Location(self.spark, self.path).names() if (table := self.table(name)).exists()}
+
     def create_views(self) -> None:
         """Make each published table, as it is now, a temporary view for ``spark.sql``."""
-        for name in Location(self.spark, self.path).names():
-            if self.table(name).loads():
-                self.table(name).read().createOrReplaceTempView(name)
+        for name, table in self.tables().items():
+            table.read().createOrReplaceTempView(name)
 
     def store(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table with the rows and read it back."""

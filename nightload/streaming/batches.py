@@ -1,29 +1,22 @@
 """Reading extracts as streams, and applying each micro-batch to warehouse tables exactly once."""
 
 from collections.abc import Callable, Sequence
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from nightload.operators.joins import lookup
 from nightload.sources.schemas import SCHEMAS
+from nightload.sources.scratch import releasing_scratch
 from nightload.sources.warehouse import Table
 
-# Tables are partitioned into blocks of neighbouring keys. The numbering wraps around, which bounds the
-# blocks. Neither number may change once a table exists.
-KEYS_PER_BLOCK = 2**27
-_BLOCKS = 256
+# The Parquet reader is told a batch's least and greatest key in each of this many equal stretches of its span.
+_STRETCHES = 64
 
-# Up to this many blocks, every task may as well write a file for each.
-_FEW_BLOCKS = 4
-
-# Fewer rows than this are not worth a file in many blocks. They go to a mixed one that every batch reads.
-ROWS_WORTH_BLOCKS = 10_000_000
-_MIXED_BLOCK = -1
-
-# A block is rewritten once more batches than this have appended to it.
-MOST_APPENDS = 50
+# The folders of this many batches, or of as many earlier merges, are merged into one.
+FOLDERS_PER_MERGE = 8
 
 
 def read_extract_stream(spark: SparkSession, inbox: str, extract: str, files_per_batch: int | None = None) -> DataFrame:
@@ -35,36 +28,31 @@ def read_extract_stream(spark: SparkSession, inbox: str, extract: str, files_per
 
 
 class Batch:
-    """A micro-batch, which reads and writes only those blocks of a table that its keys fall in.
+    """A micro-batch, whose cost follows its own size and not that of the tables.
 
-    These are few where keys are issued in sequence and changes cluster on recent ones. Every write
-    carries the batch's number, and a table ignores it if Spark replays the batch after a stop.
+    It writes only its own rows, sorted by key. Of what is stored, it reads only the Parquet pages that its key
+    ranges touch, and keeps only the rows of its keys. Every write carries the batch's number, and a table ignores
+    it if Spark replays the batch after a stop.
     """
 
     def __init__(self, rows: DataFrame, number: int, key: str):
         self.rows = rows
-        self.load = f"batch-{number}"
-        self._block = F.expr(f"pmod({key} div {KEYS_PER_BLOCK}, {_BLOCKS})")
-        sizes = dict(rows.groupBy(self._block).count().collect())
-        self._blocks, self._row_count = {*sizes, _MIXED_BLOCK}, sum(sizes.values())
+        self.load = f"batch-{number:012d}"
+        self._key = key
 
     def stored(self, table: Table, like: DataFrame | None = None) -> DataFrame:
-        """What earlier batches left in this one's blocks; at first nothing, with the columns of ``like``."""
-        return table.read(self._blocks, without_load=self.load, or_empty=like)
-
-    def replace(self, table: Table, rows: DataFrame) -> None:
-        """Put the rows in the place of those that ``stored`` returns."""
-        rows, block = self._laid_out(rows, merged_with=self.stored(table, like=rows))
-        table.replace_partitions(self._blocks, rows, self.load, block)
+        """What earlier batches left for this one's keys; at first nothing, with the columns of ``like``."""
+        return table.read(without_load=self.load, or_empty=like, narrow=self._of_own_keys)
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows, after rewriting any block that has piled up too many small files."""
-        fragmented = table.fragmented(MOST_APPENDS)
-        if fragmented and self.load not in table.loads():
-            tidied = self._clustered(table.read(fragmented))
-            table.replace_partitions(fragmented, tidied, f"{self.load}-tidying", self._block)
-        rows, block = self._laid_out(rows)
-        table.append(rows, self.load, block)
+        """Add rows."""
+        self._compact(table)
+        table.append(rows.sortWithinPartitions(self._key), self.load)
+
+    def upsert(self, table: Table, rows: DataFrame) -> None:
+        """Put the rows in the place of all that is stored for their keys."""
+        self._compact(table)
+        table.upsert(rows.sortWithinPartitions(self._key), self.load, self._key)
 
     def unseen(self, table: Table, rows: DataFrame, identity: Sequence[str]) -> DataFrame:
         """The rows that the table doesn't have yet, once each. Rows equal in ``identity`` must be copies."""
@@ -75,16 +63,28 @@ class Batch:
         self.append(table, self.unseen(table, rows, identity))
         return table.read_batch(self.load)
 
-    def _laid_out(self, rows: DataFrame, merged_with: DataFrame | None = None) -> tuple[DataFrame, Column]:
-        """The rows, arranged to make few files, and the block that each goes to."""
-        if len(self._blocks) <= _FEW_BLOCKS:
-            return rows, self._block
-        if self._row_count + (merged_with.count() if merged_with else 0) < ROWS_WORTH_BLOCKS:
-            return rows, F.lit(_MIXED_BLOCK)
-        return self._clustered(rows), self._block
+    def _of_own_keys(self, stored: DataFrame) -> DataFrame:
+        return lookup(stored.where(self._in_key_ranges), self.rows.select(self._key).distinct(), self._key, "semi")
 
-    def _clustered(self, rows: DataFrame) -> DataFrame:
-        return rows.repartitionByRange(self._block, F.xxhash64(*rows.columns))
+    @cached_property
+    def _in_key_ranges(self) -> str:
+        key = self._key
+        least, greatest = self.rows.agg(F.min(key), F.max(key)).first()
+        if least is None:
+            return "false"
+        stretch = F.expr(f"{key} DIV {(greatest - least) // _STRETCHES + 1}")
+        # Cutting at powers of two as well keeps a stray key from making all ranges coarse.
+        magnitude = F.expr(f"floor(log2(abs(double({key})) + 1))")
+        ranges = self.rows.dropna(subset=key).groupBy(stretch, magnitude).agg(F.min(key), F.max(key)).collect()
+        return " OR ".join(f"{key} >= {first}L AND {key} <= {last}L" for *_, first, last in sorted(ranges))
+
+    def _compact(self, table: Table) -> None:
+        def by_key(rows: DataFrame) -> DataFrame:
+            return rows.repartitionByRange(self._key, F.xxhash64(*rows.columns)).sortWithinPartitions(self._key)
+
+        # A replayed batch must still find its own rows in a folder of their own.
+        if table.is_due(self.load):
+            table.compact(FOLDERS_PER_MERGE, by_key)
 
 
 def start(
@@ -95,9 +95,14 @@ def start(
     ``every`` is an interval such as '5 minutes'. Without one, the query takes what has arrived and ends.
     Its checkpoint lies inside the table, because the table knows batches only by their numbers.
     """
+
+    def apply_batch(rows: DataFrame, number: int) -> None:
+        with releasing_scratch():
+            apply(Batch(rows, number, key))
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
-        stream.writeStream.foreachBatch(lambda rows, number: apply(Batch(rows, number, key)))
+        stream.writeStream.foreachBatch(apply_batch)
         .option("checkpointLocation", f"{table.path}/_checkpoint")
         .trigger(**trigger)
         .start()

@@ -39,7 +39,7 @@ def keep_items_current(items: DataFrame, warehouse: Warehouse, every: str | None
 
     def merge(batch: Batch) -> None:
         both = batch.stored(table, like=batch.rows).unionByName(batch.rows)
-        batch.replace(table, keep_newest(both, ITEM_KEY, LOAD_STAMP, first_etl_date=F.min("first_etl_date")))
+        batch.upsert(table, keep_newest(both, ITEM_KEY, LOAD_STAMP, first_etl_date=F.min("first_etl_date")))
 
     states = items.selectExpr(ITEM_KEY, *_CURRENT_COLUMNS, LOAD_STAMP, f"{LOAD_STAMP} AS first_etl_date")
     return start(states, ITEM_KEY, table, merge, every)

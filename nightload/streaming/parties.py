@@ -26,8 +26,7 @@ def keep_party_history(parties: DataFrame, warehouse: Warehouse, every: str | No
         touched = new_states.select(PARTY.key).distinct()
         states = new_states.union(lookup(batch.stored(seen), touched, PARTY.key, "semi"))
         versions = versions_from_states(states, PARTY, TRACKED_COLUMNS)
-        rebuilt = versions.select(PARTY.key, *TRACKED_COLUMNS, *VERSION_COLUMNS)
-        batch.replace(table, rebuilt.union(lookup(batch.stored(table, like=rebuilt), touched, PARTY.key, "anti")))
+        batch.upsert(table, versions.select(PARTY.key, *TRACKED_COLUMNS, *VERSION_COLUMNS))
 
     states = parties.select(PARTY.key, *TRACKED_COLUMNS, PARTY.updated, PARTY.created, LOAD_STAMP)
     return start(states, PARTY.key, table, repair, every)

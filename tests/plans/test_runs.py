@@ -7,14 +7,15 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from nightload.operators.history import Versioned
+from nightload.functions.dates import moment
+from nightload.operators.history import VERSION_COLUMNS, Versioned
 from nightload.operators.merge import InvalidKey
 from nightload.plans.journal import Stopped
-from nightload.plans.runs import History, Job, OutOfOrder, Run
+from nightload.plans.runs import History, Job, Run
 from nightload.plans.sales.fact import SALES_JOB
 from nightload.sources.database import Database
 from nightload.sources.schemas import SchemaMismatch
-from nightload.sources.warehouse import NotPublished, Warehouse
+from nightload.sources.warehouse import NotPublished, OutOfOrder, Warehouse
 from tests.support import bag, day, frame, write_staging
 
 JOB = Job(
@@ -87,7 +88,12 @@ def test_the_first_run_continues_the_tables_of_a_predecessor(spark, run_of):
     columns = "party_id int, lst_name string, obsolete int"
     database.overwrite("names", frame(spark, columns, [(1, "same", 0), (2, "long ago", 0), (9, "closed down", 0)]))
     versions = [(1, "at first", 0, 0), (1, "same", 0, 1), (2, "long ago", 0, 1), (9, "closed down", 0, 1)]
-    database.overwrite("history", frame(spark, f"{columns}, is_current_record int", versions))
+    history = frame(spark, f"{columns}, is_current_record int", versions)
+    database.overwrite("undated_history", history)
+    with pytest.raises(SchemaMismatch, match="sys_effective_from_date"):
+        run_of(1, predecessor=replace(database, tables={"history": "undated_history"})).execute(JOB)
+    dates = {name: moment(None) for name in VERSION_COLUMNS if "date" in name}
+    database.overwrite("history", history.withColumns(dates))
     run = run_of(1, predecessor=database)
     run.execute(JOB)
     assert bag(run.published("names"), "lst_name") == bag(zip(["same", "before", "leaving", "closed down"]))

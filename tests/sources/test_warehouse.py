@@ -1,10 +1,13 @@
+import shutil
+from pathlib import Path
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from nightload.sources.files import Location
 from nightload.sources.schemas import SchemaMismatch
-from nightload.sources.warehouse import NotPublished, Warehouse
+from nightload.sources.warehouse import NotPublished, OutOfOrder, Warehouse
 from tests.support import bag
 
 
@@ -40,10 +43,48 @@ def test_a_table_can_be_rebuilt_from_itself_while_it_is_read(spark, table):
     table.replace(before.selectExpr("id + 10 AS id"))
     assert _ids(table.read()) == [10, 11]
     assert _ids(before) == [0, 1]
-    (unused,) = table.unused_folders()
+    _, unused = table.unused_paths()
     assert all(unused.rpartition("/")[2] in file for file in before.inputFiles())
 
 
+def test_a_table_goes_on_after_housekeeping_has_removed_all_that_is_unused(spark, table):
+    for number in range(1, 5):
+        table.replace(spark.range(number), f"night-{number}")
+    for path in map(Path, table.unused_paths(keep_lists=2)):
+        shutil.rmtree(path) if path.is_dir() else path.unlink()
+    assert table.loads() == ["night-3", "night-4"]
+    assert _ids(table.read_as_of("night-3")) == [0, 1, 2]
+    table.replace(spark.range(9), "night-4")
+    table.append(spark.range(7, 8), "night-5")
+    assert _ids(table.read()) == [0, 1, 2, 3, 7]
+    with pytest.raises(OutOfOrder):
+        table.append(spark.range(1), "night-1")
+
+
+def test_upserts_override_earlier_rows_and_compaction_keeps_the_list_short(spark, table):
+    expected = {key: 0 for key in range(50_000)}
+    table.upsert(spark.range(50_000, numPartitions=1).selectExpr("id", "0 AS turn"), "batch-00", "id")
+    (first_file,) = table.read().inputFiles()
+    for turn in range(1, 13):
+        table.compact(3, lambda rows: rows.coalesce(1))
+        table.upsert(spark.range(turn - 3, turn, 1, 1).selectExpr("id", f"{turn} AS turn"), f"batch-{turn:02}", "id")
+        expected |= dict.fromkeys(range(turn - 3, turn), turn)
+        assert first_file in table.read().inputFiles() and len(table.read().inputFiles()) <= 5
+    assert bag(table.read()) == bag(expected.items())
+    sizes = [file.stat().st_size for file in sorted(Path(table.path, "_published").glob("*.json"))]
+    assert max(sizes[6:]) <= 1.2 * max(sizes[:6])
+
+
+def test_rows_that_fail_inspection_are_never_published(spark, table):
+    def refuse(written):
+        raise ValueError(_ids(written))
+
+    table.replace(spark.range(1))
+    with pytest.raises(ValueError, match="5, 6"):
+        table.replace(spark.range(5, 7), inspect=refuse)
+    assert _ids(table.read()) == [0]
+
+
 def test_a_failed_load_leaves_no_trace_and_can_be_repeated(spark, table):
     table.append(spark.range(2), "monday")
     with pytest.raises(PySparkException):

@@ -8,8 +8,8 @@ from pyspark.errors import StreamingQueryException
 from nightload.operators.history import VERSION_COLUMNS
 from nightload.sources.warehouse import Table, Warehouse
 from nightload.streaming import batches, items, parties
-from nightload.streaming.batches import KEYS_PER_BLOCK, read_extract_stream
-from tests.support import bag, day, write_extract, write_staging
+from nightload.streaming.batches import Batch, read_extract_stream
+from tests.support import bag, day, frame, settings, write_extract, write_staging
 
 
 class Feed:
@@ -66,19 +66,19 @@ def test_a_late_item_row_never_overwrites_a_newer_one(feed):
     )
 
 
-def test_a_table_is_cut_into_blocks_as_it_grows_and_a_batch_rewrites_only_its_own(feed, monkeypatch):
-    monkeypatch.setattr(batches, "ROWS_WORTH_BLOCKS", 10)
-    keys = [block * KEYS_PER_BLOCK for block in range(-5, 5)]
+def test_one_row_sent_to_a_large_table_reads_little_and_writes_one_row(spark, feed):
+    feed.deliver(items.keep_items_current, cust_ord_item=[_item(key, 1) for key in range(100_000)])
+    before = set(feed.read(items.CURRENT_ITEMS).inputFiles())
+    feed.deliver(items.keep_items_current, cust_ord_item=[_item(70_000, 2)])
+    after = set(feed.read(items.CURRENT_ITEMS).inputFiles())
+    assert before < after and spark.read.parquet(*after - before).count() == 1
+    assert bag(feed.read(items.CURRENT_ITEMS).groupBy("etl_date").count()) == bag([(day(1), 99_999), (day(2), 1)])
 
-    def files_after(sent: list[int], extracted: int) -> set[str]:
-        feed.deliver(items.keep_items_current, cust_ord_item=[_item(key, extracted) for key in sent])
-        return set(feed.read(items.CURRENT_ITEMS).inputFiles())
-
-    assert len(files_after(keys[:6], extracted=1)) == 1
-    in_blocks = files_after(keys[4:], extracted=2)
-    assert len(in_blocks) == len(keys)
-    assert len(in_blocks - files_after(keys[:1], extracted=3)) == 1
-    assert bag(feed.read(items.CURRENT_ITEMS), "etl_date") == {(day(1),): 3, (day(2),): 6, (day(3),): 1}
+    batch = Batch(frame(spark, "cust_ord_item_id bigint", zip([5, 70_000, -(2**63)])), 2, "cust_ord_item_id")
+    stored = batch.stored(feed.warehouse.table(items.CURRENT_ITEMS))
+    assert bag(stored, "cust_ord_item_id", "etl_date") == bag([(5, day(1)), (70_000, day(2))])
+    with settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
+        assert "GreaterThanOrEqual(cust_ord_item_id,70000)" in stored._jdf.queryExecution().executedPlan().toString()
 
 
 def test_a_late_party_row_splits_the_version_that_it_falls_into(feed):
@@ -142,10 +142,10 @@ def test_items_and_carriers_meet_whichever_arrives_first(feed):
 
 
 def test_tidying_small_files_changes_no_result_even_when_batches_are_replayed(feed, monkeypatch):
-    monkeypatch.setattr(batches, "MOST_APPENDS", 1)
-    for number in range(3):
+    monkeypatch.setattr(batches, "FOLDERS_PER_MERGE", 2)
+    for number in range(4):
         rows = {"cust_ord_item": [_item(1, number)], "char_val": [_carrier(number, 0)]}
         feed.deliver(items.match_item_carriers, **rows, failing_after="_states")
     pairs = feed.warehouse.table(items.ITEM_CARRIERS)
-    assert bag(pairs.read(), "rec_id", "item_etl_date") == bag((key, day(at)) for key in range(3) for at in range(3))
-    assert not pairs.fragmented(2)
+    assert bag(pairs.read(), "rec_id", "item_etl_date") == bag((key, day(at)) for key in range(4) for at in range(4))
+    assert len({file.rpartition("/")[0] for file in pairs.read().inputFiles()}) < 4
