@@ -77,8 +77,11 @@ def stream(spark: SparkSession, options: Namespace) -> None:
 
 
 def pull(spark: SparkSession, options: Namespace) -> None:
-    """Fill a new staging folder from a database."""
-    transfer.pull_extracts(_database(spark, options.database), options.source, options.extracts, options.run_time)
+    """Fill a staging folder from a database."""
+    database = _database(spark, options.database)
+    totals = transfer.pull_extracts(database, options.source, options.extracts, options.run_time)
+    if options.control_totals:
+        totals.write.parquet(options.control_totals)
 
 
 def push(spark: SparkSession, options: Namespace) -> None:
@@ -86,6 +89,13 @@ def push(spark: SparkSession, options: Namespace) -> None:
     transfer.push_tables(Warehouse(spark, options.warehouse), _database(spark, options.database), options.tables)
 
 
+def unused(spark: SparkSession, options: Namespace) -> None:
+    """List the files and folders that no recent state of any table needs, for housekeeping to remove."""
+    for table in Warehouse(spark, options.warehouse).tables().values():
+        for path in table.unused_paths(options.keep):
+            print(path)
+
+
 def _database(spark: SparkSession, settings: Path) -> Database:
     """The settings come from a file, which keeps the password off the command line."""
     return Database(spark, **json.loads(settings.read_text()))
@@ -127,6 +137,10 @@ def _parser() -> ArgumentParser:
 
     arguments = command(pull, ["database", "source", "run-time"])
     arguments.add_argument("--extracts", nargs="+", choices=SCHEMAS, default=SOURCE_EXTRACTS, metavar="EXTRACT")
+    arguments.add_argument("--control-totals", metavar="FOLDER", help="a new folder for totals per source and column")
+
+    arguments = command(unused, ["warehouse"])
+    arguments.add_argument("--keep", type=int, default=2, help="how many states of each table stay readable")
 
     command(push, ["database", "warehouse"]).add_argument("tables", nargs="+")
     return parser

@@ -1,8 +1,9 @@
-"""The control totals of the ingest and of the nightly run, stated in DuckDB SQL."""
+"""The control totals of the extracts, the ingest and the nightly run, stated in DuckDB SQL."""
 
 from nightload.plans.customer.sql import CUSTOMER_DIMENSION, CUSTOMER_DIMENSION_JOB
 from nightload.plans.product.sql import PRODUCT_SUMMARY_JOB
 from nightload.plans.sales.sql import SALES_FACT, SALES_FACT_JOB
+from nightload.sources.schemas import LINK_SOURCES, SCHEMAS, SOURCE_EXTRACTS, STACKED_SOURCES
 from nightload.sources.sql import LATEST_RUN
 
 STAGING_EXTRACT_INGEST = """
@@ -33,3 +34,23 @@ WAREHOUSE_NIGHTLY_RUN = " UNION ALL ".join(
         ("dwd_hstr_customer", CUSTOMER_DIMENSION_JOB, "cust_id", "sys_effective_from_date"),
     ]
 )
+
+
+def _column_totals(extract: str, column: str, kind: str) -> str:
+    amount = {"string": f"strlen({column})", "timestamp_ntz": f"epoch_us({column})"}.get(kind, column)
+    return f"""SELECT '{extract}' AS extract_name,
+        {"src_table" if extract in STACKED_SOURCES else f"'{extract}'"} AS source_name, '{column}' AS column_name,
+        count(*) AS row_count, count(*) - count({column}) AS null_count, count(DISTINCT {column}) AS distinct_count,
+        sum({amount})::DECIMAL(38, 4) AS value_total FROM {extract} GROUP BY ALL"""
+
+
+_COLUMN_TOTALS = " UNION ALL ".join(
+    _column_totals(extract, field.name, field.dataType.simpleString())
+    for extract in SOURCE_EXTRACTS
+    for field in SCHEMAS[extract]
+    if field.name != "src_table"
+)
+
+CONTROL_TOTALS = f"""
+SELECT * REPLACE (if(column_name = 'rec_id' AND source_name IN {LINK_SOURCES}, NULL, value_total) AS value_total)
+FROM ({_COLUMN_TOTALS}) WHERE distinct_count > 0"""

@@ -104,6 +104,9 @@ STACKED_SOURCES = {
 
 EXTRACT_OF_SOURCE = {source: extract for extract, sources in STACKED_SOURCES.items() for source in sources}
 
+# Sources that only link two others, and that the source system keeps without a key of their own.
+LINK_SOURCES = ("prod_rel", "prod_rsrc", "prod_spec_srvc_spec", "prod_srvc")
+
 # Extracts that send a key again whenever its row changes, and that key.
 RESENT_KEYS = {"party": "party_id", "cust_ord_item": "cust_ord_item_id"}
 
@@ -154,6 +157,20 @@ def require_columns(rows: DataFrame, expected: T.StructType, name: str) -> None:
         raise SchemaMismatch(f"{name}: {'; '.join(faults)}")
 
 
+def require_castable(rows: DataFrame, layout: T.StructType, name: str) -> None:
+    """Fail unless the rows have every column of the layout, in a type that converts to it without a change of value."""
+
+    def converts(found: T.DataType | None, wanted: T.DataType) -> bool:
+        if isinstance(wanted, T.NumericType):
+            is_exact = isinstance(found, T.IntegralType | T.DecimalType)
+            return is_exact and getattr(found, "scale", 0) <= getattr(wanted, "scale", 0)
+        return found == wanted or (found, wanted) == (T.DateType(), T.TimestampNTZType())
+
+    types = {field.name: field.dataType for field in rows.schema}
+    faulty = T.StructType([field for field in layout if not converts(types.get(field.name), field.dataType)])
+    require_columns(rows, faulty, name)
+
+
 def conform(rows: DataFrame, layout: T.StructType) -> DataFrame:
     """Rows from another system in a given layout: other columns go, missing ones are null and types are cast."""
     present = set(rows.columns)

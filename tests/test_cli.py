@@ -51,3 +51,11 @@ def test_tables_are_pushed_to_and_pulled_from_a_database(spark, unruly, tmp_path
     main(f"pull {database} --source {tmp_path}/pulled --run-time 2025-01-01 --extracts cust_acct".split())
     assert bag(Database(spark, settings["url"]).read("accounts")) == bag(accounts)
     assert bag(Staging(spark, tmp_path / "pulled").extract("cust_acct")) == bag(accounts)
+
+
+def test_unused_paths_are_listed_but_not_removed(spark, tmp_path, capsys):
+    states = [Warehouse(spark, tmp_path).store("numbers", spark.range(count)) for count in (1, 2, 3)]
+    main(f"unused --warehouse {tmp_path}".split())
+    oldest_list, oldest_folder = capsys.readouterr().out.split()
+    assert oldest_list.endswith("1.json") and oldest_folder in states[0].inputFiles()[0]
+    assert states[0].count() == 1
