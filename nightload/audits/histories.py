@@ -15,7 +15,11 @@ _CHANGES = ["filled_count", "cleared_count", "altered_count"]
 
 def customer_history_audit(spark: SparkSession, source: str) -> DataFrame:
     """Customers without exactly one current row, or with copied, undated, reversed or overlapping versions."""
-    history = Staging(spark, source).extract("dwd_hstr_customer")
+    return history_faults(Staging(spark, source).extract("dwd_hstr_customer"))
+
+
+def history_faults(history: DataFrame) -> DataFrame:
+    """One row, with a count of each fault, for every customer whose versions break a rule of type-2 histories."""
     is_undated = f"{_START} IS NULL OR ({_END} IS NULL AND NOT {IS_CURRENT})"
     counts = (
         count_per_key(history, history.columns, "copies")

@@ -20,8 +20,12 @@ SALE_INTERACTIONS = (2, 5150, 5230)
 # Delivery status of an item that has none yet.
 INITIAL_DELIVERY_STATUS = "Order Creation"
 
-# Charge types that make up the activation price.
+# Charge types that make up the activation price, and the one that recurs.
 ACTIVATION_CHARGES = (1, 2)
+RECURRING_CHARGE = 2
+
+# Status of a customer who has left.
+CLOSED_CUSTOMER = 104
 
 # Address type and owner type of a product's installation address.
 INSTALLATION_ADDRESS = 1

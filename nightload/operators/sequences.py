@@ -51,6 +51,16 @@ def max_before(expression: str) -> Scan:
     )
 
 
+def min_before(expression: str) -> Scan:
+    """The least value of an SQL expression in all earlier rows; null if there is none."""
+    return Scan(
+        F.expr(expression),
+        window=lambda value, rows: F.min(value).over(_earlier(rows)),
+        summary=lambda value, order: F.min(value),
+        merge=F.least,
+    )
+
+
 def sum_before(expression: str) -> Scan:
     """The sum of an SQL expression over all earlier rows; 0 if there is none."""
     return Scan(

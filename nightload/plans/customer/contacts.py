@@ -13,7 +13,7 @@ from nightload.defaults import REPORT_BUSINESS_TIME, REPORT_SYSTEM_TIME, RUN_TIM
 from nightload.functions.dates import moment
 from nightload.operators.history import IS_CURRENT, LOAD_STAMP, apply_changes, as_of
 from nightload.operators.joins import with_exists_flags
-from nightload.operators.merge import insert_only, require_unique_key, update_only, upsert_with_actions
+from nightload.operators.merge import insert_only, require_unique_key, update_only, upsert, upsert_with_actions
 from nightload.operators.periods import merge_periods
 from nightload.operators.sets import set_difference
 from nightload.plans.customer.dimension import CUSTOMER
@@ -23,6 +23,7 @@ from nightload.sources.staging import Staging
 from nightload.sources.warehouse import Warehouse
 
 HISTORY = "dwd_hstr_customer"
+CONTACTS, CONTACT_HISTORY, CONTACT_DELTA = "dwd_contact", "dwd_hstr_contact", "dwd_hstr_contact_delta"
 CONTACT_COLUMNS = """
     cust_id party_id st_id_cust cust_tp_id frst_name lst_name email mobile_phone cdate_party udate_party
 """.split()
@@ -38,15 +39,16 @@ def current_contacts(staging: Staging) -> DataFrame:
     return staging.extract(HISTORY).where(IS_CURRENT)
 
 
-def changed_contacts(staging: Staging) -> DataFrame:
+def changed_contacts(staging: Staging, current: DataFrame) -> DataFrame:
     """The staged rows that equal none of their customer's current rows. Stamps and dates play no part."""
-    return set_difference(staged_contacts(staging), current_contacts(staging))
+    return set_difference(staged_contacts(staging), current)
 
 
 def customer_changed_rows(spark: SparkSession, source: str) -> DataFrame:
     """What the next load would version: customers that are 'new' to the history or have 'changed'."""
     staging = Staging(spark, source)
-    marked = with_exists_flags(changed_contacts(staging), CUSTOMER.key, even=True, is_known=current_contacts(staging))
+    current = current_contacts(staging)
+    marked = with_exists_flags(changed_contacts(staging, current), CUSTOMER.key, even=True, is_known=current)
     return marked.selectExpr(*CONTACT_COLUMNS, "if(is_known = 1, 'changed', 'new') AS change_kind")
 
 
@@ -60,10 +62,15 @@ def _checked_batch(staging: Staging, run_time: datetime) -> DataFrame:
 def customer_upsert(
     spark: SparkSession, source: str, warehouse: str | None = None, run_time: datetime = RUN_TIME
 ) -> DataFrame:
-    """Merge the staged contacts into the current ones and publish the result, with what happened to each row."""
-    staging = Staging(spark, source)
-    merged = upsert_with_actions(current_contacts(staging), _checked_batch(staging, run_time), CUSTOMER.key)
-    return Warehouse(spark, warehouse).store("dwd_contact", merged)
+    """Merge the staged contacts into the stored ones, and return the result with what happened to each row.
+
+    The first merge starts from the current rows of the inherited history.
+    """
+    staging, table = Staging(spark, source), Warehouse(spark, warehouse).table(CONTACTS)
+    batch = _checked_batch(staging, run_time)
+    before = table.read() if table.exists() else current_contacts(staging)
+    table.replace(upsert(before, batch, CUSTOMER.key))
+    return upsert_with_actions(before, batch, CUSTOMER.key)
 
 
 def customer_update_only(spark: SparkSession, source: str, run_time: datetime = RUN_TIME) -> DataFrame:
@@ -83,14 +90,20 @@ def customer_history_apply(
 ) -> DataFrame:
     """Close the current versions of changed customers and open new ones; returns the whole history.
 
-    The closed and opened rows are also published on their own, for consumers that follow changes.
+    The inherited history only seeds the stored one. The closed and opened rows are also published on their own,
+    for consumers that follow changes. They go first, so that a stop between the two cannot lose them.
     """
     staging, target = Staging(spark, source), Warehouse(spark, warehouse)
     staging.verify("cust", "party", HISTORY)
-    changed = materialize(changed_contacts(staging))
-    history = target.store("dwd_hstr_contact", apply_changes(staging.extract(HISTORY), changed, CUSTOMER, run_time))
-    target.store("dwd_hstr_contact_delta", history.where("row_action <> 'kept'"))
-    return history
+    table = target.table(CONTACT_HISTORY)
+    before = table.read().drop("row_action") if table.exists() else staging.extract(HISTORY)
+    changed = materialize(changed_contacts(staging, before.where(IS_CURRENT)))
+
+    def publish_delta(written: DataFrame) -> None:
+        target.table(CONTACT_DELTA).replace(written.where("row_action <> 'kept'"))
+
+    table.replace(apply_changes(before, changed, CUSTOMER, run_time), inspect=publish_delta)
+    return table.read()
 
 
 def customer_history_compaction(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:

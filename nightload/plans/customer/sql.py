@@ -143,3 +143,32 @@ SELECT DISTINCT {_CONTACT}, effective_from_date, sys_effective_from_date
 FROM dwd_hstr_customer
 WHERE sys_effective_from_date <= '2024-01-05' AND effective_from_date <= '2023-12-31'
     AND coalesce(CASE WHEN sys_effective_to_date <= '2024-01-05' THEN effective_to_date END > '2023-12-31', true)"""
+
+CUSTOMER_HISTORY_REPAIR = f"""
+WITH versions AS (
+    SELECT *, coalesce(effective_from_date, udate_party, cdate_party, sys_effective_from_date) AS began
+    FROM dwd_hstr_customer
+    QUALIFY row_number() OVER (PARTITION BY cust_id, sys_effective_from_date
+        ORDER BY began DESC, etl_date DESC, {_CONTACT.replace(",", " DESC NULLS LAST,")} DESC NULLS LAST) = 1)
+SELECT {_CONTACT}, etl_date, began AS effective_from_date,
+    CASE WHEN later_start IS NOT NULL THEN greatest(began, later_start) END AS effective_to_date,
+    (later_load IS NULL)::INT AS is_current_record, sys_effective_from_date, later_load AS sys_effective_to_date
+FROM versions v, LATERAL (
+    SELECT min(l.began) AS later_start, min(l.sys_effective_from_date) AS later_load FROM versions l
+    WHERE l.cust_id = v.cust_id AND l.sys_effective_from_date > v.sys_effective_from_date)"""
+
+CUSTOMER_ERASURE_JOB = """
+WITH customers AS (
+    SELECT cust_id FROM cust WHERE st_id = 104
+    UNION (SELECT cust_id FROM dwd_hstr_customer EXCEPT SELECT cust_id FROM cust)),
+owners AS (SELECT party_id, cust_id FROM cust UNION SELECT party_id, cust_id FROM dwd_hstr_customer),
+parties AS (SELECT party_id FROM owners EXCEPT SELECT party_id FROM owners WHERE cust_id NOT IN (FROM customers))
+SELECT table_name, key_id, count(*) AS row_count FROM (
+    SELECT 'party' AS table_name, party_id AS key_id FROM party WHERE party_id IN (FROM parties)
+    UNION ALL SELECT 'addr', addr_id FROM addr WHERE row_id IN (FROM customers)
+    UNION ALL SELECT 'cust_detail', rec_id FROM cust_detail
+    WHERE cust_id IN (FROM customers) OR src_cust_id IN (FROM customers) OR party_id IN (FROM parties)
+        OR cust_acct_id IN (SELECT cust_acct_id FROM cust_acct SEMI JOIN customers USING (cust_id))
+    UNION ALL SELECT 'dwd_hstr_customer', cust_id FROM dwd_hstr_customer
+    WHERE cust_id IN (FROM customers) AND coalesce(frst_name, lst_name, email, mobile_phone) IS NOT NULL)
+GROUP BY ALL"""
