@@ -18,6 +18,17 @@ def month_start(column: str) -> Column:
     return F.expr(f"trunc(CAST({column} AS date), 'month')")
 
 
+def next_month_start(time: str, first: datetime) -> str:
+    """SQL for the number of the first month start at or after a time, where the month of ``first`` has number 0."""
+    just_before = f"{time} - INTERVAL 1 MICROSECOND"
+    return f"12 * (year({just_before}) - {first.year}) + month({just_before}) - {first.month} + 1"
+
+
+def months_from(first: datetime, last: datetime) -> int:
+    """How many calendar months one time's month lies after another's."""
+    return 12 * (last.year - first.year) + last.month - first.month
+
+
 def seconds_between(start: Column, end: Column) -> Column:
     """The exact seconds from one time to another. ``timestamp_diff`` would read both in the session's zone."""
     return (end - start).cast("interval second").cast("decimal(18,6)")

@@ -1,8 +1,8 @@
 """The reports, and the exact values behind those that estimate, stated in DuckDB SQL."""
 
-from nightload.plans.customer.sql import CUSTOMER_LATEST_DETAILS
-from nightload.plans.product.sql import LIVE, PLANS
-from nightload.plans.sales.sql import SALE_INTERACTIONS, item_values, newest_order_value
+from nightload.plans.customer.sql import CUSTOMER_BATCH, CUSTOMER_LATEST_DETAILS
+from nightload.plans.product.sql import LIVE, PLANS, PRODUCT_SUMMARY_ROWS
+from nightload.plans.sales.sql import SALE_INTERACTIONS, SALES_BATCH, item_values, newest_order_value
 from nightload.sources.sql import ITEMS, PARTIES, amount, folded, source
 
 _SALES = f"(FROM {ITEMS} WHERE bsn_inter_id IN (SELECT rec_id FROM {SALE_INTERACTIONS}))"
@@ -140,3 +140,44 @@ PRICES_PER_OFFER_AND_CHARGE = f"""
 SELECT prod_ofr_id, prc_chrg_tp_id, list(calc_prod_ofr_prc_val) AS prices
 FROM {source("prod_prc")} JOIN prod USING (prod_id) WHERE calc_prod_ofr_prc_val IS NOT NULL
 GROUP BY ALL"""
+
+WAREHOUSE_SALES_CUBE = f"""
+WITH fact AS MATERIALIZED ({SALES_BATCH}),
+prices AS (SELECT DISTINCT cust_ord_item_id, prc_chrg_tp_name, activation_prc FROM fact)
+SELECT grouping(sale_month, cust_tp, product_category, is_plan)::INT AS total_level,
+    sale_month, cust_tp, product_category, is_plan, count(*) AS item_count, count(DISTINCT cust_id) AS customer_count,
+    count(*) FILTER (cust_ord_item_id IN (SELECT cust_ord_item_id FROM fact WHERE is_mnp = 1)) AS ported_count,
+    coalesce(sum(bs_prc_prd), 0) AS recurring_amount, coalesce(sum(activation), 0) AS activation_amount
+FROM (SELECT DISTINCT cust_ord_item_id, cust_id, prod_id, date_trunc('month', coi_cdate)::DATE AS sale_month, bs_prc_prd
+    FROM fact)
+JOIN (SELECT cust_ord_item_id, sum(activation_prc) AS activation FROM prices GROUP BY ALL) USING (cust_ord_item_id)
+LEFT JOIN (SELECT cust_id, cust_tp FROM ({CUSTOMER_BATCH})) USING (cust_id)
+LEFT JOIN (SELECT DISTINCT prod_id, product_category, is_plan FROM ({PRODUCT_SUMMARY_ROWS})) USING (prod_id)
+GROUP BY CUBE (sale_month, cust_tp, product_category, is_plan) HAVING item_count > 0"""
+
+
+def _revenue_at(time: str) -> str:
+    return f"coalesce(sum(fee) FILTER (prod_actv_date <= {time} AND coalesce({time} < edate, true)), 0)"
+
+
+_MOVED = ", ".join(
+    f"coalesce(sum(b - a) FILTER (movement = '{name}'), 0) AS {name}_amount"
+    for name in ("new", "returned", "growth", "shrink", "lost")
+)
+
+RECURRING_REVENUE_BRIDGE = f"""
+WITH months AS (SELECT range AS month FROM range(TIMESTAMP '2022-01-01', TIMESTAMP '2025-01-01', INTERVAL 1 MONTH)),
+fees AS (
+    SELECT cust_id, prod_actv_date, edate, calc_prod_ofr_prc_val AS fee
+    FROM {LIVE} p JOIN cust_acct ON cust_acct_id = p.bill_acct_id JOIN {source("prod_prc")} USING (prod_id)
+    WHERE prc_chrg_tp_id = 2 AND cust_id IS NOT NULL),
+revenues AS (
+    SELECT month, cust_id, {_revenue_at("month")} AS a, {_revenue_at("month + INTERVAL 1 MONTH")} AS b
+    FROM months LEFT JOIN fees ON prod_actv_date <= month + INTERVAL 1 MONTH GROUP BY month, cust_id),
+moves AS (
+    SELECT *, CASE WHEN a = 0 AND bool_or(a <> 0) OVER (PARTITION BY cust_id ORDER BY month) THEN 'returned'
+        WHEN a = 0 THEN 'new' WHEN b = 0 THEN 'lost' WHEN b > a THEN 'growth' ELSE 'shrink' END AS movement
+    FROM revenues)
+SELECT month::DATE AS revenue_month, sum(a) AS opening_amount, {_MOVED}, sum(b) AS closing_amount,
+    count(*) FILTER (b <> 0) AS customer_count
+FROM moves GROUP BY month"""

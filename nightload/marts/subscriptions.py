@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nightload.defaults import BUSINESS_START, RUN_TIME
+from nightload.functions.dates import months_from, next_month_start
 from nightload.operators.counts import count_per_key
 from nightload.operators.joins import lookup
 from nightload.plans.product.kinds import live_products, plans
@@ -61,18 +62,13 @@ def active_plans_by_month(
 
 def _snapshot_runs(subscriptions: DataFrame, first: datetime, last: datetime) -> DataFrame:
     """The snapshots, numbered from 0, from which each plan is active (``begins``) and no longer is (``ends``)."""
-
-    def next_snapshot(time: str) -> str:
-        just_before = f"{time} - INTERVAL 1 MICROSECOND"
-        return f"12 * (year({just_before}) - {first.year}) + month({just_before}) - {first.month} + 1"
-
-    snapshots = 12 * (last.year - first.year) + last.month - first.month + 1
+    activated, ended = (next_month_start(time, first) for time in ("prod_actv_date", "edate"))
     runs = subscriptions.where("prod_actv_date IS NOT NULL").selectExpr(
         "prod_ofr_id",
         "bill_acct_id",
-        f"greatest({next_snapshot('prod_actv_date')}, 0) AS begins",
-        f"least({next_snapshot('edate')}, {snapshots}) AS ends",
-        f"{next_snapshot('prod_actv_date')} >= 0 AS is_new",
+        f"greatest({activated}, 0) AS begins",
+        f"least({ended}, {months_from(first, last) + 1}) AS ends",
+        f"{activated} >= 0 AS is_new",
     )
     return runs.where("begins < ends")
 

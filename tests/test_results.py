@@ -6,15 +6,17 @@ from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
+from itertools import chain
 
 import pytest
 
-import nightload
+from nightload import audits, marts, models, plans
 from tests.support import SPLITTING, assert_matches_sql
 
 
 def _runnable() -> Iterator[Callable]:
-    for found in pkgutil.walk_packages(nightload.__path__, "nightload."):
+    packages = (pkgutil.walk_packages(each.__path__, f"{each.__name__}.") for each in (plans, audits, marts, models))
+    for found in chain.from_iterable(packages):
         for name, function in inspect.getmembers(import_module(found.name), inspect.isfunction):
             parameters = inspect.signature(function).parameters.values()
             required = [each.name for each in parameters if each.default is each.empty]
