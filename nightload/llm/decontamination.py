@@ -100,7 +100,8 @@ def common_subsequence_length(first: Sequence[int], second: Iterable[int]) -> in
 def _blocks(benchmark: DataFrame, settings: Settings) -> Iterator[list[Row]]:
     answer = F.col("answer") if "answer" in benchmark.columns else F.lit(None)
     items = benchmark.select(F.col("item_id").cast("long"), "text", answer.cast("string").alias("answer"))
-    usable = F.col("item_id").isNotNull() & (F.regexp_count("text", F.lit(r"[^\s\p{Punct}]+")) >= settings.min_item_words)
+    n_words = F.regexp_count("text", F.lit(r"[^\s\p{Punct}]+"))
+    usable = F.col("item_id").isNotNull() & (n_words >= settings.min_item_words)
     block, characters = [], 0
     for row in items.where(usable).distinct().orderBy(*items.columns).toLocalIterator():
         block.append(row)

@@ -40,6 +40,8 @@ _SUMMARY_FIELDS = 6
 # So many n-grams of a length have a count, where 5 stands for 5 or more; then the sums of those and the raw counts.
 _TALLY = "length int, count int, ngrams long, total long, occurrences long"
 
+_SCORES = "n_tokens long, n_known long, log_probability double, perplexity double, unigram_log_probability double"
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -64,8 +66,7 @@ class LanguageModel:
         ``unigram_log_probability`` is what add-one smoothing of the word counts gives, as a yardstick. A null or
         empty text is the end token alone. A model trained on nothing gives every text the probability 1.
         """
-        columns = "n_tokens long, n_known long, log_probability double, perplexity double, unigram_log_probability double"
-        return with_computed(documents, F.col("text"), self._score_texts, columns)
+        return with_computed(documents, F.col("text"), self._score_texts, _SCORES)
 
     def probabilities(self, tokens: Words) -> tuple[np.ndarray, np.ndarray]:
         """The probability of each token after those before it, and its count in training."""

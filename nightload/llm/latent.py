@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightload.llm.batches import Columns, map_slices
-from nightload.llm.shards import PACKED, pack, starts_of_runs, sum_shards
-from nightload.llm.svd import right_singular_vectors
+from nightload.llm.shards import PACKED, pack, sum_shards
+from nightload.llm.svd import SPARSE_ROWS, right_singular_vectors
 from nightload.llm.words import Words, bounds_of, split_terms
 from nightload.sources.scratch import Scratch
 
@@ -111,12 +111,13 @@ class LatentIndex:
         own = spark.createDataFrame(pa.table({"text": items})).withColumn("weight", F.lit(1.0))
         texts = own.union(sample.select("text", F.lit(min(1.0, items.nbytes / sample_size))))
         with Scratch() as scratch:
-            rows = map_slices(texts.repartition(_FITTING_TASKS), matrix_rows, "columns array<long>, values array<double>")
+            rows = map_slices(texts.repartition(_FITTING_TASKS), matrix_rows, SPARSE_ROWS)
             basis = right_singular_vectors(scratch.materialize(rows), len(terms), rank)
         shared.destroy()
 
         basis = np.pad(basis, ((0, 1), (0, 0))).astype(np.float32)
-        queries = np.stack([values @ basis[columns] for columns, values in zip(*_unit_vectors(passages, terms, rarity))])
+        vectors = zip(*_unit_vectors(passages, terms, rarity))
+        queries = np.stack([values @ basis[columns] for columns, values in vectors])
         # Dividing by the share of an item that the space retains gives a verbatim copy its full cosine at any rank.
         queries /= np.maximum((queries**2).sum(axis=1, keepdims=True), 1e-12)
         weights = rarity.of(np.append(terms, _NO_WORD))

@@ -9,13 +9,15 @@ from pyspark.sql import DataFrame
 
 from nightload.llm.batches import Columns, map_groups, map_slices
 
+SPARSE_ROWS = "columns array<long>, values array<double>"
+
 _OVERSAMPLING = 16
 _ROWS_PER_TILE = 256
 _COLUMNS_PER_BAND = 1024
 
 
 def right_singular_vectors(rows: DataFrame, width: int, rank: int, power_iterations: int = 1) -> np.ndarray:
-    """The leading vectors, as columns, of a matrix whose rows are given as ``columns`` and ``values``.
+    """The leading vectors, as columns, of a matrix that is given as ``SPARSE_ROWS``.
 
     The rows stay in their tasks. Only matrices of ``width`` by a little more than ``rank`` numbers are broadcast
     and collected. There are fewer vectors if the matrix's own rank is lower.

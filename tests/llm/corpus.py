@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tests.llm.brute_force import Texts
-from tests.support import frame
+from tests.support import bag, frame
 
 ODD_TEXTS = [
     None,
@@ -67,7 +67,7 @@ def untidy(spark: SparkSession, texts: Texts) -> DataFrame:
 
 
 def assert_carried_along(rows: DataFrame) -> None:
-    assert [tuple(row) for row in rows.select(*(f"`{name}`" for name in CLASHING)).distinct().collect()] == [(*CLASHING,)]
+    assert set(bag(rows, *(f"`{name}`" for name in CLASHING))) == {tuple(CLASHING)}
 
 
 def assert_runs_no_python(rows: DataFrame) -> None:

@@ -71,7 +71,8 @@ def test_ids_equal_those_of_tiktoken_and_decode_to_the_text(spark, vocabulary):
 
 def test_unknown_ids_decode_to_null(spark):
     rows = frame(spark, "ids array<int>", [([104, 105],), ([],), (None,), ([104, None],), ([256],), ([-1],), ([301],)])
-    assert [row.decoded for row in decode(rows, Vocabulary(BYTES | {b"abc": 300})).collect()] == [b"hi", b"", *[None] * 5]
+    decoded = decode(rows, Vocabulary(BYTES | {b"abc": 300}))
+    assert [row.decoded for row in decoded.collect()] == [b"hi", b"", *[None] * 5]
 
 
 @pytest.mark.parametrize("texts", [{}, {1: None}], ids=["no rows", "no text"])

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from nightload.llm.decontamination import Settings, common_subsequence_length, drop_contaminated, find_contamination
 from nightload.llm.latent import STRIDE_WORDS, LatentIndex, Rarity
-from nightload.llm.svd import right_singular_vectors
+from nightload.llm.svd import SPARSE_ROWS, right_singular_vectors
 from nightload.llm.words import split_terms
 from tests.llm.corpus import ODD_TEXTS, assert_carried_along, documents, edited, in_lines, numbered, prose, untidy
 from tests.support import bag, frame
@@ -38,7 +38,7 @@ def test_the_common_subsequence_is_that_of_the_full_table(first, second):
 def test_the_randomised_decomposition_finds_the_leading_vectors(spark):
     random = np.random.default_rng(0)
     matrix = random.standard_normal((60, 40)) * 0.7 ** np.arange(40) @ random.standard_normal((40, 1500))
-    rows = frame(spark, "columns array<long>, values array<double>", [(range(1500), row) for row in matrix])
+    rows = frame(spark, SPARSE_ROWS, [(range(1500), row) for row in matrix])
     found = right_singular_vectors(rows.repartition(3), 1500, rank=5)
     assert np.abs(np.linalg.svd(matrix, full_matrices=False).Vh[:5] @ found) == pytest.approx(np.eye(5), abs=1e-3)
 
@@ -85,9 +85,10 @@ def test_quotes_and_paraphrases_are_found_in_every_block_and_nothing_else(spark)
 def test_a_loose_paraphrase_counts_only_with_the_answer(spark):
     random, question = Random(15), prose(Random(16), 40)
     loose = question[:21] + prose(random, 10)
-    texts = {1: _hiding(random, [*loose, "Forty-two", "kelvin"]), 2: _hiding(random, loose), 3: "forty two kelvin", 4: None}
-    rows = untidy(spark, texts)
-    kept = drop_contaminated(rows, frame(spark, f"{BENCHMARK}, answer string", [(1, " ".join(question), "forty-two Kelvin")]))
+    texts = {1: _hiding(random, [*loose, "Forty-two", "kelvin"]), 2: _hiding(random, loose), 3: "forty two kelvin"}
+    rows = untidy(spark, texts | {4: None})
+    benchmark = frame(spark, f"{BENCHMARK}, answer string", [(1, " ".join(question), "forty-two Kelvin")])
+    kept = drop_contaminated(rows, benchmark)
     assert kept.columns == rows.columns and bag(kept, "doc_id") == bag(zip([2, 3, 4]))
     assert_carried_along(kept)
 

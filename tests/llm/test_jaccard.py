@@ -15,7 +15,8 @@ from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS, assert_carried_along, documents, edited, numbered, prose, untidy
 from tests.support import bag
 
-_NEARLY_A_RANGE = st.builds(lambda size, other: set(range(size)) ^ other, st.integers(0, 200), st.sets(st.integers(0, 220)))
+_SOME = st.sets(st.integers(0, 220))
+_NEARLY_A_RANGE = st.builds(lambda size, other: set(range(size)) ^ other, st.integers(0, 200), _SOME)
 FAMILIES = st.lists(st.tuples(_NEARLY_A_RANGE.filter(len), st.integers(0, 3)), min_size=1, max_size=8)
 
 

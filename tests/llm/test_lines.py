@@ -23,7 +23,8 @@ def test_winnowing_misses_no_repeated_run(spark, min_run, group_lines):
 def test_a_run_is_extended_both_ways_and_short_repeats_stay(spark):
     texts = {1: "a\nb\nc\nd\ne", 2: "x\nb\n\nc\nd\ne\ny", 3: "a\nb\nz\nd\ne"}
     rows = deduplicate_lines(documents(spark, texts)).orderBy("doc_id").collect()
-    assert [(row.text, row.removed_lines) for row in rows] == [(texts[1], []), ("x\ny", [1, 2, 3, 4, 5]), (texts[3], [])]
+    assert [row.text for row in rows] == [texts[1], "x\ny", texts[3]]
+    assert [row.removed_lines for row in rows] == [[], [1, 2, 3, 4, 5], []]
 
 
 def test_only_documents_that_lose_all_their_words_are_dropped(spark):

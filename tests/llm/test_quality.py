@@ -44,7 +44,8 @@ CLEAN = [in_lines(WORDS), " ".join(WORDS[:50]), " ".join(WORDS[:25] + WORDS[:75]
 def test_counts_equal_their_definitions(spark):
     random = Random(8)
     noise = ["".join(random.choices("ab#é😀  \n\t\r", k=length)) for length in range(0, 300, 5)]
-    judged = judge_quality(untidy(spark, numbered([*CLEAN, *JUNK.values(), *ODD_TEXTS, *noise, "a " * 4])), report=COUNTS)
+    texts = numbered([*CLEAN, *JUNK.values(), *ODD_TEXTS, *noise, "a " * 4])
+    judged = judge_quality(untidy(spark, texts), report=COUNTS)
     rows = judged.select("text", "kept", *COUNTS).collect()
     assert all(row[2:] == quality_counts(row.text) for row in rows)
     assert bag(zip(row.text for row in rows if row.kept)) == bag(zip([*CLEAN, CLEAN[0], CLEAN[0]]))

@@ -53,7 +53,8 @@ def test_the_secret_scan_lists_and_counts_the_fixed_formats(spark, source):
 
 
 def test_the_token_files_have_each_document_in_its_place(spark, source):
-    ids = {doc_id: [*own, 2] for doc_id, own in brute_force.library_ids(queries.TOKENIZER_FILE, texts_in(source)).items()}
+    plain = brute_force.library_ids(queries.TOKENIZER_FILE, texts_in(source))
+    ids = {doc_id: [*own, 2] for doc_id, own in plain.items()}
     starts = accumulate(map(len, ids.values()), initial=0)
     assert bag(queries.token_plane_files(spark, source)) == bag(
         (doc_id, start, len(own), zlib.crc32(_packed(own))) for (doc_id, own), start in zip(ids.items(), starts)

@@ -24,7 +24,8 @@ def _text(random: Random, insults: list[str]) -> str:
 def model(spark):
     random, insults = Random(3), ["snarkwit", "Snarkwits!", "glorbish", "glorbface"]
     texts = {doc_id: _text(random, insults * (doc_id % 5 == 0)) for doc_id in range(400)} | {400: None, 401: ""}
-    labels = [*((doc_id, int(doc_id % 5 == 0)) for doc_id in texts), (0, 0), (1, 0), (2, None), (None, 1), (3, 7), (999, 1)]
+    labels = [(doc_id, int(doc_id % 5 == 0)) for doc_id in texts]
+    labels += [(0, 0), (1, 0), (2, None), (None, 1), (3, 7), (999, 1)]
     return train_toxicity_model(untidy(spark, texts), frame(spark, LABELS, labels))
 
 
