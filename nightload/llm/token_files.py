@@ -6,6 +6,7 @@ manifest, so they never see a file of a task that was lost or ran twice.
 """
 
 import json
+import re
 from collections.abc import Iterator
 from functools import cached_property
 from itertools import chain
@@ -37,15 +38,16 @@ def write_token_files(
     tokenizer_file: str,
     end_id: int,
     *,
+    escape_special_tokens: bool = False,
     plane_bits: int = 8,
     chunk_ids: int = 65536,
     text_bytes_per_file: int = 64 * 1024 * 1024,
 ) -> None:
     """Encode each text with a ``tokenizers`` file, append ``end_id``, and store all ids in the order of ``doc_id``.
 
-    No special tokens are added, and their strings in a text are ordinary text. A null or empty text is the end id
-    alone. Rows without an id are left out, and rows that share an id count as one. ``plane_bits`` chooses byte
-    planes (8) or bit planes (1). The folder must be shared and must not hold a manifest yet.
+    No special tokens are added. With ``escape_special_tokens``, their strings in a text are ordinary text too. A
+    null or empty text is the end id alone. Rows without an id are left out, and rows that share an id count as one.
+    ``plane_bits`` chooses byte planes (8) or bit planes (1). The folder must be shared and have no manifest yet.
     """
     if plane_bits not in (1, 8) or chunk_ids < 1:
         raise ValueError("plane_bits must be 1 or 8, and chunk_ids positive")
@@ -58,7 +60,7 @@ def write_token_files(
     def write_file(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         if (first := next(batches, None)) is None:
             return
-        encode, name = _Encoder(shared_definition.value, end_id), f"{uuid4().hex}.planes"
+        encode, name = _Encoder(shared_definition.value, end_id, escape_special_tokens), f"{uuid4().hex}.planes"
         encoded = ((batch["doc_id"].to_numpy(), encode(batch["text"])) for batch in chain([first], batches))
         with create_file(f"{uri}/{name}") as stream:
             n_ids = write_planes(stream, layout, encoded)
@@ -117,9 +119,9 @@ def _documents_of(reader: PlaneReader, file_start: int) -> Iterator[Columns]:
 class _Encoder:
     """One task's tokenizer. Plain byte-level BPE is given each distinct piece once; other kinds get whole texts."""
 
-    def __init__(self, definition: str, end_id: int):
+    def __init__(self, definition: str, end_id: int, escape_special_tokens: bool):
         self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.encode_special_tokens = True
+        self._tokenizer.encode_special_tokens = escape_special_tokens
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._end_id = end_id
@@ -154,6 +156,9 @@ class _Encoder:
 
 
 def _is_plain_byte_level(definition: dict) -> bool:
+    def stays_within_a_piece(token: dict) -> bool:
+        return bool(re.fullmatch("[!-~]+", token["content"])) and not (token["lstrip"] or token["rstrip"])
+
     splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
     return (
         splitter.get("type") == "ByteLevel"
@@ -162,5 +167,5 @@ def _is_plain_byte_level(definition: dict) -> bool:
         and not definition.get("normalizer")
         and not any(model.get(option) for option in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
         and sum(len(token) == 1 for token in model["vocab"]) == 256
-        and all(token["special"] for token in definition["added_tokens"])
+        and all(map(stays_within_a_piece, definition["added_tokens"]))
     )

@@ -137,8 +137,8 @@ def rank_encoding(name: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("plain", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
-def library_ids(name: str, texts: Texts) -> dict[int, list[int]]:
+def library_ids(name: str, texts: Texts, escape_special_tokens: bool = False) -> dict[int, list[int]]:
     """What the tokenizers library makes of each whole text, in the order of the ids."""
     tokenizer = Tokenizer.from_file(vocabulary_path(name))
-    tokenizer.encode_special_tokens = True
+    tokenizer.encode_special_tokens = escape_special_tokens
     return {doc_id: tokenizer.encode(texts[doc_id] or "", add_special_tokens=False).ids for doc_id in sorted(texts)}

@@ -54,15 +54,19 @@ def test_damage_is_noticed_and_spoils_only_its_own_chunk():
         _written(Layout(id_bytes=2), [[65536]])
 
 
-@pytest.mark.parametrize(("name", "plane_bits"), [("byte_bpe_50k.json", 8), ("word_bpe_49k.json", 1)])
-def test_the_files_hold_the_librarys_ids_in_the_order_of_the_documents(spark, tmp_path, name, plane_bits):
+@pytest.mark.parametrize(
+    ("name", "plane_bits", "escape"),
+    [("byte_bpe_50k.json", 8, False), ("byte_bpe_50k.json", 1, True), ("word_bpe_49k.json", 8, False)],
+)
+def test_the_files_hold_the_librarys_ids_in_the_order_of_the_documents(spark, tmp_path, name, plane_bits, escape):
     random, folder = Random(9), f"{tmp_path}/token files"
     noise = ["".join(random.choices("ab1's.é😀  \n\t\u00a0\u3000\x1c", k=length)) for length in range(80)]
     texts = numbered([in_lines(prose(random, 30_000)), *ODD_TEXTS, *noise])
-    write_token_files(untidy(spark, texts), folder, vocabulary_path(name), 2, plane_bits=plane_bits, chunk_ids=1000)
+    options = {"plane_bits": plane_bits, "chunk_ids": 1000, "escape_special_tokens": escape}
+    write_token_files(untidy(spark, texts), folder, vocabulary_path(name), 2, **options)
     (tmp_path / "token files" / "of-a-lost-task.planes").write_bytes(b"unlisted")
     rows, sequence = read_token_files(spark, folder).orderBy("start").collect(), []
-    for row, (doc_id, ids) in zip(rows, library_ids(name, texts).items(), strict=True):
+    for row, (doc_id, ids) in zip(rows, library_ids(name, texts, escape).items(), strict=True):
         assert row == (doc_id, len(sequence), len(ids) + 1, np.array([*ids, 2], "<u4").tobytes())
         sequence += [*ids, 2]
     assert read_id_range(spark, folder, 50, len(sequence) - 50).tolist() == sequence[50:-50]
