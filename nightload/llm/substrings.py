@@ -88,7 +88,9 @@ def _links_to_sources(texts: DataFrame, min_words: int) -> DataFrame:
             firsts, links = _link_to_firsts(np.hstack([firsts, part]))
             yield pack_links(links)
 
-    links = map_shards(map_slices(texts, hash_windows, PACKED), range(shards), 3, link_windows, PACKED)
+    # In a fixed order, a task that is run again cuts the same slices and so sends the same entries.
+    windows = map_slices(texts.sortWithinPartitions("doc_id"), hash_windows, PACKED)
+    links = map_shards(windows, range(shards), 3, link_windows, PACKED)
     return sum_shards(links, shards, ["doc_id", "segment", "source_id", "source_segment"])
 
 
