@@ -62,12 +62,8 @@ def lookup_all(
     """
     keys = key_list(on)
     tables = [table.dropna(subset=keys) for table in details]
-    if fans_out(keys, *(table.dropna(subset=keys) for table in sized_by or details)):
-        # Even facts are taken as one per key. Others are counted, and stored so as not to be computed twice.
-        facts = facts if even else materialize(facts)
-        if hot := find_hot_keys(keys, facts.where(F.lit(not even)), *tables):
-            return _spread_join([facts, *tables], keys, hot, how)
-        return _join_in_turn([facts, *(_pinned(table, keys) for table in tables)], keys, how)
+    if fans_out(keys, *(sized_by or details)):
+        return _join_with_fan_out(facts, tables, keys, how, even)
     if even:
         return _join_in_turn([facts, *tables], keys, how)
     return lookup(facts, _join_in_turn(tables, keys, "left") if how == "inner" else _full_join(tables, keys), keys, how)
@@ -76,14 +72,12 @@ def lookup_all(
 def full_merge(*details: DataFrame, on: Keys, sized_by: Sequence[DataFrame] = ()) -> DataFrame:
     """Full join under one set of key columns, without the rows whose key is null.
 
-    A full join cannot be split, so with a hot key it becomes spread left joins to the set of all keys.
-    ``sized_by`` gives, for each of the details, a table that is cheaper to count.
+    A full join cannot be split, so with a fan-out it becomes a ``lookup_all`` from the set of all keys.
     """
     keys = key_list(on)
     tables = [table.dropna(subset=keys) for table in details]
-    counted = [table.dropna(subset=keys) for table in sized_by or details]
-    if hot := find_hot_keys(keys, counted[0].where("false"), *counted):
-        return _spread_join([union_distinct(table.select(*keys) for table in tables), *tables], keys, hot, "left")
+    if fans_out(keys, *(sized_by or details)):
+        return _join_with_fan_out(union_distinct(table.select(*keys) for table in tables), tables, keys, "left", True)
     return _full_join(tables, keys)
 
 
@@ -107,6 +101,14 @@ def _join_in_turn(tables: Sequence[DataFrame], keys: list[str], how: str) -> Dat
     return joined
 
 
+def _join_with_fan_out(facts: DataFrame, details: list[DataFrame], keys: list[str], how: str, even: bool) -> DataFrame:
+    """Even facts are taken as one per key. Others are counted, and stored so as not to be computed twice."""
+    facts = facts if even else materialize(facts)
+    if hot := find_hot_keys(keys, facts.where(F.lit(not even)), *details):
+        return _spread_join([facts, *details], keys, hot, how)
+    return _join_in_turn([facts, *(_pinned(table, keys) for table in details)], keys, how)
+
+
 def _spread_join(tables: Sequence[DataFrame], keys: list[str], hot: DataFrame, how: str) -> DataFrame:
     """Cut the combinations of each hot key into a grid with one side per table, and join cell by cell.
 

@@ -58,9 +58,9 @@ def find_hot_keys(keys: Keys, *tables: DataFrame) -> DataFrame | None:
 
 
 def fans_out(keys: Keys, *tables: DataFrame) -> bool:
-    """Whether some key has so many combinations of rows that a join to the tables could multiply its input."""
+    """Whether a key other than null has so many combinations of rows that a join could multiply its input."""
     many = min(_MANY_MATCHES, _hot_key_rows(tables[0].sparkSession))
-    return not _sizes(key_list(keys), tables).where(f"_size >= {many}").isEmpty()
+    return not _sizes(key_list(keys), tables).dropna().where(f"_size >= {many}").isEmpty()
 
 
 def _sizes(keys: list[str], tables: Sequence[DataFrame]) -> DataFrame:
