@@ -4,21 +4,22 @@ A latent semantic index of the items is broadcast, and every passage of every do
 the document lies, so texts are not shuffled. Around a passage that resembles an item, the longest common
 subsequence of their words decides. A looser paraphrase counts too if it gives the item's answer.
 
-The benchmark is indexed in blocks of bounded size, and each block takes one pass over the corpus.
+The benchmark is indexed in blocks of bounded size, of which one pass over the corpus takes a bounded number.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from nightload.llm.batches import Columns, map_slices
-from nightload.llm.documents import attach, one_row_per_id
+from nightload.llm.documents import attach, let, one_row_per_id, words_of
 from nightload.llm.latent import STRIDE_WORDS, LatentIndex, Rarity
 from nightload.llm.words import Words, split_terms
 from nightload.operators.sets import union_all
@@ -34,17 +35,21 @@ class Settings(NamedTuple):
     A passage is a candidate from ``min_cosine`` on. Its overlap with an item is the lesser of two shares of the
     item: the words in their longest common subsequence, and the weight of the words that both have, which keeps
     articles and prepositions from making a match. An item with fewer than ``min_item_words`` identifies nothing.
-    The latent space has ``rank`` dimensions, and is fitted on about ``sample_rows`` documents and on a block of
-    items with about ``block_characters`` between them.
+    One with more than ``max_item_words`` is cut into equal parts, of which any one gives it away.
+
+    A latent space has ``rank`` dimensions, and is fitted on about ``sample_rows`` documents and on a block of
+    items with about ``block_characters`` between them. ``blocks_per_pass`` of those are broadcast at a time.
     """
 
     min_cosine: float = 0.3
     min_overlap: float = 0.6
     min_overlap_with_answer: float = 0.4
     min_item_words: int = 6
+    max_item_words: int = 200
     rank: int = 192
     sample_rows: int = 256
     block_characters: int = 80_000
+    blocks_per_pass: int = 16
 
 
 class _Block(NamedTuple):
@@ -53,6 +58,23 @@ class _Block(NamedTuple):
     answers: Words
     index: LatentIndex
 
+    @classmethod
+    def of(cls, rows: list[Row], sample: DataFrame, rarity: Rarity, rank: int) -> "_Block":
+        items, answers = (pa.array([row[name] for row in rows], pa.string()) for name in ("text", "answer"))
+        index = LatentIndex.fit(items, sample, rarity, rank)
+        return cls([row.item_id for row in rows], split_terms(items), split_terms(answers), index)
+
+    def matches(self, words: Words, doc_ids: np.ndarray, settings: Settings) -> Iterator[tuple]:
+        """The candidates among some documents that pass the checks, as rows of ``_MATCHES``."""
+        for text, middle, number, cosine in self.index.search(words, settings.min_cosine):
+            item, answer = self.items.of(number), self.answers.of(number)
+            reach = STRIDE_WORDS + len(item) + len(answer)
+            region = words.of(text)[max(middle - reach, 0) : middle + reach]
+            overlap = _overlap(item, region, self.index.rarity)
+            has_answer = (answer if len(answer) else item[-_CLOSING_WORDS:]).tobytes() in region.tobytes()
+            if overlap >= (settings.min_overlap_with_answer if has_answer else settings.min_overlap):
+                yield doc_ids[text], self.item_ids[number], min(float(cosine), 1.0), overlap, has_answer
+
 
 def find_contamination(documents: DataFrame, benchmark: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """Each pair of a ``doc_id`` and an ``item_id`` that it gives away, with ``cosine``, ``overlap``, ``has_answer``.
@@ -67,11 +89,8 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, settings: Set
     rarity, matches = Rarity.in_corpus(texts), [spark.read.schema(_MATCHES).parquet()]
     with Scratch() as scratch:
         sample = scratch.materialize(texts.sample(min(1.0, settings.sample_rows / max(texts.count(), 1)), seed=0))
-        for rows in _blocks(benchmark, settings):
-            items, answers = (pa.array([row[name] for row in rows], pa.string()) for name in ("text", "answer"))
-            index = LatentIndex.fit(items, sample, rarity, settings.rank)
-            block = _Block([row.item_id for row in rows], split_terms(items), split_terms(answers), index)
-            shared = spark.sparkContext.broadcast(block)
+        for blocks in batched(_blocks(benchmark, settings), settings.blocks_per_pass):
+            shared = spark.sparkContext.broadcast([_Block.of(rows, sample, rarity, settings.rank) for rows in blocks])
             matches.append(scratch.materialize(map_slices(texts, partial(_match, shared, settings), _MATCHES)))
             shared.destroy()
         best = (F.max(name).alias(name) for name in ("cosine", "overlap", "has_answer"))
@@ -98,8 +117,14 @@ def common_subsequence_length(first: Sequence[int], second: Iterable[int]) -> in
 
 
 def _blocks(benchmark: DataFrame, settings: Settings) -> Iterator[list[Row]]:
+    def parts(words: Column) -> Column:
+        length = F.ceil(F.size(words) / F.ceil(F.size(words) / settings.max_item_words)).cast("int")
+        starts = F.when(F.size(words) > 0, F.sequence(F.lit(1), F.size(words), length))
+        return F.transform(starts, lambda start: F.array_join(F.slice(words, start, length), " "))
+
     answer = F.col("answer") if "answer" in benchmark.columns else F.lit(None)
-    items = benchmark.select(F.col("item_id").cast("long"), "text", answer.cast("string").alias("answer"))
+    text = F.explode_outer(let(words_of(F.col("text")), parts)).alias("text")
+    items = benchmark.select(F.col("item_id").cast("long"), text, answer.cast("string").alias("answer"))
     n_words = F.regexp_count("text", F.lit(r"[^\s\p{Punct}]+"))
     usable = F.col("item_id").isNotNull() & (n_words >= settings.min_item_words)
     block, characters = [], 0
@@ -114,18 +139,9 @@ def _blocks(benchmark: DataFrame, settings: Settings) -> Iterator[list[Row]]:
 
 
 def _match(shared: Broadcast, settings: Settings, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    block: _Block = shared.value
     for batch in batches:
-        words, doc_ids, found = split_terms(batch["text"]), batch["doc_id"].to_numpy(), []
-        for text, middle, number, cosine in block.index.search(words, settings.min_cosine):
-            item, answer = block.items.of(number), block.answers.of(number)
-            reach = STRIDE_WORDS + len(item) + len(answer)
-            region = words.of(text)[max(middle - reach, 0) : middle + reach]
-            overlap = _overlap(item, region, block.index.rarity)
-            has_answer = (answer if len(answer) else item[-_CLOSING_WORDS:]).tobytes() in region.tobytes()
-            if overlap >= (settings.min_overlap_with_answer if has_answer else settings.min_overlap):
-                found.append((doc_ids[text], block.item_ids[number], min(float(cosine), 1.0), overlap, has_answer))
-        if found:
+        words, doc_ids = split_terms(batch["text"]), batch["doc_id"].to_numpy()
+        if found := [row for block in shared.value for row in block.matches(words, doc_ids, settings)]:
             yield dict(zip(("doc_id", "item_id", "cosine", "overlap", "has_answer"), zip(*found)))
 
 

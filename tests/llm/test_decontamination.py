@@ -67,7 +67,7 @@ def test_the_latent_search_recalls_what_exact_cosines_find(spark):
 
 
 def test_quotes_and_paraphrases_are_found_in_every_block_and_nothing_else(spark):
-    random, long_item = Random(13), prose(Random(14), 300)
+    random, long_item = Random(13), prose(Random(14), 2000)
     items = [*ITEMS[:60], long_item]
     planted = {
         number: [item, [f"{word.upper()}," for word in item], edited(random, item, len(item) // 5)][number % 3]
@@ -75,11 +75,13 @@ def test_quotes_and_paraphrases_are_found_in_every_block_and_nothing_else(spark)
     }
     texts = {number: _hiding(random, passage) for number, passage in planted.items()}
     texts |= {100: in_lines(prose(random, 30_000) + items[0]), 101: " ".join(items[1])}
+    texts[102] = _hiding(random, long_item[700:1100])
     shuffled = [_hiding(random, random.sample(item, len(item))) for item in items if len(item) > 40]
     texts |= numbered([*ODD_TEXTS, *shuffled, *(_hiding(random, item[:5]) for item in items)])
-    rows = [*enumerate(map(" ".join, items)), (0, " ".join(items[0])), (70, None), (71, "one two"), (None, shuffled[0])]
-    found = find_contamination(untidy(spark, texts), frame(spark, BENCHMARK, rows), Settings(block_characters=8000))
-    assert bag(found, "doc_id", "item_id") == bag([*zip(planted, planted), (100, 0), (101, 1)])
+    rows = [*enumerate(map(" ".join, items)), (0, " ".join(items[0])), *enumerate(ODD_TEXTS[:6], 70)]
+    benchmark = frame(spark, BENCHMARK, [*rows, (None, shuffled[0])])
+    found = find_contamination(untidy(spark, texts), benchmark, Settings(block_characters=9000, blocks_per_pass=2))
+    assert bag(found, "doc_id", "item_id") == bag([*zip(planted, planted), (100, 0), (101, 1), (102, 60)])
 
 
 def test_a_loose_paraphrase_counts_only_with_the_answer(spark):
