@@ -111,9 +111,9 @@ def test_full_merge_keeps_keys_of_either_side_but_no_null_key(spark, both_paths)
 
 
 def test_a_key_that_is_hot_only_in_the_table_that_sizes_it_loses_no_row(spark, splitting):
-    raw = spark.range(40).selectExpr("7L AS key", "id AS a")
+    raw = spark.range(40).selectExpr("id div 40 AS key", "id AS a")
     merged = full_merge(raw.where("a < 0"), raw.toDF("key", "b"), on="key", sized_by=[raw, raw])
-    assert bag(merged) == bag((7, None, value) for value in range(40))
+    assert bag(merged) == bag((0, None, value) for value in range(40))
 
 
 def test_exists_flags_multiply_no_row(spark):
