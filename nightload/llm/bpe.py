@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from nightload.llm.batches import Columns, with_computed
 from nightload.llm.perfect_hash import PerfectHash
-from nightload.llm.pieces import SPLIT_PATTERN, Memo, encode_by_piece, id_lists, joined_lists
+from nightload.llm.pieces import SPLIT_PATTERN, Memo, encode_by_piece, id_lists, joined_lists, packed_ids
 from nightload.llm.words import bounds_of, hash_spans, text_bytes
 
 _PRE_TOKEN = regex.compile(SPLIT_PATTERN)
@@ -84,10 +84,15 @@ class Vocabulary:
         return pc.binary_join(grouped, pa.scalar(b"", pa.large_binary())).cast(pa.binary())
 
 
-def encode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Add the ``ids`` of each ``text``, without special tokens. A null or empty text has none."""
-    encoder = _Encoder(documents.sparkSession.sparkContext.broadcast(vocabulary))
-    return with_computed(documents, F.col("text"), encoder, "ids array<int>")
+def encode(documents: DataFrame, vocabulary: Vocabulary, *, packed: bool = False, decoded: bool = False) -> DataFrame:
+    """Add the ``ids`` of each ``text``, without special tokens, and ``n_tokens``. A null or empty text has none.
+
+    ``packed`` gives the ids as one binary value of little-endian unsigned 32-bit integers, not as an array.
+    ``decoded`` also adds what ``decode`` would, without the second Python worker that each task would need for it.
+    """
+    encoder = _Encoder(documents.sparkSession.sparkContext.broadcast(vocabulary), packed, decoded)
+    columns = [f"ids {'binary' if packed else 'array<int>'}", "n_tokens long", *["decoded binary"] * decoded]
+    return with_computed(documents, F.col("text"), encoder, ", ".join(columns))
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -99,11 +104,17 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 class _Encoder:
     """One task's encoder. Pieces repeat, and so do the pre-tokens of different pieces, so both are remembered."""
 
-    def __init__(self, vocabulary: Broadcast):
-        self._vocabulary = vocabulary
+    def __init__(self, vocabulary: Broadcast, packed: bool, decoded: bool):
+        self._vocabulary, self._packed, self._decoded = vocabulary, packed, decoded
 
     def __call__(self, texts: pa.Array) -> Columns:
-        return {"ids": encode_by_piece(texts, self._piece_ids)}
+        ids = encode_by_piece(texts, self._piece_ids)
+        bounds = ids.offsets.to_numpy()
+        return {
+            "ids": packed_ids(ids.values.to_numpy(), bounds) if self._packed else ids,
+            "n_tokens": np.diff(bounds),
+            **({"decoded": self._vocabulary.value.decode(ids)} if self._decoded else {}),
+        }
 
     @cached_property
     def _piece_ids(self) -> Memo:

@@ -41,6 +41,12 @@ def id_lists(ids: np.ndarray | pa.Array | list[int], bounds: np.ndarray) -> pa.L
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids, pa.int32()))
 
 
+def packed_ids(ids: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
+    """The ids between each two bounds as little-endian unsigned 32-bit integers in one binary value."""
+    buffers = [None, pa.py_buffer(4 * bounds.astype(np.int64)), pa.py_buffer(ids.astype("<u4", copy=False))]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).cast(pa.binary())
+
+
 def joined_lists(lists: pa.ListArray, bounds: np.ndarray) -> pa.ListArray:
     """One list for each run of lists between the bounds."""
     return pa.ListArray.from_arrays(lists.offsets.take(bounds), lists.values)

@@ -3,14 +3,10 @@
 Long results appear as digests, so that two runs can be compared row by row.
 """
 
-import hashlib
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightload.llm import bpe, credentials, quality
-from nightload.llm.batches import Columns, with_computed
 from nightload.llm.decontamination import find_contamination
 from nightload.llm.documents import one_row_per_id, read_table, text_or_empty, words_of
 from nightload.llm.jaccard import jaccard_join
@@ -112,13 +108,9 @@ def token_plane_files(
 def bpe_round_trip(spark: SparkSession, source: str, tokenizers: str | None = None) -> DataFrame:
     """Each text's number of tokens, and digests of its ids and of what they decode to."""
     vocabulary = bpe.Vocabulary.from_rank_file(vocabulary_path(RANK_FILE, tokenizers))
-    decoded = bpe.decode(bpe.encode(read_table(spark, source, "documents"), vocabulary), vocabulary)
-    return with_computed(decoded, F.col("ids"), _digest_ids, "ids_sha256 string").select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        "ids_sha256",
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    encoded = bpe.encode(read_table(spark, source, "documents"), vocabulary, packed=True, decoded=True)
+    digests = (F.sha2(name, 256).alias(f"{name}_sha256") for name in ("ids", "decoded"))
+    return encoded.select("doc_id", "n_tokens", *digests)
 
 
 def benchmark_contamination(spark: SparkSession, source: str) -> DataFrame:
@@ -136,7 +128,3 @@ def benchmark_contamination(spark: SparkSession, source: str) -> DataFrame:
 
 def _fold(count: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % count
-
-
-def _digest_ids(lists: pa.ListArray) -> Columns:
-    return {"ids_sha256": [hashlib.sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in lists]}

@@ -21,7 +21,7 @@ from tokenizers import Tokenizer
 
 from nightload.llm.batches import Columns, map_slices
 from nightload.llm.documents import one_row_per_id, prompt_shuffle_cleanup, text_size
-from nightload.llm.pieces import Memo, encode_by_piece, id_lists, safe_cuts, strings_between
+from nightload.llm.pieces import Memo, encode_by_piece, id_lists, packed_ids, safe_cuts, strings_between
 from nightload.llm.plane_format import Layout, PlaneReader, write_planes
 from nightload.llm.shards import by_shard
 from nightload.llm.shared_files import create_file, open_file
@@ -107,12 +107,11 @@ def _documents_of(reader: PlaneReader, file_start: int) -> Iterator[Columns]:
     bounds = bounds_of(lengths)
     for _, numbers in by_shard(bounds[:-1] // _IDS_PER_READ):
         edges = bounds[numbers[0] : numbers[-1] + 2]
-        buffers = [None, pa.py_buffer(4 * (edges - edges[0])), pa.py_buffer(reader.ids(edges[0], edges[-1]))]
         yield {
             "doc_id": doc_ids[numbers],
             "start": file_start + edges[:-1],
             "n_tokens": lengths[numbers],
-            "ids": pa.Array.from_buffers(pa.large_binary(), len(numbers), buffers).cast(pa.binary()),
+            "ids": packed_ids(reader.ids(edges[0], edges[-1]), edges - edges[0]),
         }
 
 

@@ -69,6 +69,13 @@ def test_ids_equal_those_of_tiktoken_and_decode_to_the_text(spark, vocabulary):
     assert_carried_along(result)
 
 
+def test_packed_ids_and_decoding_in_the_same_pass_give_the_same(spark, vocabulary):
+    rows, library = documents(spark, numbered(ODD_TEXTS)), rank_encoding(RANK_FILE)
+    for row in encode(rows, vocabulary, packed=True, decoded=True).collect():
+        ids = library.encode_ordinary(row.text or "")
+        assert row[2:] == (np.array(ids, "<u4").tobytes(), len(ids), (row.text or "").encode())
+
+
 def test_unknown_ids_decode_to_null(spark):
     rows = frame(spark, "ids array<int>", [([104, 105],), ([],), (None,), ([104, None],), ([256],), ([-1],), ([301],)])
     decoded = decode(rows, Vocabulary(BYTES | {b"abc": 300}))
