@@ -72,6 +72,7 @@ def test_the_fixed_formats_are_always_reported(spark):
 def test_the_corpus_teaches_which_words_are_no_secret(spark):
     texts = {0: "the password is Unvergesslich", 1: "Unvergesslich, unvergesslich.\nzwei zwei eins eins " * 3}
     assert frequent_words(documents(spark, texts)) == ["unvergesslich", "eins", "zwei"]
+    assert frequent_words(documents(spark, texts), size=2) == ["unvergesslich", "eins"]
     assert not scan_secrets(documents(spark, texts)).where("doc_id = 0").first().secrets
     assert scan_secrets(documents(spark, texts), dictionary=[]).where("doc_id = 0").first().secrets
 
