@@ -38,10 +38,13 @@ WAREHOUSE_NIGHTLY_RUN = " UNION ALL ".join(
 
 def _column_totals(extract: str, column: str, kind: str) -> str:
     amount = {"string": f"strlen({column})", "timestamp_ntz": f"epoch_us({column})"}.get(kind, column)
-    return f"""SELECT '{extract}' AS extract_name,
-        {"src_table" if extract in STACKED_SOURCES else f"'{extract}'"} AS source_name, '{column}' AS column_name,
+    source, owners = f"'{extract}'", [extract]
+    if extract in STACKED_SOURCES:
+        declared = STACKED_SOURCES[extract].items()
+        source, owners = "src_table", [name for name, own in declared if column in ("rec_id", *own, "etl_date")]
+    return f"""SELECT '{extract}' AS extract_name, {source} AS source_name, '{column}' AS column_name,
         count(*) AS row_count, count(*) - count({column}) AS null_count, count(DISTINCT {column}) AS distinct_count,
-        sum({amount})::DECIMAL(38, 4) AS value_total FROM {extract} GROUP BY ALL"""
+        sum({amount})::DECIMAL(38, 4) AS value_total FROM {extract} WHERE {source} IN {owners} GROUP BY ALL"""
 
 
 _COLUMN_TOTALS = " UNION ALL ".join(
