@@ -2,11 +2,12 @@
 
 1. A document with too many shingles that no other has cannot be similar to any, and drops out.
 2. Documents with equal sets become one class, represented by its least id.
-3. Shingles are put in one global order, rarest first. Similar sets must share one of their first few, so a set
-   joins the group of each such shingle's leader, the least id that has it. Near copies mostly have one leader.
-4. Each group is joined with itself in a prefix tree, in blocks if it is large. A task returns counts of links and
-   a spanning forest, never the pairs.
-5. The forests are merged into connected components.
+3. Shingles are put in one global order, rarest first. Sets of one size that differ only in shingles of their own
+   have the same path through any tree, and travel as one.
+4. Similar sets must share one of their first few shingles, so a set joins the group of each such shingle's leader,
+   the least id that has it. Near copies mostly have one leader.
+5. Each group is joined with itself in a prefix tree, in blocks if it is large. A task returns counts of links and
+   a spanning forest, never the pairs. The forests are merged into connected components.
 
 No step drops a link. Shingles are compared by their hashes, of 57 bits or more.
 """
@@ -39,6 +40,8 @@ _EVIDENCE = 2.5
 _SETS_PER_BLOCK = 1024
 _ELEMENTS_PER_BLOCK = 512 * 1024
 
+_FOREST = "doc_id long, root long, links long"
+
 
 def jaccard_join(documents: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
     """Per document: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
@@ -56,13 +59,17 @@ def jaccard_join(documents: DataFrame, shingle_words: int = 5, threshold: float
     with Scratch() as scratch, prompt_shuffle_cleanup(texts.sparkSession):
         unique = scratch.materialize(_unique_shingles(texts, shingle_words, exact))
         sets = scratch.materialize(_shingle_sets(texts, unique, shingle_words, exact))
-        copies = sets.where("digest IS NOT NULL").groupBy("digest")
+        copies = sets.where("digest IS NOT NULL").groupBy("digest", "n_shingles")
         classes = scratch.materialize(copies.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")))
-        representatives = sets.join(classes.drop("digest").hint("shuffle_hash"), "doc_id")
-        ordered = scratch.materialize(_ordered_sets(representatives, exact))
-        join_blocks, columns = partial(_join_blocks, exact), "doc_id long, root long, links long"
-        forests = scratch.materialize(map_groups(_block_pairs(ordered), ["leader", "low", "high"], join_blocks, columns))
-        return materialize(_per_document(sets, classes, forests))
+        representatives = sets.join(classes.hint("shuffle_hash"), "doc_id", "semi")
+        shingles = representatives.select("doc_id", F.explode("shingles").alias("shingle"))
+        shared = scratch.materialize(_shared_shingles(shingles))
+        ordered = scratch.materialize(_ordered_sets(shingles, shared, classes, exact))
+        scratch.release(shared)
+        paths = scratch.materialize(_distinct_paths(ordered))
+        joined = map_groups(_block_pairs(paths), ["leader", "low", "high"], partial(_join_blocks, exact), _FOREST)
+        linked = _linked_classes(ordered, paths, scratch.materialize(joined), exact)
+        return materialize(_per_document(sets, classes, linked))
 
 
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -91,7 +98,8 @@ def _unique_shingles(texts: DataFrame, shingle_words: int, threshold: Fraction)
         for batch in batches:
             shingles = _shingles(batch["text"], shingle_words)
             chosen = np.flatnonzero(shingles.hashes <= greatest_hash)
-            owned = add_up(np.stack([shingles.hashes[chosen], batch["doc_id"].to_numpy()[shingles.owners()[chosen]]]), 2)
+            owners = batch["doc_id"].to_numpy()[shingles.owners()[chosen]]
+            owned = add_up(np.stack([shingles.hashes[chosen], owners]), 2)
             entries = add_up(np.vstack([owned, np.ones_like(owned[0])]), 1)
             yield pack(entries, entries[0] % shards)
 
@@ -124,41 +132,52 @@ def _shingle_sets(texts: DataFrame, unique: DataFrame, shingle_words: int, thres
     return map_slices(joined, describe, "doc_id long, n_shingles long, digest binary, shingles array<long>")
 
 
-def _ordered_sets(representatives: DataFrame, threshold: Fraction) -> DataFrame:
-    """Each set's shared ``elements`` in the global order, and the ``leaders`` of those in its prefix.
+def _shared_shingles(shingles: DataFrame) -> DataFrame:
+    """For each shingle of several sets, its ``leader``, and as ``element`` its hash below its log frequency."""
+    counted = shingles.groupBy("shingle").agg(F.expr("count(*) AS sets"), F.expr("min(doc_id) AS leader"))
+    element = "shiftleft(floor(log2(sets)), 57) | shiftrightunsigned(shingle, 7) AS element"
+    return counted.where("sets > 1").selectExpr("shingle", "leader", element)
+
+
+def _ordered_sets(shingles: DataFrame, shared: DataFrame, classes: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each set's shared ``elements`` in the global order, their ``path`` digest, and the ``leaders`` of its prefix.
 
-    An element is a shingle's hash below the logarithm of its frequency. Shingles of one set alone come first in
-    the order and match nothing, so they only shorten the prefix.
+    Shingles of one set alone come first in the order and match nothing, so they only shorten the prefix.
     """
     part, whole = threshold.as_integer_ratio()
-    shingles = representatives.select("doc_id", "n_shingles", "copies", F.explode("shingles").alias("shingle"))
-    shared = shingles.groupBy("shingle").agg(F.expr("count(*) AS sets"), F.expr("min(doc_id) AS leader"))
-    element = "shiftleft(floor(log2(sets)), 57) | shiftrightunsigned(shingle, 7) AS element"
     prefix_length = f"size(ranked) - ({part} * n_shingles + {whole - 1}) DIV {whole} + 1"
     return (
-        lookup(shingles, shared.where("sets > 1"), "shingle", "inner")
-        .groupBy("doc_id", "n_shingles", "copies")
-        .agg(F.expr(f"sort_array(collect_list(struct({element}, leader))) AS ranked"))
+        lookup(shingles, shared, "shingle", "inner")
+        .groupBy("doc_id")
+        .agg(F.expr("sort_array(collect_list(struct(element, leader))) AS ranked"))
+        .join(classes.hint("shuffle_hash"), "doc_id")
         .where(f"{prefix_length} > 0")
         .selectExpr(
             "doc_id",
             "n_shingles",
             "copies",
             "ranked.element AS elements",
+            "array(xxhash64(n_shingles, ranked.element), xxhash64(ranked.element, n_shingles)) AS path",
             f"sort_array(array_distinct(slice(ranked.leader, 1, {prefix_length}))) AS leaders",
         )
     )
 
 
-def _block_pairs(ordered: DataFrame) -> DataFrame:
+def _distinct_paths(ordered: DataFrame) -> DataFrame:
+    """One set for each path, under the least of its ids and with all its documents as ``copies``."""
+    alike = (F.first(name).alias(name) for name in ("n_shingles", "elements", "leaders"))
+    return ordered.groupBy("path").agg(F.min("doc_id").alias("doc_id"), F.sum("copies").alias("copies"), *alike)
+
+
+def _block_pairs(paths: DataFrame) -> DataFrame:
     """Each set once for each of its groups and each pair of that group's blocks, ``low`` and ``high``, it is in."""
-    members = ordered.withColumn("leader", F.explode("leaders"))
+    members = paths.drop("path").withColumn("leader", F.explode("leaders"))
     load = f"greatest(count(*) / {_SETS_PER_BLOCK}, sum(size(elements)) / {_ELEMENTS_PER_BLOCK})"
     groups = members.groupBy("leader").agg(F.expr("count(*) AS sets"), F.expr(f"ceil({load}) AS blocks"))
     return (
         lookup(members, groups.where("sets > 1"), "leader", "inner")
         .selectExpr("*", "pmod(xxhash64(doc_id), blocks) AS block", "explode(sequence(0, blocks - 1)) AS other")
-        .selectExpr(*ordered.columns, "leader", "block", "least(block, other) AS low", "greatest(block, other) AS high")
+        .selectExpr(*members.columns, "block", "least(block, other) AS low", "greatest(block, other) AS high")
     )
 
 
@@ -194,13 +213,25 @@ def _numbered(lists: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarra
     return distinct, numbers, bounds_of(pc.list_value_length(lists).to_numpy())
 
 
-def _per_document(sets: DataFrame, classes: DataFrame, forests: DataFrame) -> DataFrame:
+def _linked_classes(ordered: DataFrame, paths: DataFrame, forests: DataFrame, threshold: Fraction) -> DataFrame:
+    """The ``component`` of each class that links with another, and the number of documents in those."""
+    part, whole = threshold.as_integer_ratio()
     components = connected_components(forests.selectExpr("doc_id AS node", "root AS target"))
-    links = forests.groupBy("doc_id").agg(F.sum("links").alias("links"))
-    per_class = (
-        classes.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-        .join(links, "doc_id", "left")
-        .selectExpr("digest", "coalesce(component, doc_id) AS component", "copies - 1 + zeroifnull(links) AS links")
+    is_clique = f"{whole + part}L * size(elements) >= {2 * part} * n_shingles AS is_clique"
+    per_path = (
+        paths.selectExpr("path", "doc_id", "copies", is_clique)
+        .join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+        .join(forests.groupBy("doc_id").agg(F.sum("links").alias("links")), "doc_id", "left")
+        .selectExpr("path", "coalesce(component, doc_id) AS component", "links", "is_clique", "copies AS on_path")
+    )
+    links = "zeroifnull(links) + if(is_clique, on_path - copies, 0) AS links"
+    per_class = lookup(ordered.select("doc_id", "copies", "path"), per_path, "path", "inner")
+    return per_class.selectExpr("doc_id", "component", links).where("links > 0")
+
+
+def _per_document(sets: DataFrame, classes: DataFrame, linked: DataFrame) -> DataFrame:
+    per_class = classes.join(linked, "doc_id", "left").selectExpr(
+        "digest", "coalesce(component, doc_id) AS component", "copies - 1 + zeroifnull(links) AS links"
     )
     described = sets.drop("shingles")
     linkable = lookup(described.where("digest IS NOT NULL"), per_class, "digest", "inner")

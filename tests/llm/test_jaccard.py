@@ -47,6 +47,7 @@ def _corpus() -> brute_force.Texts:
             *ODD_TEXTS * 2,
             *(" ".join(edited(random, long, edits)) for edits in (0, 40, 90, 400)),
             *(" ".join(notice + prose(random, own)) for own in range(40)),
+            *(" ".join(notice + prose(random, own)) for own in (3, 3, 6, 6)),
             *(" ".join(drift[start : start + 100]) for start in range(0, 300, 4)),
         ]
     )
@@ -60,6 +61,13 @@ def test_components_and_links_equal_those_of_all_pairs(spark, monkeypatch, lengt
     assert bag(found) == bag(brute_force.jaccard_rows(texts, length, threshold))
 
 
+def test_thousands_of_filled_in_copies_of_a_form_enter_no_tree(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "_join_blocks", lambda threshold, group: pytest.fail("joined pairwise"))
+    form = " ".join(prose(Random(3), 100))
+    filled = spark.range(5000).selectExpr("id AS doc_id", f"concat('{form} ', id) AS text")
+    assert bag(jaccard_join(filled), "component_id", "n_links") == {(0, 4999): 5000}
+
+
 def test_a_tie_with_the_threshold_links_and_the_least_id_stays(spark):
     texts = {5: "a b c d e", 3: "a b c d", 4: "p q r s", 6: "p q r", 7: None, 8: None}
     rows = untidy(spark, texts)
