@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightload.llm.batches import Columns, map_slices
-from nightload.llm.shards import PACKED, pack, sum_shards
+from nightload.llm.shards import PACKED, map_shards, pack
 from nightload.llm.svd import SPARSE_ROWS, right_singular_vectors
 from nightload.llm.words import Words, bounds_of, split_terms
 from nightload.sources.scratch import Scratch
@@ -53,9 +53,13 @@ class Rarity(NamedTuple):
             used = np.flatnonzero(counts)
             yield pack(np.stack([used, counts[used]]), used % _COUNTING_SHARDS)
 
-        packed = map_slices(documents.select("text"), count, PACKED)
-        totals = sum_shards(packed, _COUNTING_SHARDS, ["bucket"], ["strides"]).toArrow()
-        counts = np.bincount(totals["bucket"].to_numpy(), totals["strides"].to_numpy(), _BUCKETS + 1)
+        def add(shard: int, parts: Iterator[np.ndarray]) -> Iterator[Columns]:
+            totals = sum(np.bincount(buckets, amounts, _BUCKETS + 1) for buckets, amounts in parts)
+            yield {"shard": [shard], "totals": [totals[shard::_COUNTING_SHARDS].astype(np.float32).tobytes()]}
+
+        packed, counts = map_slices(documents.select("text"), count, PACKED), np.zeros(_BUCKETS + 1)
+        for shard, totals in map_shards(packed, range(_COUNTING_SHARDS), 2, add, "shard int, totals binary").collect():
+            counts[shard::_COUNTING_SHARDS] = np.frombuffer(totals, np.float32)
         return cls(np.log((counts[-1] + 2) / (counts[:-1] + 1)).astype(np.float32))
 
     def of(self, terms: np.ndarray) -> np.ndarray:
