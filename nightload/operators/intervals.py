@@ -31,20 +31,20 @@ def join_periods(
     end: str,
     take: Sequence[str],
     every: bool = False,
-    sized_by: DataFrame | None = None,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Give each event the ``take`` columns of the period of its key that covers its time ``at``, or nulls.
 
     Of several periods the one that is greatest in those columns, in turn, wins; null is least. With
     ``every``, the event gets one row for each of them instead. The periods are counted first, unless
-    ``sized_by`` is a cheaper table with at least as many rows per key.
+    ``counts`` gives each key's number of ``periods``, or an upper bound of it, more cheaply.
 
     A key with more than ``FEW_PERIODS``, which may have very many events as well, is answered from a
     numbered timeline in work proportional to n log n.
     """
     usable = lasting(periods, start, end).where(f"{key} IS NOT NULL")
     usable = usable.selectExpr(key, f"{start} AS since", f"{end} AS until", f"struct({', '.join(take)}) AS value")
-    crowded = count_per_key(sized_by or periods, key, "periods").where(f"{key} IS NOT NULL AND periods > {FEW_PERIODS}")
+    crowded = (counts or count_per_key(usable, key, "periods")).where(f"periods > {FEW_PERIODS}")
     (most_periods,) = crowded.agg(F.max("periods")).first()
     if most_periods is None:
         return _search_arrays(events, usable, key, at, every).selectExpr(*events.columns, "_found.*")

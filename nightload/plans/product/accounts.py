@@ -21,6 +21,7 @@ from nightload.sources.staging import Staging
 
 _IS_ORIGINAL = "trans_prod_id IS NULL"
 _HAS_ACCOUNT = "bill_acct_id IS NOT NULL"
+_IS_UNAMBIGUOUS = "originals <= 1"
 
 
 def resolved_plans(subscriptions: DataFrame) -> DataFrame:
@@ -47,7 +48,14 @@ def plan_spans(subscriptions: DataFrame, run_time: datetime, *, by_activation: b
     in_turn = Sequences.of(started, "bill_acct_id", "turn")
     followed = in_turn.add(originals=sum_of_all("int(is_original)"), next_plan=following("prod_actv_date")).rows()
     finish = F.coalesce("next_plan.prod_actv_date", moment(run_time)).alias("finish_date_plan")
-    return followed.where("originals <= 1").select("prod_id", "bill_acct_id", "start_date_plan", finish)
+    return followed.where(_IS_UNAMBIGUOUS).select("prod_id", "bill_acct_id", "start_date_plan", finish)
+
+
+def span_counts(subscriptions: DataFrame) -> DataFrame:
+    """How many ``periods`` each account has in ``plan_spans``, without putting its plans in order."""
+    accounts = subscriptions.where(_HAS_ACCOUNT).groupBy("bill_acct_id")
+    counted = accounts.agg(F.expr("count(*) AS periods"), F.expr(f"count_if({_IS_ORIGINAL}) AS originals"))
+    return counted.where(_IS_UNAMBIGUOUS).drop("originals")
 
 
 def multi_plan_accounts(spark: SparkSession, source: str) -> DataFrame:

@@ -9,7 +9,7 @@ from nightload.defaults import RUN_TIME
 from nightload.operators.intervals import join_periods
 from nightload.operators.joins import lookup, lookup_all
 from nightload.operators.sets import union_all
-from nightload.plans.product.accounts import plan_spans, resolved_plans
+from nightload.plans.product.accounts import plan_spans, resolved_plans, span_counts
 from nightload.plans.product.kinds import classified_products
 from nightload.sources.scratch import materialize
 from nightload.sources.staging import Staging
@@ -49,7 +49,7 @@ def _plans_in_force(products: DataFrame, run_time: datetime, *, every: bool = Fa
         end="finish_date_plan",
         take=["start_date_plan", "plan_prod_id"],
         every=every,
-        sized_by=plans,
+        counts=span_counts(plans),
     ).drop("start_date_plan")
 
 

@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from nightload.defaults import RUN_TIME
-from nightload.plans.product.assignment import product_candidate_plans
+from nightload.plans.product.assignment import product_candidate_plans, product_plan_in_force
 from nightload.plans.product.labels import product_service_resource_specs
 from nightload.plans.product.summary import summary_rows
 from nightload.plans.sales.attributes import item_porting_attributes, item_provider_portability
@@ -89,6 +89,13 @@ def test_no_task_makes_most_of_any_step_of_the_sales_batch(spark, tmp_path, stor
     assert SIDE < max(pq.read_metadata(file).num_rows for file in files) < 0.3 * SIDE * SIDE
 
 
+def test_an_account_without_spans_needs_no_timeline_however_many_plans_it_has(spark, tmp_path, stored):
+    originals = [product(key, bill_acct_id=1, frst_actv_date=day(0)) for key in MANY]
+    source = write_shop(tmp_path, prod=[*originals, product(-1, ADD_ON, bill_acct_id=1, cdate=day(1))])
+    assert [(row.prod_id, row.plan_prod_id) for row in product_plan_in_force(spark, source).collect()] == [(-1, None)]
+    assert not stored
+
+
 def _plan(rows) -> str:
     return rows.select("*")._jdf.queryExecution().executedPlan().toString()
 
