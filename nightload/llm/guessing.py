@@ -6,7 +6,7 @@ Costs are base-10 logarithms of numbers of guesses, so those of consecutive segm
 import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from itertools import chain, groupby, pairwise
+from itertools import accumulate, chain, groupby, pairwise
 from math import inf, log10
 from typing import NamedTuple
 
@@ -50,6 +50,9 @@ _DATE_FORMS = [
 
 _REPEATS = [re.compile(rf"(.{{{period}}})\1+", re.DOTALL) for period in range(1, 17)]
 
+# A word or date next to a walk or repeat may have the same keys at its edge. It can take over this many of them.
+_LONGEST_OVERLAP = 24
+
 # Each segment also costs the choice of its kind.
 KIND_COST = log10(5)
 
@@ -115,7 +118,9 @@ class Guesser:
         for pattern in _REPEATS[: len(value) // 2]:
             for repeat in pattern.finditer(value):
                 unit_cost, _ = self.cheapest(repeat[1])
-                yield Segment("repeat", *repeat.span(), unit_cost + log10(len(repeat[0]) / len(repeat[1])))
+                edges = range(repeat.start(), repeat.end() + 1, len(repeat[1]))
+                for first, last in _stretches(len(edges) - 1, shortest=2):
+                    yield Segment("repeat", edges[first], edges[last], unit_cost + log10(last - first))
 
 
 def _dates(value: str) -> Iterator[Segment]:
@@ -129,13 +134,22 @@ def _walks(value: str) -> Iterator[Segment]:
     start = 0
     for is_walk, run in groupby((_step(*keys) for keys in pairwise(value)), key=bool):
         steps = list(run)
-        if is_walk and len(steps) + 1 >= _SHORTEST_WALK:
-            directions = sum(1 for _ in groupby(steps))
-            cost = log10(_KEYS * len(steps)) + directions * log10(_WAYS_FROM_A_KEY)
-            yield Segment("keyboard_walk", start, start + len(steps) + 1, cost)
+        if is_walk:
+            turns_before = [0, *accumulate(one != other for one, other in pairwise(steps))]
+            for first, last in _stretches(len(steps) + 1, _SHORTEST_WALK):
+                directions = 1 + turns_before[last - 2] - turns_before[first]
+                cost = log10(_KEYS * (last - first - 1)) + directions * log10(_WAYS_FROM_A_KEY)
+                yield Segment("keyboard_walk", start + first, start + last, cost)
         start += len(steps)
 
 
+def _stretches(length: int, shortest: int) -> Iterator[tuple[int, int]]:
+    """Where a run may start and end once its neighbours have taken their overlaps."""
+    for first in range(min(length - shortest, _LONGEST_OVERLAP) + 1):
+        for last in range(max(first + shortest, length - _LONGEST_OVERLAP), length + 1):
+            yield first, last
+
+
 def _step(first: str, second: str) -> tuple[int, bool] | None:
     """The direction from a key to its neighbour, or None if they aren't neighbours."""
     if first not in _KEY_PLACES or second not in _KEY_PLACES:

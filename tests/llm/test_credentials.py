@@ -79,3 +79,19 @@ def test_the_corpus_teaches_which_words_are_no_secret(spark):
 
 def test_an_empty_table_stays_empty(spark):
     assert scan_secrets(documents(spark, {})).isEmpty()
+
+
+@pytest.mark.parametrize(
+    "parts",
+    [
+        {"qwerty": "keyboard_walk", "user": "word"},
+        {"password": "word", "fghjk": "keyboard_walk", "login": "word"},
+        {"zzzz": "repeat", "aaaaaa": "repeat", "admin": "word"},
+        {"111111": "repeat", "1987-05-23": "date"},
+    ],
+    ids="".join,
+)
+def test_a_walk_or_repeat_leaves_its_ends_to_a_neighbour(parts):
+    value = "".join(parts)
+    _, segments = Guesser().cheapest(value)
+    assert {value[segment.start : segment.end]: segment.kind for segment in segments} == parts
