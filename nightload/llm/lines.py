@@ -4,6 +4,7 @@ Consecutive lines are hashed in small groups, and each run of ``min_run`` lines
 its fingerprint. Equal runs choose alike, so a run whose fingerprint occurs once is unique and is dropped early.
 The other fingerprints are extended both ways, to the runs that chose them. Each of those is joined to the first
 position of the same run only, so a notice that a million documents share costs a million rows, not their pairs.
+Two runs count as the same if both their fingerprints and their own hashes agree, which are 64 bits each.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +14,8 @@ from nightload.llm.documents import attach, let, one_row_per_id, prompt_shuffle_
 from nightload.operators.joins import lookup
 from nightload.sources.scratch import Scratch, materialize
 
+_RUN_KEY = ["fingerprint", "run"]
+
 
 def repeated_lines(documents: DataFrame, min_run: int = 3, group_lines: int = 2) -> DataFrame:
     """``doc_id`` and the sorted, zero-based ``removed_lines`` of each document that repeats a run of lines.
@@ -26,10 +29,10 @@ def repeated_lines(documents: DataFrame, min_run: int = 3, group_lines: int = 2)
         # Unlike inline, the outer form gets no filter before it that would compute the fingerprints again.
         fingerprints = scratch.materialize(documents.select("doc_id", F.inline_outer(chosen))).dropna()
         shared = fingerprints.groupBy("fingerprint").count().where("count > 1")
-        runs = lookup(fingerprints, shared, "fingerprint", "semi").select("doc_id", F.inline("runs"))
+        runs = lookup(fingerprints, shared, "fingerprint", "semi").select("doc_id", "fingerprint", F.inline("runs"))
         runs = scratch.materialize(runs.withColumn("position", F.struct("doc_id", "first_line")))
-        firsts = runs.groupBy("run").agg(F.min("position").alias("earliest"))
-        later = lookup(runs, firsts, "run", "inner").where("position > earliest")
+        firsts = runs.groupBy(*_RUN_KEY).agg(F.min("position").alias("earliest"))
+        later = lookup(runs, firsts, _RUN_KEY, "inner").where("position > earliest")
         lines = later.select("doc_id", F.explode(F.sequence("first_line", "last_line")).alias("line"))
         return materialize(lines.groupBy("doc_id").agg(F.sort_array(F.collect_set("line")).alias("removed_lines")))
 
