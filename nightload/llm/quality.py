@@ -1,10 +1,11 @@
 """Quality rules as a short-circuit cascade, in DataFrame functions only.
 
-The rules become the branches of one CASE expression, so a document pays only for the rules up to the first
-that rejects it. Their order comes from a sample: most rejections per nanosecond first. The order changes what
-the cascade costs, never which documents it keeps.
+The rules become nested CASE expressions, so a document pays only for the rules up to the first that rejects it,
+and only once for a measure that several of them read. Their order comes from a sample: most rejections per
+nanosecond first. The order changes what the cascade costs, never which documents it keeps.
 """
 
+from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
@@ -15,12 +16,16 @@ from nightload.llm.documents import let, spaces_only, text_or_empty, words_of
 
 _PHRASE_WORDS = 3
 
+# A document's text and measures by name, and an expression over them.
+Known = Mapping[str, Column]
+Formula = Callable[[Known], Column]
+
 
 class Rule(NamedTuple):
-    """A named test that rejects a document, given its ``measures``. A null outcome doesn't reject."""
+    """A named test that rejects a document, given its ``MEASURES``. A null outcome doesn't reject."""
 
     name: str
-    rejects: Callable[[Mapping[str, Column]], Column]
+    rejects: Formula
 
 
 class Estimate(NamedTuple):
@@ -43,30 +48,25 @@ RULES = (
     Rule("mostly_not_letters", lambda of: 2 * of["n_non_letters"] > F.length(of["text"])),
 )
 
+# What rules can look at besides the ``text``. Words are separated by ASCII white space, and lines count if they
+# have a word. ``word_chars`` are the code points in words, ``n_dup_lines`` the lines that equal an earlier one, and
+# ``n_repeat_words`` lie in a three-word phrase that the text has twice or more.
+MEASURES: Mapping[str, Formula] = {
+    "words": lambda of: words_of(of["text"]),
+    "lines": lambda of: F.filter(F.split(of["text"], "\n"), lambda line: line.rlike(r"\S")),
+    "n_words": lambda of: F.size(of["words"]).cast("long"),
+    "word_chars": lambda of: F.length(F.replace(spaces_only(of["text"]), F.lit(" "))).cast("long"),
+    "n_symbols": lambda of: _characters(of["text"], "[#*$%&|<>]"),
+    "n_capitals": lambda of: _characters(of["text"], r"\p{Lu}"),
+    "n_non_letters": lambda of: _characters(of["text"], r"[^\p{L}\s\p{M}]"),
+    "n_lines": lambda of: F.size(of["lines"]).cast("long"),
+    "n_dup_lines": lambda of: of["n_lines"] - F.size(F.array_distinct(of["lines"])),
+    "n_repeat_words": lambda of: _words_in_repeated_phrases(of["words"]).cast("long"),
+}
 
-def measures(text: Column) -> dict[str, Column]:
-    """What rules can look at: the ``text`` and counts in it. Words are separated by ASCII white space.
-
-    ``word_chars`` are the code points in words, ``n_lines`` the lines with a word, and ``n_dup_lines`` those of
-    them that equal an earlier line. ``n_repeat_words`` lie in a three-word phrase that the text has twice or more.
-    """
-    words = words_of(text)
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S"))
-
-    def characters(kind: str) -> Column:
-        return F.regexp_count(text, F.lit(kind))
 
-    counts = {
-        "n_words": F.size(words),
-        "word_chars": F.length(F.replace(spaces_only(text), F.lit(" "))),
-        "n_symbols": characters("[#*$%&|<>]"),
-        "n_capitals": characters(r"\p{Lu}"),
-        "n_non_letters": characters(r"[^\p{L}\s\p{M}]"),
-        "n_lines": F.size(lines),
-        "n_dup_lines": let(lines, lambda found: F.size(found) - F.size(F.array_distinct(found))),
-        "n_repeat_words": let(words, _words_in_repeated_phrases),
-    }
-    return {"text": text} | {name: count.cast("long") for name, count in counts.items()}
+def _characters(text: Column, kind: str) -> Column:
+    return F.regexp_count(text, F.lit(kind)).cast("long")
 
 
 def _words_in_repeated_phrases(words: Column) -> Column:
@@ -101,15 +101,17 @@ def estimate_rules(
     The clock is read inside the tasks, around each evaluation, so scheduling doesn't blur it. The measures in
     ``report`` are computed beforehand and cost a rule nothing. Without documents the given order stands.
     """
+    if not rules:
+        raise ValueError("a cascade needs at least one rule")
     fraction = min(1.0, sample_rows / max(documents.count(), 1))
     sample, known = _with_measures(documents.select("text").sample(fraction, seed=0), report)
 
     def clock() -> Column:
         return F.java_method(F.lit("java.lang.System"), F.lit("nanoTime")).cast("long")
 
-    outcome = _first_true([(F.col("rule") == number, rule.rejects(known)) for number, rule in enumerate(rules)])
+    outcomes = (F.when(F.col("rule") == number, _evaluate(rule.rejects, known)) for number, rule in enumerate(rules))
     trials = sample.withColumn("rule", F.explode(F.lit(list(range(len(rules)))))).select(
-        "rule", clock().alias("started"), outcome.alias("rejected"), clock().alias("ended")
+        "rule", clock().alias("started"), F.coalesce(*outcomes).alias("rejected"), clock().alias("ended")
     )
     totals = trials.groupBy("rule").agg(F.expr("count_if(rejected) / count(*)"), F.expr("avg(ended - started)"))
     found = {number: (rate, max(cost, 1.0)) for number, rate, cost in totals.collect()}
@@ -120,8 +122,8 @@ def estimate_rules(
 def apply_cascade(documents: DataFrame, rules: Sequence[Rule], *, report: Sequence[str] = ()) -> DataFrame:
     """Apply the rules in the order given, adding the measures in ``report``, ``rejected_by`` and ``kept``."""
     documents, known = _with_measures(documents, report)
-    rejected_by = _first_true([(rule.rejects(known), F.lit(rule.name)) for rule in rules])
-    return documents.withColumn("rejected_by", rejected_by).withColumn("kept", F.col("rejected_by").isNull())
+    judged = documents.withColumn("rejected_by", _first_rejection(rules, known))
+    return judged.withColumn("kept", F.col("rejected_by").isNull())
 
 
 def judge_quality(
@@ -138,21 +140,46 @@ def judge_quality(
 
 def keep_good_documents(documents: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """The rows that ``judge_quality`` keeps, with their own columns only."""
-    known = measures(text_or_empty())
     ordered = [estimate.rule for estimate in estimate_rules(documents, rules)]
-    return documents.where(_first_true([(rule.rejects(known), F.lit(False)) for rule in ordered]).otherwise(True))
+    return documents.where(_first_rejection(ordered, {"text": text_or_empty()}).isNull())
 
 
-def _with_measures(documents: DataFrame, report: Sequence[str]) -> tuple[DataFrame, dict[str, Column]]:
-    known = measures(text_or_empty())
-    reported = documents.withColumns({name: known[name] for name in report})
+def _with_measures(documents: DataFrame, report: Sequence[str]) -> tuple[DataFrame, Known]:
+    known = {"text": text_or_empty()}
+    reported = documents.withColumns({name: _evaluate(MEASURES[name], known) for name in report})
     return reported, known | {name: F.col(name) for name in report}
 
 
-def _first_true(branches: Sequence[tuple[Column, Column]]) -> Column:
-    if not branches:
-        raise ValueError("a cascade needs at least one rule")
-    case = F.when(*branches[0])
-    for branch in branches[1:]:
-        case = case.when(*branch)
-    return case
+def _first_rejection(rules: Sequence[Rule], known: Known) -> Column:
+    """The name of the first rule that rejects, or null. What one rule has measured is known to all later ones."""
+    if not rules:
+        return F.lit(None).cast("string")
+    rule, *later = rules
+
+    def decide(of: Known) -> Column:
+        return F.when(rule.rejects(of), rule.name).otherwise(_first_rejection(later, of))
+
+    return _measured(_inputs(rule.rejects), known, decide)
+
+
+def _evaluate(formula: Formula, known: Known) -> Column:
+    return _measured(_inputs(formula), known, formula)
+
+
+def _measured(names: Sequence[str], known: Known, then: Formula) -> Column:
+    """Compute each of the measures that isn't known yet, once and after its own inputs, and go on with ``then``."""
+    name = next((name for name in names if name not in known), None)
+    if name is None:
+        return then(known)
+
+    def bind(of: Known) -> Column:
+        return let(MEASURES[name](of), lambda value: _measured(names, {**of, name: value}, then))
+
+    return _measured(_inputs(MEASURES[name]), known, bind)
+
+
+def _inputs(formula: Formula) -> list[str]:
+    """The names that a formula looks up."""
+    looked_up = defaultdict(lambda: F.lit(None))
+    formula(looked_up)
+    return list(looked_up)

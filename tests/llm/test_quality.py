@@ -4,6 +4,7 @@ from random import Random
 
 from pyspark.sql import functions as F
 
+from nightload.llm.documents import read_table
 from nightload.llm.quality import (
     REPETITIVE,
     RULES,
@@ -24,6 +25,7 @@ from tests.llm.corpus import (
     numbered,
     prose,
     untidy,
+    write_corpus,
 )
 from tests.support import bag
 
@@ -67,6 +69,11 @@ def test_a_rejected_document_meets_no_later_rule(spark):
     assert bag(judged, "doc_id", "rejected_by") == bag([(1, "too_short"), (2, None)])
 
 
+def test_rules_share_one_split_into_words_and_one_into_lines(spark, tmp_path):
+    stored = read_table(spark, write_corpus(tmp_path, numbered(CLEAN)), "documents")
+    assert keep_good_documents(stored)._jdf.queryExecution().optimizedPlan().toString().count("split(") == 2
+
+
 def test_rules_are_ordered_by_rejections_per_cost(spark):
     idle = Rule("idle", lambda of: F.length(of["text"]) < 0)
     cheap = Rule("cheap", lambda of: of["text"].startswith("spam"))
