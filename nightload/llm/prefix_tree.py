@@ -39,7 +39,8 @@ class Sets:
 
     def remaining(self, numbers: np.ndarray, element: int) -> np.ndarray:
         """How many greater elements each of some sets has."""
-        passed = np.searchsorted(self._places, numbers * self._row_bits + element, side="right")
+        within_row = min(element, self._row_bits - 1)
+        passed = np.searchsorted(self._places, numbers * self._row_bits + within_row, side="right")
         return self._bounds[numbers + 1] - passed
 
     @property

@@ -4,7 +4,7 @@ from random import Random
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from nightload.llm import jaccard
@@ -22,6 +22,7 @@ FAMILIES = st.lists(st.tuples(_NEARLY_A_RANGE.filter(len), st.integers(0, 3)), m
 
 @settings(deadline=None, database=None)
 @given(FAMILIES, FAMILIES, st.sampled_from(["1/3", "4/5", "9/10", "1"]).map(Fraction))
+@example([(set(range(22)), 0), ({0}, 0), (set(range(65)), 0)], [({0}, 0)], Fraction(1, 3))
 def test_the_tree_prunes_no_similar_pair(stored, probes, threshold):
     def block(family):
         elements = np.array([element for shared, _ in family for element in sorted(shared)])
