@@ -5,6 +5,7 @@ its fingerprint. Equal runs choose alike, so a run whose fingerprint occurs once
 The other fingerprints are extended both ways, to the runs that chose them. Each of those is joined to the first
 position of the same run only, so a notice that a million documents share costs a million rows, not their pairs.
 Two runs count as the same if both their fingerprints and their own hashes agree, which are 64 bits each.
+The two come from differently seeded hashes of the lines, so they are independent even for a run of one line.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -44,6 +45,8 @@ def deduplicate_lines(documents: DataFrame, min_run: int = 3, group_lines: int =
     their outer white space. Blank lines don't count and don't break a run; those inside a deleted run go with it.
     A text without such a run, null included, stays as it is. Rows without an id are left out, and rows that
     share an id count as one.
+
+    With ``min_run`` and ``group_lines`` of 1, every later copy of any line goes, and all blank lines stay.
     """
     documents = one_row_per_id(documents)
     joined, found = attach(documents, repeated_lines(documents, min_run, group_lines))
@@ -63,7 +66,8 @@ def keep_first_lines(documents: DataFrame, min_run: int = 3, group_lines: int =
 def _hashed_lines(text: Column) -> Column:
     def hashed(line: Column, number: Column) -> Column:
         content = F.btrim(line, F.lit(" \t\v\f\r"))
-        return F.when(line.rlike(r"\S"), F.struct(F.xxhash64(content).alias("hash"), number.alias("number")))
+        hashes = F.xxhash64(content).alias("for_group"), F.xxhash64(F.lit(1), content).alias("for_run")
+        return F.when(line.rlike(r"\S"), F.struct(*hashes, number.alias("number")))
 
     return F.array_compact(F.transform(F.split(text, "\n"), hashed))
 
@@ -75,12 +79,13 @@ def _winnow(lines: Column, min_run: int, group_lines: int) -> Column:
     def starts(length: int) -> Column:
         return F.sequence(F.lit(0), F.size(lines) - length)
 
-    def hash_of(start: Column, length: int) -> Column:
-        return F.xxhash64(*(lines[start + step]["hash"] for step in range(length)))
+    def hash_of(start: Column, length: int, field: str) -> Column:
+        return F.xxhash64(*(lines[start + step][field] for step in range(length)))
 
     def run(start: Column) -> Column:
         first, last = lines[start]["number"], lines[start + min_run - 1]["number"]
-        return F.struct(hash_of(start, min_run).alias("run"), first.alias("first_line"), last.alias("last_line"))
+        own = hash_of(start, min_run, "for_run")
+        return F.struct(own.alias("run"), first.alias("first_line"), last.alias("last_line"))
 
     def fingerprints(groups: Column) -> Column:
         def least_group(start: Column) -> Column:
@@ -96,7 +101,7 @@ def _winnow(lines: Column, min_run: int, group_lines: int) -> Column:
             lambda choices: F.transform(F.array_distinct(choices), lambda group: extended(choices, group)),
         )
 
-    group_hashes = F.transform(starts(group_lines), lambda start: hash_of(start, group_lines))
+    group_hashes = F.transform(starts(group_lines), lambda start: hash_of(start, group_lines, "for_group"))
     return F.when(F.size(lines) >= min_run, let(group_hashes, fingerprints))
 
 

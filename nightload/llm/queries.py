@@ -65,8 +65,8 @@ def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, source: str) -> DataFrame:
-    """Each text without the runs of three or more lines that occur earlier, and how many lines went."""
-    shortened = deduplicate_lines(read_table(spark, source, "documents"))
+    """Each text without the lines that occur earlier, and how many lines went."""
+    shortened = deduplicate_lines(read_table(spark, source, "documents"), min_run=1, group_lines=1)
     return shortened.select("doc_id", F.size("removed_lines").cast("long").alias("n_removed"), "text")
 
 

@@ -54,13 +54,10 @@ FROM sizes s"""
 
 LINE_DEDUP = rf"""
 WITH lines AS {_LINES},
-runs AS (
-    SELECT doc_id, number, lead(number, 2) OVER ahead AS last,
-        list(regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g')) OVER ahead AS run
-    FROM lines WHERE has_word
-    WINDOW ahead AS (PARTITION BY doc_id ORDER BY number ROWS BETWEEN CURRENT ROW AND 2 FOLLOWING)),
-repeats AS (FROM runs WHERE len(run) = 3 QUALIFY row_number() OVER (PARTITION BY run ORDER BY doc_id, number) > 1),
-removed AS (SELECT DISTINCT doc_id, unnest(range(number, last + 1)) AS number, true AS is_removed FROM repeats)
+removed AS (
+    SELECT doc_id, number, true AS is_removed FROM lines WHERE has_word
+    QUALIFY row_number() OVER (
+        PARTITION BY regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g') ORDER BY doc_id, number) > 1)
 SELECT doc_id, count(is_removed) AS n_removed, CASE WHEN count(line) > 0
     THEN coalesce(string_agg(line, chr(10) ORDER BY number) FILTER (is_removed IS NULL), '') END AS text
 FROM (SELECT doc_id FROM documents) LEFT JOIN lines USING (doc_id) LEFT JOIN removed USING (doc_id, number)

@@ -3,8 +3,19 @@ from random import Random
 import pytest
 
 from nightload.llm.lines import deduplicate_lines, keep_first_lines
+from nightload.llm.queries import line_dedup
 from tests.llm import brute_force
-from tests.llm.corpus import ODD_TEXTS, assert_carried_along, assert_runs_no_python, documents, numbered, untidy
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    assert_carried_along,
+    assert_runs_no_python,
+    documents,
+    in_lines,
+    numbered,
+    prose,
+    untidy,
+    write_corpus,
+)
 from tests.support import bag
 
 
@@ -27,6 +38,14 @@ def test_a_run_is_extended_both_ways_and_short_repeats_stay(spark):
     assert [row.removed_lines for row in rows] == [[], [1, 2, 3, 4, 5], []]
 
 
+def test_the_report_cuts_repeats_of_one_and_two_lines(spark, tmp_path):
+    one, two = in_lines(prose(Random(1), 60), 60), in_lines(prose(Random(2), 60), 30)
+    texts = {1: one, 2: two, 3: f"a\n{one}\nb", 4: f"c\n\n{two}\nd", 5: one, 6: "e\n a\r\ne"}
+    assert bag(line_dedup(spark, write_corpus(tmp_path, texts))) == bag(
+        [(1, 0, one), (2, 0, two), (3, 1, "a\nb"), (4, 2, "c\n\nd"), (5, 1, ""), (6, 2, "e")]
+    )
+
+
 def test_only_documents_that_lose_all_their_words_are_dropped(spark):
     texts = {1: "a\nb\nc", 2: "a\nb\nc\n", 3: "a\nb\nc\nd", 4: "", 5: None}
     assert bag(keep_first_lines(documents(spark, texts))) == bag([(1, "a\nb\nc"), (3, "d"), (4, ""), (5, None)])
