@@ -4,7 +4,7 @@ import corpus_pipeline
 from nightload.llm.documents import read_table
 from nightload.llm.queries import RANK_FILE
 from tests.llm.brute_force import rank_encoding
-from tests.llm.corpus import ODD_TEXTS, in_lines, prose, untidy, write_corpus
+from tests.llm.corpus import ODD_TEXTS, documents, in_lines, prose, untidy, write_corpus
 from tests.support import bag
 
 _random = Random(17)
@@ -35,6 +35,13 @@ def test_each_stage_drops_its_own_cases_and_keeps_the_columns(spark, tmp_path):
     assert all(row.round_trips and row.n_tokens == len(row.ids) for row in rows)
 
 
+def test_a_shared_paragraph_is_cut_from_the_later_document(spark, tmp_path):
+    first, second, third, shared = (" ".join(prose(Random(seed), 60)) for seed in range(4))
+    docs = documents(spark, {1: f"{first}\n{shared}", 2: f"{second}\n{shared}\n{third}", 3: shared})
+    kept = dict(corpus_pipeline.STAGES)["line_dedup"](spark, docs, str(tmp_path))
+    assert bag(kept) == bag([(1, f"{first}\n{shared}"), (2, f"{second}\n{third}")])
+
+
 def test_an_empty_corpus_passes_through_all_stages(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_corpus(tmp_path, {}, benchmark=BENCHMARK))
     assert result.isEmpty() and result.columns == ["doc_id", "ids", "n_tokens", "round_trips"]
