@@ -3,29 +3,32 @@
 A latent semantic index of the items is broadcast, and every passage of every document is compared with it where
 the document lies, so texts are not shuffled. Around a passage that resembles an item, the longest common
 subsequence of their words decides. A looser paraphrase counts too if it gives the item's answer.
+Verbatim quotes don't depend on that search: every run of a document's words is looked up among those of the items.
 
 The benchmark is indexed in blocks of bounded size, of which one pass over the corpus takes a bounded number.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
-from functools import partial
-from itertools import batched
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import cache, partial
+from itertools import batched, chain
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from nightload.llm.batches import Columns, map_slices
-from nightload.llm.documents import attach, let, one_row_per_id, words_of
-from nightload.llm.latent import STRIDE_WORDS, LatentIndex, Rarity
-from nightload.llm.words import Words, split_terms
+from nightload.llm.documents import attach, let, one_row_per_id
+from nightload.llm.latent import STRIDE_WORDS, Candidate, LatentIndex, Rarity
+from nightload.llm.words import Words, bounds_of, split_terms
 from nightload.operators.sets import union_all
 from nightload.sources.scratch import Scratch, materialize
 
 _CLOSING_WORDS = 5
+_SHORTEST_QUOTE = 3
 _MATCHES = "doc_id long, item_id long, cosine double, overlap double, has_answer boolean"
 
 
@@ -34,8 +37,12 @@ class Settings(NamedTuple):
 
     A passage is a candidate from ``min_cosine`` on. Its overlap with an item is the lesser of two shares of the
     item: the words in their longest common subsequence, and the weight of the words that both have, which keeps
-    articles and prepositions from making a match. An item with fewer than ``min_item_words`` identifies nothing.
-    One with more than ``max_item_words`` is cut into equal parts, of which any one gives it away.
+    articles and prepositions from making a match. An item with more than ``max_item_words`` is cut into equal
+    parts, of which any one gives it away.
+
+    Whatever the overlap, ``min_run_words`` consecutive words of an item give it away, as does the whole of a
+    shorter one. An item with fewer than ``min_item_words`` counts only if it is so quoted. One or two words are
+    no quote, so an item of that length must be followed by its answer, to make three words or more.
 
     A latent space has ``rank`` dimensions, and is fitted on about ``sample_rows`` documents and on a block of
     items with about ``block_characters`` between them. ``blocks_per_pass`` of those are broadcast at a time.
@@ -50,6 +57,36 @@ class Settings(NamedTuple):
     sample_rows: int = 256
     block_characters: int = 80_000
     blocks_per_pass: int = 16
+    min_run_words: int = 13
+
+
+class _Runs(NamedTuple):
+    """The distinct hashes of runs of ``length`` words. Run i is in the items ``owners[bounds[i]:bounds[i + 1]]``."""
+
+    length: int
+    hashes: pd.Index
+    bounds: np.ndarray
+    owners: np.ndarray
+
+    @classmethod
+    def of(cls, quotable: Words, longest: int) -> Iterator["_Runs"]:
+        """The runs of ``longest`` words, and those that are the whole of a shorter item."""
+        lengths = np.minimum(quotable.counts(), longest)
+        for length in np.unique(lengths[lengths >= _SHORTEST_QUOTE]).tolist():
+            runs = quotable.windows(length)
+            pairs = np.unique(np.stack([runs.hashes, runs.owners()])[:, lengths[runs.owners()] == length], axis=1)
+            hashes, counts = np.unique(pairs[0], return_counts=True)
+            yield cls(length, pd.Index(hashes), bounds_of(counts), pairs[1])
+
+    def search(self, runs: Words) -> Iterator[Candidate]:
+        """For each of the texts' runs that an item has too, the passage around it."""
+        found = self.hashes.get_indexer(runs.hashes)
+        places = np.flatnonzero(found >= 0)
+        texts = np.searchsorted(runs.bounds, places, side="right") - 1
+        middles = (places - runs.bounds[texts]) // STRIDE_WORDS * STRIDE_WORDS
+        for text, middle, run in zip(texts, middles, found[places]):
+            for item in self.owners[self.bounds[run] : self.bounds[run + 1]]:
+                yield Candidate(text, middle, item, None)
 
 
 class _Block(NamedTuple):
@@ -57,22 +94,32 @@ class _Block(NamedTuple):
     items: Words
     answers: Words
     index: LatentIndex
+    runs: list[_Runs]
 
     @classmethod
-    def of(cls, rows: list[Row], sample: DataFrame, rarity: Rarity, rank: int) -> "_Block":
-        items, answers = (pa.array([row[name] for row in rows], pa.string()) for name in ("text", "answer"))
-        index = LatentIndex.fit(items, sample, rarity, rank)
-        return cls([row.item_id for row in rows], split_terms(items), split_terms(answers), index)
-
-    def matches(self, words: Words, doc_ids: np.ndarray, settings: Settings) -> Iterator[tuple]:
-        """The candidates among some documents that pass the checks, as rows of ``_MATCHES``."""
-        for text, middle, number, cosine in self.index.search(words, settings.min_cosine):
-            item, answer = self.items.of(number), self.answers.of(number)
+    def of(cls, rows: list[Row], sample: DataFrame, rarity: Rarity, settings: Settings) -> "_Block":
+        names = "text", "answer", "quotable"
+        items, answers, quotable = (pa.array([row[name] for row in rows], pa.string()) for name in names)
+        index = LatentIndex.fit(items, sample, rarity, settings.rank)
+        runs = list(_Runs.of(split_terms(quotable), settings.min_run_words))
+        return cls([row.item_id for row in rows], split_terms(items), split_terms(answers), index, runs)
+
+    def matches(
+        self, words: Words, runs: Callable[[int], Words], doc_ids: np.ndarray, settings: Settings
+    ) -> Iterator[tuple]:
+        """The quotes in some documents and the other candidates that pass the checks, as rows of ``_MATCHES``."""
+        quotes = {quote for own in self.runs for quote in own.search(runs(own.length))}
+        for text, middle, number, cosine in chain(quotes, self.index.search(words, settings.min_cosine)):
+            item, answer, is_quote = self.items.of(number), self.answers.of(number), cosine is None
+            if not is_quote and len(item) < settings.min_item_words:
+                continue
             reach = STRIDE_WORDS + len(item) + len(answer)
             region = words.of(text)[max(middle - reach, 0) : middle + reach]
             overlap = _overlap(item, region, self.index.rarity)
             has_answer = (answer if len(answer) else item[-_CLOSING_WORDS:]).tobytes() in region.tobytes()
-            if overlap >= (settings.min_overlap_with_answer if has_answer else settings.min_overlap):
+            if is_quote:
+                yield doc_ids[text], self.item_ids[number], None, overlap, has_answer
+            elif overlap >= (settings.min_overlap_with_answer if has_answer else settings.min_overlap):
                 yield doc_ids[text], self.item_ids[number], min(float(cosine), 1.0), overlap, has_answer
 
 
@@ -80,9 +127,9 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, settings: Set
     """Each pair of a ``doc_id`` and an ``item_id`` that it gives away, with ``cosine``, ``overlap``, ``has_answer``.
 
     The benchmark has an integer ``item_id``, a ``text`` and perhaps an ``answer``; an item's closing words stand
-    in for a missing answer. Case and ASCII punctuation don't matter. Items without an id or with too few words
+    in for a missing answer. Case and ASCII punctuation don't matter. Items without an id or without words
     are ignored, and null or empty documents match nothing. Rows without an id are left out, and rows that share
-    an id count as one.
+    an id count as one. The ``cosine`` is null where only a verbatim run made the match.
     """
     spark = documents.sparkSession
     texts = one_row_per_id(documents).select(F.col("doc_id").cast("long"), "text")
@@ -90,7 +137,7 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, settings: Set
     with Scratch() as scratch:
         sample = scratch.materialize(texts.sample(min(1.0, settings.sample_rows / max(texts.count(), 1)), seed=0))
         for blocks in batched(_blocks(benchmark, settings), settings.blocks_per_pass):
-            shared = spark.sparkContext.broadcast([_Block.of(rows, sample, rarity, settings.rank) for rows in blocks])
+            shared = spark.sparkContext.broadcast([_Block.of(rows, sample, rarity, settings) for rows in blocks])
             matches.append(scratch.materialize(map_slices(texts, partial(_match, shared, settings), _MATCHES)))
             shared.destroy()
         best = (F.max(name).alias(name) for name in ("cosine", "overlap", "has_answer"))
@@ -116,19 +163,32 @@ def common_subsequence_length(first: Sequence[int], second: Iterable[int]) -> in
     return len(first) - row.bit_count()
 
 
-def _blocks(benchmark: DataFrame, settings: Settings) -> Iterator[list[Row]]:
+def _parts(benchmark: DataFrame, settings: Settings) -> DataFrame:
+    """The items in parts of bounded length. The ``quotable`` words of a part cover every run that starts in it."""
+
+    def terms(text: Column) -> Column:
+        return F.regexp_extract_all(text, F.lit(r"[^\s\p{Punct}]+"), 0)
+
     def parts(words: Column) -> Column:
         length = F.ceil(F.size(words) / F.ceil(F.size(words) / settings.max_item_words)).cast("int")
-        starts = F.when(F.size(words) > 0, F.sequence(F.lit(1), F.size(words), length))
-        return F.transform(starts, lambda start: F.array_join(F.slice(words, start, length), " "))
-
-    answer = F.col("answer") if "answer" in benchmark.columns else F.lit(None)
-    text = F.explode_outer(let(words_of(F.col("text")), parts)).alias("text")
-    items = benchmark.select(F.col("item_id").cast("long"), text, answer.cast("string").alias("answer"))
-    n_words = F.regexp_count("text", F.lit(r"[^\s\p{Punct}]+"))
-    usable = F.col("item_id").isNotNull() & (n_words >= settings.min_item_words)
-    block, characters = [], 0
-    for row in items.where(usable).distinct().orderBy(*items.columns).toLocalIterator():
+
+        def part(start: Column) -> Column:
+            text = F.array_join(F.slice(words, start, length), " ")
+            onward = F.array_join(F.slice(words, start, length + settings.min_run_words - 1), " ")
+            quotable = F.when(F.size(words) < _SHORTEST_QUOTE, F.concat_ws(" ", text, answer)).otherwise(onward)
+            return F.struct(text.alias("text"), quotable.alias("quotable"))
+
+        return F.transform(F.when(F.size(words) > 0, F.sequence(F.lit(1), F.size(words), length)), part)
+
+    answer = (F.col("answer") if "answer" in benchmark.columns else F.lit(None)).cast("string")
+    cut = F.inline_outer(let(terms(F.col("text")), parts))
+    items = benchmark.select(F.col("item_id").cast("long"), cut, answer.alias("answer"))
+    return items.dropna(subset=["item_id", "text"]).distinct()
+
+
+def _blocks(benchmark: DataFrame, settings: Settings) -> Iterator[list[Row]]:
+    items, block, characters = _parts(benchmark, settings), [], 0
+    for row in items.orderBy(*items.columns).toLocalIterator():
         block.append(row)
         characters += len(row.text)
         if characters >= settings.block_characters:
@@ -141,7 +201,8 @@ def _blocks(benchmark: DataFrame, settings: Settings) -> Iterator[list[Row]]:
 def _match(shared: Broadcast, settings: Settings, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for batch in batches:
         words, doc_ids = split_terms(batch["text"]), batch["doc_id"].to_numpy()
-        if found := [row for block in shared.value for row in block.matches(words, doc_ids, settings)]:
+        runs = cache(words.windows)
+        if found := [row for block in shared.value for row in block.matches(words, runs, doc_ids, settings)]:
             yield dict(zip(("doc_id", "item_id", "cosine", "overlap", "has_answer"), zip(*found)))
 
 

@@ -78,7 +78,7 @@ class Candidate(NamedTuple):
     text: int
     middle: int
     item: int
-    cosine: float
+    cosine: float | None
 
 
 @dataclass(frozen=True)

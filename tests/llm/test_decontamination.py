@@ -86,7 +86,7 @@ def test_quotes_and_paraphrases_are_found_in_every_block_and_nothing_else(spark)
 
 def test_a_loose_paraphrase_counts_only_with_the_answer(spark):
     random, question = Random(15), prose(Random(16), 40)
-    loose = question[:21] + prose(random, 10)
+    loose = [*question[:7], "so", *question[7:14], "then", *question[14:21], *prose(random, 10)]
     texts = {1: _hiding(random, [*loose, "Forty-two", "kelvin"]), 2: _hiding(random, loose), 3: "forty two kelvin"}
     rows = untidy(spark, texts | {4: None})
     benchmark = frame(spark, f"{BENCHMARK}, answer string", [(1, " ".join(question), "forty-two Kelvin")])
@@ -95,6 +95,24 @@ def test_a_loose_paraphrase_counts_only_with_the_answer(spark):
     assert_carried_along(kept)
 
 
+def test_a_long_verbatim_run_counts_whatever_its_share_of_the_item(spark):
+    random = Random(18)
+    items = [prose(random, count) for count in (59, 200, 40, 400)]
+    # The last quote straddles the two parts of its item.
+    quotes = [items[0][:30], items[1][50:150], items[2][:21], items[3][194:207]]
+    texts = {number: _hiding(random, quote) for number, quote in enumerate(quotes)} | {9: " ".join(items[1][:12])}
+    found = find_contamination(documents(spark, texts), frame(spark, BENCHMARK, enumerate(map(" ".join, items))))
+    assert bag(found, "doc_id", "item_id") == bag(zip(range(4), range(4)))
+
+
+def test_a_short_item_counts_where_it_is_quoted_whole(spark):
+    items = [(1, "Who rules Upper Zorbia?", None), (2, "Define flurb", "a wet stone")]
+    texts = {1: "ask who rules upper\nZorbia today", 2: "who rules in Upper Zorbia", 3: "define flurb: a wet stone."}
+    benchmark = frame(spark, f"{BENCHMARK}, answer string", items)
+    found = find_contamination(documents(spark, texts | {4: "define flurb"}), benchmark)
+    assert bag(found, "doc_id", "item_id") == bag([(1, 1), (3, 2)])
+
+
 @pytest.mark.parametrize(("texts", "items"), [({}, [(1, " ".join(ITEMS[0]))]), ({1: "some text"}, [])])
 def test_an_empty_table_on_either_side_gives_no_match(spark, texts, items):
     assert find_contamination(documents(spark, texts), frame(spark, BENCHMARK, items)).isEmpty()
