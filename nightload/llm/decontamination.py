@@ -1,31 +1,35 @@
 """Finding documents that quote or paraphrase benchmark items.
 
-A latent semantic index of the items is broadcast, and every passage of every document is compared with it where
+Every passage of every document is compared with a latent semantic index of the items where
 the document lies, so texts are not shuffled. Around a passage that resembles an item, the longest common
 subsequence of their words decides. A looser paraphrase counts too if it gives the item's answer.
 Verbatim quotes don't depend on that search: every run of a document's words is looked up among those of the items.
 
-The benchmark is indexed in blocks of bounded size, of which one pass over the corpus takes a bounded number.
+The benchmark is dealt into blocks of bounded size. Tasks index them side by side and store them in the shared
+folder, from which the searching tasks read them, so one scan of the corpus serves a benchmark of any size.
 """
 
+import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import cache, partial
-from itertools import batched, chain
+from dataclasses import replace
+from functools import cache, lru_cache, partial
+from itertools import chain
+from math import ceil
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nightload.llm.batches import Columns, map_slices
+from nightload.llm.batches import Columns, map_groups, map_slices
 from nightload.llm.documents import attach, let, one_row_per_id
 from nightload.llm.latent import STRIDE_WORDS, Candidate, LatentIndex, Rarity
+from nightload.llm.shared_files import create_file, open_file
 from nightload.llm.words import Words, bounds_of, split_terms
-from nightload.operators.sets import union_all
-from nightload.sources.scratch import Scratch, materialize
+from nightload.sources.scratch import Scratch, materialize, scratch_folder
 
 _CLOSING_WORDS = 5
 _SHORTEST_QUOTE = 3
@@ -45,7 +49,7 @@ class Settings(NamedTuple):
     no quote, so an item of that length must be followed by its answer, to make three words or more.
 
     A latent space has ``rank`` dimensions, and is fitted on about ``sample_rows`` documents and on a block of
-    items with about ``block_characters`` between them. ``blocks_per_pass`` of those are broadcast at a time.
+    items with about ``block_characters`` between them. A task holds ``blocks_per_pass`` of those at a time.
     """
 
     min_cosine: float = 0.3
@@ -97,12 +101,24 @@ class _Block(NamedTuple):
     runs: list[_Runs]
 
     @classmethod
-    def of(cls, rows: list[Row], sample: DataFrame, rarity: Rarity, settings: Settings) -> "_Block":
-        names = "text", "answer", "quotable"
-        items, answers, quotable = (pa.array([row[name] for row in rows], pa.string()) for name in names)
+    def of(cls, parts: pa.Table, sample: DataFrame | pa.Array, rarity: Rarity, settings: Settings) -> "_Block":
+        parts = parts.sort_by([(name, "ascending") for name in parts.column_names])
+        items, answers, quotable = (parts[name].combine_chunks() for name in ("text", "answer", "quotable"))
         index = LatentIndex.fit(items, sample, rarity, settings.rank)
         runs = list(_Runs.of(split_terms(quotable), settings.min_run_words))
-        return cls([row.item_id for row in rows], split_terms(items), split_terms(answers), index, runs)
+        return cls(parts["item_id"].to_pylist(), split_terms(items), split_terms(answers), index, runs)
+
+    def write(self, uri: str) -> str:
+        """Store all but the rarity, which the blocks have in common."""
+        with create_file(uri) as file:
+            file.write(pickle.dumps(self._replace(index=replace(self.index, rarity=None))))
+        return uri
+
+    @classmethod
+    def read(cls, uri: str, rarity: Rarity) -> "_Block":
+        with open_file(uri) as file:
+            block = pickle.loads(file.read())
+        return block._replace(index=replace(block.index, rarity=rarity))
 
     def matches(
         self, words: Words, runs: Callable[[int], Words], doc_ids: np.ndarray, settings: Settings
@@ -131,17 +147,16 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, settings: Set
     are ignored, and null or empty documents match nothing. Rows without an id are left out, and rows that share
     an id count as one. The ``cosine`` is null where only a verbatim run made the match.
     """
-    spark = documents.sparkSession
     texts = one_row_per_id(documents).select(F.col("doc_id").cast("long"), "text")
-    rarity, matches = Rarity.in_corpus(texts), [spark.read.schema(_MATCHES).parquet()]
+    rarity = documents.sparkSession.sparkContext.broadcast(Rarity.in_corpus(texts))
     with Scratch() as scratch:
         sample = scratch.materialize(texts.sample(min(1.0, settings.sample_rows / max(texts.count(), 1)), seed=0))
-        for blocks in batched(_blocks(benchmark, settings), settings.blocks_per_pass):
-            shared = spark.sparkContext.broadcast([_Block.of(rows, sample, rarity, settings) for rows in blocks])
-            matches.append(scratch.materialize(map_slices(texts, partial(_match, shared, settings), _MATCHES)))
-            shared.destroy()
-        best = (F.max(name).alias(name) for name in ("cosine", "overlap", "has_answer"))
-        return materialize(union_all(matches).groupBy("doc_id", "item_id").agg(*best))
+        files = _store_blocks(scratch.materialize(_parts(benchmark, settings)), sample, rarity, settings)
+    matches = map_slices(texts, partial(_match, files, rarity, settings), _MATCHES)
+    best = (F.max(name).alias(name) for name in ("cosine", "overlap", "has_answer"))
+    found = materialize(matches.groupBy("doc_id", "item_id").agg(*best))
+    rarity.destroy()
+    return found
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, settings: Settings = Settings()) -> DataFrame:
@@ -186,24 +201,38 @@ def _parts(benchmark: DataFrame, settings: Settings) -> DataFrame:
     return items.dropna(subset=["item_id", "text"]).distinct()
 
 
-def _blocks(benchmark: DataFrame, settings: Settings) -> Iterator[list[Row]]:
-    items, block, characters = _parts(benchmark, settings), [], 0
-    for row in items.orderBy(*items.columns).toLocalIterator():
-        block.append(row)
-        characters += len(row.text)
-        if characters >= settings.block_characters:
-            yield block
-            block, characters = [], 0
-    if block:
-        yield block
+def _store_blocks(parts: DataFrame, sample: DataFrame, rarity: Broadcast, settings: Settings) -> list[str]:
+    """Index the parts and name the blocks' files. All tasks share the work on a lone block; else each fits its own."""
+    spark, characters = parts.sparkSession, parts.agg(F.sum(F.length("text"))).first()[0]
+    if not characters:
+        return []
+    folder, n_blocks = scratch_folder(spark), ceil(characters / settings.block_characters)
+    if n_blocks == 1:
+        return [_Block.of(parts.toArrow(), sample, rarity.value, settings).write(f"{folder}/0.block")]
+    sampled = spark.sparkContext.broadcast(sample.select("text").toArrow()["text"].combine_chunks())
+
+    def store(own: pa.Table) -> Columns:
+        block = _Block.of(own, sampled.value, rarity.value, settings)
+        return {"file": [block.write(f"{folder}/{own['block'][0]}.block")]}
+
+    dealt = parts.withColumn("block", F.pmod(F.xxhash64(*parts.columns), n_blocks)).repartition(n_blocks, "block")
+    files = sorted(row.file for row in map_groups(dealt, ["block"], store, "file string").collect())
+    sampled.destroy()
+    return files
 
 
-def _match(shared: Broadcast, settings: Settings, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+def _match(
+    files: list[str], rarity: Broadcast, settings: Settings, batches: Iterator[pa.RecordBatch]
+) -> Iterator[Columns]:
+    read = lru_cache(settings.blocks_per_pass)(partial(_Block.read, rarity=rarity.value))
     for batch in batches:
         words, doc_ids = split_terms(batch["text"]), batch["doc_id"].to_numpy()
         runs = cache(words.windows)
-        if found := [row for block in shared.value for row in block.matches(words, runs, doc_ids, settings)]:
-            yield dict(zip(("doc_id", "item_id", "cosine", "overlap", "has_answer"), zip(*found)))
+        # Going back and forth starts each slice with the blocks that are still held.
+        files = files[::-1]
+        for file in files:
+            if found := list(read(file).matches(words, runs, doc_ids, settings)):
+                yield dict(zip(("doc_id", "item_id", "cosine", "overlap", "has_answer"), zip(*found)))
 
 
 def _overlap(item: np.ndarray, region: np.ndarray, rarity: Rarity) -> float:

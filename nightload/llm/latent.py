@@ -12,6 +12,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -92,33 +93,16 @@ class LatentIndex:
     rarity: Rarity
 
     @classmethod
-    def fit(cls, items: pa.Array, sample: DataFrame, rarity: Rarity, rank: int) -> "LatentIndex":
-        """Index some item texts, each with a word or more, in the space that they span with the sample's texts."""
-        spark, words = sample.sparkSession, split_terms(items)
-        terms = pd.Index(np.unique(words.hashes))
-        shared = spark.sparkContext.broadcast((terms, rarity))
-
-        def matrix_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-            for batch in batches:
-                passages, owners = _cut(split_terms(batch["text"]), _ITEM_PASSAGE_WORDS)
-                columns, values = _unit_vectors(passages, *shared.value)
-                weights = batch["weight"].to_numpy()[owners]
-                values *= np.sqrt(weights)[:, None]
-                bounds = bounds_of((columns >= 0).sum(axis=1))
-                yield {
-                    "columns": pa.ListArray.from_arrays(bounds, columns[columns >= 0]),
-                    "values": pa.ListArray.from_arrays(bounds, values[columns >= 0]),
-                }
+    def fit(cls, items: pa.Array, sample: DataFrame | pa.Array, rarity: Rarity, rank: int) -> "LatentIndex":
+        """Index some item texts, each with a word or more, in the space that they span with the sample's texts.
 
+        With the sample as an array of texts, Spark is not used, so this can run inside a task.
+        """
+        words = split_terms(items)
+        terms = pd.Index(np.unique(words.hashes))
         passages, item_of_query = _cut(words, _ITEM_PASSAGE_WORDS)
-        sample_size = sample.agg(F.sum(F.octet_length("text"))).first()[0] or 1
-        own = spark.createDataFrame(pa.table({"text": items})).withColumn("weight", F.lit(1.0))
-        texts = own.union(sample.select("text", F.lit(min(1.0, items.nbytes / sample_size))))
-        with Scratch() as scratch:
-            rows = map_slices(texts.repartition(_FITTING_TASKS), matrix_rows, SPARSE_ROWS)
-            basis = right_singular_vectors(scratch.materialize(rows), len(terms), rank)
-        shared.destroy()
-
+        fit_basis = _distributed_basis if isinstance(sample, DataFrame) else _local_basis
+        basis = fit_basis(items, sample, terms, rarity, rank)
         basis = np.pad(basis, ((0, 1), (0, 0))).astype(np.float32)
         vectors = zip(*_unit_vectors(passages, terms, rarity))
         queries = np.stack([values @ basis[columns] for columns, values in vectors])
@@ -150,6 +134,46 @@ class LatentIndex:
                 yield Candidate(owners[second], middles[second], self.item_of_query[query], cosines[row, query])
 
 
+def _distributed_basis(items: pa.Array, sample: DataFrame, terms: pd.Index, rarity: Rarity, rank: int) -> np.ndarray:
+    spark = sample.sparkSession
+    shared = spark.sparkContext.broadcast((terms, rarity))
+
+    def matrix_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        return (_matrix_rows(batch["text"], batch["weight"].to_numpy(), *shared.value) for batch in batches)
+
+    sample_size = sample.agg(F.sum(F.octet_length("text"))).first()[0]
+    own = spark.createDataFrame(pa.table({"text": items})).withColumn("weight", F.lit(1.0))
+    texts = own.union(sample.select("text", F.lit(_sample_weight(items, sample_size))))
+    with Scratch() as scratch:
+        rows = map_slices(texts.repartition(_FITTING_TASKS), matrix_rows, SPARSE_ROWS)
+        basis = right_singular_vectors(scratch.materialize(rows), len(terms), rank)
+    shared.destroy()
+    return basis
+
+
+def _local_basis(items: pa.Array, sample: pa.Array, terms: pd.Index, rarity: Rarity, rank: int) -> np.ndarray:
+    weight = _sample_weight(items, pc.sum(pc.binary_length(sample)).as_py())
+    weights = np.repeat([1.0, weight], [len(items), len(sample)])
+    rows = _matrix_rows(pa.concat_arrays([items, sample.cast(items.type)]), weights, terms, rarity)
+    return right_singular_vectors(pa.table(rows), len(terms), rank)
+
+
+def _sample_weight(items: pa.Array, sample_bytes: int | None) -> float:
+    return min(1.0, items.nbytes / (sample_bytes or 1))
+
+
+def _matrix_rows(texts: pa.Array, weights: np.ndarray, terms: pd.Index, rarity: Rarity) -> Columns:
+    """The weighted unit vectors of the texts' passages, as ``SPARSE_ROWS``."""
+    passages, owners = _cut(split_terms(texts), _ITEM_PASSAGE_WORDS)
+    columns, values = _unit_vectors(passages, terms, rarity)
+    values *= np.sqrt(weights[owners])[:, None]
+    bounds = bounds_of((columns >= 0).sum(axis=1))
+    return {
+        "columns": pa.ListArray.from_arrays(bounds, columns[columns >= 0]),
+        "values": pa.ListArray.from_arrays(bounds, values[columns >= 0]),
+    }
+
+
 def _cut(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
     """The texts in rows of so many terms, with each text's last row filled up, and the text of each row."""
     filled = words.padded(-words.counts() % length, _NO_WORD)

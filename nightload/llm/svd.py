@@ -1,6 +1,6 @@
 """A randomised singular value decomposition of a tall, sparse matrix (Halko, Martinsson and Tropp, 2011)."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -16,16 +16,18 @@ _ROWS_PER_TILE = 256
 _COLUMNS_PER_BAND = 1024
 
 
-def right_singular_vectors(rows: DataFrame, width: int, rank: int, power_iterations: int = 1) -> np.ndarray:
+def right_singular_vectors(rows: DataFrame | pa.Table, width: int, rank: int, power_iterations: int = 1) -> np.ndarray:
     """The leading vectors, as columns, of a matrix that is given as ``SPARSE_ROWS``.
 
     The rows stay in their tasks. Only matrices of ``width`` by a little more than ``rank`` numbers are broadcast
-    and collected. There are fewer vectors if the matrix's own rank is lower.
+    and collected. There are fewer vectors if the matrix's own rank is lower. An Arrow table is decomposed where
+    it is, so a task can do so too.
     """
     image = np.random.default_rng(0).standard_normal((width, min(rank + _OVERSAMPLING, width)))
+    multiply = _gram_product if isinstance(rows, DataFrame) else _local_gram_product
     for _ in range(power_iterations + 2):
         basis = np.linalg.qr(image).Q
-        image = _gram_product(rows, basis.astype(np.float32))
+        image = multiply(rows, basis.astype(np.float32))
     squares, rotation = np.linalg.eigh(basis.T @ image)
     leading = np.flatnonzero(squares > 1e-6 * squares.max())[::-1][:rank]
     return basis @ rotation[:, leading]
@@ -36,15 +38,7 @@ def _gram_product(rows: DataFrame, basis: np.ndarray) -> np.ndarray:
     shared = rows.sparkSession.sparkContext.broadcast(basis)
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        share = np.zeros_like(shared.value)
-        for batch in batches:
-            for start in range(0, len(batch), _ROWS_PER_TILE):
-                tile = batch.slice(start, _ROWS_PER_TILE)
-                used, places = np.unique(tile["columns"].flatten().to_numpy(), return_inverse=True)
-                owners = np.repeat(np.arange(len(tile)), pc.list_value_length(tile["columns"]))
-                dense = np.zeros((len(tile), len(used)), np.float32)
-                np.add.at(dense, (owners, places), tile["values"].flatten().to_numpy())
-                share[used] += dense.T @ (dense @ shared.value[used])
+        share = _share(batches, shared.value)
         for start in range(0, len(share), _COLUMNS_PER_BAND):
             if (band := share[start : start + _COLUMNS_PER_BAND]).any():
                 yield {"start": [start], "band": [band.tobytes()]}
@@ -58,3 +52,20 @@ def _gram_product(rows: DataFrame, basis: np.ndarray) -> np.ndarray:
         product[start : start + _COLUMNS_PER_BAND] = np.frombuffer(band, np.float32).reshape(-1, basis.shape[1])
     shared.destroy()
     return product
+
+
+def _local_gram_product(rows: pa.Table, basis: np.ndarray) -> np.ndarray:
+    return _share(rows.to_batches(), basis).astype(np.float64)
+
+
+def _share(batches: Iterable[pa.RecordBatch], basis: np.ndarray) -> np.ndarray:
+    share = np.zeros_like(basis)
+    for batch in batches:
+        for start in range(0, len(batch), _ROWS_PER_TILE):
+            tile = batch.slice(start, _ROWS_PER_TILE)
+            used, places = np.unique(tile["columns"].flatten().to_numpy(), return_inverse=True)
+            owners = np.repeat(np.arange(len(tile)), pc.list_value_length(tile["columns"]))
+            dense = np.zeros((len(tile), len(used)), np.float32)
+            np.add.at(dense, (owners, places), tile["values"].flatten().to_numpy())
+            share[used] += dense.T @ (dense @ basis[used])
+    return share

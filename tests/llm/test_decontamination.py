@@ -113,6 +113,16 @@ def test_a_short_item_counts_where_it_is_quoted_whole(spark):
     assert bag(found, "doc_id", "item_id") == bag([(1, 1), (3, 2)])
 
 
+def test_the_blocks_of_a_large_benchmark_are_indexed_in_tasks(spark, monkeypatch):
+    # Tasks import the library anew, so only this process loses the method.
+    monkeypatch.delattr(LatentIndex, "fit")
+    random, items = Random(19), ITEMS[:40]
+    texts = {number: _hiding(random, edited(random, item, len(item) // 5)) for number, item in enumerate(items)}
+    benchmark = frame(spark, BENCHMARK, enumerate(map(" ".join, items)))
+    found = find_contamination(documents(spark, texts), benchmark, Settings(block_characters=2000, blocks_per_pass=2))
+    assert bag(found.dropna(subset="cosine"), "doc_id", "item_id") == bag(zip(texts, texts))
+
+
 @pytest.mark.parametrize(("texts", "items"), [({}, [(1, " ".join(ITEMS[0]))]), ({1: "some text"}, [])])
 def test_an_empty_table_on_either_side_gives_no_match(spark, texts, items):
     assert find_contamination(documents(spark, texts), frame(spark, BENCHMARK, items)).isEmpty()
