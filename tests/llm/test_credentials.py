@@ -54,6 +54,24 @@ def test_values_in_context_are_reported_only_if_hard_to_guess(text, expected):
     assert [text[finding.start : finding.end] for finding in found] == expected
 
 
+@pytest.mark.parametrize(
+    ("text", "expected"),
+    [
+        ("postgres://admin:dragon1987@db mysql://root:root@db", ["dragon1987", "root"]),
+        ("pwd=k7x2m9q DB_PWD_PROD = 'Summer2024'", ["k7x2m9q", "Summer2024"]),
+        ("passcode: 48201735", ["48201735"]),
+        ("login --password qwertyuiop", ["qwertyuiop"]),
+        ("Authorization: Bearer abc123", ["abc123"]),
+        ("the password is dragon1987, says the bearer of the secret: tell no one", []),
+        ("pwd=changeme pwd=xxxxxxxx pwd=**** pwd=$PW pwd=${PW} pwd=<pwd> ftp://user:password@host", []),
+        ("max_tokens=512 password_length=8 token=dragon1987.", []),
+    ],
+)
+def test_easy_passwords_are_reported_where_the_context_leaves_no_doubt(text, expected):
+    found = [finding for finding in find_secrets(text, GUESSER) if finding.kind == "weak"]
+    assert [text[finding.start : finding.end] for finding in found] == expected
+
+
 def test_the_fixed_formats_are_always_reported(spark):
     formats = [
         "😀 PassWord = 'abcdef' token:abcde API_KEY\":\"a+b/c=d-e apikey=secret=hunter22",
