@@ -1,10 +1,11 @@
 """Toxicity from two class-conditional Kneser-Ney models of how words are spelled.
 
 Byte n-grams within words carry an insult over to its inflections and compounds, in any language. Each class keeps
-its own discounted counts of the n-grams that tell the classes apart across many texts. All other counts, among
-them those of every rare expression, go to a Kneser-Ney backoff model that both classes share. So neither chance
-nor the size or language mix of a class moves a score. The difference of the two log-likelihoods per byte becomes
-a probability through a logistic curve, which is fitted on texts that the counts haven't seen.
+a share of its discounted counts of each n-gram, which grows smoothly with how surely and how sharply the n-gram
+tells the classes apart. The rest goes to a Kneser-Ney backoff model that both classes share. So a rare insult
+counts a little, while chance and the size or language mix of a class hardly move a score. The difference of the
+two log-likelihoods per byte becomes a probability through a logistic curve, which is fitted on texts that the
+counts haven't seen.
 """
 
 from collections.abc import Iterator
@@ -27,6 +28,8 @@ from nightload.sources.scratch import Scratch
 _ORDER = 8
 _DISCOUNT = 0.75
 _FOLDS = 4
+# N-grams that lean to a class by chance far outnumber the insults, so trust has to fall off fast.
+_STEEPNESS = 4
 
 # How often an n-gram occurs in each class, and in how many of its texts.
 _COUNTS, _TEXTS = ["ordinary", "toxic"], ["ordinary_texts", "toxic_texts"]
@@ -103,21 +106,21 @@ def train_toxicity_model(
     *,
     rows_per_class: int = 10_000,
     max_ngrams: int = 250_000,
-    min_evidence: float = 20.0,
+    half_evidence: float = 20.0,
 ) -> ToxicityModel:
     """Learn from the documents for which ``labels`` has a ``doc_id`` and a ``toxic`` of 0 or 1.
 
     At most ``rows_per_class`` labelled rows of each class are used, chosen by a hash of their ids. Other labels
     are ignored, a document with both labels is toxic, and copies of a text, even near ones, count once. The model
-    holds the ``max_ngrams`` most frequent n-grams, which bounds what is collected and broadcast. An n-gram tells
-    the classes apart if a G-test of the texts that have it gives ``min_evidence``, which chance does once in
-    100,000. Without texts of both classes, every text gets the smoothed share of toxic ones.
+    holds the ``max_ngrams`` most frequent n-grams, which bounds what is collected and broadcast. A class keeps
+    half its counts of an n-gram that only it has if a G-test of the texts gives ``half_evidence``, which chance does
+    once in 100,000. Without texts of both classes, every text gets the smoothed share of toxic ones.
     """
     columns = ", ".join(f"{name} long" for name in ["ngram", "fold", *_COUNTS, *_TEXTS])
     with Scratch() as scratch, prompt_shuffle_cleanup(documents.sparkSession):
         examples = scratch.materialize(_examples(documents, labels, rows_per_class))
         counts = scratch.materialize(map_slices(examples, _count_ngrams, columns))
-        estimate = partial(_estimate, max_ngrams=max_ngrams, min_evidence=min_evidence)
+        estimate = partial(_estimate, max_ngrams=max_ngrams, half_evidence=half_evidence)
         trial = estimate(examples.where("fold > 0"), counts.where("fold > 0")).score(examples.where("fold = 0"))
         unseen = trial.select("log_likelihood_ratio", "label").toArrow().sort_by("log_likelihood_ratio")
         return replace(estimate(examples, counts), curve=Curve.fit(*(column.to_numpy() for column in unseen.columns)))
@@ -155,29 +158,31 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             yield {"ngram": distinct, "fold": np.full_like(distinct, fold), **sums}
 
 
-def _estimate(examples: DataFrame, counts: DataFrame, max_ngrams: int, min_evidence: float) -> ToxicityModel:
+def _estimate(examples: DataFrame, counts: DataFrame, max_ngrams: int, half_evidence: float) -> ToxicityModel:
     class_sizes = np.array(examples.selectExpr("count_if(label = 0)", "count_if(label = 1)").first())
     summed = counts.groupBy("ngram").agg(*(F.sum(name).alias(name) for name in [*_COUNTS, *_TEXTS]))
     frequent = summed.orderBy(F.expr("-ordinary - toxic"), "ngram").limit(max_ngrams).toArrow().to_pandas()
-    return ToxicityModel(_levels(frequent, class_sizes, min_evidence))
+    return ToxicityModel(_levels(frequent, class_sizes, half_evidence))
 
 
-def _levels(table: pd.DataFrame, class_sizes: np.ndarray, min_evidence: float) -> list[_Level]:
+def _levels(table: pd.DataFrame, class_sizes: np.ndarray, half_evidence: float) -> list[_Level]:
     ngrams, counts = table["ngram"].to_numpy().view(np.uint64), table[_COUNTS].to_numpy()
-    kept = _class_counts(ngrams, counts, _evidence(table[_TEXTS].to_numpy(), class_sizes) >= min_evidence)
+    kept = _class_counts(ngrams, counts, _trust(table[_TEXTS].to_numpy(), class_sizes, half_evidence))
     shared, shares = (counts - kept).sum(axis=1), (counts - kept).sum(axis=0) / max((counts - kept).sum(), 1)
-    levels = [_Level.of(_ORDER, ngrams, kept + np.outer(shared, shares), np.maximum(kept - _DISCOUNT, 0))]
+    levels = [_Level.of(_ORDER, ngrams, kept + np.outer(shared, shares), kept * (1 - _DISCOUNT / counts.clip(1)))]
     ngrams, shared = ngrams[shared > 0], shared[shared > 0]
     for length in range(_ORDER, 0, -1):
-        levels.append(_Level.of(length, ngrams, shared[:, None], shared[:, None] - _DISCOUNT))
+        present = np.minimum(shared, 1)
+        levels.append(_Level.of(length, ngrams, shared[:, None], (shared - _DISCOUNT * present)[:, None]))
         # A shorter n-gram counts once for each byte that precedes it.
-        ngrams, shared = np.unique(ngrams & (1 << 8 * (length - 1)) - 1, return_counts=True)
+        ngrams, numbers = np.unique(ngrams & (1 << 8 * (length - 1)) - 1, return_inverse=True)
+        shared = np.bincount(numbers, present)
     return levels[::-1]
 
 
-def _class_counts(ngrams: np.ndarray, counts: np.ndarray, tells: np.ndarray) -> np.ndarray:
-    """A class keeps its counts of the telling n-grams, and those of the word beginnings that lead to them."""
-    kept, beginnings = counts * tells[:, None], pd.Index(ngrams).get_indexer(ngrams >> 8)
+def _class_counts(ngrams: np.ndarray, counts: np.ndarray, trust: np.ndarray) -> np.ndarray:
+    """A class keeps the trusted share of its counts, and as much of the word beginnings that lead to them."""
+    kept, beginnings = counts * trust[:, None], pd.Index(ngrams).get_indexer(ngrams >> 8)
     continuing = np.flatnonzero(beginnings >= 0)
     for _ in range(_ORDER - 1):
         leading = np.zeros_like(kept)
@@ -186,6 +191,14 @@ def _class_counts(ngrams: np.ndarray, counts: np.ndarray, tells: np.ndarray) ->
     return kept
 
 
+def _trust(texts_with: np.ndarray, class_sizes: np.ndarray, half_evidence: float) -> np.ndarray:
+    """From 0 to 1, by the evidence that an n-gram's rates in the classes differ and by their contrast."""
+    rates = texts_with / class_sizes.clip(1)
+    contrast = np.ptp(rates, axis=1) / rates.sum(axis=1)
+    odds = (_evidence(texts_with, class_sizes) / half_evidence) ** _STEEPNESS
+    return odds / (1 + odds) * contrast**_STEEPNESS
+
+
 def _evidence(texts_with: np.ndarray, class_sizes: np.ndarray) -> np.ndarray:
     """The G statistic of each n-gram's table of texts with and without it, by class."""
     observed = np.stack([texts_with, class_sizes - texts_with])

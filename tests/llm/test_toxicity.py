@@ -46,6 +46,15 @@ def test_an_expression_that_no_class_has_seen_favours_neither(model):
     assert abs(toxic[0] - ordinary[0]) < 0.05 < toxic[1] - ordinary[1]
 
 
+def test_an_insult_of_few_texts_counts_and_more_so_with_each(spark):
+    random, rare = Random(5), ["vexwump"] * 3 + ["jyxwolt"] * 5
+    texts = {doc_id: _text(random, rare[doc_id : doc_id + 1]) for doc_id in range(200)}
+    labels = frame(spark, LABELS, [(doc_id, int(doc_id < 40)) for doc_id in texts])
+    model = train_toxicity_model(documents(spark, texts), labels)
+    ordinary, toxic = model.log_likelihoods(pa.array(["vexwump", "jyxwolt"]))
+    assert 0.01 < toxic[0] - ordinary[0] < toxic[1] - ordinary[1]
+
+
 def test_every_odd_row_gets_a_probability(spark, model):
     scored = model.score(untidy(spark, numbered(ODD_TEXTS)))
     assert [0 <= row.toxicity < 0.5 for row in scored.collect()] == [True] * (len(ODD_TEXTS) + 3)
