@@ -8,6 +8,7 @@ two log-likelihoods per byte becomes a probability through a logistic curve, whi
 counts haven't seen.
 """
 
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
@@ -16,10 +17,11 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import zstandard
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from nightload.llm.batches import Columns, map_slices, with_computed
+from nightload.llm.batches import Columns, map_groups, map_slices, with_computed
 from nightload.llm.calibration import Curve
 from nightload.llm.documents import let, one_row_per_id, prompt_shuffle_cleanup, text_or_empty, words_of
 from nightload.llm.words import spell_terms
@@ -33,34 +35,45 @@ _STEEPNESS = 4
 
 # How often an n-gram occurs in each class, and in how many of its texts.
 _COUNTS, _TEXTS = ["ordinary", "toxic"], ["ordinary_texts", "toxic_texts"]
+# How many of those occurrences each class keeps for itself.
+_KEPT = ["ordinary_kept", "toxic_kept"]
 
 
 class _Level(NamedTuple):
     """One step of the interpolation. Each table has a column per class, or one for both, and a last row for misses."""
 
     length: int
-    ngrams: pd.Index
+    ngrams: np.ndarray
     probabilities: np.ndarray
-    contexts: pd.Index
+    contexts: np.ndarray
     backoff_weights: np.ndarray
 
     @classmethod
-    def of(cls, length: int, ngrams: np.ndarray, counts: np.ndarray, kept: np.ndarray) -> "_Level":
-        """From each n-gram's counts, and the part of them that the discount leaves."""
+    def of(cls, length: int, rows: DataFrame, counts: list[Column], kept: list[Column]) -> "_Level":
+        """From each ``ngram``'s counts, and the part of them that the discount leaves."""
+        context = Window.partitionBy(F.shiftrightunsigned("ngram", 8))
+        shares = (F.try_divide(own, F.sum(count).over(context)) for count, own in zip(counts, kept))
+        table = rows.select("ngram", *(share.alias(name) for share, name in zip(shares, _COUNTS))).fillna(0.0).toArrow()
+        ngrams, order = np.unique(table["ngram"].to_numpy().view(np.uint64), return_index=True)
+        probabilities = np.column_stack([column.to_numpy()[order] for column in table.columns[1:]])
         contexts, numbers = np.unique(ngrams >> 8, return_inverse=True)
-        totals, weights = np.zeros((len(contexts), counts.shape[1])), np.ones((len(contexts) + 1, counts.shape[1]))
-        np.add.at(totals, numbers, counts)
-        probabilities = np.divide(kept, totals[numbers], out=np.zeros(kept.shape), where=kept > 0)
+        weights = np.ones((len(contexts) + 1, len(counts)))
         np.subtract.at(weights, numbers, probabilities)
-        used, weighted = probabilities.any(axis=1), np.append((weights[:-1] < 1).any(axis=1), True)
-        probabilities = np.pad(probabilities[used], ((0, 1), (0, 0)))
-        return cls(length, pd.Index(ngrams[used]), probabilities, pd.Index(contexts[weighted[:-1]]), weights[weighted])
+        return cls(length, ngrams, np.pad(probabilities, ((0, 1), (0, 0))), contexts, weights)
 
     def interpolate(self, spelled: np.ndarray, lower: np.ndarray) -> np.ndarray:
         """This level's probabilities, given those of the level below."""
-        ngrams = spelled.view(np.uint64) & (1 << 8 * self.length) - 1
-        own = self.probabilities[self.ngrams.get_indexer(ngrams)]
-        return own + self.backoff_weights[self.contexts.get_indexer(ngrams >> 8)] * lower
+        ngrams, numbers = np.unique(spelled.view(np.uint64) & (1 << 8 * self.length) - 1, return_inverse=True)
+        own = self.probabilities[_places(self.ngrams, ngrams)]
+        return own[numbers] + self.backoff_weights[_places(self.contexts, ngrams >> 8)][numbers] * lower
+
+    def __reduce__(self) -> tuple:
+        """Travel compressed, since every executor keeps a copy of a broadcast on its disk."""
+        return _unpacked, (zstandard.compress(pickle.dumps(tuple(self))),)
+
+
+def _unpacked(packed: bytes) -> _Level:
+    return _Level(*pickle.loads(zstandard.decompress(packed)))
 
 
 @dataclass(frozen=True)
@@ -105,14 +118,13 @@ def train_toxicity_model(
     labels: DataFrame,
     *,
     rows_per_class: int = 10_000,
-    max_ngrams: int = 250_000,
     half_evidence: float = 20.0,
 ) -> ToxicityModel:
     """Learn from the documents for which ``labels`` has a ``doc_id`` and a ``toxic`` of 0 or 1.
 
     At most ``rows_per_class`` labelled rows of each class are used, chosen by a hash of their ids. Other labels
     are ignored, a document with both labels is toxic, and copies of a text, even near ones, count once. The model
-    holds the ``max_ngrams`` most frequent n-grams, which bounds what is collected and broadcast. A class keeps
+    holds every n-gram of those texts, so their number bounds what is collected and broadcast. A class keeps
     half its counts of an n-gram that only it has if a G-test of the texts gives ``half_evidence``, which chance does
     once in 100,000. Without texts of both classes, every text gets the smoothed share of toxic ones.
     """
@@ -120,7 +132,7 @@ def train_toxicity_model(
     with Scratch() as scratch, prompt_shuffle_cleanup(documents.sparkSession):
         examples = scratch.materialize(_examples(documents, labels, rows_per_class))
         counts = scratch.materialize(map_slices(examples, _count_ngrams, columns))
-        estimate = partial(_estimate, max_ngrams=max_ngrams, half_evidence=half_evidence)
+        estimate = partial(_estimate, half_evidence=half_evidence)
         trial = estimate(examples.where("fold > 0"), counts.where("fold > 0")).score(examples.where("fold = 0"))
         unseen = trial.select("log_likelihood_ratio", "label").toArrow().sort_by("log_likelihood_ratio")
         return replace(estimate(examples, counts), curve=Curve.fit(*(column.to_numpy() for column in unseen.columns)))
@@ -158,28 +170,46 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             yield {"ngram": distinct, "fold": np.full_like(distinct, fold), **sums}
 
 
-def _estimate(examples: DataFrame, counts: DataFrame, max_ngrams: int, half_evidence: float) -> ToxicityModel:
+def _estimate(examples: DataFrame, counts: DataFrame, half_evidence: float) -> ToxicityModel:
     class_sizes = np.array(examples.selectExpr("count_if(label = 0)", "count_if(label = 1)").first())
     summed = counts.groupBy("ngram").agg(*(F.sum(name).alias(name) for name in [*_COUNTS, *_TEXTS]))
-    frequent = summed.orderBy(F.expr("-ordinary - toxic"), "ngram").limit(max_ngrams).toArrow().to_pandas()
-    return ToxicityModel(_levels(frequent, class_sizes, half_evidence))
-
-
-def _levels(table: pd.DataFrame, class_sizes: np.ndarray, half_evidence: float) -> list[_Level]:
-    ngrams, counts = table["ngram"].to_numpy().view(np.uint64), table[_COUNTS].to_numpy()
-    kept = _class_counts(ngrams, counts, _trust(table[_TEXTS].to_numpy(), class_sizes, half_evidence))
-    shared, shares = (counts - kept).sum(axis=1), (counts - kept).sum(axis=0) / max((counts - kept).sum(), 1)
-    levels = [_Level.of(_ORDER, ngrams, kept + np.outer(shared, shares), kept * (1 - _DISCOUNT / counts.clip(1)))]
-    ngrams, shared = ngrams[shared > 0], shared[shared > 0]
+    # A word's beginning has the same first byte as the n-grams that it leads to.
+    first_byte = F.expr("shiftrightunsigned(ngram, 8 * int((length(hex(ngram)) - 1) div 2))")
+    columns = ", ".join(["ngram long", *(f"{name} double" for name in [*_COUNTS, *_KEPT])])
+
+    def divide(group: pa.Table) -> Columns:
+        ngrams = group["ngram"].to_numpy()
+        own, texts = (np.column_stack([group[name].to_numpy() for name in names]) for names in (_COUNTS, _TEXTS))
+        kept = _class_counts(ngrams.view(np.uint64), own, _trust(texts, class_sizes, half_evidence))
+        return {"ngram": ngrams, **dict(zip([*_COUNTS, *_KEPT], np.vstack([own.T, kept.T])))}
+
+    with Scratch() as scratch:
+        divided = map_groups(summed.withColumn("first_byte", first_byte), ["first_byte"], divide, columns)
+        return ToxicityModel(_levels(scratch.materialize(divided), scratch))
+
+
+def _levels(divided: DataFrame, scratch: Scratch) -> list[_Level]:
+    rests = [F.col(count) - F.col(kept) for count, kept in zip(_COUNTS, _KEPT)]
+    totals, shared = [total or 0.0 for total in divided.agg(*map(F.sum, rests)).first()], rests[0] + rests[1]
+    counts = [F.col(kept) + shared * (total / max(sum(totals), 1)) for kept, total in zip(_KEPT, totals)]
+    discounted = [F.col(kept) * (1 - _DISCOUNT / F.greatest(count, F.lit(1))) for count, kept in zip(_COUNTS, _KEPT)]
+    levels = [_Level.of(_ORDER, divided, counts, discounted)]
+    rows, present = divided.select("ngram", shared.alias("shared")).where("shared > 0"), F.least("shared", F.lit(1))
     for length in range(_ORDER, 0, -1):
-        present = np.minimum(shared, 1)
-        levels.append(_Level.of(length, ngrams, shared[:, None], (shared - _DISCOUNT * present)[:, None]))
-        # A shorter n-gram counts once for each byte that precedes it.
-        ngrams, numbers = np.unique(ngrams & (1 << 8 * (length - 1)) - 1, return_inverse=True)
-        shared = np.bincount(numbers, present)
+        if length < _ORDER:
+            # A shorter n-gram counts once for each byte that precedes it, or by as much of that as is shared.
+            ending = F.col("ngram").bitwiseAND((1 << 8 * length) - 1).alias("ngram")
+            rows = scratch.materialize(rows.groupBy(ending).agg(F.sum(present).alias("shared")))
+        levels.append(_Level.of(length, rows, [F.col("shared")], [F.col("shared") - _DISCOUNT * present]))
     return levels[::-1]
 
 
+def _places(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Where each wanted value is among the sorted keys, or -1."""
+    places = np.searchsorted(keys, wanted, side="right") - 1
+    return np.where(keys[places] == wanted, places, -1) if len(keys) else places
+
+
 def _class_counts(ngrams: np.ndarray, counts: np.ndarray, trust: np.ndarray) -> np.ndarray:
     """A class keeps the trusted share of its counts, and as much of the word beginnings that lead to them."""
     kept, beginnings = counts * trust[:, None], pd.Index(ngrams).get_indexer(ngrams >> 8)

@@ -1,12 +1,14 @@
 """The insults here are made up for the tests."""
 
 from random import Random
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from nightload.llm.toxicity import train_toxicity_model
+from nightload.llm.words import spell_terms
 from tests.llm.corpus import ODD_TEXTS, assert_carried_along, documents, numbered, prose, untidy
 from tests.support import frame
 
@@ -55,6 +57,14 @@ def test_an_insult_of_few_texts_counts_and_more_so_with_each(spark):
     assert 0.01 < toxic[0] - ordinary[0] < toxic[1] - ordinary[1]
 
 
+def test_the_backoff_model_has_every_ngram_however_many(spark):
+    random = Random(6)
+    texts = [" ".join("".join(random.choices(ascii_lowercase, k=8)) for _ in range(1000)) for _ in range(50)]
+    labels = frame(spark, LABELS, [(doc_id, doc_id % 2) for doc_id in range(len(texts))])
+    model = train_toxicity_model(documents(spark, dict(enumerate(texts))), labels)
+    assert len(model.levels[-2].ngrams) == len(np.unique(spell_terms(pa.array(texts), 8).hashes)) > 300_000
+
+
 def test_every_odd_row_gets_a_probability(spark, model):
     scored = model.score(untidy(spark, numbered(ODD_TEXTS)))
     assert [0 <= row.toxicity < 0.5 for row in scored.collect()] == [True] * (len(ODD_TEXTS) + 3)
