@@ -87,6 +87,13 @@ def test_the_fixed_formats_are_always_reported(spark):
     assert_carried_along(scanned)
 
 
+def test_an_assignment_spans_its_whole_match_and_is_rated_by_its_value():
+    value = "0a1b2c3d4e5f" * 2
+    assignment, digits = find_secrets(f'😀 token = "{value}" secret=short', GUESSER)[:2]
+    assert (assignment[:3], digits[:3]) == (("assign", 2, 35), ("hex", 11, 35))
+    assert (assignment.value_start, assignment.log10_guesses) == (11, GUESSER.cheapest(value)[0])
+
+
 def test_the_corpus_teaches_which_words_are_no_secret(spark):
     texts = {0: "the password is Unvergesslich", 1: "Unvergesslich, unvergesslich.\nzwei zwei eins eins " * 3}
     assert frequent_words(documents(spark, texts)) == ["unvergesslich", "eins", "zwei"]
