@@ -6,14 +6,15 @@ subsequence of their words decides. A looser paraphrase counts too if it gives t
 Verbatim quotes don't depend on that search: every run of a document's words is looked up among those of the items.
 
 The benchmark is dealt into blocks of bounded size. Tasks index them side by side and store them in the shared
-folder, from which the searching tasks read them, so one scan of the corpus serves a benchmark of any size.
+folder, from which the searching tasks read them, so one search of the corpus serves a benchmark of any size.
+Every document also shapes the blocks' latent spaces, which takes one more scan for each pass over the blocks.
 """
 
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import replace
 from functools import cache, lru_cache, partial
-from itertools import chain
+from itertools import batched, chain
 from math import ceil
 from typing import NamedTuple
 
@@ -24,11 +25,13 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from nightload.llm import svd
 from nightload.llm.batches import Columns, map_groups, map_slices
-from nightload.llm.documents import attach, let, one_row_per_id
-from nightload.llm.latent import STRIDE_WORDS, Candidate, LatentIndex, Rarity
+from nightload.llm.documents import attach, let, one_row_per_id, text_size
+from nightload.llm.latent import STRIDE_WORDS, Candidate, LatentIndex, Outline, Rarity, corpus_shares
 from nightload.llm.shared_files import create_file, open_file
 from nightload.llm.words import Words, bounds_of, split_terms
+from nightload.operators.sets import union_all
 from nightload.sources.scratch import Scratch, materialize, scratch_folder
 
 _CLOSING_WORDS = 5
@@ -48,8 +51,8 @@ class Settings(NamedTuple):
     shorter one. An item with fewer than ``min_item_words`` counts only if it is so quoted. One or two words are
     no quote, so an item of that length must be followed by its answer, to make three words or more.
 
-    A latent space has ``rank`` dimensions, and is fitted on about ``sample_rows`` documents and on a block of
-    items with about ``block_characters`` between them. A task holds ``blocks_per_pass`` of those at a time.
+    A latent space has ``rank`` dimensions, and is fitted on all documents and on a block of items with about
+    ``block_characters`` between them. A task holds ``blocks_per_pass`` of those at a time.
     """
 
     min_cosine: float = 0.3
@@ -58,7 +61,6 @@ class Settings(NamedTuple):
     min_item_words: int = 6
     max_item_words: int = 200
     rank: int = 192
-    sample_rows: int = 256
     block_characters: int = 80_000
     blocks_per_pass: int = 16
     min_run_words: int = 13
@@ -101,23 +103,18 @@ class _Block(NamedTuple):
     runs: list[_Runs]
 
     @classmethod
-    def of(cls, parts: pa.Table, sample: DataFrame | pa.Array, rarity: Rarity, settings: Settings) -> "_Block":
-        parts = parts.sort_by([(name, "ascending") for name in parts.column_names])
+    def of(cls, parts: pa.Table, index: LatentIndex, settings: Settings) -> "_Block":
         items, answers, quotable = (parts[name].combine_chunks() for name in ("text", "answer", "quotable"))
-        index = LatentIndex.fit(items, sample, rarity, settings.rank)
         runs = list(_Runs.of(split_terms(quotable), settings.min_run_words))
         return cls(parts["item_id"].to_pylist(), split_terms(items), split_terms(answers), index, runs)
 
     def write(self, uri: str) -> str:
         """Store all but the rarity, which the blocks have in common."""
-        with create_file(uri) as file:
-            file.write(pickle.dumps(self._replace(index=replace(self.index, rarity=None))))
-        return uri
+        return _dump(self._replace(index=replace(self.index, rarity=None)), uri)
 
     @classmethod
     def read(cls, uri: str, rarity: Rarity) -> "_Block":
-        with open_file(uri) as file:
-            block = pickle.loads(file.read())
+        block = _load(uri)
         return block._replace(index=replace(block.index, rarity=rarity))
 
     def matches(
@@ -150,8 +147,7 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, settings: Set
     texts = one_row_per_id(documents).select(F.col("doc_id").cast("long"), "text")
     rarity = documents.sparkSession.sparkContext.broadcast(Rarity.in_corpus(texts))
     with Scratch() as scratch:
-        sample = scratch.materialize(texts.sample(min(1.0, settings.sample_rows / max(texts.count(), 1)), seed=0))
-        files = _store_blocks(scratch.materialize(_parts(benchmark, settings)), sample, rarity, settings)
+        files = _store_blocks(scratch.materialize(_parts(benchmark, settings)), texts, rarity, settings)
     matches = map_slices(texts, partial(_match, files, rarity, settings), _MATCHES)
     best = (F.max(name).alias(name) for name in ("cosine", "overlap", "has_answer"))
     found = materialize(matches.groupBy("doc_id", "item_id").agg(*best))
@@ -201,24 +197,57 @@ def _parts(benchmark: DataFrame, settings: Settings) -> DataFrame:
     return items.dropna(subset=["item_id", "text"]).distinct()
 
 
-def _store_blocks(parts: DataFrame, sample: DataFrame, rarity: Broadcast, settings: Settings) -> list[str]:
-    """Index the parts and name the blocks' files. All tasks share the work on a lone block; else each fits its own."""
+def _store_blocks(parts: DataFrame, texts: DataFrame, rarity: Broadcast, settings: Settings) -> list[str]:
+    """Index the parts and name the blocks' files. Several blocks are outlined and completed in tasks."""
     spark, characters = parts.sparkSession, parts.agg(F.sum(F.length("text"))).first()[0]
     if not characters:
         return []
     folder, n_blocks = scratch_folder(spark), ceil(characters / settings.block_characters)
     if n_blocks == 1:
-        return [_Block.of(parts.toArrow(), sample, rarity.value, settings).write(f"{folder}/0.block")]
-    sampled = spark.sparkContext.broadcast(sample.select("text").toArrow()["text"].combine_chunks())
-
-    def store(own: pa.Table) -> Columns:
-        block = _Block.of(own, sampled.value, rarity.value, settings)
-        return {"file": [block.write(f"{folder}/{own['block'][0]}.block")]}
+        own = _in_order(parts.toArrow())
+        index = LatentIndex.fit(own["text"].combine_chunks(), texts, rarity.value, settings.rank)
+        return [_Block.of(own, index, settings).write(f"{folder}/0.block")]
+    corpus_bytes = text_size(texts)
+
+    def begin(group: pa.Table) -> Columns:
+        own, number = _in_order(group), group["block"][0].as_py()
+        outline = Outline.of(own["text"].combine_chunks(), rarity.value, settings.rank)
+        _dump((own, outline), f"{folder}/{number}.outline")
+        return {"matrix": [number]}
+
+    def probe(numbers: Sequence[int], batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        outlines = {number: _load(f"{folder}/{number}.outline")[1] for number in numbers}
+        return corpus_shares(outlines, rarity.value, batches)
+
+    def complete(bands: pa.Table) -> Columns:
+        number = bands["matrix"][0].as_py()
+        own, outline = _load(f"{folder}/{number}.outline")
+        index = LatentIndex.of(outline, bands, corpus_bytes, rarity.value, settings.rank)
+        return {"file": [_Block.of(own, index, settings).write(f"{folder}/{number}.block")]}
 
     dealt = parts.withColumn("block", F.pmod(F.xxhash64(*parts.columns), n_blocks)).repartition(n_blocks, "block")
-    files = sorted(row.file for row in map_groups(dealt, ["block"], store, "file string").collect())
-    sampled.destroy()
-    return files
+    begun = map_groups(dealt, ["block"], begin, "matrix long").toArrow()
+    passes = batched(begun["matrix"].to_pylist(), settings.blocks_per_pass)
+    shares = union_all(map_slices(texts.select("text"), partial(probe, numbers), svd.BANDS) for numbers in passes)
+    # A row without a band keeps the blocks to which the corpus adds nothing.
+    sums = svd.sum_bands(shares).unionByName(spark.createDataFrame(begun), allowMissingColumns=True)
+    files = map_groups(sums.repartition(n_blocks, "matrix"), ["matrix"], complete, "file string")
+    return sorted(row.file for row in files.collect())
+
+
+def _in_order(parts: pa.Table) -> pa.Table:
+    return parts.sort_by([(name, "ascending") for name in parts.column_names])
+
+
+def _dump(content: object, uri: str) -> str:
+    with create_file(uri) as file:
+        file.write(pickle.dumps(content))
+    return uri
+
+
+def _load(uri: str):
+    with open_file(uri) as file:
+        return pickle.loads(file.read())
 
 
 def _match(

@@ -2,25 +2,24 @@
 
 Passages are TF-IDF vectors. Only terms of the items can make a passage resemble one, so those are the columns of
 the matrix that is decomposed; all other terms count towards a passage's length. The matrix's rows are the items'
-passages and, with as much weight in all, the passages of a sample of the corpus.
+passages and, with as much weight in all, every passage of the corpus. The items' own leading directions are a good
+start for the decomposition, so one scan of the corpus completes it.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from nightload.llm import svd
 from nightload.llm.batches import Columns, map_slices
+from nightload.llm.documents import text_size
 from nightload.llm.shards import PACKED, map_shards, pack
-from nightload.llm.svd import SPARSE_ROWS, right_singular_vectors
 from nightload.llm.words import Words, bounds_of, split_terms
-from nightload.sources.scratch import Scratch
 
 # Passages of the corpus are two strides long and overlap by one. Those of an item are four long and don't overlap.
 STRIDE_WORDS = 16
@@ -28,7 +27,6 @@ _ITEM_PASSAGE_WORDS = 4 * STRIDE_WORDS
 
 _BUCKETS = 1 << 20
 _COUNTING_SHARDS = 8
-_FITTING_TASKS = 8
 _STRIDES_PER_TILE = 512
 _NO_WORD = 0
 
@@ -82,6 +80,38 @@ class Candidate(NamedTuple):
     cosine: float | None
 
 
+class Outline(NamedTuple):
+    """An index before it has seen the corpus: its items, their terms, and the directions to probe the corpus in."""
+
+    items: pa.Array
+    terms: pd.Index
+    directions: np.ndarray
+
+    @classmethod
+    def of(cls, items: pa.Array, rarity: Rarity, rank: int) -> "Outline":
+        """The outline of some item texts, each with a word or more."""
+        terms = pd.Index(np.unique(split_terms(items).hashes))
+        rows = _Passages.of(items, rarity).matrix_rows(terms)
+        return cls(items, terms, svd.probing_directions(rows, len(terms), rank))
+
+    def share(self, passages: "_Passages") -> np.ndarray:
+        """What some passages add to the product from which the latent space follows."""
+        return svd.gram_share(passages.matrix_rows(self.terms).to_batches(), self.directions)
+
+
+def corpus_shares(
+    outlines: Mapping[int, Outline], rarity: Rarity, batches: Iterator[pa.RecordBatch]
+) -> Iterator[Columns]:
+    """What all texts of a partition add to each numbered outline's product, as ``svd.BANDS``."""
+    shares = {}
+    for batch in batches:
+        passages = _Passages.of(batch["text"], rarity)
+        for number, outline in outlines.items():
+            shares[number] = shares.get(number, 0) + outline.share(passages)
+    for number, share in shares.items():
+        yield from svd.in_bands(share, number)
+
+
 @dataclass(frozen=True)
 class LatentIndex:
     """Each term's weighted latent vector, with zeros last for other terms, and those of the items' passages."""
@@ -93,16 +123,22 @@ class LatentIndex:
     rarity: Rarity
 
     @classmethod
-    def fit(cls, items: pa.Array, sample: DataFrame | pa.Array, rarity: Rarity, rank: int) -> "LatentIndex":
-        """Index some item texts, each with a word or more, in the space that they span with the sample's texts.
-
-        With the sample as an array of texts, Spark is not used, so this can run inside a task.
-        """
-        words = split_terms(items)
-        terms = pd.Index(np.unique(words.hashes))
-        passages, item_of_query = _cut(words, _ITEM_PASSAGE_WORDS)
-        fit_basis = _distributed_basis if isinstance(sample, DataFrame) else _local_basis
-        basis = fit_basis(items, sample, terms, rarity, rank)
+    def fit(cls, items: pa.Array, corpus: DataFrame, rarity: Rarity, rank: int) -> "LatentIndex":
+        """Index some item texts, each with a word or more, in the space that they span with all texts of a corpus."""
+        outline = Outline.of(items, rarity, rank)
+        shared = corpus.sparkSession.sparkContext.broadcast(({0: outline}, rarity))
+        shares = map_slices(corpus.select("text"), lambda batches: corpus_shares(*shared.value, batches), svd.BANDS)
+        bands = svd.sum_bands(shares).toArrow()
+        shared.destroy()
+        return cls.of(outline, bands, text_size(corpus), rarity, rank)
+
+    @classmethod
+    def of(cls, outline: Outline, bands: pa.Table, corpus_bytes: int, rarity: Rarity, rank: int) -> "LatentIndex":
+        """Complete an outline with the sum of its ``corpus_shares``. Spark is not used, so a task can do this."""
+        items, terms, directions = outline
+        product = min(1.0, items.nbytes / (corpus_bytes or 1)) * svd.from_bands(bands, directions.shape)
+        basis = svd.vectors_from_product(directions, product + outline.share(_Passages.of(items, rarity)), rank)
+        passages, item_of_query = _cut(split_terms(items), _ITEM_PASSAGE_WORDS)
         basis = np.pad(basis, ((0, 1), (0, 0))).astype(np.float32)
         vectors = zip(*_unit_vectors(passages, terms, rarity))
         queries = np.stack([values @ basis[columns] for columns, values in vectors])
@@ -134,44 +170,28 @@ class LatentIndex:
                 yield Candidate(owners[second], middles[second], self.item_of_query[query], cosines[row, query])
 
 
-def _distributed_basis(items: pa.Array, sample: DataFrame, terms: pd.Index, rarity: Rarity, rank: int) -> np.ndarray:
-    spark = sample.sparkSession
-    shared = spark.sparkContext.broadcast((terms, rarity))
+class _Passages(NamedTuple):
+    """The unit vectors of passages: each distinct term of each, with the passage's number and the term's value."""
 
-    def matrix_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        return (_matrix_rows(batch["text"], batch["weight"].to_numpy(), *shared.value) for batch in batches)
+    owners: np.ndarray
+    terms: np.ndarray
+    values: np.ndarray
 
-    sample_size = sample.agg(F.sum(F.octet_length("text"))).first()[0]
-    own = spark.createDataFrame(pa.table({"text": items})).withColumn("weight", F.lit(1.0))
-    texts = own.union(sample.select("text", F.lit(_sample_weight(items, sample_size))))
-    with Scratch() as scratch:
-        rows = map_slices(texts.repartition(_FITTING_TASKS), matrix_rows, SPARSE_ROWS)
-        basis = right_singular_vectors(scratch.materialize(rows), len(terms), rank)
-    shared.destroy()
-    return basis
-
-
-def _local_basis(items: pa.Array, sample: pa.Array, terms: pd.Index, rarity: Rarity, rank: int) -> np.ndarray:
-    weight = _sample_weight(items, pc.sum(pc.binary_length(sample)).as_py())
-    weights = np.repeat([1.0, weight], [len(items), len(sample)])
-    rows = _matrix_rows(pa.concat_arrays([items, sample.cast(items.type)]), weights, terms, rarity)
-    return right_singular_vectors(pa.table(rows), len(terms), rank)
-
-
-def _sample_weight(items: pa.Array, sample_bytes: int | None) -> float:
-    return min(1.0, items.nbytes / (sample_bytes or 1))
-
-
-def _matrix_rows(texts: pa.Array, weights: np.ndarray, terms: pd.Index, rarity: Rarity) -> Columns:
-    """The weighted unit vectors of the texts' passages, as ``SPARSE_ROWS``."""
-    passages, owners = _cut(split_terms(texts), _ITEM_PASSAGE_WORDS)
-    columns, values = _unit_vectors(passages, terms, rarity)
-    values *= np.sqrt(weights[owners])[:, None]
-    bounds = bounds_of((columns >= 0).sum(axis=1))
-    return {
-        "columns": pa.ListArray.from_arrays(bounds, columns[columns >= 0]),
-        "values": pa.ListArray.from_arrays(bounds, values[columns >= 0]),
-    }
+    @classmethod
+    def of(cls, texts: pa.Array, rarity: Rarity) -> "_Passages":
+        passages, _ = _cut(split_terms(texts), _ITEM_PASSAGE_WORDS)
+        passages.sort(axis=1)
+        firsts = np.flatnonzero(np.diff(passages, prepend=~passages[:, :1]))
+        owners, terms = firsts // _ITEM_PASSAGE_WORDS, passages.ravel()[firsts]
+        weights = rarity.of(terms) * np.diff(firsts, append=passages.size)
+        return cls(owners, terms, weights / np.sqrt(np.bincount(owners, weights**2))[owners])
+
+    def matrix_rows(self, terms: pd.Index) -> pa.Table:
+        """The vectors in the columns of some terms, as ``svd.SPARSE_ROWS``."""
+        columns = terms.get_indexer(self.terms)
+        bounds = bounds_of(np.bincount(self.owners[columns >= 0]))
+        lists = [pa.ListArray.from_arrays(bounds, each[columns >= 0]) for each in (columns, self.values)]
+        return pa.table(lists, ["columns", "values"])
 
 
 def _cut(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:

@@ -1,18 +1,21 @@
 """A randomised singular value decomposition of a tall, sparse matrix (Halko, Martinsson and Tropp, 2011)."""
 
 from collections.abc import Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from nightload.llm.batches import Columns, map_groups, map_slices
+from nightload.llm.batches import Columns, map_slices
 
 SPARSE_ROWS = "columns array<long>, values array<double>"
+BANDS = "matrix long, start int, band binary"
 
 _OVERSAMPLING = 16
-_ROWS_PER_TILE = 256
+_ROWS_PER_TILE = 128
 _COLUMNS_PER_BAND = 1024
 
 
@@ -33,32 +36,62 @@ def right_singular_vectors(rows: DataFrame | pa.Table, width: int, rank: int, po
     return basis @ rotation[:, leading]
 
 
-def _gram_product(rows: DataFrame, basis: np.ndarray) -> np.ndarray:
-    """The matrix's transpose times the matrix times the basis. Each task's share is summed band by band."""
-    shared = rows.sparkSession.sparkContext.broadcast(basis)
+def probing_directions(rows: pa.Table, width: int, rank: int) -> np.ndarray:
+    """A little more than ``rank`` orthonormal columns: the leading vectors of some rows, filled up at random."""
+    count = min(rank + _OVERSAMPLING, width)
+    leading = right_singular_vectors(rows, width, count)
+    filling = np.random.default_rng(0).standard_normal((width, count - leading.shape[1]))
+    return np.linalg.qr(np.hstack([leading, filling])).Q.astype(np.float32)
+
+
+def vectors_from_product(directions: np.ndarray, product: np.ndarray, rank: int) -> np.ndarray:
+    """The leading vectors of a matrix that is read only once, for its ``gram_share`` of some directions (Nyström)."""
+    squares, rotation = np.linalg.eigh(directions.T @ product)
+    seen = squares > 1e-6 * squares.max()
+    return np.linalg.svd(product @ (rotation[:, seen] / np.sqrt(squares[seen])), full_matrices=False).U[:, :rank]
+
+
+def in_bands(share: np.ndarray, matrix: int = 0) -> Iterator[Columns]:
+    """One task's share of a numbered product, as ``BANDS``."""
+    for start in range(0, len(share), _COLUMNS_PER_BAND):
+        yield {"matrix": [matrix], "start": [start], "band": [share[start : start + _COLUMNS_PER_BAND].tobytes()]}
+
 
-    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        share = _share(batches, shared.value)
-        for start in range(0, len(share), _COLUMNS_PER_BAND):
-            if (band := share[start : start + _COLUMNS_PER_BAND]).any():
-                yield {"start": [start], "band": [band.tobytes()]}
+def sum_bands(shares: DataFrame) -> DataFrame:
+    """Add up the shares of all tasks. They are streamed, so their number costs no memory."""
 
-    def add(group: pa.Table) -> Columns:
-        total = sum(np.frombuffer(band.as_buffer(), np.float32) for band in group["band"])
-        return {"start": group["start"][:1], "band": [total.tobytes()]}
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        bands = (row for batch in batches for row in batch.to_pylist())
+        for (matrix, start), own in groupby(bands, itemgetter("matrix", "start")):
+            total = sum(np.frombuffer(row["band"], np.float32).astype(np.float64) for row in own)
+            yield {"matrix": [matrix], "start": [start], "band": [total.astype(np.float32).tobytes()]}
 
-    product, columns = np.zeros(basis.shape), "start int, band binary"
-    for start, band in map_groups(map_slices(rows, multiply, columns), ["start"], add, columns).collect():
-        product[start : start + _COLUMNS_PER_BAND] = np.frombuffer(band, np.float32).reshape(-1, basis.shape[1])
+    return map_slices(shares.repartition("matrix", "start").sortWithinPartitions("matrix", "start"), add, BANDS)
+
+
+def from_bands(bands: pa.Table, shape: tuple[int, int]) -> np.ndarray:
+    """One product from its summed bands. It is zero where a band is missing or null."""
+    product = np.zeros(shape)
+    for row in bands.drop_null().to_pylist():
+        band = np.frombuffer(row["band"], np.float32).reshape(-1, shape[1])
+        product[row["start"] : row["start"] + len(band)] = band
+    return product
+
+
+def _gram_product(rows: DataFrame, basis: np.ndarray) -> np.ndarray:
+    shared = rows.sparkSession.sparkContext.broadcast(basis)
+    shares = map_slices(rows, lambda batches: in_bands(gram_share(batches, shared.value)), BANDS)
+    product = from_bands(sum_bands(shares).toArrow(), basis.shape)
     shared.destroy()
     return product
 
 
 def _local_gram_product(rows: pa.Table, basis: np.ndarray) -> np.ndarray:
-    return _share(rows.to_batches(), basis).astype(np.float64)
+    return gram_share(rows.to_batches(), basis).astype(np.float64)
 
 
-def _share(batches: Iterable[pa.RecordBatch], basis: np.ndarray) -> np.ndarray:
+def gram_share(batches: Iterable[pa.RecordBatch], basis: np.ndarray) -> np.ndarray:
+    """What some ``SPARSE_ROWS`` add to the matrix's transpose times the matrix times the basis."""
     share = np.zeros_like(basis)
     for batch in batches:
         for start in range(0, len(batch), _ROWS_PER_TILE):
@@ -66,6 +99,6 @@ def _share(batches: Iterable[pa.RecordBatch], basis: np.ndarray) -> np.ndarray:
             used, places = np.unique(tile["columns"].flatten().to_numpy(), return_inverse=True)
             owners = np.repeat(np.arange(len(tile)), pc.list_value_length(tile["columns"]))
             dense = np.zeros((len(tile), len(used)), np.float32)
-            np.add.at(dense, (owners, places), tile["values"].flatten().to_numpy())
+            np.add.at(dense.ravel(), owners * len(used) + places, np.asarray(tile["values"].flatten(), np.float32))
             share[used] += dense.T @ (dense @ basis[used])
     return share

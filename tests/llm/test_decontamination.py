@@ -84,6 +84,21 @@ def test_quotes_and_paraphrases_are_found_in_every_block_and_nothing_else(spark)
     assert bag(found, "doc_id", "item_id") == bag([*zip(planted, planted), (100, 0), (101, 1), (102, 60)])
 
 
+@pytest.mark.parametrize("block_characters", [80_000, 4000], ids=["one_block", "several_blocks"])
+def test_the_latent_space_comes_from_all_documents_in_whatever_order(spark, block_characters):
+    random, items = Random(20), ITEMS[:30]
+    texts = [_hiding(random, edited(random, item, len(item) // 5)) for item in items * 20]
+    benchmark = frame(spark, BENCHMARK, enumerate(map(" ".join, items)))
+
+    def cosines(rows: list[tuple[int, str]]) -> dict:
+        few_dimensions = Settings(rank=12, block_characters=block_characters)
+        found = find_contamination(frame(spark, "doc_id long, text string", rows), benchmark, few_dimensions)
+        return {(row.doc_id, row.item_id): row.cosine for row in found.dropna(subset="cosine").collect()}
+
+    forwards, backwards = cosines(list(enumerate(texts))), cosines(list(enumerate(texts))[::-1])
+    assert len(forwards) >= 0.9 * len(texts) and forwards == pytest.approx(backwards, abs=1e-3)
+
+
 def test_a_loose_paraphrase_counts_only_with_the_answer(spark):
     random, question = Random(15), prose(Random(16), 40)
     loose = [*question[:7], "so", *question[7:14], "then", *question[14:21], *prose(random, 10)]
