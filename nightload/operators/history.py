@@ -11,6 +11,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from nightload.functions.dates import moment
 from nightload.operators.joins import lookup
@@ -28,6 +29,9 @@ VERSION_COLUMNS = [
     "sys_effective_to_date",
 ]
 
+# Values of these types are equal exactly if they are spelled alike, and no spelling is empty or has a comma.
+_SPELLED_TYPES = (T.IntegralType, T.DecimalType, T.BooleanType, T.DateType, T.TimestampNTZType)
+
 
 class Versioned(NamedTuple):
     """An entity with a history: its key, and the columns telling when the source updated and created it."""
@@ -38,13 +42,32 @@ class Versioned(NamedTuple):
 
 
 def changed_keys(rows: DataFrame, current: DataFrame, key: str) -> DataFrame:
-    """The keys whose rows differ, as a multiset, from their current versions. Load stamps are ignored."""
-    state = f"struct({', '.join(column for column in rows.columns if column not in (key, LOAD_STAMP))}) AS state"
+    """The keys whose rows differ, as a multiset, from their current versions. Load stamps are ignored.
+
+    Texts, exact numbers and local times are compared by one SHA-256 digest per row, so they are not shuffled.
+    """
+    compared = [column for column in rows.columns if column not in (key, LOAD_STAMP)]
+    state = _state(rows.selectExpr(*compared).union(current.selectExpr(*compared)).schema)
     is_even = find_hot_keys(key, rows.select(key).union(current.select(key))) is None
     counted = tally(rows.selectExpr(key, state), current.selectExpr(key, state), within=key if is_even else None)
     return counted.where("left_rows <> right_rows").select(key).distinct()
 
 
+def _state(columns: T.StructType) -> str:
+    """SQL for a digest of the columns that have an unambiguous spelling, together with the others as they are."""
+    spelled, others = [], []
+    for column in columns:
+        if column.dataType == T.StringType():
+            spelled.append(f"concat(octet_length({column.name}), ':', {column.name})")
+        elif isinstance(column.dataType, _SPELLED_TYPES):
+            spelled.append(f"string(CAST({column.name} AS {column.dataType.simpleString()}))")
+        else:
+            others.append(column.name)
+    # The lambda keeps a wide row out of whole-stage code, whose one method would be too long for the JVM to compile.
+    text = f"array_join(transform(array({', '.join(spelled)}), _value -> coalesce(_value, '')), ',')"
+    return f"struct({', '.join([f'unhex(sha2({text}, 256)) AS _digest', *others])}) AS state"
+
+
 def open_versions(changed: DataFrame, entity: Versioned, run_time: datetime) -> DataFrame:
     """Make each row a current version."""
     return changed.withColumns(

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from nightload.operators.counts import count_per_key
 from nightload.operators.joins import lookup, with_exists_flags
+from nightload.operators.positions import split_by_keys
 from nightload.operators.sets import union_all
 from nightload.sources.schemas import require_columns
 
@@ -25,9 +26,12 @@ def require_unique_key(rows: DataFrame, key: str) -> None:
         raise InvalidKey(f"{key} must be filled and unique, but {offender['rows']} row(s) have {offender[key]}")
 
 
-def upsert(target: DataFrame, staged: DataFrame, key: str) -> DataFrame:
-    """Replace all target rows of each staged key by its staged rows, add new keys and keep the rest."""
-    return staged.union(_untouched(target, staged, key))
+def upsert(target: DataFrame, staged: DataFrame, key: str, *, stored: bool = False) -> DataFrame:
+    """Replace all target rows of each staged key by its staged rows, add new keys and keep the rest.
+
+    ``stored`` says that the target is a Parquet scan. Then only its keys are shuffled.
+    """
+    return staged.union(_untouched(target, staged, key, stored))
 
 
 def upsert_in_turn(tables: Sequence[DataFrame], key: str) -> DataFrame:
@@ -73,5 +77,9 @@ def _aligned(target: DataFrame, staged: DataFrame) -> DataFrame:
     return target.selectExpr(*staged.columns)
 
 
-def _untouched(target: DataFrame, staged: DataFrame, key: str) -> DataFrame:
+def _untouched(target: DataFrame, staged: DataFrame, key: str, stored: bool = False) -> DataFrame:
+    if stored:
+        require_columns(target, staged.schema, "merge target")
+        untouched, _ = split_by_keys(target, staged, key, "anti")
+        return untouched.selectExpr(*staged.columns)
     return lookup(_aligned(target, staged), staged.select(key).distinct(), key, "anti")

@@ -20,8 +20,8 @@ from nightload.operators.history import (
     changed_keys,
     open_versions,
 )
-from nightload.operators.joins import lookup
 from nightload.operators.merge import require_unique_key, upsert
+from nightload.operators.positions import split_by_keys
 from nightload.plans.journal import Journal, Timing, timed
 from nightload.sources.database import Database
 from nightload.sources.schemas import SchemaMismatch, conform
@@ -29,7 +29,8 @@ from nightload.sources.scratch import materialize, releasing_scratch
 from nightload.sources.staging import Staging
 from nightload.sources.warehouse import Table, Warehouse
 
-_CURRENT_PARTITION = [1]
+# The partitions of a history.
+_CLOSED, _CURRENT = 0, 1
 
 # The load that brings a predecessor's rows, in a series of its own.
 _INHERITED_LOAD = "predecessor-rows"
@@ -127,7 +128,7 @@ class Run:
             require_unique_key(batch, job.key)
         if self._predecessor and not table.exists():
             table.append(self._inherited(job.current_table, job.key, like=batch), _INHERITED_LOAD)
-        table.replace(upsert(table.read(), batch, job.key) if table.exists() else batch, self.load)
+        table.replace(upsert(table.read(), batch, job.key, stored=True) if table.exists() else batch, self.load)
 
     def _keep_history(self, job: Job, table: Table) -> None:
         """Closed versions never change again, so only the partition of current ones is read and rewritten."""
@@ -135,11 +136,16 @@ class Run:
         versions = open_versions(rows, entity, self.run_time)
         if self._predecessor and not table.exists():
             table.append(self._inherited(job.history.table, job.key, like=versions), _INHERITED_LOAD, partition)
-        if table.exists():
-            current = table.read(_CURRENT_PARTITION)
-            changed = lookup(rows, materialize(changed_keys(rows, current, job.key)), job.key, "semi")
-            versions = apply_changes(current, changed, entity, self.run_time).drop("row_action")
-        table.replace_partitions(_CURRENT_PARTITION, versions, self.load, partition)
+        if not table.exists():
+            table.replace_partitions([_CURRENT], versions, self.load, partition)
+            return
+        current = table.read([_CURRENT])
+        changed, _ = split_by_keys(rows, changed_keys(rows, current, job.key), job.key)
+        ending, lasting = split_by_keys(current, changed, job.key)
+        applied = apply_changes(ending, changed, entity, self.run_time)
+        closed, opened = (applied.where(f"row_action = '{each}'").drop("row_action") for each in ("closed", "opened"))
+        parts = {_CLOSED: closed, _CURRENT: opened.union(lasting.selectExpr(*opened.columns))}
+        table.replace_with_parts([_CURRENT], parts, self.load)
 
     def _inherited(self, name: str, key: str, like: DataFrame) -> DataFrame:
         """Columns that the predecessor never had start as null, but it must have the key and the version columns."""

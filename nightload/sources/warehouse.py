@@ -6,7 +6,8 @@ can be rebuilt from itself, and a load that was published once is recognised whe
 Nothing is overwritten or deleted. A table has one writer at a time.
 """
 
-from collections.abc import Callable, Collection, Iterator
+from collections.abc import Callable, Collection, Iterator, Mapping
+from functools import partial
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -14,12 +15,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from nightload.operators.merge import upsert_in_turn
+from nightload.session import run_together
 from nightload.sources.files import Location
 from nightload.sources.schemas import require_columns
 from nightload.sources.scratch import scratch_folder
 
 _PARTITION = "table_partition"
 
+# The second Parquet version stores ids and times as differences from the row before.
+_FILE_OPTIONS = {"compression": "zstd", "parquet.writer.version": "v2"}
+
 Step = Callable[[DataFrame], DataFrame]
 
 
@@ -123,6 +128,10 @@ class Table:
         """Empty some partitions and add the rows, which may belong to other partitions too."""
         self._publish(rows, load, lambda folder: folder.partition not in partitions, partition_by)
 
+    def replace_with_parts(self, partitions: Collection[int], parts: Mapping[int, DataFrame], load: str) -> None:
+        """Like ``replace_partitions``, for rows of one layout that come by partition and so need no sorting."""
+        self._publish(next(iter(parts.values())), load, lambda folder: folder.partition not in partitions, parts=parts)
+
     def compact(self, least_folders: int, arrange: Step) -> None:
         """Merge the newest folders of a table without partitions, once enough of them outweigh the oldest among them.
 
@@ -151,6 +160,7 @@ class Table:
         partition_by: Column | None = None,
         *,
         key: str | None = None,
+        parts: Mapping[int, DataFrame] | None = None,
         inspect: Callable[[DataFrame], object] | None = None,
     ) -> None:
         if load and not self.is_due(load):
@@ -160,22 +170,31 @@ class Table:
         if kept:
             require_columns(rows, StructType.fromJson(previous.schema), f"rows for {self.path}")
             key = key or previous.key
-        written, marks = self._write(rows, load, partition_by), previous.marks | ({_series(load): load} if load else {})
+        written = self._write_parts(parts, load) if parts else self._write(rows, load, partition_by, dense=not key)
+        marks = previous.marks | ({_series(load): load} if load else {})
         version = _Version(previous.number + 1, load, marks, kept + written, rows.schema.jsonValue(), key)
         if inspect:
             inspect(self._scan(version, written))
         (self._lists / f"{version.number:010d}.json").create_json(version._asdict())
 
-    def _write(self, rows: DataFrame, load: str | None, partition_by: Column | None) -> list[_Folder]:
+    def _write(self, rows: DataFrame, load: str | None, partition_by: Column | None, dense=True) -> list[_Folder]:
+        """Upserted folders are not ``dense``: compaction weighs them by size, which should follow their rows."""
+        options = _FILE_OPTIONS if dense else {}
         table, name = Location(self.spark, self.path), uuid4().hex
         if partition_by is None:
-            rows.write.parquet((table / name).path)
+            rows.write.options(**options).parquet((table / name).path)
             partitions = {name: None}
         else:
-            rows.withColumn(_PARTITION, partition_by).write.parquet((table / name).path, partitionBy=_PARTITION)
+            writer = rows.withColumn(_PARTITION, partition_by).write.options(**options)
+            writer.parquet((table / name).path, partitionBy=_PARTITION)
             partitions = {f"{name}/{each}": int(each.rpartition("=")[2]) for each in (table / name).names()}
         return [_Folder(path, partition, load, (table / path).size()) for path, partition in partitions.items()]
 
+    def _write_parts(self, parts: Mapping[int, DataFrame], load: str | None) -> list[_Folder]:
+        written = run_together(self.spark, (partial(self._write, rows, load, None) for rows in parts.values()))
+        folders = (folder._replace(partition=partition) for partition, (folder,) in zip(parts, written))
+        return [folder for folder in folders if self.spark.read.parquet(f"{self.path}/{folder.path}").count()]
+
     def _scan(self, version: _Version, folders: list[_Folder], narrow: Step | None = None) -> DataFrame:
         def scan(*some: _Folder) -> DataFrame:
             reader = self.spark.read.schema(StructType.fromJson(version.schema))

@@ -62,6 +62,15 @@ def test_changes_are_exact_but_ignore_load_stamps(spark):
     assert bag(changed) == bag(zip([2, 3, 4, 5, 6]))
 
 
+def test_rows_that_are_merely_spelled_alike_have_changed(spark):
+    columns = "id int, a string, b string, at timestamp_ntz, share double, tags array<string>"
+    stored = [(1, "x,1:y", None, None, 0.0, []), (2, "", "", day(0), 0.0, []), (3, "", "", None, 0.0, ["a, b"])]
+    loaded = [(1, "x", "y,", None, 0.0, []), (2, "", "", day(1e-11), 0.0, []), (3, "", "", None, 0.0, ["a", "b"])]
+    current = frame(spark, columns, [*stored, (4, "", "", day(0), 0.0, None)])
+    rows = frame(spark, columns, [*loaded, (4, "", "", day(0), -0.0, None)])
+    assert bag(changed_keys(rows, current, "id")) == bag(zip([1, 2, 3]))
+
+
 def test_a_change_closes_the_current_version_and_opens_another(spark):
     first = frame(spark, STATE, [(1, "a", None, day(0)), (2, "b", day(1), day(0)), (3, "c", day(1), day(0))])
     changed = frame(spark, STATE, [(1, "A", day(7), day(0)), (2, "B", None, day(0)), (4, "d", None, None)])

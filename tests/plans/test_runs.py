@@ -16,7 +16,7 @@ from nightload.plans.sales.fact import SALES_JOB
 from nightload.sources.database import Database
 from nightload.sources.schemas import SchemaMismatch
 from nightload.sources.warehouse import NotPublished, OutOfOrder, Warehouse
-from tests.support import bag, day, frame, write_staging
+from tests.support import bag, day, frame, settings, shuffled_bytes, write_staging
 
 JOB = Job(
     name="names",
@@ -142,3 +142,22 @@ def test_sales_needs_the_product_summary_of_its_own_run(spark, run_of):
     run.warehouse.table("dwt_prod_summary").replace(spark.range(1), run_of(1).load)
     with pytest.raises(NotPublished):
         run.execute(SALES_JOB)
+
+
+def test_a_run_shuffles_only_the_wide_rows_that_it_closes(spark, run_of):
+    def batch(run: Run):
+        note = "array_join(transform(sequence(1, 32), part -> sha2(concat(id, ' ', part), 256)), '') AS note"
+        updated = f"if(id % 50 = 0, timestamp_ntz '{run.run_time}', NULL) AS udate"
+        return spark.range(2000).selectExpr("id AS party_id", note, updated)
+
+    job, table_bytes = replace(JOB, batch=batch), 2000 * 32 * 64
+    run_of(1).execute(job)
+    before = shuffled_bytes(spark)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        run_of(2).execute(job)
+    assert 0 < shuffled_bytes(spark) - before < table_bytes / 4
+    assert bag(run_of(2).published("history"), "is_current_record", "effective_from_date", "effective_to_date") == {
+        (1, None, None): 1960,
+        (0, day(1), day(2)): 40,
+        (1, day(2), None): 40,
+    }

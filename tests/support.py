@@ -96,6 +96,13 @@ def largest_task_share(rows: DataFrame, expected_rows: int) -> float:
     return max(per_task) / expected_rows
 
 
+def shuffled_bytes(spark: SparkSession) -> int:
+    """The bytes that all shuffles of a local session have written so far."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, object]):
     """Change session settings for a while."""
