@@ -12,6 +12,7 @@ from nightload import codes
 from nightload.defaults import RUN_TIME
 from nightload.operators.history import LOAD_STAMP, Versioned
 from nightload.operators.joins import lookup, lookup_all
+from nightload.operators.positions import POSITION, split_at
 from nightload.plans.product.summary import PRODUCT_JOB, products_with_plans
 from nightload.plans.runs import History, Job, Run, replay
 from nightload.plans.sales import attributes, catalog, installation, lines, prices
@@ -63,18 +64,21 @@ def fact_rows(staging: Staging, summary: DataFrame, *, all_addresses: bool = Fal
     With ``all_addresses`` a sale is repeated for every flat of its product, not only for the latest.
 
     The joins go through six different keys. Only the item's links travel through their shuffles. Its other
-    columns are shuffled once, at the end, where finding its newest row and joining its details share that shuffle.
+    columns are shuffled once, at the end, and only in the newest row of a sold item. Names are added after that.
     """
-    items = lines.fact_items(staging)
-    sales = lines.with_code_names(lines.sold(items.select(ITEM_KEY, *_LINKS, *_SALE_TESTS), staging), staging)
+    links = staging.latest("cust_ord_item", positions=True).select(ITEM_KEY, *_LINKS, *_SALE_TESTS, *POSITION)
+    sales = lines.with_code_names(lines.sold(links, staging), staging).drop(*lines.CODE_NAMES, *_SALE_TESTS)
     plans = summary.selectExpr("prod_id", "plan_prod_id AS prnt_prod_id", "product_category").distinct()
     sales, plans = materialize_together(sales, plans)
+    items, _ = split_at(staging.extract("cust_ord_item"), sales)
     details = materialize(_sale_details(sales, plans, staging, all_addresses))
-    order_lines = items.drop(*_LINKS, *_SALE_TESTS).join(sales, ITEM_KEY)
+    # A merge leaves the rows in the order of their keys, in which the stored tables are smallest.
+    order_lines = lines.as_fact_items(items).join(sales.drop(*_LINKS, *POSITION).hint("merge"), ITEM_KEY)
     carriers = attributes.carrier_values(staging, *codes.CARRIER_ATTRIBUTES)
     return (
         lookup_all(order_lines, details, *carriers, on=ITEM_KEY, how="inner", even=True)
         .transform(attributes.with_portability)
+        .transform(lines.with_code_names, staging)
         .transform(catalog.with_catalog, staging)
         .transform(attributes.with_referral_code_name, staging)
         .select("*", prices.activation_price())

@@ -19,6 +19,7 @@ REQUIRED_CODES = {
     "ord_item_st": {"ord_item_st": "name"},
     "ord_st": {"ord_st": "name"},
 }
+CODE_NAMES = [name for taken in REQUIRED_CODES.values() for name in taken]
 
 # The layout of an order line, with which the sales fact begins.
 LINE_COLUMNS = """
@@ -64,10 +65,15 @@ def with_code_names(sales: DataFrame, staging: Staging) -> DataFrame:
     return sales
 
 
+def as_fact_items(items: DataFrame) -> DataFrame:
+    """Extracted items with their columns as the fact has them."""
+    renamed = items.withColumnsRenamed({name: f"coi_{name}" for name in _PREFIXED})
+    return renamed.withColumn("dlv_st", delivery_status()).drop("etl_date")
+
+
 def fact_items(staging: Staging) -> DataFrame:
     """The newest row of each item, with its columns as the fact has them."""
-    renamed = staging.latest("cust_ord_item").withColumnsRenamed({name: f"coi_{name}" for name in _PREFIXED})
-    return renamed.withColumn("dlv_st", delivery_status()).drop("etl_date")
+    return as_fact_items(staging.latest("cust_ord_item"))
 
 
 def sales_order_lines(spark: SparkSession, source: str) -> DataFrame:

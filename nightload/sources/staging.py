@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from nightload.functions.dates import moment
 from nightload.operators.joins import lookup
+from nightload.operators.positions import with_position
 from nightload.operators.ranking import first_per_key
 from nightload.session import run_together
 from nightload.sources.files import Location
@@ -52,9 +53,10 @@ class Staging:
             self._extracts[name] = rows
         return self._extracts[name]
 
-    def latest(self, name: str) -> DataFrame:
-        """The newest row of each key, of an extract that resends its keys."""
-        return first_per_key(self.extract(name), RESENT_KEYS[name], "etl_date DESC")
+    def latest(self, name: str, *, positions: bool = False) -> DataFrame:
+        """The newest row of each key, of an extract that resends its keys; with ``positions``, also where it lies."""
+        rows = self.extract(name)
+        return first_per_key(with_position(rows) if positions else rows, RESENT_KEYS[name], "etl_date DESC")
 
     def source(self, name: str) -> DataFrame:
         """One source of a stacked extract: its record id as ``<name>_id``, and its own columns."""

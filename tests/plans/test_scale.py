@@ -1,6 +1,7 @@
 """How the loads spread a hot key under Spark's default settings, and how often they shuffle and scan."""
 
 import re
+from random import Random
 
 import pyarrow.parquet as pq
 import pytest
@@ -16,7 +17,7 @@ from nightload.plans.sales.prices import item_activation_price
 from nightload.sources.scratch import Scratch
 from nightload.sources.staging import Staging
 from tests.plans.shop import ADD_ON, price, product, sale, write_shop
-from tests.support import day, frame, largest_task_share, settings
+from tests.support import bag, day, frame, largest_task_share, settings, shuffled_bytes
 
 SIDE = 600
 MANY = range(SIDE)
@@ -118,3 +119,17 @@ def test_the_sales_batch_shuffles_the_wide_item_rows_once(spark, sample, stored,
     # One shuffle each for the items, their sales columns, their details and three carrier attributes.
     assert last_step.count("Exchange hashpartitioning") == 6
     assert _plan(stored[-1][0]).count("Exchange hashpartitioning") <= 19
+
+
+def test_the_sales_batch_shuffles_no_wide_row_that_is_outdated_or_unsold(spark, tmp_path, without_broadcasts):
+    random, name_bytes = Random(1), 8000
+    items = [
+        sale(key, bsn_inter_id=2 if key < 20 else 9, etl_date=day(at), ofr_name=random.randbytes(name_bytes // 2).hex())
+        for key in range(100)
+        for at in range(3)
+    ]
+    source = write_shop(tmp_path, cust_ord_item=items, prod_prc=[price(1, 5)])
+    before = shuffled_bytes(spark)
+    names = bag(fact_rows(Staging(spark, source), frame(spark, NO_SUMMARY)), "ofr_name")
+    assert names == bag((item["ofr_name"],) for item in items[2:60:3])
+    assert shuffled_bytes(spark) - before < 40 * name_bytes
