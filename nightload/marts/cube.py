@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightload.defaults import RUN_TIME
@@ -14,6 +14,7 @@ from nightload.plans.product.summary import PRODUCT_JOB
 from nightload.plans.runs import Run
 from nightload.plans.sales.fact import SALES_JOB
 from nightload.plans.sales.lines import ITEM_KEY
+from nightload.sources.scratch import materialize, releasing_scratch
 
 CUBE_TABLE = "dwa_sales_cube"
 ATTRIBUTES = ["sale_month", "cust_tp", "product_category", "is_plan"]
@@ -21,14 +22,25 @@ ATTRIBUTES = ["sale_month", "cust_tp", "product_category", "is_plan"]
 # What all fact rows of an item agree on.
 _ITEM = [ITEM_KEY, "cust_id", "prod_id", "sale_month", "bs_prc_prd"]
 
-_MEASURES = {
+# The measures that add up from finer groups to coarser ones.
+_SUMS = {
     "item_count": "count(*)",
-    "customer_count": "count(DISTINCT cust_id)",
     "ported_count": "count_if(is_ported)",
-    "recurring_amount": "CAST(zeroifnull(sum(bs_prc_prd)) AS decimal(38,4))",
-    "activation_amount": "CAST(zeroifnull(sum(activation)) AS decimal(38,4))",
+    "recurring_amount": "sum(bs_prc_prd)",
+    "activation_amount": "sum(activation)",
+}
+
+_MEASURES = {
+    "item_count": "sum(item_count)",
+    "customer_count": "zeroifnull(sum(customer_count))",
+    "ported_count": "sum(ported_count)",
+    "recurring_amount": "CAST(zeroifnull(sum(recurring_amount)) AS decimal(38,4))",
+    "activation_amount": "CAST(zeroifnull(sum(activation_amount)) AS decimal(38,4))",
 }
 
+_LEVELS = range(2 ** len(ATTRIBUTES))
+_GROUP = ["total_level", *ATTRIBUTES]
+
 
 def sales_cube(fact: DataFrame, dimension: DataFrame, summary: DataFrame) -> DataFrame:
     """Items, buyers, ports and amounts for every subset of the ``ATTRIBUTES``.
@@ -36,6 +48,8 @@ def sales_cube(fact: DataFrame, dimension: DataFrame, summary: DataFrame) -> Dat
     The fact repeats an item for each combination of its details, and the summary a product. Here an item counts
     once, and so does each of its distinct prices. ``total_level`` has a bit for each omitted attribute, which
     tells a subtotal from a null value.
+
+    No item is copied for each subtotal: sums come from the finest groups, and a buyer names each of its groups once.
     """
     items = (
         fact.withColumn("sale_month", month_start("coi_cdate"))
@@ -46,9 +60,30 @@ def sales_cube(fact: DataFrame, dimension: DataFrame, summary: DataFrame) -> Dat
     )
     products = summary.select("prod_id", "product_category", "is_plan").distinct()
     described = lookup(lookup(items, dimension.select("cust_id", "cust_tp"), "cust_id"), products, "prod_id")
-    measures = (F.expr(measure).alias(name) for name, measure in _MEASURES.items())
-    cube = described.cube(*ATTRIBUTES).agg(F.grouping_id().cast("int").alias("total_level"), *measures)
-    return cube.select("total_level", *ATTRIBUTES, *_MEASURES)
+    purchases = materialize(described.groupBy("cust_id", *ATTRIBUTES).agg(*_named(_SUMS)))
+    finest = purchases.groupBy(*ATTRIBUTES).agg(*(F.sum(name).alias(name) for name in _SUMS))
+    sums = finest.selectExpr(f"inline(array({', '.join(_group_at(level) for level in _LEVELS)}))", *_SUMS)
+    both = sums.unionByName(_customer_counts(purchases), allowMissingColumns=True)
+    return both.groupBy(*_GROUP).agg(*_named(_MEASURES))
+
+
+def _customer_counts(purchases: DataFrame) -> DataFrame:
+    """However much a customer buys, its list is no longer than the cube's finest level."""
+    buyers = purchases.where("cust_id IS NOT NULL").groupBy("cust_id")
+    lists = buyers.agg(F.collect_list(F.struct(*ATTRIBUTES)).alias("cells"))
+    groups = ", ".join(f"array_distinct(transform(cells, cell -> {_group_at(level, 'cell.')}))" for level in _LEVELS)
+    return lists.selectExpr(f"inline(concat({groups}))").groupBy(*_GROUP).agg(F.expr("count(*) AS customer_count"))
+
+
+def _group_at(level: int, prefix: str = "") -> str:
+    """SQL for the group of one ``total_level`` that some attribute values count towards."""
+    omitted = f"{level:0{len(ATTRIBUTES)}b}"
+    values = (f"if({bit} = 1, NULL, {prefix}{name}) AS {name}" for bit, name in zip(omitted, ATTRIBUTES))
+    return f"struct({level} AS total_level, {', '.join(values)})"
+
+
+def _named(expressions: dict[str, str]) -> list[Column]:
+    return [F.expr(expression).alias(name) for name, expression in expressions.items()]
 
 
 def warehouse_sales_cube(
@@ -58,4 +93,5 @@ def warehouse_sales_cube(
     run = Run(spark, source, warehouse, run_time)
     run_jobs(run)
     tables = (run.published(job.current_table) for job in (SALES_JOB, CUSTOMER_JOB, PRODUCT_JOB))
-    return run.warehouse.store(CUBE_TABLE, sales_cube(*tables))
+    with releasing_scratch():
+        return run.warehouse.store(CUBE_TABLE, sales_cube(*tables))

@@ -14,7 +14,7 @@ from nightload.marts.revenue import recurring_revenue_bridge
 from nightload.marts.sales import campaign_revenue, monthly_sales_by_channel, portability_flows, referral_code_orders
 from nightload.marts.subscriptions import offer_attach_rules, plan_migration_matrix
 from tests.plans.shop import ADD_ON, PLAN, customer, party, price, product, sale, write_shop
-from tests.support import bag, day, frame
+from tests.support import bag, day, frame, shuffled_bytes
 
 JANUARY = date(2024, 1, 1)
 
@@ -122,6 +122,18 @@ def test_the_cube_counts_a_multiplied_item_once(spark):
     assert sales_cube(fact.where("false"), dimension, summary).isEmpty()
 
 
+def test_the_cube_does_not_shuffle_its_buyers_once_per_subtotal(spark):
+    count = 20_000
+    keys = "id AS cust_ord_item_id", "xxhash64(id DIV 2) AS cust_id", "id % 2 AS prod_id"
+    values = "timestamp_ntz '2024-01-05' AS coi_cdate", "0 AS is_mnp", "'once' AS prc_chrg_tp_name"
+    fact = spark.range(count).selectExpr(*keys, *values, "1.0 AS bs_prc_prd", "2.0 AS activation_prc")
+    summary = frame(spark, "prod_id long, product_category string, is_plan int", [(0, "MOBILE", 1), (1, "TV", 0)])
+    before = shuffled_bytes(spark)
+    cube = bag(sales_cube(fact, frame(spark, "cust_id long, cust_tp string"), summary))
+    assert shuffled_bytes(spark) - before < 150 * count
+    assert cube[15, None, None, None, None, count, count // 2, 0, count, 2 * count] == 1
+
+
 def test_each_order_gets_its_first_finding(spark, tmp_path):
     orders = [{"rec_id": key, "item_cnt": count} for key, count in [(11, 1), (12, 2), (13, None), (14, None)]]
     items = [sale(key, cust_ord_id=key) for key in (11, 11, 12, 13, 15)]
